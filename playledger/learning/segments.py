@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +31,33 @@ def taste_profiles(plays: DataFrame, artist_tags: DataFrame, slots: int = 2048)
         "artist_mbid", f"coalesce(position - 1, {slots} + pmod(hash(tag), {slots})) AS slot"
     )
 
+    # Rounded, so that listeners with proportional counts get the very same profile.
+    scaled = "transform(entries, e -> struct(e.slot AS slot, round(e.weight / norm, 9) AS weight))"
     vectors = (
         look_up(heard, slotted, "artist_mbid", "inner")
         .groupBy("user_id", "slot")
         .agg(F.expr("CAST(sum(plays) AS DOUBLE) AS weight"))
         .groupBy("user_id")
-        .agg(F.expr("sort_array(collect_list(struct(slot, weight))) AS entries"))
-        .select("user_id", sparse_vector("entries", 2 * slots))
+        .agg(
+            F.expr("sort_array(collect_list(struct(slot, weight))) AS entries"),
+            F.expr("sqrt(sum(weight * weight)) AS norm"),
+        )
+        .withColumn("entries", F.expr(scaled))
+        .select("user_id", sparse_vector("entries", 2 * slots).alias("profile"))
     )
     totals = heard.groupBy("user_id").agg(F.expr("sum(plays) AS tagged_plays"))
-    scale = Normalizer(inputCol="features", outputCol="profile")
-    return scale.transform(totals.join(vectors, "user_id")).drop("features")
+    return totals.join(vectors, "user_id")
 
 
 def segment_listeners(profiles: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Replace each listener's ``profile`` by a ``segment``, numbered from 0."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.drop("profile").withColumn("segment", F.lit(0))
+    taste = F.xxhash64("profile")
+    tastes = [row[0] for row in profiles.select(taste).distinct().take(segments + 1)]
+    if len(tastes) <= segments:
+        # k-means needs more points than centres. With so few, each is a segment of its own.
+        place = F.array_position(F.lit(sorted(tastes)).cast("array<bigint>"), taste)
+        return profiles.withColumn("segment", (place - 1).cast("int")).drop("profile")
     learner = KMeans(
         featuresCol="profile", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3
     )

@@ -1,10 +1,10 @@
 import os
-from pathlib import Path
 
 import pytest
 
 from playledger.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +27,30 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
-    return str(folder)
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward", "empty"])
+def odd_tables(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_tables(request):
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -91,6 +91,11 @@ def duck(data_dir):
     return connection
 
 
+def fetch(data_dir, statement):
+    with duck(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def final_plan(result):
     """The physical plan as adaptive execution left it."""
     result.collect()

@@ -1,24 +1,22 @@
 """Every query that SQL can state returns exactly what its DuckDB statement does."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from playledger import plans
-from tests.support import assert_same_rows, duck, rows_of, write_tables
+from playledger.plans.catalog import all_queries
+from tests.support import assert_same_rows, duck, rows_of
 
 
 def _queries_with_sql():
     found = {}
-    for module in pkgutil.iter_modules(plans.__path__, "playledger.plans."):
-        if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
-            statements = vars(importlib.import_module(module.name))
-            code = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(code).items():
-                if getattr(query, "__module__", None) == code.__name__ and name.upper() in statements:
-                    found[name] = (query, statements[name.upper()])
+    for query in all_queries():
+        module = f"{query.__module__}_sql"
+        statements = vars(import_module(module)) if find_spec(module) else {}
+        if query.__name__.upper() in statements:
+            found[query.__name__] = (query, statements[query.__name__.upper()])
     return found
 
 
@@ -26,12 +24,8 @@ QUERIES = _queries_with_sql()
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, awkward_dir, tmp_path_factory):
-    return {
-        "sample": str(data_root / "sf0.01"),
-        "awkward": awkward_dir,
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def folders(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
