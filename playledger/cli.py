@@ -7,10 +7,10 @@ docstring.
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import datetime, timezone
 from typing import Any
 
@@ -86,7 +86,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     function, save_to = values.pop("function"), values.pop("save_to", None)
     spark = spark or build_session(f"playledger {function.__name__}")
     if function in STREAMS:
-        options = {field.name: values.pop(field.name) for field in dataclasses.fields(StreamOptions)}
+        options = {field.name: values.pop(field.name) for field in fields(StreamOptions)}
         function(spark, options=StreamOptions(**options), **values).awaitTermination()
         return
     result = function(spark, **values)
@@ -104,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream", "keep a table current as files arrive", STREAMS),
         ("query", "answer a question without changing any table", all_queries()),
     ):
-        commands = groups.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
+        group = groups.add_parser(name, help=summary)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for function in functions:
             _add_command(commands, function)
     return parser

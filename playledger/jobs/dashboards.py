@@ -85,8 +85,10 @@ def year_dashboard(
     Returns the rankings of all years.
     """
     rankings = _year_rankings(spark, output)
-    rankings.replace(leaderboards.artists_by_year(_events(spark, log, feed), None))
-    _write_panels(spark, output, {"years": rankings.read().select("yr").distinct})
+    events = materialize(_events(spark, log, feed).select("time_utc", "artist_name", "duration"))
+    rankings.replace(leaderboards.artists_by_year(events, None))
+    # The menu comes last, so that it never offers a year whose rankings are not there yet.
+    _write_panels(spark, output, {"years": partial(leaderboards.listening_years, events)})
     return rankings.read()
 
 

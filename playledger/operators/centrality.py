@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import look_up
-from playledger.session import materialize, snapshot
+from playledger.session import Snapshot, materialize, snapshot
 
 _PASSES = 5
 _CHANGES = [f"(x{index + 1} - x{index})" for index in range(_PASSES)]
@@ -51,7 +51,7 @@ def page_rank(
     return named.select("node", (F.col("x0") / total).alias("score"))
 
 
-def _numbered(links: DataFrame, damping: float, shard_size: int):
+def _numbered(links: DataFrame, damping: float, shard_size: int) -> tuple[Snapshot, DataFrame]:
     """Nodes and weighted edges under numeric ids, so that the passes shuffle no text."""
     nodes = snapshot(
         links.selectExpr("stack(2, source, 1, target, 0) AS (node, outgoing)")
@@ -67,7 +67,10 @@ def _numbered(links: DataFrame, damping: float, shard_size: int):
     sources = nodes.for_join().withColumnRenamed("node", "source")
     targets = nodes.for_join().selectExpr("node AS target", "id AS receiver")
     weighted = look_up(look_up(links, sources, "source"), targets, "target").selectExpr(
-        "id", "pmod(xxhash64(receiver), shards) AS shard", "receiver", f"{damping}D / degree AS share"
+        "id",
+        "pmod(xxhash64(receiver), shards) AS shard",
+        "receiver",
+        f"{damping}D / degree AS share",
     )
     # An edge to itself, without a share, carries a node's earlier scores through a pass.
     loops = nodes.rows.selectExpr("id", "0L AS shard", "id AS receiver", "NULL AS share")

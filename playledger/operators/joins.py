@@ -20,8 +20,8 @@ def look_up(
     that, at the price of one more shuffle of the smaller side.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    restated = F.expr(f"CASE WHEN `{keys[0]}` IS NOT NULL THEN `{keys[0]}` END")
-    return rows.join(dimension.withColumn(keys[0], restated), keys, how)
+    restated = dimension.withColumn(keys[0], F.expr(f"greatest(`{keys[0]}`, `{keys[0]}`)"))
+    return rows.join(restated, keys, how)
 
 
 def with_match(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:

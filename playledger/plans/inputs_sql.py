@@ -37,7 +37,7 @@ PLAY_FACTS = f"""(
 
 IS_DEFAULT_ARTIST = "lower(artist_name) = 'quorvane'"
 
-PLAY_ORDER = "PARTITION BY user_id ORDER BY time_utc, artist_name NULLS FIRST, track_name NULLS FIRST"
+PLAY_ORDER = "time_utc, artist_name NULLS FIRST, track_name NULLS FIRST"
 
 
 def all_months(rows: str, per: str = "1") -> str:
@@ -54,7 +54,7 @@ def with_neighbours(rows: str) -> str:
     return f"""(
         SELECT *, row_number() OVER w AS position, lag(time_utc) OVER w AS prev_time,
                lag(artist_name) OVER w AS prev_artist, lead(artist_name) OVER w AS next_artist
-        FROM {rows} WINDOW w AS ({PLAY_ORDER}))"""
+        FROM {rows} WINDOW w AS (PARTITION BY user_id ORDER BY {PLAY_ORDER}))"""
 
 
 def enriched(rows: str) -> str:

@@ -108,7 +108,9 @@ EXPORT_ARTIST_LOOKUP = _blanks_as_null("artists", "artist_mbid artist_name place
 
 EXPORT_TRACK_LOOKUP = _blanks_as_null("tracks", "track_mbid track_name artist_name")
 
-_PLAY_FIELDS = "time_utc artist_mbid artist_name track_mbid track_name album_mbid album_name duration"
+_PLAY_FIELDS = (
+    "time_utc artist_mbid artist_name track_mbid track_name album_mbid album_name duration"
+)
 
 INDEX_PLAY_LOG = f"""
     SELECT line_id, user_id, time_utc,

@@ -1,6 +1,12 @@
 """The landed answers, the work lists and the metadata refresh in DuckDB SQL."""
 
-from playledger.plans.inputs_sql import DISTINCT_PLAYS, documents, json_items, json_number, json_text
+from playledger.plans.inputs_sql import (
+    DISTINCT_PLAYS,
+    documents,
+    json_items,
+    json_number,
+    json_text,
+)
 
 
 def _newest_per_request(feed: str, usable: str) -> str:

@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 
 from playledger.sources.versions import Versions
 
-# Standard CSV: quotes are doubled. Naming the line ending keeps Spark from guessing it, and
-# from rewriting the line breaks inside values to match.
+# Standard CSV: quotes are doubled, and no other character escapes anything. Naming the line
+# ending keeps Spark from guessing it, and from rewriting the line breaks inside values to match.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }

@@ -13,6 +13,7 @@ from datetime import datetime, timedelta, timezone
 
 from playledger.functions.calendar import epoch_of
 from playledger.plans.inputs import DEFAULT_TIME
+from playledger.schemas import PLAYS
 from tests.support import RECEIVED, write_tables
 
 ARTISTS = [
@@ -34,9 +35,9 @@ _BOUNDARIES = [
 _NOT_TEXT = [{}, [], 7, 1.5, True, None, ["x"]]
 _NUMBERS = ["0", "12", "007", "2147483648", "9" * 18, "1" * 19, "9" * 19, "-3", "3:45", " 4", "4\n"]
 _BAD_BODIES = [
-    *(None, "", "  ", "\n", "null", " null ", "nu", "503", "503 busy", "true", '"text"', "{}", "[]"),
+    *(None, "", "  ", "\n", "null", " null ", "nu", "503", "503 busy", "true", '"text"'),
     *("<html>busy</html>", '{"error": "41", "message": "no"}', '{"error": null}', "[1]]", "1,2"),
-    *('{"name": "Bel"} x', "[null, 3, [], {}]", '[{"error": "1"}]'),
+    *('{"name": "Bel"} x', "[null, 3, [], {}]", '[{"error": "1"}]', "{}", "[]"),
 ]
 
 
@@ -94,7 +95,7 @@ class _Maker(random.Random):
         plays += [{**self.play(), "user_id": 8, "time_utc": time} for time in (-1, 0, 1)]
         plays.append({**self.play(), "user_id": 9, "time_utc": None})
         # The same text in different columns must not pass for the same play.
-        plays += [{"user_id": 4, "time_utc": DEFAULT_TIME, name: "x"} for name in list(plays[0])[2:]]
+        plays += [{"user_id": 4, "time_utc": DEFAULT_TIME, name: "x"} for name in PLAYS.names[2:]]
         self.shuffle(plays)
         return plays
 

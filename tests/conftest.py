@@ -1,10 +1,12 @@
 import os
+import threading
 
 import pytest
 
 from playledger.session import build_session
+from playledger.sources.versions import Versions
 from tests.awkward import write_awkward_tables
-from tests.support import write_tables
+from tests.support import Stopped, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,19 @@ def odd_tables(request):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def any_tables(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """``stop_at(location)`` makes a publication there fail, after its data has been written."""
+    countdowns, publish, lock = {}, Versions.publish, threading.Lock()
+
+    def publish_or_stop(versions, *arguments):
+        with lock:
+            left = countdowns[versions.location] = countdowns.get(versions.location, 0) - 1
+        if left == 0:
+            raise Stopped
+        publish(versions, *arguments)
+
+    monkeypatch.setattr(Versions, "publish", publish_or_stop)
+    return lambda location, publication=1: countdowns.update({location: publication})

@@ -28,6 +28,10 @@ _USUAL = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def arrow_table(name, rows):
     """Rows of a declared table from dicts. Ids count up, and other columns default to null."""
     filled = [

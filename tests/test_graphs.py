@@ -31,11 +31,12 @@ def exact_page_rank(links, damping=0.85):
         passes[place[target], place[source]] = 1
     passes[:, passes.sum(axis=0) == 0] = 1
     system = np.eye(len(names)) - damping * passes / passes.sum(axis=0)
-    return dict(zip(names, np.linalg.solve(system, (1 - damping) * np.ones(len(names)) / len(names))))
+    jumps = (1 - damping) * np.ones(len(names)) / len(names)
+    return dict(zip(names, np.linalg.solve(system, jumps)))
 
 
 def test_tag_distances(spark, any_tables):
-    tags = [tag for (tag,) in fetch(any_tables, "SELECT DISTINCT tag FROM artist_tags") if tag is not None]
+    tags = [tag for (tag,) in fetch(any_tables, "SELECT tag FROM artist_tags EXCEPT SELECT NULL")]
     paired = neighbours_in(fetch(any_tables, TAG_COOCCURRENCE))
     found = {tag: (0, None) for tag in tags if "metal" in tag.lower()}
     for hops in range(1, len(tags)):
