@@ -53,6 +53,7 @@ JOBS = (
     exports.export_play_log,
     exports.export_enriched_log,
     exports.export_lookup,
+    indexing.receive_log,
     indexing.index_play_log,
     indexing.index_enriched_log,
     indexing.accept_lines,

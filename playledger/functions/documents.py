@@ -24,11 +24,12 @@ def number(value: str, kind: str = "BIGINT", max_digits: int | None = None) -> s
     return f"TRY_CAST(regexp_extract({text(value)}, {digits}, 0) AS {kind})"
 
 
-def shaped(value: str, shape: str) -> str:
-    """``value`` read against a declared shape. Each part that does not fit is null."""
-    return f"TRY_CAST({value} AS {shape})"
+def shaped(value: str, shape: str, path: str = "$") -> str:
+    """What ``value`` holds at ``path``, in a declared shape. A part that does not fit is null."""
+    return f"try_variant_get({value}, '{path}', '{shape}')"
 
 
-def items(value: str, shape: str) -> str:
+def items(value: str, shape: str, path: str = "$") -> str:
     """A JSON list with elements of ``shape``. Anything that is not a list is a list of one."""
-    return f"coalesce({shaped(value, f'ARRAY<{shape}>')}, array({shaped(value, shape)}))"
+    as_list, as_element = shaped(value, f"ARRAY<{shape}>", path), shaped(value, shape, path)
+    return f"coalesce({as_list}, array({as_element}))"

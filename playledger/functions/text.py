@@ -21,28 +21,27 @@ def contains_ignoring_case(column: str, keyword: str) -> Column:
     return F.lower(column).contains(F.lower(F.lit(keyword)))
 
 
-def escape(text: Column) -> Column:
-    """Escape backslashes, quotes and line breaks, so that a value fits on one log line."""
-    return _replace_in_turn(text, ("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r"))
+def escape(text: str) -> str:
+    """SQL that escapes backslashes, quotes and line breaks, so that ``text`` fits on a log line."""
+    return _replace_in_turn(text, ("\\", r"\\"), ('"', r"\""), ("\n", r"\n"), ("\r", r"\r"))
 
 
-def unescape(text: Column) -> Column:
-    """Undo :func:`escape`.
+def unescape(text: str) -> str:
+    r"""SQL that undoes :func:`escape`.
 
-    An escaped backslash is first parked as ``\\b``, which escaped text never holds. That keeps
+    An escaped backslash is first parked as ``\b``, which escaped text never holds. That keeps
     it from being read as the start of another escape.
     """
-    return _replace_in_turn(
-        text, ("\\\\", "\\b"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\b", "\\")
-    )
+    steps = ((r"\\", r"\b"), (r"\"", '"'), (r"\n", "\n"), (r"\r", "\r"), (r"\b", "\\"))
+    return rf"IF(contains({text}, r'\'), {_replace_in_turn(text, *steps)}, {text})"
 
 
-def flag(text: Column) -> Column:
-    """``true`` or ``1`` as true and ``false`` or ``0`` as false, in any case; else null."""
-    return F.when(text.rlike(r"(?i)\A(true|false|1|0)\z"), text.try_cast("boolean"))
+def flag(text: str) -> str:
+    """SQL that reads ``true`` or ``1`` and ``false`` or ``0``, in any case; all else is null."""
+    return f"IF(lower({text}) IN ('true', 'false', '1', '0'), CAST({text} AS BOOLEAN), NULL)"
 
 
-def _replace_in_turn(text: Column, *replacements: tuple[str, str]) -> Column:
+def _replace_in_turn(text: str, *replacements: tuple[str, str]) -> str:
     for old, new in replacements:
-        text = F.replace(text, F.lit(old), F.lit(new))
+        text = f"replace({text}, r'{old}', r'{new}')"
     return text

@@ -21,7 +21,7 @@ from playledger.sources import logs
 from playledger.sources.logs import DEFAULT_FEED
 from playledger.sources.lookups import read_lookup
 from playledger.sources.store import read_parquet
-from playledger.sources.table import Table
+from playledger.sources.table import Table, one_of
 from playledger.sources.versions import Versions
 
 GENRE_CHARTS = ("artists", "artist_pct", "hours", "hours_pct")
@@ -99,7 +99,7 @@ def read_panel(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 def read_year(spark: SparkSession, output: str, year: int) -> DataFrame:
     """One year's rankings, without touching the files of any other."""
-    return _year_rankings(spark, output).read(lambda name: name == str(year))
+    return _year_rankings(spark, output).read(one_of([year]))
 
 
 def _events(spark: SparkSession, log: str, feed: str) -> DataFrame:

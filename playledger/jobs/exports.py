@@ -56,6 +56,7 @@ def write_enriched_log(plays: DataFrame, store: str, output: str) -> None:
     rejects = skipped.selectExpr(
         "IF(artist_name IS NULL, 'no_artist_name', 'no_track_name') AS reason",
         "to_json(struct(user_id, time_utc, artist_name, album_name, track_name)) AS body",
+        "xxhash64(body) AS document_id",
     )
     run_together(
         spark,

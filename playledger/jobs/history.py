@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import look_up, not_in
+from playledger.operators.joins import look_up
 from playledger.operators.plays import (
     dedupe_plays,
     high_water_marks,
     in_range,
+    plays_not_in,
     rewind_plays,
-    with_clean_ids,
 )
 from playledger.operators.research import fill_artist_ids
-from playledger.schemas import PLAYS
 from playledger.session import materialize, snapshot
 from playledger.sources import responses as feeds
 from playledger.sources.store import Store, read_parquet
-from playledger.sources.table import MonthlyTable, months_between
+from playledger.sources.table import MonthlyTable, months_between, one_of
 from playledger.sources.versions import Step
 
 
@@ -42,9 +41,13 @@ def update_history(
     return history.append(added.drop("resume_from"))
 
 
-def dedupe_history(spark: SparkSession, store: str) -> None:
-    """Keep one copy of each stored row. This also merges the small files of many loads."""
-    Store(spark, store).history.rewrite(dedupe_plays)
+def dedupe_history(spark: SparkSession, store: str, since: int | None = None) -> None:
+    """Keep one copy of each stored row. This also merges the small files of many loads.
+
+    With ``since``, the months before that time's are left as they are.
+    """
+    months = None if since is None else months_between(since, None)
+    Store(spark, store).history.rewrite(dedupe_plays, months)
 
 
 def rewind_history(spark: SparkSession, store: str, cutoff: int) -> None:
@@ -95,15 +98,12 @@ def unstored(
 ) -> DataFrame:
     """The timed ``plays`` that equal no stored row.
 
-    Only the months of those that ``may_be_stored`` are read, and only stored rows of the same
-    listener and second are compared in full.
+    Only the months of those that ``may_be_stored`` are read.
     """
     month = history.month if may_be_stored is None else F.when(may_be_stored, history.month)
     batch = snapshot(plays, months=F.collect_set(month))
-    months = set(batch.measures["months"])
-    stored = history.read(lambda name: name in months)
-    rivals = stored.join(batch.for_join(), ["user_id", "time_utc"], "left_semi")
-    return not_in(batch.rows, with_clean_ids(rivals), PLAYS.names)
+    stored = history.read(one_of(batch.measures["months"]))
+    return plays_not_in(batch.rows, batch.thin(stored, "user_id", "time_utc"))
 
 
 def store_artist_ids(history: MonthlyTable, resolved: DataFrame, once: Step | None = None) -> None:
@@ -111,10 +111,7 @@ def store_artist_ids(history: MonthlyTable, resolved: DataFrame, once: Step | No
     without_id = history.read().where("nullif(artist_mbid, '') IS NULL")
     names = without_id.select("artist_name", history.month.alias("month")).distinct()
     gaining = names.join(resolved, "artist_name", "left_semi")
-    months = set(gaining.agg(F.collect_set("month")).first()[0])
-    if months:
+    if months := gaining.agg(F.collect_set("month")).first()[0]:
         history.rewrite(
-            lambda rows: fill_artist_ids(rows, resolved).drop("filled"),
-            lambda name: name in months,
-            once,
+            lambda rows: fill_artist_ids(rows, resolved).drop("filled"), one_of(months), once
         )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger import schemas
+from playledger.operators.ranking import numbered
 from playledger.session import cached, run_together
 from playledger.sources import logs
 from playledger.sources.logs import DEFAULT_FEED, DEFAULT_MAX_DAYS
@@ -15,6 +18,28 @@ from playledger.sources.table import MonthlyTable
 _DATED_LINES = schemas.extended(schemas.TABLES["log_lines"], event_time=schemas.LONG)
 
 
+def receive_log(
+    spark: SparkSession,
+    text: str,
+    log: str,
+    user_id: int | None = None,
+    feed: str = DEFAULT_FEED,
+    index: str | None = None,
+    first_id: int = 1,
+    as_of: datetime | None = None,
+) -> None:
+    """Turn the log files at ``text`` into a new table of received lines at ``log``.
+
+    They are an export of this library, or the bare lines of one ``user_id``. Lines are numbered
+    from ``first_id``, which must lie above all ids that went into the same index before.
+    """
+    lines = numbered(logs.read_log(spark, text, user_id), "line_id", first_id)
+    received_at = as_of or datetime.now(timezone.utc)
+    origin = {"received_at": received_at, "index_name": index, "source_type": feed}
+    lines = lines.withColumns({name: F.lit(value) for name, value in origin.items()})
+    schemas.conform(lines, schemas.TABLES["log_lines"]).write.parquet(log)
+
+
 def index_play_log(
     spark: SparkSession,
     log: str,

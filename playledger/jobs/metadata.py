@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playledger import schemas
-from playledger.operators.ranking import with_position
+from playledger.operators.ranking import numbered, with_position
 from playledger.operators.research import research_artists, unresearched_tracks
 from playledger.session import materialize, run_together
 from playledger.sources import responses as feeds
@@ -153,5 +153,5 @@ def _append_answers(
     if table.includes(once):
         return schemas.no_rows(table.spark, table.schema)
     highest = table.read().agg(F.max("id")).first()[0] or 0
-    numbered = with_position(rows, ["response_id", *tie_breaks], "id").drop("response_id")
-    return table.append(numbered.withColumn("id", F.col("id") + highest), once)
+    with_ids = numbered(rows.orderBy("response_id", *tie_breaks), "id", first=highest + 1)
+    return table.append(with_ids.drop("response_id"), once)

@@ -14,26 +14,27 @@ from playledger.sources.store import Store, table_path
 
 
 def create_store(
-    spark: SparkSession, source: str, store: str, as_of: datetime | None = None
+    spark: SparkSession, store: str, source: str | None = None, as_of: datetime | None = None
 ) -> None:
-    """Create the eight typed tables of a store from a folder of ``NAME.parquet`` tables.
+    """Create the eight typed tables of a store, from a folder of ``NAME.parquet`` tables.
 
     Rows are loaded unchanged, and a table that ``source`` lacks starts empty. All inputs are
     checked against their schemas before the first is written.
     """
-    if not Folder(spark, source).exists():
-        raise FileNotFoundError(f"There is no folder {source}.")
     target = Store(spark, store, as_of)
-    checks = (partial(_checked, target, source, name) for name in schemas.STORED)
-    inputs = dict(zip(schemas.STORED, run_together(spark, *checks)))
+    inputs = {name: schemas.no_rows(spark, schema) for name, schema in schemas.STORED.items()}
+    if source is not None:
+        given = [name for name in inputs if Folder(spark, table_path(source, name)).exists()]
+        if not given:
+            raise FileNotFoundError(f"{source} holds none of the tables of a store.")
+        checked = run_together(spark, *(partial(_checked, target, source, name) for name in given))
+        inputs.update(zip(given, checked))
     run_together(spark, *(partial(target.table(name).replace, inputs[name]) for name in inputs))
 
 
 def _checked(target: Store, source: str, name: str) -> DataFrame:
-    spark, path, schema = target.spark, table_path(source, name), schemas.STORED[name]
-    if not Folder(spark, path).exists():
-        return schemas.no_rows(spark, schema)
+    path = table_path(source, name)
     try:
-        return schemas.conform(spark.read.parquet(path), schema, target.as_of)
+        return schemas.conform(target.spark.read.parquet(path), schemas.STORED[name], target.as_of)
     except schemas.SchemaError as error:
         raise schemas.SchemaError(f"{path} does not fit table {name}: {error}") from None

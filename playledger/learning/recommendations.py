@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import look_up
-from playledger.operators.listeners import best_unheard
 from playledger.operators.ranking import leaderboard, top_per_group
 from playledger.operators.sequence import artist_changes
+from playledger.operators.suggestions import best_unheard, first_unheard
 from playledger.session import materialize
 
 # Added to an artist's listeners, so that links seen by very few of them weigh little.
@@ -64,12 +64,7 @@ def _nearest_artists(plays: DataFrame, audiences: DataFrame, neighbours: int) ->
 
 
 def _popular_unheard(heard: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
-    """Whoever heard ``n`` artists finds ``limit`` unheard ones among the top ``n + limit``."""
-    return (
-        heard.groupBy("user_id")
-        .agg(F.expr(f"sequence(1L, count(*) + {limit}) AS positions"))
-        .selectExpr("user_id", "explode(positions) AS position")
-        .transform(look_up, popular, "position", "inner")
-        .join(heard, ["user_id", "artist_name"], "left_anti")
-        .selectExpr("user_id", "position", "artist_name", "0 AS score")
-    )
+    """At least the ``limit`` most popular artists that each listener has not heard."""
+    everyone = heard.selectExpr("user_id", "0 AS list").distinct()
+    unheard = first_unheard(popular.withColumn("list", F.lit(0)), everyone, heard, limit)
+    return unheard.selectExpr("user_id", "position", "artist_name", "0 AS score")

@@ -27,16 +27,15 @@ def taste_profiles(plays: DataFrame, artist_tags: DataFrame, slots: int = 2048)
     per_artist = heard.groupBy("artist_mbid").agg(F.expr("sum(plays) AS plays"))
     per_tag = look_up(tags, per_artist, "artist_mbid", "inner").groupBy("tag")
     leading = top_rows(per_tag.agg(F.expr("sum(plays) AS plays")), [F.desc("plays"), "tag"], slots)
-    slotted = look_up(tags, leading.drop("plays"), "tag").selectExpr(
-        "artist_mbid", f"coalesce(position - 1, {slots} + pmod(hash(tag), {slots})) AS slot"
-    )
+    slot = F.expr(f"coalesce(position - 1, {slots} + pmod(hash(tag), {slots})) AS slot")
+    slotted = look_up(tags, leading, "tag").groupBy("artist_mbid", slot).count()
 
     # Rounded, so that listeners with proportional counts get the very same profile.
     scaled = "transform(entries, e -> struct(e.slot AS slot, round(e.weight / norm, 9) AS weight))"
     vectors = (
         look_up(heard, slotted, "artist_mbid", "inner")
         .groupBy("user_id", "slot")
-        .agg(F.expr("CAST(sum(plays) AS DOUBLE) AS weight"))
+        .agg(F.expr("CAST(sum(plays * count) AS DOUBLE) AS weight"))
         .groupBy("user_id")
         .agg(
             F.expr("sort_array(collect_list(struct(slot, weight))) AS entries"),

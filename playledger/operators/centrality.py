@@ -87,7 +87,7 @@ def _one_more_pass(scores: DataFrame, edges: DataFrame, done: int, sharded: bool
     if sharded:
         scores = scores.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))"))
     return (
-        edges.join(scores.hint("shuffle_hash"), ["id", "shard"] if sharded else "id")
+        edges.join(scores.hint("merge"), ["id", "shard"] if sharded else "id")
         .groupBy("receiver")
         .agg(
             *(F.expr(f"max(IF(share IS NULL, {name}, NULL)) AS {name}") for name in carried),

@@ -39,9 +39,14 @@ def only_labelled(rows: DataFrame, artists: DataFrame) -> DataFrame:
     return with_label(rows, artists).where("is_metal IS NOT NULL")
 
 
+def track_durations(tracks: DataFrame) -> DataFrame:
+    """Per mbid, the ``duration``."""
+    return newest_rows(tracks, "track_mbid", "duration")
+
+
 def with_duration(rows: DataFrame, tracks: DataFrame) -> DataFrame:
     """Add the track's ``duration``, which is null for an unknown track."""
-    return look_up(rows, newest_rows(tracks, "track_mbid", "duration"), "track_mbid")
+    return look_up(rows, track_durations(tracks), "track_mbid")
 
 
 def with_artist_details(rows: DataFrame, artists: DataFrame) -> DataFrame:

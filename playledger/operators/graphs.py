@@ -33,9 +33,8 @@ def tag_distances(artist_tags: DataFrame, keyword: str) -> DataFrame:
 
     Both are null for a tag that no chain of shared artists reaches.
     """
-    held = materialize(tag_holders(artist_tags))
 
-    def paired_with(frontier: DataFrame) -> DataFrame:
+    def paired_with(held: DataFrame, frontier: DataFrame) -> DataFrame:
         holders = held.join(frontier, "tag").groupBy("holder").agg(F.expr("min(tag) AS via"))
         offers = look_up(held, holders, "holder", "inner")
         return offers.groupBy("tag").agg(F.expr("min(via) AS via"))
@@ -43,7 +42,7 @@ def tag_distances(artist_tags: DataFrame, keyword: str) -> DataFrame:
     tags = artist_tags.select("tag").dropna().distinct()
     seeds = tags.where(contains_ignoring_case("tag", keyword))
     start = seeds.selectExpr("tag", "CAST(NULL AS STRING) AS via")
-    reached = _breadth_first(start, paired_with, "tag", "hops")
+    reached = _breadth_first(tag_holders(artist_tags), start, paired_with, "tag", "hops")
     return tags.join(reached, "tag", "left").select("tag", "hops", "via")
 
 
@@ -53,9 +52,9 @@ def spread_labels(artists: DataFrame, similar_artists: DataFrame) -> DataFrame:
     A tie gives false. ``set_in_round`` is the distance from the nearest name labelled by hand.
     """
     both_ways = "stack(2, source, target, target, source) AS (artist_name, neighbour)"
-    neighbours = materialize(artist_links(similar_artists).selectExpr(both_ways).distinct())
+    links = artist_links(similar_artists).selectExpr(both_ways).distinct()
 
-    def vote(frontier: DataFrame) -> DataFrame:
+    def vote(neighbours: DataFrame, frontier: DataFrame) -> DataFrame:
         return (
             neighbours.join(frontier, "artist_name")
             .groupBy(F.expr("neighbour AS artist_name"))
@@ -63,7 +62,7 @@ def spread_labels(artists: DataFrame, similar_artists: DataFrame) -> DataFrame:
         )
 
     by_hand = artists.groupBy("artist_name").agg(F.expr("max_by(is_metal, id) AS is_metal"))
-    labelled = _breadth_first(by_hand.dropna(), vote, "artist_name", "set_in_round")
+    labelled = _breadth_first(links, by_hand.dropna(), vote, "artist_name", "set_in_round")
     linked = similar_artists.selectExpr("explode(array(artist_name, similar_artist_name))")
     names = artists.select("artist_name").union(linked).dropna().distinct()
     return names.join(labelled, "artist_name", "left")
@@ -128,25 +127,34 @@ def _moved(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
 
 
 def _breadth_first(
-    start: DataFrame, advance: Callable[[DataFrame], DataFrame], key: str, distance: str
+    edges: DataFrame,
+    start: DataFrame,
+    advance: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str,
+    distance: str,
 ) -> DataFrame:
     """All that is reached from ``start`` in an undirected graph, with its ``distance``.
 
-    ``advance`` maps a layer to one row for each of its neighbours. Those can only lie in the layer
-    before, in the layer itself or in the next one, so older layers are never looked at again.
+    ``advance(edges, layer)`` gives one row for each neighbour of a layer. Those can only lie in
+    the layer before, in the layer itself or in the next one, so older layers are never looked at
+    again. While there are many ``edges``, those of a finished layer are shed. Most go with the
+    first few layers, and the long tail of small steps then costs next to nothing.
     """
-    recent = [snapshot(start)]
+    remaining, recent = snapshot(edges), [snapshot(start)]
     layers = [recent[0].rows.withColumn(distance, F.lit(0))]
     for step in count(1):
-        found = advance(recent[-1].for_join())
+        frontier = recent[-1]
+        found = advance(remaining.rows, frontier.for_join())
         for layer in recent:
             found = found.join(layer.for_join(), key, "left_anti")
-        recent = [recent[-1], snapshot(found)]
+        recent = [frontier, snapshot(found)]
         if recent[-1].count == 0:
             break
         layers.append(recent[-1].rows.withColumn(distance, F.lit(step)))
         if len(layers) > _MAX_LAYERS:
             layers = [materialize(_union(layers))]
+        if not remaining.is_small():
+            remaining = snapshot(remaining.rows.join(frontier.for_join(), key, "left_anti"))
     return _union(layers)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import year_of
 from playledger.functions.measures import hours, metalness
-from playledger.operators.enrich import listening_time, with_duration, with_label
+from playledger.operators.enrich import listening_time, with_label
 from playledger.operators.joins import look_up
 from playledger.operators.ranking import top_per_group
 from playledger.session import materialize
@@ -22,9 +22,9 @@ def count_tracks(plays: DataFrame) -> DataFrame:
     )
 
 
-def with_listen_duration(counts: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Add ``my_listen_duration``, in milliseconds, to the rows of :func:`count_tracks`."""
-    return with_duration(counts, tracks).selectExpr(
+def with_listen_duration(counts: DataFrame, durations: DataFrame) -> DataFrame:
+    """Add ``my_listen_duration`` to the rows of :func:`count_tracks`, from mbids' durations."""
+    return look_up(counts, durations, "track_mbid").selectExpr(
         "user_id",
         "track_mbid",
         "my_playcount",
@@ -33,12 +33,6 @@ def with_listen_duration(counts: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def count_artists(plays: DataFrame) -> DataFrame:
-    """``plays`` per listener and artist name."""
-    named = plays.where("artist_name IS NOT NULL")
-    return named.groupBy("user_id", "artist_name").agg(F.expr("count(*) AS plays"))
-
-
 def year_review(plays: DataFrame, artists: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each listener's years: plays, hours, artists, discoveries, favourite and genre share."""
     keys = ("user_id", "yr", "artist_name")
@@ -66,24 +60,6 @@ def year_review(plays: DataFrame, artists: DataFrame, tracks: DataFrame) -> Data
     )
 
 
-def best_unheard(offers: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
-    """Rank each listener's unheard artists by the summed ``score`` of their ``offers``."""
-    key = ["user_id", "artist_name"]
-    unheard = offers.groupBy(*key).agg(F.expr("sum(score) AS score")).join(heard, key, "left_anti")
-    best = top_per_group(unheard, ["user_id"], [F.desc("score"), "artist_name"], limit)
-    return best.select("user_id", "position", "artist_name", "score")
-
-
-def suggest_similar(plays: DataFrame, similar_artists: DataFrame, limit: int) -> DataFrame:
-    """Unheard artists for each listener, scored by the plays of the artists that link to them."""
-    heard = materialize(count_artists(plays))
-    links = similar_artists.select("artist_name", "similar_artist_name").dropna().distinct()
-    offers = look_up(heard, links, "artist_name", "inner").selectExpr(
-        "user_id", "similar_artist_name AS artist_name", "plays AS score"
-    )
-    return best_unheard(offers, heard, limit)
-
-
 def unheard_top_tracks(plays: DataFrame, top_tracks: DataFrame, favourites: int) -> DataFrame:
     """The top tracks of each listener's favourite artists that the listener never played.
 

@@ -14,6 +14,9 @@ from playledger.functions.text import blank_to_null, equals_ignoring_case
 from playledger.schemas import PLAYS
 from playledger.session import snapshot
 
+# What tells one play from another, see :func:`with_fingerprint`.
+PLAY_KEY = ["user_id", "time_utc", "fingerprint"]
+
 _MBIDS = ("artist_mbid", "track_mbid", "album_mbid")
 
 
@@ -38,20 +41,29 @@ def fingerprint(*columns: str) -> Column:
     return F.expr(f"xxhash64({parts}) AS fingerprint")
 
 
+def with_fingerprint(plays: DataFrame) -> DataFrame:
+    """The timed plays with clean ids and a ``fingerprint`` of their six text columns.
+
+    Comparing plays takes a shuffle as long as the history, and by ``PLAY_KEY`` it is about a
+    sixth as wide. The fingerprint only has to tell apart the plays of one listener in one second,
+    where two collide with a chance of 2**-64. Stored rows are only ever removed by
+    :func:`dedupe_plays`, which compares the text itself.
+    """
+    return with_clean_ids(timed_plays(plays)).select("*", fingerprint(*PLAYS.names[2:]))
+
+
 def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
     """Each timed play once, as ``user_id``, ``time_utc`` and ``columns``: what reports count.
 
-    This is the one shuffle of a report that is as long as the history, so it is kept narrow. The
-    six text columns travel as a fingerprint. That only has to tell apart the plays of one
-    listener in one second, where two collide with a chance of 2**-64. Jobs that remove stored
-    rows use :func:`dedupe_plays` instead. Also works on a stream.
+    Also works on a stream.
     """
-    return (
-        with_clean_ids(timed_plays(plays))
-        .select("user_id", "time_utc", *columns, fingerprint(*PLAYS.names[2:]))
-        .distinct()
-        .drop("fingerprint")
-    )
+    return with_fingerprint(plays).select(*PLAY_KEY, *columns).distinct().drop("fingerprint")
+
+
+def plays_not_in(plays: DataFrame, stored: DataFrame) -> DataFrame:
+    """The timed ``plays`` that equal no ``stored`` row."""
+    known = with_fingerprint(stored).select(*PLAY_KEY).distinct()
+    return with_fingerprint(plays).join(known, PLAY_KEY, "left_anti").drop("fingerprint")
 
 
 def newest_distinct(plays: DataFrame, limit: int) -> DataFrame:

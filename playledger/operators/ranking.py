@@ -17,20 +17,25 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 in ``order``.
+def numbered(rows: DataFrame, name: str, first: int = 1) -> DataFrame:
+    """Number ``rows`` in their present order, without gaps and without a shuffle.
 
-    A window without partitions would pull them through one task. Instead they are sorted by
-    range and numbered within each partition, and each partition is shifted by the sizes of those
-    before it. Only these sizes are collected. The sorted rows are materialized, as range bounds
-    are sampled and would differ if computed again.
+    They are numbered within each partition, and each partition is shifted by the sizes of those
+    before it. Only these sizes are collected. The rows are materialized, since partitions could
+    come out differently if they were computed again.
     """
-    local = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    local = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     partition = f"shiftright(`{name}`, {_ROW_BITS})"
     sizes = dict(local.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{value}L' for value in starts)})[{partition}]"
-    return local.withColumn(name, F.expr(f"{start} + `{name}` % {1 << _ROW_BITS}"))
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))
+    number = f"array({starts})[int({partition})] + `{name}` % {1 << _ROW_BITS}"
+    return local.withColumn(name, F.expr(number))
+
+
+def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """Number all rows from 1 in ``order``, by a range sort rather than a window in one task."""
+    return numbered(rows.orderBy(*order), name)
 
 
 def with_position_in_group(

@@ -11,19 +11,15 @@ from playledger.operators.plays import with_clean_ids
 from playledger.session import materialize
 
 
-def unknown_artists(pairs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The rows that ``artists`` knows by neither ``artist_mbid`` nor ``artist_name``."""
-    return without_match(without_match(pairs, artists, "artist_mbid"), artists, "artist_name")
-
-
 def played_artists(plays: DataFrame) -> DataFrame:
     """The distinct pairs of artist mbid and name, timed or not. Also works on a stream."""
     return plays.select(blank_to_null("artist_mbid"), "artist_name").distinct()
 
 
 def unresearched_artists(plays: DataFrame, artists: DataFrame) -> DataFrame:
-    """The work list of artists to fetch."""
-    return unknown_artists(played_artists(plays), artists)
+    """The played artists that ``artists`` knows by neither mbid nor name."""
+    unknown_mbid = without_match(played_artists(plays), artists, "artist_mbid")
+    return without_match(unknown_mbid, artists, "artist_name")
 
 
 def unresearched_tracks(plays: DataFrame, tracks: DataFrame, *names: str) -> DataFrame:

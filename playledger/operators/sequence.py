@@ -2,7 +2,7 @@
 
 Plays are ordered by time, then artist name, then track name. One account can hold a large share
 of a history, so no window here spans all plays of a listener. Each works within a *slice*, one
-listener's stretch of time, and a second window stitches the slices together from their ends.
+listener's hour, and a second window stitches the slices together from their ends.
 The second window's size depends on the calendar alone.
 """
 
@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import SECONDS_PER_DAY
 from playledger.functions.measures import percent
 from playledger.functions.text import equals_ignoring_case
 from playledger.operators.joins import look_up
 from playledger.operators.plays import timed_plays
 from playledger.session import materialize
 
-SLICE_SECONDS = SECONDS_PER_DAY
+SLICE_SECONDS = 3600
 
 
 def with_previous(plays: DataFrame, *columns: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:

@@ -78,12 +78,16 @@ def _band_keys(heard: DataFrame, bands: int) -> DataFrame:
 
 
 def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
-    one = meetings.toDF("meeting", "user_a", "size_a", "remaining_a")
-    other = meetings.toDF("meeting", "user_b", "size_b", "remaining_b")
-    needed = threshold / (1 + threshold) * F.expr("size_a + size_b")
+    """Pairs that meet while both still have enough artists left for the overlap they need."""
+    share = threshold / (1 + threshold)
+    # The smaller set needs at least the overlap it would with an equal, so it meets even earlier.
+    early = meetings.where(F.col("remaining") >= 2 * share * F.col("size"))
+    smaller = early.toDF("meeting", "user_a", "size_a", "remaining_a")
+    larger = meetings.toDF("meeting", "user_b", "size_b", "remaining_b")
     return (
-        one.join(other, "meeting")
-        .where(F.expr("user_a < user_b") & (F.least("remaining_a", "remaining_b") >= needed))
+        smaller.join(larger, "meeting")
+        .where("size_a < size_b OR (size_a = size_b AND user_a < user_b)")
+        .where(F.least("remaining_a", "remaining_b") >= share * F.expr("size_a + size_b"))
         .selectExpr("user_a", "user_b", "size_a + size_b AS sizes")
         .distinct()
     )
@@ -95,7 +99,11 @@ def _verified(candidates: DataFrame, heard: DataFrame, threshold: float) -> Data
         .join(heard.toDF("user_b", "artist_name"), ["user_b", "artist_name"])
         .groupBy("user_a", "user_b", "sizes")
         .agg(F.expr("count(*) AS shared_artists"))
-        .withColumn("jaccard", F.expr("shared_artists / (sizes - shared_artists)"))
+        .selectExpr(
+            "least(user_a, user_b) AS user_a",
+            "greatest(user_a, user_b) AS user_b",
+            "shared_artists",
+            "shared_artists / (sizes - shared_artists) AS jaccard",
+        )
         .where(F.col("jaccard") >= threshold)
-        .drop("sizes")
     )

@@ -21,7 +21,7 @@ from playledger.sources.table import months_between
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a store, and report the rows and filled values of each column of its tables."""
     store = new_workspace(spark)
-    setup.create_store(spark, data_dir, store)
+    setup.create_store(spark, store, data_dir)
     reports = (_fill_report(name, read_table(spark, store, name)) for name in schemas.STORED)
     return reduce(DataFrame.union, reports)
 
@@ -86,10 +86,8 @@ def latest_plays(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFr
 def preview_with_artist(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The newest plays with their artists' details, to check that history and lookup fit."""
     shown = snapshot(plays.newest_distinct(scan_plays(spark, data_dir), limit))
-    artists = read_table(spark, data_dir, "artists")
-    return enrich.with_artist_details(
-        shown.rows, artists.join(shown.for_join(), "artist_mbid", "left_semi")
-    ).selectExpr(
+    artists = shown.thin(read_table(spark, data_dir, "artists"), "artist_mbid")
+    return enrich.with_artist_details(shown.rows, artists).selectExpr(
         *schemas.PLAYS.names,
         "timestamp_seconds(time_utc) AS played_at",
         "known_name",

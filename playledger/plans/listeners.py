@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import listeners, sequence
-from playledger.operators.enrich import with_duration
+from playledger.operators.enrich import track_durations, with_duration
+from playledger.operators.suggestions import suggest_similar
 from playledger.plans.inputs import counted_plays, parsed_feed
 from playledger.sources import responses as feeds
 from playledger.sources.store import read_table
@@ -28,8 +29,8 @@ def listening_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> D
 def listener_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's own play count and listening time for each track."""
     counts = listeners.count_tracks(counted_plays(spark, data_dir, "track_mbid"))
-    totals = listeners.with_listen_duration(counts, read_table(spark, data_dir, "tracks"))
-    return totals.drop("last_utc")
+    durations = track_durations(read_table(spark, data_dir, "tracks"))
+    return listeners.with_listen_duration(counts, durations).drop("last_utc")
 
 
 def listener_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def listener_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_artist_suggestions(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Unheard artists for each listener, from the stored links to similar artists."""
     plays = counted_plays(spark, data_dir, "artist_name")
-    return listeners.suggest_similar(plays, read_table(spark, data_dir, "similar_artists"), limit)
+    return suggest_similar(plays, read_table(spark, data_dir, "similar_artists"), limit)
 
 
 def unheard_top_tracks(spark: SparkSession, data_dir: str, favourites: int = 10) -> DataFrame:

@@ -69,39 +69,51 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Materialized rows, with what was measured while they were written."""
+    """Materialized rows, with what was measured while they were written.
+
+    Spark can only guess the size of an intermediate result. These measured sizes are the check
+    behind every broadcast hint in the library.
+    """
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    column_bytes: Mapping[str, int]
     measures: Mapping[str, Any]
 
-    @property
-    def is_small(self) -> bool:
-        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+    def is_small(self, *columns: str) -> bool:
+        """Whether these ``columns``, or else the whole rows, fit into a broadcast."""
+        size = sum(self.column_bytes[name] for name in columns or self.column_bytes)
+        return size <= BROADCAST_LIMIT_BYTES
 
     def for_join(self) -> DataFrame:
-        """The rows as one side of a join: broadcast if measured small, else shuffled."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        """The rows as one side of a join: broadcast if they are small, else shuffled."""
+        return F.broadcast(self.rows) if self.is_small() else self.rows
+
+    def thin(self, table: DataFrame, *key: str) -> DataFrame:
+        """Drop the rows of a large ``table`` that match none of these, if that takes no shuffle.
+
+        With too many keys to broadcast, ``table`` is returned whole.
+        """
+        if not self.is_small(*key):
+            return table
+        return table.join(F.broadcast(self.rows.select(*key)), list(key), "left_semi")
 
 
 def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     """Materialize flat ``rows``, taking their count, size and ``measures`` in the same pass."""
-    widths = [
-        f"16L + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "16L"
+    sizes = [
+        f"16 * count(*) + coalesce(sum(octet_length(`{name}`)), 0)"
+        if kind == "string"
+        else "16 * count(*)"
         for name, kind in rows.dtypes
     ]
     observation = Observation()
-    stored = materialize(
-        rows.observe(
-            observation,
-            F.expr("count(*) AS _count"),
-            F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS _bytes"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
+    totals = F.expr(f"array(count(*), {', '.join(sizes)}) AS totals")
+    named = (measure.alias(name) for name, measure in measures.items())
+    stored = materialize(rows.observe(observation, totals, *named))
     measured = dict(observation.get)
-    return Snapshot(stored, measured.pop("_count"), measured.pop("_bytes"), measured)
+    count, *column_bytes = measured.pop("totals")
+    return Snapshot(stored, count, dict(zip(rows.columns, column_bytes)), measured)
 
 
 @contextmanager
@@ -114,6 +126,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows that are costly to parse among all cores, if they come from too few files.
+
+    A Parquet row group is read by one task, however much compressed text it holds.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.repartition(cores)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, StructType
 from playledger import schemas
 from playledger.functions.calendar import SECONDS_PER_DAY, utc_text
 from playledger.functions.text import escape, flag, unescape
+from playledger.session import spread
 from playledger.sources.quarantine import quarantine
 from playledger.sources.versions import Versions
 
@@ -40,9 +41,6 @@ QUOTED = Value(r'"((?:[^"\\\n\r]++|\\[\\"nr])*+)"', schemas.TEXT)
 
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-# No value holds both of these: words have no spaces, and quoted text has no line feeds.
-_SEPARATOR = " \n"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -69,13 +67,13 @@ class Layout:
 
     def line(self) -> Column:
         """A row as a ``line``. Missing values are written as nothing."""
-        pieces = [utc_text() if self.dated else F.col("time_utc").cast("string")]
+        pieces = []
         for name, value in self.fields.items():
             quote = '"' if value == QUOTED else ""
-            text = F.col(name).cast("string")
-            text = escape(text) if value.type == schemas.TEXT else text
-            pieces += [F.lit(f" {name}={quote}"), text, F.lit(quote)]
-        return F.concat_ws("", *pieces).alias("line")
+            text = escape(name) if value.type == schemas.TEXT else f"CAST({name} AS STRING)"
+            pieces += [f"' {name}={quote}'", text, f"'{quote}'"]
+        lead = utc_text() if self.dated else F.col("time_utc").cast("string")
+        return F.concat(lead, F.expr(f"concat_ws('', {', '.join(pieces)})")).alias("line")
 
 
 PLAY_LOG = Layout(
@@ -120,17 +118,8 @@ def parse_log(lines: DataFrame, layout: Layout, max_days: int = DEFAULT_MAX_DAYS
     keep their ``line``. Empty values are read as null.
     """
     other = ENRICHED_LOG if layout == PLAY_LOG else PLAY_LOG
-    groups = _SEPARATOR.join(f"${group + 1}" for group in range(len(layout.values)))
-    # One match yields all values. The generator keeps the optimizer from repeating it per filter.
-    rewritten = F.explode(F.array(F.regexp_replace("line", layout.pattern, groups)))
-    fields = F.when(F.col("rewritten") != F.col("line"), F.split("rewritten", _SEPARATOR))
-    matched = (
-        lines.withColumn("rewritten", rewritten)
-        .where(F.expr("rewritten <> line OR line IS NULL") | ~F.col("line").rlike(other.pattern))
-        .withColumn("fields", fields)
-    )
-    typed = matched.withColumns(
-        {name: _read(place, value) for place, (name, value) in enumerate(layout.values.items())}
+    typed = _with_values(spread(lines), layout).where(
+        F.expr("time_utc IS NOT NULL OR line IS NULL") | ~F.col("line").rlike(other.pattern)
     )
     reason = F.when(F.isnull("time_utc"), "malformed").when(
         _too_old("time_utc", max_days), "too_old"
@@ -190,19 +179,44 @@ def write_log(plays: DataFrame, layout: Layout, location: str) -> None:
     Versions(plays.sparkSession, location).replace(text.write.text)
 
 
-def read_log(spark: SparkSession, location: str) -> DataFrame:
-    """``(user_id, line)`` from a log that :func:`write_log` wrote."""
-    text = spark.read.text(Versions(spark, location).current_paths(), lineSep="\n")
+def read_log(spark: SparkSession, location: str, user_id: int | None = None) -> DataFrame:
+    """``(user_id, line)`` from a log that :func:`write_log` wrote.
+
+    Given a ``user_id``, the files are taken to hold the bare lines of that one listener.
+    """
+    text = spark.read.text(Versions(spark, location).current_paths())
+    if user_id is not None:
+        return text.selectExpr(f"{user_id:d}L AS user_id", "value AS line")
     return text.select(F.split("value", "\t", 2).alias("pair")).selectExpr(
         "CAST(pair[0] AS BIGINT) AS user_id", "pair[1] AS line"
     )
 
 
-def _read(place: int, value: Value) -> Column:
-    text = F.expr(f"nullif(fields[{place}], '')")
-    if value == QUOTED:
-        return unescape(text)
-    return flag(text) if value == FLAG else text.cast(value.type.simpleString())
+def _with_values(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add the typed values of ``layout``, which are all null where a line does not fit it.
+
+    Extracting each value would match the line once per value. One replacement instead lays them
+    all out, one per row of text. Words share the last row: they may hold line feeds, but no spaces.
+    """
+    groups = {name: f"${place + 1}" for place, name in enumerate(layout.values)}
+    words = [name for name, value in layout.values.items() if value in (WORD, FLAG)]
+    others = [name for name in groups if name not in words]
+    template = "\n".join([*map(groups.get, others), " ".join(map(groups.get, words))])
+    laid_out = F.regexp_replace("line", rf"{layout.pattern}|\A(?s:.*)", template)
+    # The generator keeps the optimizer from copying the match into every later filter.
+    rows = F.explode(F.array(F.split(laid_out, "\n", len(others) + 1)))
+    texts = {name: f"parts[{others.index(name)}]" for name in others}
+    texts |= {name: f"split(parts[{len(others)}], ' ')[{words.index(name)}]" for name in words}
+    return lines.withColumn("parts", rows).selectExpr(
+        "*", *(f"{_read(texts[name], value)} AS {name}" for name, value in layout.values.items())
+    )
+
+
+def _read(text: str, value: Value) -> str:
+    if value == FLAG:
+        return flag(text)
+    typed = unescape(text) if value == QUOTED else f"CAST({text} AS {value.type.simpleString()})"
+    return f"IF({text} = '', NULL, {typed})"
 
 
 def _too_old(epoch: str, max_days: int) -> Column:

@@ -18,7 +18,7 @@ def quarantine(location: str, feed: str, rejects: DataFrame) -> None:
     Every feed has a table of its own, so jobs on different feeds can run at the same time.
     """
     rows = conform(rejects.withColumn("feed", F.lit(feed)), QUARANTINE).distinct()
-    _table(rejects.sparkSession, location, feed).append_unseen(rows, QUARANTINE.names)
+    _table(rejects.sparkSession, location, feed).append_unseen(rows, ["document_id", "reason"])
 
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:

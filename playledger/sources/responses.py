@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from playledger.functions.documents import items, mbid, number, shaped, text
 from playledger.functions.text import blank_to_null
 from playledger.operators.ranking import first_per_group
-from playledger.session import cached
+from playledger.session import cached, spread
 from playledger.sources.quarantine import quarantine
 
 PAGES = "play_pages"
@@ -27,22 +28,12 @@ TOP_TRACKS = "top_track_responses"
 # A JSON value's kind shows in its first character.
 _LIST, _OBJECT, _STRING, _NULL = "[", "{", '"', "n"
 
-# The kinds of body that each feed takes.
-FEEDS = {
-    PAGES: (_LIST, _OBJECT, _NULL),
-    ARTISTS: (_OBJECT,),
-    TRACKS: (_OBJECT,),
-    TAGS: (_LIST, _STRING),
-    TOP_TRACKS: (_LIST, _OBJECT),
-}
-
 # The declared shapes. Leaves stay variants until their JSON type has been checked, and so do
-# lists, which may come as their lone element.
+# inner lists, which may come as their lone element.
 _NAMED_ID = "STRUCT<mbid: VARIANT, content: VARIANT>"
 _ENTRY = f"""STRUCT<
     date: STRUCT<uts: VARIANT>, artist: {_NAMED_ID}, mbid: VARIANT, name: VARIANT,
     album: {_NAMED_ID}>"""
-_ENTRY_OUTLINE = "STRUCT<artist: STRUCT<mbid: STRING>, album: STRUCT<mbid: STRING>>"
 _ARTIST = """STRUCT<
     mbid: VARIANT, name: VARIANT, stats: STRUCT<listeners: VARIANT, playcount: VARIANT>,
     bio: STRUCT<placeformed: VARIANT, yearformed: VARIANT,
@@ -56,45 +47,55 @@ _TOP_TRACK = "STRUCT<name: VARIANT, rank: VARIANT, playcount: VARIANT>"
 _IS_PLAY = "entry.artist IS NOT NULL AND entry.album IS NOT NULL"
 
 
+class Feed(NamedTuple):
+    """The ``kinds`` of body that a feed takes, and the ``shape`` of a body or of its elements."""
+
+    kinds: tuple[str, ...]
+    shape: str
+
+
+FEEDS = {
+    PAGES: Feed((_LIST, _OBJECT, _NULL), _ENTRY),
+    ARTISTS: Feed((_OBJECT,), _ARTIST),
+    TRACKS: Feed((_OBJECT,), _TRACK),
+    TAGS: Feed((_LIST, _STRING), "VARIANT"),
+    TOP_TRACKS: Feed((_LIST, _OBJECT), _TOP_TRACK),
+}
+
+
 def parse_feed(landed: DataFrame, feed: str) -> DataFrame:
-    """Add the parsed ``document`` and, for a bad one, its ``reason`` and ``bad_entries``.
+    """Add the ``document`` in its declared shape, and a bad one's ``reason`` and ``bad_entries``.
 
     The reason is the first that applies: ``empty``, ``invalid`` (not one complete JSON value),
     ``error`` (the service's error document), ``shape`` (a kind that the feed does not take) or
     ``entries`` (a page with entries that are not plays). Only bad documents keep their ``body``.
     """
+    kinds, shape = FEEDS[feed]
+    read = items if _LIST in kinds else shaped
     # Spark's parser ignores whatever follows the first value. In a list, before its own hash, a
-    # body has to end exactly where its value does. The generator keeps the optimizer from
-    # copying the parse into every later filter.
-    framed = "explode(array(try_parse_json(concat('[', body, ',', xxhash64(body), ']'))))"
-    is_whole = "try_variant_get(framed, '$[1]', 'BIGINT') = xxhash64(body)"
-    parsed = landed.selectExpr("*", f"{framed} AS framed").selectExpr(
-        *landed.columns,
-        f"IF({is_whole}, try_variant_get(framed, '$[0]', 'VARIANT'), NULL) AS document",
-        r"regexp_extract(body, r'\S', 0) AS kind",
+    # body has to end exactly where its value does.
+    frame = "try_parse_json('[' || body || ',' || hash(body) || ']')"
+    framed = _with_once(spread(landed), framed=frame)
+    is_whole = f"({shaped('framed', 'INT', '$[1]')} = hash(body)) IS TRUE"
+    parsed = _with_once(
+        _with_once(framed, is_whole=is_whole),
+        kind=r"left(trim(LEADING ' \t\r\n' FROM body), 1)",
+        is_error=f"{shaped('framed', 'VARIANT', '$[0].error')} IS NOT NULL",
+        document=f"IF(is_whole, {read('framed', shape, '$[0]')}, NULL)",
     )
 
-    bad_entries = F.lit(None)
-    if feed == PAGES:
-        not_plays = f"filter({items('document', _ENTRY_OUTLINE)}, entry -> NOT ({_IS_PLAY}))"
-        bad_entries = F.when(F.col("kind") != _NULL, F.expr(f"size({not_plays})"))
-    reason = (
-        F.when(F.expr("body IS NULL OR trim(body) = ''"), "empty")
-        .when(F.isnull("document"), "invalid")
-        .when(F.expr("try_variant_get(document, '$.error', 'VARIANT') IS NOT NULL"), "error")
-        .when(~F.col("kind").isin(*FEEDS[feed]), "shape")
-        .when(F.col("bad_entries") > 0, "entries")
-    )
-    return (
-        parsed.withColumn("bad_entries", bad_entries.cast("bigint"))
-        .withColumn("reason", reason)
-        .withColumns(
-            {
-                "bad_entries": F.expr("IF(reason = 'entries', bad_entries, NULL)"),
-                "body": F.expr("IF(reason IS NULL, NULL, body)"),
-            }
-        )
-        .drop("kind")
+    not_plays = f"size(filter(document, entry -> NOT ({_IS_PLAY})))" if feed == PAGES else "0"
+    reason = f"""CASE WHEN body IS NULL OR trim(body) = '' THEN 'empty'
+                      WHEN NOT is_whole THEN 'invalid'
+                      WHEN is_error THEN 'error'
+                      WHEN NOT contains('{"".join(kinds)}', kind) THEN 'shape'
+                      WHEN kind <> '{_NULL}' AND {not_plays} > 0 THEN 'entries' END"""
+    return parsed.selectExpr("*", f"{reason} AS reason").selectExpr(
+        *(name for name in landed.columns if name != "body"),
+        "document",
+        "reason",
+        f"IF(reason = 'entries', CAST({not_plays} AS BIGINT), NULL) AS bad_entries",
+        "IF(reason IS NULL, NULL, body) AS body",
     )
 
 
@@ -120,7 +121,7 @@ def landed_plays(pages: DataFrame) -> DataFrame:
     An entry that is still playing has no date and gets a null time.
     """
     return (
-        pages.selectExpr("user_id", f"explode({items('document', _ENTRY)}) AS entry")
+        pages.selectExpr("user_id", "explode(document) AS entry")
         .where(_IS_PLAY)
         .selectExpr(
             "user_id",
@@ -139,7 +140,7 @@ def artist_answers(responses: DataFrame) -> DataFrame:
     """The newest usable answer to each artist request, with its ``tags`` and ``similar`` names."""
     large_images = f"filter({items('answer.image', _IMAGE)}, image -> image.size = 'large')"
     newest = _newest_per_artist_request(responses)
-    return newest.withColumn("answer", F.expr(shaped("document", _ARTIST))).selectExpr(
+    return newest.withColumnRenamed("document", "answer").selectExpr(
         "response_id",
         "artist_mbid AS requested_mbid",
         "artist_name AS requested_name",
@@ -169,10 +170,9 @@ def answered_similar_artists(answers: DataFrame) -> DataFrame:
 
 def resolved_artist_ids(responses: DataFrame) -> DataFrame:
     """``(artist_name, resolved_mbid)`` for names that, asked for alone, return just one mbid."""
-    returned = mbid("try_variant_get(document, '$.mbid', 'VARIANT')")
     return (
         responses.where("reason IS NULL AND nullif(artist_mbid, '') IS NULL")
-        .selectExpr("artist_name", f"{returned} AS returned")
+        .selectExpr("artist_name", f"{mbid('document.mbid')} AS returned")
         .dropna()
         .groupBy("artist_name")
         .agg(F.min("returned").alias("resolved_mbid"), F.max("returned").alias("other"))
@@ -184,7 +184,7 @@ def resolved_artist_ids(responses: DataFrame) -> DataFrame:
 def track_answers(responses: DataFrame) -> DataFrame:
     """The newest usable answer for each track mbid, under the requested names."""
     newest = _newest_usable(responses.where("track_mbid <> ''"), "track_mbid")
-    return newest.withColumn("answer", F.expr(shaped("document", _TRACK))).selectExpr(
+    return newest.withColumnRenamed("document", "answer").selectExpr(
         "response_id",
         "track_mbid",
         "track_name",
@@ -199,15 +199,14 @@ def track_answers(responses: DataFrame) -> DataFrame:
 def similar_tag_links(responses: DataFrame) -> DataFrame:
     """Directed links ``(tag_a, tag_b)`` from the newest usable answer for each tag."""
     newest = _newest_usable(responses.where("tag IS NOT NULL"), "tag")
-    similar = _distinct_texts(items("document", "VARIANT"))
-    return newest.selectExpr("tag AS tag_a", f"explode({similar}) AS tag_b")
+    return newest.selectExpr("tag AS tag_a", f"explode({_distinct_texts('document')}) AS tag_b")
 
 
 def top_tracks(responses: DataFrame) -> DataFrame:
     """The named entries of the newest usable answer to each request, with their ``place``."""
     return (
         _newest_per_artist_request(responses)
-        .selectExpr("*", f"posexplode({items('document', _TOP_TRACK)}) AS (offset, entry)")
+        .selectExpr("*", "posexplode(document) AS (offset, entry)")
         .selectExpr(
             "response_id",
             "offset + 1 AS place",
@@ -221,6 +220,12 @@ def top_tracks(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns through a generator, so that the optimizer cannot copy them into filters."""
+    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def _newest_usable(responses: DataFrame, *request: str) -> DataFrame:
     return first_per_group(responses.where("reason IS NULL"), request, [F.desc("response_id")])
 

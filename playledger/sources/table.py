@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +17,12 @@ from playledger.schemas import FLAG, LONG, conform, extended, no_rows
 from playledger.sources.folders import Folder
 from playledger.sources.versions import Step, Version, Versions
 
+Change = Callable[[DataFrame], DataFrame]
 PartitionTest = Callable[[str], bool]
 
+# How many appends may pile up in a table that a stream reads or updates in every batch.
+MAX_PARTS = 32
+
 _PARTITION = "part"
 _NO_MONTH = "none"
 
@@ -86,10 +90,7 @@ class Table:
         return self.append(not_in(rows, self.read(), key))
 
     def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: PartitionTest | None = None,
-        once: Step | None = None,
+        self, change: Change, partitions: PartitionTest | None = None, once: Step | None = None
     ) -> None:
         """Pass the chosen partitions through ``change``. The others are not read or copied."""
         base = self.versions.current()
@@ -98,6 +99,11 @@ class Table:
             kept = [part for part in base.parts if not _may_hold(part, partitions)]
             self.versions.publish(base, kept + self._write(change(self._scan(chosen))), once)
 
+    def compact(self, fold: Change = lambda rows: rows, above: int = 1) -> None:
+        """Merge the parts that appends have left, through ``fold``, if more than ``above``."""
+        if len(self.versions.current().parts) > above:
+            self.rewrite(fold)
+
     def attach(self, *paths: str) -> None:
         """Add existing Parquet files to the table without copying or ever changing them."""
         base = self.versions.current()
@@ -166,7 +172,7 @@ class KeyedTable:
         location: str,
         schema: StructType,
         key: Sequence[str],
-        max_parts: int = 32,
+        max_parts: int = MAX_PARTS,
     ):
         self.schema = schema
         self._key = key
@@ -181,16 +187,21 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, once: Step | None = None) -> None:
         """Insert or replace by key. A row whose optional ``deleted`` is true removes its key."""
-        base = self._changes.versions.current()
-        self._changes.append(rows.withColumn("revision", F.lit(base.number + 1)), once)
-        if len(base.parts) >= self._max_parts:
-            self._changes.rewrite(self._settled)
+        revision = self._changes.versions.current().number + 1
+        self._changes.append(rows.withColumn("revision", F.lit(revision)), once)
+        self._changes.compact(self._settled, above=self._max_parts)
 
     def _settled(self, changes: DataFrame) -> DataFrame:
         newest = first_per_group(changes, self._key, [F.desc("revision")])
         return newest.where("deleted IS NOT TRUE")
 
 
+def one_of(values: Iterable[object]) -> PartitionTest:
+    """Chooses the partitions with these values."""
+    names = set(map(str, values))
+    return lambda name: name in names
+
+
 def months_between(start: int | None, end: int | None) -> PartitionTest:
     """Chooses the months of a :class:`MonthlyTable` that overlap a half-open range."""
     first = None if start is None else month_name(start)

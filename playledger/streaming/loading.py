@@ -9,15 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger import schemas
 from playledger.jobs.history import from_marks, unstored
 from playledger.operators.enrich import artist_profiles, enrich_plays, track_profiles
-from playledger.operators.plays import fingerprint, high_water_marks, timed_plays, with_clean_ids
-from playledger.operators.research import played_artists, unknown_artists
-from playledger.session import snapshot
+from playledger.operators.joins import look_up
+from playledger.operators.plays import high_water_marks, timed_plays, with_fingerprint
+from playledger.operators.research import played_artists
+from playledger.session import cached
 from playledger.sources import responses as feeds
 from playledger.sources.store import Store, read_table
 from playledger.sources.table import Table
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
-from playledger.streaming.runtime import StreamOptions, read_stream, start
+from playledger.streaming.runtime import StaticSide, StreamOptions, read_stream, start
 
 _MARKS = schemas.columns(user_id=schemas.LONG, mark=schemas.LONG, resume_from=schemas.LONG)
 
@@ -34,11 +35,12 @@ def stream_plays(
     history = Store(spark, store).history
     marks = Table(spark, f"{options.checkpoint}/marks", _MARKS)
     marks.replace(high_water_marks(history.read()), once=Step("first_start", 0))
+    resume_points = StaticSide(marks.read(), "user_id")
 
     def load(batch: DataFrame, step: Step) -> None:
         with feeds.screened(batch, feeds.PAGES, store) as parsed:
-            recent = from_marks(feeds.landed_plays(parsed), marks.read()).drop("resume_from")
-            history.append(unstored(history, recent), step)
+            recent = from_marks(feeds.landed_plays(parsed), resume_points.for_batch(parsed))
+            history.append(unstored(history, recent.drop("resume_from")), step)
 
     return start(read_stream(spark, pages, feeds.PAGES, options), history, load, options)
 
@@ -56,15 +58,13 @@ def stream_dedupe(
     for good. Where lateness has a bound, a ``max_delay`` such as ``"30 days"`` lets older state
     go; plays later than that are then dropped.
     """
-    arriving = with_clean_ids(timed_plays(read_stream(spark, plays, "plays", options)))
-    keyed = arriving.select(
-        "*", F.timestamp_seconds("time_utc").alias("played_at"), fingerprint(*arriving.columns[2:])
-    )
+    keyed = with_fingerprint(read_stream(spark, plays, "plays", options))
+    keyed = keyed.withColumn("played_at", F.timestamp_seconds("time_utc"))
     if max_delay:
         keyed = keyed.withWatermark("played_at", max_delay)
     unique = keyed.dropDuplicates(["user_id", "played_at", "fingerprint"])
     sink = outputs.unique_plays(spark, output)
-    return start(unique.select(*arriving.columns), sink, sink.append, options)
+    return start(unique.select(*schemas.PLAYS.names), sink, sink.append, options)
 
 
 def stream_enrich(
@@ -75,12 +75,13 @@ def stream_enrich(
     The metadata is prepared once, as ``store`` holds it when the stream starts.
     """
     artists, tags = read_table(spark, store, "artists"), read_table(spark, store, "artist_tags")
-    artist_side = snapshot(artist_profiles(artists, tags)).for_join()
-    track_side = snapshot(track_profiles(read_table(spark, store, "tracks"))).for_join()
+    artist_side = StaticSide(artist_profiles(artists, tags), "artist_mbid")
+    track_side = StaticSide(track_profiles(read_table(spark, store, "tracks")), "track_mbid")
     sink = outputs.enriched_plays(spark, output)
 
     def enrich(batch: DataFrame, step: Step) -> None:
-        sink.append(enrich_plays(batch, artist_side, track_side), step)
+        sides = artist_side.for_batch(batch), track_side.for_batch(batch)
+        sink.append(enrich_plays(batch, *sides), step)
 
     return start(timed_plays(read_stream(spark, plays, "plays", options)), sink, enrich, options)
 
@@ -93,9 +94,16 @@ def stream_unresearched_artists(
     The state holds one entry per pair of mbid and name, however often it is played.
     """
     parsed = feeds.parse_feed(read_stream(spark, pages, feeds.PAGES, options), feeds.PAGES)
+    artists = read_table(spark, store, "artists")
+    keys = ("artist_mbid", "artist_name")
+    known = {key: StaticSide(artists.select(key).distinct(), key) for key in keys}
     sink = outputs.artist_queue(spark, output)
 
     def queue(first_mentions: DataFrame, step: Step) -> None:
-        sink.append(unknown_artists(first_mentions, read_table(spark, store, "artists")), step)
+        with cached(first_mentions):
+            unknown = first_mentions
+            for key, side in known.items():
+                unknown = look_up(unknown, side.for_batch(first_mentions), key, "left_anti")
+            sink.append(unknown, step)
 
     return start(played_artists(feeds.landed_plays(parsed)), sink, queue, options)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger import schemas
+from playledger.session import snapshot
 from playledger.sources.table import KeyedTable, Table
 from playledger.sources.versions import Step
 
@@ -42,6 +43,20 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
+class StaticSide:
+    """The side of a join that stands still, prepared once when a stream starts."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._whole = snapshot(rows)
+        self._key = key
+
+    def for_batch(self, batch: DataFrame) -> DataFrame:
+        """All of a small side. A large one is cut down to the batch's keys before any shuffle."""
+        if self._whole.is_small():
+            return self._whole.for_join()
+        return snapshot(batch.select(self._key).distinct()).thin(self._whole.rows, self._key)
+
+
 def read_stream(spark: SparkSession, path: str, name: str, options: StreamOptions) -> DataFrame:
     """The files arriving at ``path``, with the declared schema of table ``name``."""
     reader = spark.readStream.schema(schemas.TABLES[name])

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.calendar import month_of, month_text
 from playledger.functions.measures import metalness
 from playledger.operators.charts import count_by_month
+from playledger.operators.enrich import track_durations
 from playledger.operators.listeners import count_tracks, with_listen_duration
 from playledger.operators.plays import distinct_plays, fingerprint
 from playledger.session import cached
@@ -22,7 +23,7 @@ from playledger.sources.logs import DEFAULT_FEED, DEFAULT_MAX_DAYS
 from playledger.sources.store import read_table
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
-from playledger.streaming.runtime import StreamOptions, read_stream, start
+from playledger.streaming.runtime import StaticSide, StreamOptions, read_stream, start
 
 
 def stream_monthly(
@@ -42,10 +43,12 @@ def stream_track_totals(
     A batch writes only the totals that it changed. Durations come from ``store``.
     """
     counts = count_tracks(distinct_plays(read_stream(spark, plays, "plays", options), "track_mbid"))
+    durations = StaticSide(track_durations(read_table(spark, store, "tracks")), "track_mbid")
     sink = outputs.track_totals(spark, output)
 
     def upsert(changed: DataFrame, step: Step) -> None:
-        sink.upsert(with_listen_duration(changed, read_table(spark, store, "tracks")), step)
+        with cached(changed):
+            sink.upsert(with_listen_duration(changed, durations.for_batch(changed)), step)
 
     return start(counts, sink, upsert, options, "update")
 

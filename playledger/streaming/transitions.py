@@ -1,8 +1,11 @@
 """A stream that keeps each listener's changes of artist current.
 
 A late play can land between any two earlier ones, so all of a listener's *steps*, the distinct
-``(user_id, time_utc, artist_name)``, must stay at hand. They are kept in a table. As the state of
-one key they would have to pass through a single task whenever that listener plays anything.
+``(user_id, time_utc, artist_name)``, must stay at hand. As the state of one key they would pass
+through a single task whenever that listener plays anything, so they are kept in tables instead.
+
+A batch does not read them all. A step's neighbour lies in the same month, or is the first or last
+step of another month. So it reads its own months, and a smaller table of those month ends.
 """
 
 from __future__ import annotations
@@ -12,15 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger import schemas
+from playledger.functions.calendar import month_of
 from playledger.operators.plays import timed_plays
 from playledger.operators.sequence import artist_steps, with_previous
 from playledger.session import materialize, snapshot
-from playledger.sources.table import Table
+from playledger.sources.table import MAX_PARTS, MonthlyTable, Table, one_of
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
 from playledger.streaming.runtime import StreamOptions, read_stream, start
 
 _STEPS = schemas.columns(user_id=schemas.LONG, time_utc=schemas.LONG, artist_name=schemas.TEXT)
+_STEP = "struct(time_utc, artist_name)"
 
 
 def stream_transitions(
@@ -28,15 +33,27 @@ def stream_transitions(
 ) -> StreamingQuery:
     """Keep ``outputs.artist_changes`` current, correcting the changes around late plays."""
     changes = outputs.artist_changes(spark, output)
-    steps = Table(spark, f"{output}/artist_steps", _STEPS)
+    steps = MonthlyTable(spark, f"{output}/artist_steps", _STEPS)
+    ends = Table(spark, f"{output}/month_ends", _STEPS)
 
     def update(batch: DataFrame, step: Step) -> None:
-        context = materialize(_with_context(materialize(artist_steps(batch)), steps.read()))
+        arrived = snapshot(artist_steps(batch), months=F.collect_set(steps.month))
+        known = steps.read(one_of(arrived.measures["months"])).union(ends.read())
+        context = materialize(_with_context(arrived.rows, known))
+        # In this order, each write still finds what it needs when a batch is handed over again.
         changes.upsert(_corrections(context), step)
         steps.append(context.where("is_new").drop("is_new"), step)
+        ends.append(_month_ends(arrived.rows), step)
+        ends.compact(_month_ends, above=MAX_PARTS)
 
     arriving = timed_plays(read_stream(spark, plays, "plays", options)).select(*_STEPS.names)
-    return start(arriving, steps, update, options)
+    return start(arriving, ends, update, options)
+
+
+def _month_ends(steps: DataFrame) -> DataFrame:
+    """The first and the last of each listener's ``steps`` in each month."""
+    ends = F.expr(f"array_distinct(array(min({_STEP}), max({_STEP}))) AS ends")
+    return steps.groupBy("user_id", month_of()).agg(ends).select("user_id", F.inline("ends"))
 
 
 def _with_context(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -50,15 +67,14 @@ def _with_context(arrived: DataFrame, known: DataFrame) -> DataFrame:
             F.expr("min(time_utc) AS earliest"), F.expr("max(time_utc) AS latest")
         )
     )
-    step = "struct(time_utc, artist_name)"
     return (
         known.withColumn("is_new", F.lit(False))
         .union(arrived.withColumn("is_new", F.lit(True)))
         .join(spans.for_join(), "user_id")
         .withColumn("side", F.expr("IF(time_utc < earliest, -1, IF(time_utc > latest, 1, 0))"))
-        .groupBy("user_id", "side", F.expr(f"IF(side = 0, {step}, NULL)"))
+        .groupBy("user_id", "side", F.expr(f"IF(side = 0, {_STEP}, NULL)"))
         .agg(
-            F.expr(f"IF(side < 0, max({step}), min({step})) AS step"),
+            F.expr(f"IF(side < 0, max({_STEP}), min({_STEP})) AS step"),
             F.expr("every(is_new) AS is_new"),
         )
         .select("user_id", "step.time_utc", "step.artist_name", "is_new")

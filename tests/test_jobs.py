@@ -66,6 +66,14 @@ def test_a_rewind_empties_whole_months_and_leaves_earlier_ones_in_place(spark, t
     assert len(unused) == 3 and {"part=2014-02", "part=2014-05"} < unused
 
 
+def test_deduplicating_since_a_time_spares_earlier_months(spark, tmp_path):
+    store = store_with(spark, tmp_path, [play(epoch_of(2013)), play(epoch_of(2014))] * 2)
+    history.dedupe_history(spark, store, since=epoch_of(2014))
+    assert scan_plays(spark, store).count() == 3
+    history.dedupe_history(spark, store)
+    assert scan_plays(spark, store).count() == 2
+
+
 def test_ids_are_filled_only_for_names_with_one_answer(spark, tmp_path):
     march = epoch_of(2014, 3)
     plays = [play(1, "A", artist_mbid=""), play(2, "A", artist_mbid="own"), play(march, "B")]
@@ -207,6 +215,16 @@ def test_every_line_of_a_feed_is_indexed_or_quarantined_once(spark, awkward_dir,
     assert set(rows_of(read_quarantine(spark, output), "reason")) == {("malformed",), ("too_old",)}
 
 
+def test_one_listeners_bare_log_file_can_be_received(spark, tmp_path):
+    (tmp_path / "mine.log").write_text("first\tline\nsecond\n")
+    text, log = str(tmp_path / "mine.log"), str(tmp_path / "log")
+    indexing.receive_log(spark, text, log, user_id=7, index="main", first_id=10, as_of=RECEIVED)
+    assert rows_of(spark.read.parquet(log)) == [
+        (10, 7, RECEIVED, "main", "listens", "first\tline"),
+        (11, 7, RECEIVED, "main", "listens", "second"),
+    ]
+
+
 def test_one_year_of_the_dashboard_can_be_read_alone(spark, awkward_dir, tmp_path):
     output = str(tmp_path)
     rankings = dashboards.year_dashboard(spark, table_path(awkward_dir, "log_lines"), output)
@@ -223,11 +241,11 @@ def test_the_year_menu_also_offers_a_year_without_any_artist_name(spark, tmp_pat
 
 
 def test_the_log_and_the_table_give_the_same_genre_charts(spark, sample_dir, tmp_path):
-    log, lookup, output = (str(tmp_path / name) for name in ("log", "lookup", "output"))
-    exports.export_play_log(spark, sample_dir, log)
+    text, log, lookup, output = (f"{tmp_path}/{name}" for name in ("text", "log", "csv", "out"))
+    exports.export_play_log(spark, sample_dir, text)
     exports.export_lookup(spark, sample_dir, "artists", lookup)
-    lines = read_log(spark, log).toArrow().to_pylist()
-    dashboards.genre_dashboard(spark, write_table(tmp_path, "log_lines", lines), lookup, output)
+    indexing.receive_log(spark, text, log, as_of=RECEIVED)
+    dashboards.genre_dashboard(spark, log, lookup, output)
     for panel, chart in [
         ("artists", charts.artists_by_label_monthly),
         ("hours", charts.hours_by_label_monthly),

@@ -18,6 +18,11 @@ EARLY = datetime(2013, 1, 1, tzinfo=timezone.utc)
 LATE = datetime(2015, 1, 1, tzinfo=timezone.utc)
 
 
+@pytest.fixture(params=["sample", "large"])
+def samples(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 def checked_labels(spark, tables):
     rows = rows_of(learning.learn_metal_label(spark, tables))
     expected = f"""
@@ -34,8 +39,8 @@ def test_every_artist_gets_a_score(spark, odd_tables):
     checked_labels(spark, odd_tables)
 
 
-def test_scores_separate_held_out_artists(spark, large_dir):
-    held_out = [row for row in checked_labels(spark, large_dir) if row[1] == "test"]
+def test_scores_separate_held_out_artists(spark, samples):
+    held_out = [row for row in checked_labels(spark, samples) if row[1] == "test"]
     metal = np.array([[row[3]] for row in held_out if row[2]])
     other = np.array([row[3] for row in held_out if not row[2]])
     assert np.mean((metal > other) + 0.5 * (metal == other)) >= 0.8
@@ -75,8 +80,8 @@ def test_every_track_gets_an_estimate(spark, odd_tables):
     checked_durations(spark, odd_tables)
 
 
-def test_estimates_beat_the_overall_median_on_held_out_tracks(spark, large_dir):
-    rows = checked_durations(spark, large_dir)
+def test_estimates_beat_the_overall_median_on_held_out_tracks(spark, samples):
+    rows = checked_durations(spark, samples)
     guess = np.median([row[2] for row in rows if row[1] == "train"])
     durations, estimated = np.array([row[2:] for row in rows if row[1] == "test"]).T
     assert np.median(abs(durations - estimated)) <= 0.9 * np.median(abs(durations - guess))
@@ -143,12 +148,12 @@ def test_every_listener_with_a_tagged_play_gets_a_segment(spark, odd_tables):
     checked_segments(spark, odd_tables)
 
 
-def test_segments_are_tight_in_the_space_of_all_tags(spark, large_dir):
-    segments = checked_segments(spark, large_dir)
+def test_segments_are_tight_in_the_space_of_all_tags(spark, samples):
+    segments = checked_segments(spark, samples)
     counts = f"""
         SELECT dense_rank() OVER (ORDER BY user_id), dense_rank() OVER (ORDER BY tag), count(*)
         FROM {DISTINCT_PLAYS} JOIN {MBID_TAGS} USING (artist_mbid) GROUP BY user_id, tag"""
-    users, tags, plays = np.array(fetch(large_dir, counts)).T
+    users, tags, plays = np.array(fetch(samples, counts)).T
     profiles = np.zeros((users.max(), tags.max()))
     profiles[users - 1, tags - 1] = plays
     profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
@@ -173,12 +178,12 @@ def test_every_tag_gets_a_family(spark, odd_tables):
     checked_families(spark, odd_tables)
 
 
-def test_families_have_a_high_modularity(spark, large_dir):
-    family = checked_families(spark, large_dir)
+def test_families_have_a_high_modularity(spark, samples):
+    family = checked_families(spark, samples)
     edges = f"""SELECT a.tag, b.tag, count(*) FROM {MBID_TAGS} a JOIN {MBID_TAGS} b
                 USING (artist_mbid) WHERE a.tag <> b.tag GROUP BY ALL"""
     inside, volumes = 0, Counter()
-    for one, other, weight in fetch(large_dir, edges):
+    for one, other, weight in fetch(samples, edges):
         volumes[family[one]] += weight
         inside += weight * (family[one] == family[other])
     total = volumes.total()

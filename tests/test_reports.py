@@ -1,5 +1,7 @@
 """Cases worked out by hand, for the rules that the charts and rankings follow."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,9 +10,14 @@ from playledger.functions.measures import track_length
 from playledger.operators import genres, sequence
 from playledger.operators.enrich import with_duration
 from playledger.operators.plays import distinct_plays
+from playledger.operators.suggestions import suggest_similar
 from playledger.plans import charts, history, metadata, rankings
 from playledger.plans.genres_sql import TAG_COOCCURRENCE
-from playledger.plans.listeners_sql import LISTENING_SESSIONS, PLAY_NEIGHBOURS
+from playledger.plans.listeners_sql import (
+    LISTENING_SESSIONS,
+    PLAY_NEIGHBOURS,
+    SIMILAR_ARTIST_SUGGESTIONS,
+)
 from playledger.plans.streams_sql import STREAM_TRANSITIONS
 from playledger.sources.store import read_table
 from tests.support import assert_same_rows, fetch, frame, play, rows_of, write_tables
@@ -118,6 +125,27 @@ def test_tag_pairs_do_not_depend_on_the_block_size(spark, sample_dir):
     assert_same_rows(rows_of(pairs), fetch(sample_dir, TAG_COOCCURRENCE))
 
 
+@pytest.mark.parametrize("hub_links", [0, 50])
+def test_suggestions_are_the_same_by_way_of_hubs(spark, tmp_path, hub_links):
+    draw = random.Random(2)
+    names = [f"artist {number:03}" for number in range(300)]
+    degrees = {name: 200 if place < 3 else 2 for place, name in enumerate(names[:100])}
+    links = [
+        {"artist_name": source, "similar_artist_name": target}
+        for source, degree in degrees.items()
+        for target in draw.sample(names, degree)
+    ]
+    plays = [
+        play(time, draw.choice(names[: 10 * user]), user_id=user)
+        for user in range(1, 31)
+        for time in range(draw.choice([2, 20, 400]))
+    ]
+    tables = write_tables(tmp_path, plays=plays, similar_artists=links)
+    inputs = (read_table(spark, tables, name) for name in ("plays", "similar_artists"))
+    suggested = suggest_similar(*inputs, 10, hub_links)
+    assert_same_rows(rows_of(suggested), fetch(tables, SIMILAR_ARTIST_SUGGESTIONS))
+
+
 @pytest.mark.parametrize("seconds", [1, 1000, 10**10])
 def test_sequences_do_not_depend_on_the_slice_length(spark, awkward_dir, seconds):
     stored = read_table(spark, awkward_dir, "plays")

@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether a job survives a large cluster."""
 
 import re
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from playledger.operators import enrich
 from playledger.operators.joins import without_match
 from playledger.operators.ranking import leaderboard, with_position_in_group
 from playledger.operators.sequence import artist_changes
-from playledger.plans import charts, history, listeners, metadata, rankings
+from playledger.plans import charts, graphs, history, listeners, metadata, rankings, streams
 from playledger.plans.inputs import counted_plays
 from playledger.sources import logs
 from playledger.sources.store import read_table
@@ -116,6 +117,30 @@ def test_a_snapshot_is_broadcast_only_below_the_limit(spark, as_if_large, monkey
         assert ("Broadcast" in final_plan(spark.range(50).join(side.for_join(), "id"))) == is_small
 
 
+def test_results_do_not_change_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_dir, monkeypatch
+):
+    queries = [
+        history.update_history,
+        history.preview_with_artist,
+        graphs.genre_tag_distances,
+        graphs.spread_metal_label,
+        streams.stream_plays,
+        streams.stream_enrich,
+        streams.stream_track_totals,
+        streams.stream_unresearched_artists,
+    ]
+
+    def results():
+        runs = (partial(lambda query: rows_of(query(spark, awkward_dir)), q) for q in queries)
+        return session.run_together(spark, *runs)
+
+    expected = results()
+    monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert results() == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -91,7 +91,7 @@ def test_appended_rows_can_be_read_alone_until_a_rewrite(spark, table):
     earlier = table.versions.current()
     table.append(spark.range(5, 6))
     assert rows_of(table.read_appended(earlier)) == [(5,)]
-    table.rewrite(lambda rows: rows)
+    table.compact()
     with pytest.raises(ValueError, match="rewritten"):
         table.read_appended(earlier)
 
@@ -120,7 +120,7 @@ def test_a_time_range_reads_only_its_months(spark, tmp_path):
 def test_creating_a_store_twice_leaves_the_given_rows(spark, awkward_dir, tmp_path):
     store = str(tmp_path)
     for _ in range(2):
-        create_store(spark, awkward_dir, store)
+        create_store(spark, store, awkward_dir)
     for name in ("plays", "artists"):
         given = rows_of(read_table(spark, awkward_dir, name))
         assert rows_of(read_table(spark, store, name)) == given
@@ -130,11 +130,13 @@ def test_creating_a_store_twice_leaves_the_given_rows(spark, awkward_dir, tmp_pa
     assert rows_of(chart(spark, store)) == rows_of(chart(spark, awkward_dir))
 
 
-def test_no_table_is_created_if_one_input_does_not_fit(spark, tmp_path):
+def test_no_table_is_created_if_the_input_is_missing_or_does_not_fit(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        create_store(spark, f"{tmp_path}/store", str(tmp_path))
     frame(spark, "plays", [play(1)]).write.parquet(f"{tmp_path}/plays.parquet")
     spark.sql("SELECT 1 AS id, '3:45' AS duration").write.parquet(f"{tmp_path}/tracks.parquet")
     with pytest.raises(schemas.SchemaError, match="tracks: column duration is string"):
-        create_store(spark, str(tmp_path), f"{tmp_path}/store")
+        create_store(spark, f"{tmp_path}/store", str(tmp_path))
     assert not (tmp_path / "store").exists()
 
 
