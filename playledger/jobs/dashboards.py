@@ -44,7 +44,8 @@ def genre_dashboard(
     Returns them side by side.
     """
     artists = read_lookup(spark, lookup, schemas.ARTISTS)
-    monthly = materialize(charts.time_by_label(_events(spark, log, feed), artists, None))
+    events = _events(spark, log, feed, "artist_mbid")
+    monthly = materialize(charts.time_by_label(events, artists, None))
     panels = {name: partial(monthly.select, "month", "is_metal", name) for name in GENRE_CHARTS}
     _write_panels(spark, output, panels)
     return monthly.select("month", "is_metal", *GENRE_CHARTS)
@@ -57,8 +58,7 @@ def artist_dashboard(
 
     Returns them one below the other, as ``(panel, item, amount, length, position)``.
     """
-    columns = ("user_id", "time_utc", "artist_name", "track_name", "duration")
-    events = materialize(_events(spark, log, feed).select(*columns))
+    events = materialize(_events(spark, log, feed, "artist_name", "track_name"))
     own, changes = run_together(
         spark,
         lambda: materialize(plays_of_artist(events, artist)),
@@ -85,7 +85,7 @@ def year_dashboard(
     Returns the rankings of all years.
     """
     rankings = _year_rankings(spark, output)
-    events = materialize(_events(spark, log, feed).select("time_utc", "artist_name", "duration"))
+    events = materialize(_events(spark, log, feed, "artist_name"))
     rankings.replace(leaderboards.artists_by_year(events, None))
     # The menu comes last, so that it never offers a year whose rankings are not there yet.
     _write_panels(spark, output, {"years": partial(leaderboards.listening_years, events)})
@@ -102,9 +102,9 @@ def read_year(spark: SparkSession, output: str, year: int) -> DataFrame:
     return _year_rankings(spark, output).read(one_of([year]))
 
 
-def _events(spark: SparkSession, log: str, feed: str) -> DataFrame:
+def _events(spark: SparkSession, log: str, feed: str, *columns: str) -> DataFrame:
     lines = logs.select_feed(read_parquet(spark, log, "log_lines"), feed)
-    return logs.distinct_events(logs.parse_log(lines, logs.PLAY_LOG))
+    return logs.distinct_events(lines, logs.PLAY_LOG, *columns, "duration")
 
 
 def _year_rankings(spark: SparkSession, output: str) -> Table:

@@ -15,13 +15,12 @@ def look_up(
 
     Dimensions grow with the data, so there is no broadcast hint: Spark broadcasts one that it
     finds small and shuffles the rest. Adaptive execution then splits a hot key over many tasks,
-    but only if both sides come straight from a shuffle. A dimension that was just grouped by the
-    key would reuse that partitioning and so switch the splitting off. Restating its key prevents
-    that, at the price of one more shuffle of the smaller side.
+    but not if the join shares its partitioning with an aggregate before or after it. So the key
+    is restated on the way in and on the way out, which gives the join a shuffle of its own.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    restated = dimension.withColumn(keys[0], F.expr(f"greatest(`{keys[0]}`, `{keys[0]}`)"))
-    return rows.join(restated, keys, how)
+    restated = {keys[0]: F.expr(f"greatest(`{keys[0]}`, `{keys[0]}`)")}
+    return rows.join(dimension.withColumns(restated), keys, how).withColumns(restated)
 
 
 def with_match(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:

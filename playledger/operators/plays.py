@@ -53,10 +53,7 @@ def with_fingerprint(plays: DataFrame) -> DataFrame:
 
 
 def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
-    """Each timed play once, as ``user_id``, ``time_utc`` and ``columns``: what reports count.
-
-    Also works on a stream.
-    """
+    """Each timed play once, as ``user_id``, ``time_utc`` and ``columns``: what reports count."""
     return with_fingerprint(plays).select(*PLAY_KEY, *columns).distinct().drop("fingerprint")
 
 

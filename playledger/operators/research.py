@@ -11,15 +11,10 @@ from playledger.operators.plays import with_clean_ids
 from playledger.session import materialize
 
 
-def played_artists(plays: DataFrame) -> DataFrame:
-    """The distinct pairs of artist mbid and name, timed or not. Also works on a stream."""
-    return plays.select(blank_to_null("artist_mbid"), "artist_name").distinct()
-
-
 def unresearched_artists(plays: DataFrame, artists: DataFrame) -> DataFrame:
-    """The played artists that ``artists`` knows by neither mbid nor name."""
-    unknown_mbid = without_match(played_artists(plays), artists, "artist_mbid")
-    return without_match(unknown_mbid, artists, "artist_name")
+    """The played artists, timed or not, that ``artists`` knows by neither mbid nor name."""
+    played = plays.select(blank_to_null("artist_mbid"), "artist_name").distinct()
+    return without_match(without_match(played, artists, "artist_mbid"), artists, "artist_name")
 
 
 def unresearched_tracks(plays: DataFrame, tracks: DataFrame, *names: str) -> DataFrame:

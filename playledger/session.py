@@ -126,15 +126,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share rows that are costly to parse among all cores, if they come from too few files.
-
-    A Parquet row group is read by one task, however much compressed text it holds.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or len(rows.inputFiles()) >= cores else rows.repartition(cores)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor(len(actions)) as pool:

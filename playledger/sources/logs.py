@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType, StructType
 from playledger import schemas
 from playledger.functions.calendar import SECONDS_PER_DAY, utc_text
 from playledger.functions.text import escape, flag, unescape
-from playledger.session import spread
+from playledger.operators.plays import PLAY_KEY, fingerprint
+from playledger.sources.parsing import spread, with_once
 from playledger.sources.quarantine import quarantine
 from playledger.sources.versions import Versions
 
@@ -134,9 +135,10 @@ def events(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("reason", "line")
 
 
-def distinct_events(parsed: DataFrame) -> DataFrame:
-    """The events, counting once those that were sent again under a new ``line_id``."""
-    return events(parsed).drop("line_id").distinct()
+def distinct_events(lines: DataFrame, layout: Layout, *columns: str) -> DataFrame:
+    """Each event once, however often it was sent, as ``user_id``, ``time_utc`` and ``columns``."""
+    accepted = events(parse_log(lines, layout)).select("*", fingerprint(*layout.fields))
+    return accepted.select(*PLAY_KEY, *columns).distinct().drop("fingerprint")
 
 
 def quarantine_lines(parsed: DataFrame, location: str) -> None:
@@ -195,21 +197,22 @@ def read_log(spark: SparkSession, location: str, user_id: int | None = None) ->
 def _with_values(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed values of ``layout``, which are all null where a line does not fit it.
 
-    Extracting each value would match the line once per value. One replacement instead lays them
-    all out, one per row of text. Words share the last row: they may hold line feeds, but no spaces.
+    Extracting each value would match the line once per value. Instead, one replacement rewrites
+    the line as its bare values, which are then split apart. Line feeds separate them, except that
+    the words come last and are separated by spaces, the one character that no word can hold.
     """
     groups = {name: f"${place + 1}" for place, name in enumerate(layout.values)}
     words = [name for name, value in layout.values.items() if value in (WORD, FLAG)]
-    others = [name for name in groups if name not in words]
-    template = "\n".join([*map(groups.get, others), " ".join(map(groups.get, words))])
-    laid_out = F.regexp_replace("line", rf"{layout.pattern}|\A(?s:.*)", template)
-    # The generator keeps the optimizer from copying the match into every later filter.
-    rows = F.explode(F.array(F.split(laid_out, "\n", len(others) + 1)))
+    others = [name for name in layout.values if name not in words]
+    bare = "\n".join([*(groups[name] for name in others), " ".join(groups[name] for name in words)])
+    # Any other line matches the second branch, which leaves all groups empty.
+    rewritten = rf"regexp_replace(line, r'{layout.pattern}|\A(?s:.*)', '{bare}')"
+    lines = with_once(lines, parts=rf"split({rewritten}, '\n', {len(others) + 1})")
+
     texts = {name: f"parts[{others.index(name)}]" for name in others}
     texts |= {name: f"split(parts[{len(others)}], ' ')[{words.index(name)}]" for name in words}
-    return lines.withColumn("parts", rows).selectExpr(
-        "*", *(f"{_read(texts[name], value)} AS {name}" for name, value in layout.values.items())
-    )
+    values = (f"{_read(texts[name], value)} AS {name}" for name, value in layout.values.items())
+    return lines.selectExpr("*", *values)
 
 
 def _read(text: str, value: Value) -> str:

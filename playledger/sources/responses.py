@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from playledger.functions.documents import items, mbid, number, shaped, text
 from playledger.functions.text import blank_to_null
 from playledger.operators.ranking import first_per_group
-from playledger.session import cached, spread
+from playledger.session import cached
+from playledger.sources.parsing import spread, with_once
 from playledger.sources.quarantine import quarantine
 
 PAGES = "play_pages"
@@ -75,10 +76,10 @@ def parse_feed(landed: DataFrame, feed: str) -> DataFrame:
     # Spark's parser ignores whatever follows the first value. In a list, before its own hash, a
     # body has to end exactly where its value does.
     frame = "try_parse_json('[' || body || ',' || hash(body) || ']')"
-    framed = _with_once(spread(landed), framed=frame)
+    framed = with_once(spread(landed), framed=frame)
     is_whole = f"({shaped('framed', 'INT', '$[1]')} = hash(body)) IS TRUE"
-    parsed = _with_once(
-        _with_once(framed, is_whole=is_whole),
+    parsed = with_once(
+        with_once(framed, is_whole=is_whole),
         kind=r"left(trim(LEADING ' \t\r\n' FROM body), 1)",
         is_error=f"{shaped('framed', 'VARIANT', '$[0].error')} IS NOT NULL",
         document=f"IF(is_whole, {read('framed', shape, '$[0]')}, NULL)",
@@ -220,12 +221,6 @@ def top_tracks(responses: DataFrame) -> DataFrame:
     )
 
 
-def _with_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns through a generator, so that the optimizer cannot copy them into filters."""
-    fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
-
-
 def _newest_usable(responses: DataFrame, *request: str) -> DataFrame:
     return first_per_group(responses.where("reason IS NULL"), request, [F.desc("response_id")])
 

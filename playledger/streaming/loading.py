@@ -11,14 +11,19 @@ from playledger.jobs.history import from_marks, unstored
 from playledger.operators.enrich import artist_profiles, enrich_plays, track_profiles
 from playledger.operators.joins import look_up
 from playledger.operators.plays import high_water_marks, timed_plays, with_fingerprint
-from playledger.operators.research import played_artists
 from playledger.session import cached
 from playledger.sources import responses as feeds
 from playledger.sources.store import Store, read_table
 from playledger.sources.table import Table
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
-from playledger.streaming.runtime import StaticSide, StreamOptions, read_stream, start
+from playledger.streaming.runtime import (
+    StaticSide,
+    StreamOptions,
+    read_stream,
+    start,
+    without_local_copies,
+)
 
 _MARKS = schemas.columns(user_id=schemas.LONG, mark=schemas.LONG, resume_from=schemas.LONG)
 
@@ -58,8 +63,8 @@ def stream_dedupe(
     for good. Where lateness has a bound, a ``max_delay`` such as ``"30 days"`` lets older state
     go; plays later than that are then dropped.
     """
-    keyed = with_fingerprint(read_stream(spark, plays, "plays", options))
-    keyed = keyed.withColumn("played_at", F.timestamp_seconds("time_utc"))
+    arriving = without_local_copies(read_stream(spark, plays, "plays", options), options)
+    keyed = with_fingerprint(arriving).withColumn("played_at", F.timestamp_seconds("time_utc"))
     if max_delay:
         keyed = keyed.withWatermark("played_at", max_delay)
     unique = keyed.dropDuplicates(["user_id", "played_at", "fingerprint"])
@@ -106,4 +111,5 @@ def stream_unresearched_artists(
                 unknown = look_up(unknown, side.for_batch(first_mentions), key, "left_anti")
             sink.append(unknown, step)
 
-    return start(played_artists(feeds.landed_plays(parsed)), sink, queue, options)
+    mentions = feeds.landed_plays(parsed).select(*keys)
+    return start(without_local_copies(mentions, options).distinct(), sink, queue, options)

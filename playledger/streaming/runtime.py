@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,9 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# With no more partitions than this, waiting for a busy one costs less than a pass through Arrow.
+FEW_PARTITIONS = 16
+
 _STARTING = threading.Lock()
 
 
@@ -63,6 +67,24 @@ def read_stream(spark: SparkSession, path: str, name: str, options: StreamOption
     return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(path)
 
 
+def without_local_copies(stream: DataFrame, options: StreamOptions) -> DataFrame:
+    """Drop the copies of a row that lie close together, ahead of a stateful deduplication.
+
+    In a batch job Spark merges copies before it shuffles them. In a stream it does not, so all
+    copies of one much repeated row queue up at one partition of the state while the others idle.
+    """
+    partitions = stream.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    if int(options.state_partitions or partitions) <= FEW_PARTITIONS:
+        return stream
+
+    def distinct(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).cast(chunk.schema).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def start(
     stream: DataFrame,
     sink: Table | KeyedTable,

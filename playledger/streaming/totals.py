@@ -16,21 +16,27 @@ from playledger.functions.measures import metalness
 from playledger.operators.charts import count_by_month
 from playledger.operators.enrich import track_durations
 from playledger.operators.listeners import count_tracks, with_listen_duration
-from playledger.operators.plays import distinct_plays, fingerprint
+from playledger.operators.plays import PLAY_KEY, fingerprint, with_fingerprint
 from playledger.session import cached
 from playledger.sources import logs
 from playledger.sources.logs import DEFAULT_FEED, DEFAULT_MAX_DAYS
 from playledger.sources.store import read_table
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
-from playledger.streaming.runtime import StaticSide, StreamOptions, read_stream, start
+from playledger.streaming.runtime import (
+    StaticSide,
+    StreamOptions,
+    read_stream,
+    start,
+    without_local_copies,
+)
 
 
 def stream_monthly(
     spark: SparkSession, plays: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep the plays per calendar month current in ``outputs.monthly_plays``."""
-    counts = count_by_month(distinct_plays(read_stream(spark, plays, "plays", options)))
+    counts = count_by_month(_new_plays(spark, plays, options))
     sink = outputs.monthly_plays(spark, output)
     return start(counts.withColumn("month", month_text()), sink, sink.replace, options, "complete")
 
@@ -42,7 +48,7 @@ def stream_track_totals(
 
     A batch writes only the totals that it changed. Durations come from ``store``.
     """
-    counts = count_tracks(distinct_plays(read_stream(spark, plays, "plays", options), "track_mbid"))
+    counts = count_tracks(_new_plays(spark, plays, options, "track_mbid"))
     durations = StaticSide(track_durations(read_table(spark, store, "tracks")), "track_mbid")
     sink = outputs.track_totals(spark, output)
 
@@ -68,8 +74,9 @@ def stream_genre_share(
         logs.parse_log(lines, logs.ENRICHED_LOG, max_days)
         .withColumn("line_id", F.expr("IF(reason IS NULL, NULL, line_id)"))
         .withColumn("fingerprint", fingerprint(*logs.ENRICHED_LOG.fields))
-        .select("user_id", "time_utc", "fingerprint", "line_id", "is_metal", "reason", "line")
-        .dropDuplicates(["user_id", "time_utc", "fingerprint", "line_id"])
+        .select(*PLAY_KEY, "line_id", "is_metal", "reason", "line")
+        .transform(without_local_copies, options)
+        .dropDuplicates([*PLAY_KEY, "line_id"])
     )
     sink = outputs.genre_shares(spark, output)
 
@@ -81,6 +88,12 @@ def stream_genre_share(
     return start(first_copies, sink, add, options)
 
 
+def _new_plays(spark: SparkSession, plays: str, options: StreamOptions, *columns: str) -> DataFrame:
+    arriving = with_fingerprint(read_stream(spark, plays, "plays", options))
+    narrow = arriving.select(*PLAY_KEY, *columns)
+    return without_local_copies(narrow, options).dropDuplicates(PLAY_KEY)
+
+
 def _with_events(shares: DataFrame, events: DataFrame) -> DataFrame:
     added = events.select(month_text(month_of()), F.lit(1), F.expr("IF(is_metal, 1, 0)"))
     return (

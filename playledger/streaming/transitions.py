@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger import schemas
 from playledger.functions.calendar import month_of
+from playledger.operators.joins import look_up
 from playledger.operators.plays import timed_plays
 from playledger.operators.sequence import artist_steps, with_previous
 from playledger.session import materialize, snapshot
@@ -70,7 +71,7 @@ def _with_context(arrived: DataFrame, known: DataFrame) -> DataFrame:
     return (
         known.withColumn("is_new", F.lit(False))
         .union(arrived.withColumn("is_new", F.lit(True)))
-        .join(spans.for_join(), "user_id")
+        .transform(look_up, spans.for_join(), "user_id", "inner")
         .withColumn("side", F.expr("IF(time_utc < earliest, -1, IF(time_utc > latest, 1, 0))"))
         .groupBy("user_id", "side", F.expr(f"IF(side = 0, {_STEP}, NULL)"))
         .agg(

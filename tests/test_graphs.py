@@ -1,6 +1,7 @@
 """The graph walks against brute force."""
 
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
@@ -39,8 +40,10 @@ def test_tag_distances(spark, any_tables):
     tags = [tag for (tag,) in fetch(any_tables, "SELECT tag FROM artist_tags EXCEPT SELECT NULL")]
     paired = neighbours_in(fetch(any_tables, TAG_COOCCURRENCE))
     found = {tag: (0, None) for tag in tags if "metal" in tag.lower()}
-    for hops in range(1, len(tags)):
+    for hops in count(1):
         ways = {tag: paired[tag] & found.keys() for tag in tags if tag not in found}
+        if not any(ways.values()):
+            break
         found.update({tag: (hops, min(via)) for tag, via in ways.items() if via})
 
     expected = [(tag, *found.get(tag, (None, None))) for tag in tags]
@@ -54,12 +57,14 @@ def test_spread_labels(spark, any_tables):
     newest = dict(fetch(any_tables, "SELECT artist_name, is_metal FROM artists ORDER BY id"))
     neighbours = neighbours_in(fetch(any_tables, LINKS))
     labels = {name: (newest[name], 0) for name in names if newest.get(name) is not None}
-    for step in range(1, len(names)):
+    for step in count(1):
         votes = {
             name: [labels[other][0] for other in neighbours[name] if other in labels]
             for name in names
             if name not in labels
         }
+        if not any(votes.values()):
+            break
         labels.update({name: (2 * sum(of) > len(of), step) for name, of in votes.items() if of})
 
     expected = [(name, *labels.get(name, (None, None))) for name in names]

@@ -88,8 +88,11 @@ def test_bodies_and_lines_are_parsed_once(spark, awkward_dir):
 def test_a_key_with_a_third_of_the_rows_is_split(spark, as_if_large, join, hot_key):
     key = f"IF(id % 3 = 0, {hot_key}, string(id % 5000)) AS artist_mbid"
     rows = spark.range(30_000).selectExpr("md5(string(id)) AS payload", key)
-    artists = spark.range(5000).selectExpr("id", "string(id) AS artist_mbid", "id > 9 AS is_metal")
-    assert "skew=true" in final_plan(join(rows, artists))
+    # Some artists stay unknown, or the anti join would be empty and vanish from the plan.
+    artists = spark.range(4000).selectExpr("id", "string(id) AS artist_mbid", "id > 9 AS is_metal")
+    joined = join(rows, artists)
+    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined.groupBy("artist_mbid", "payload").count())
 
 
 def test_positions_are_exact_across_many_partitions(spark, as_if_large):

@@ -10,7 +10,7 @@ from playledger.plans import streams_sql
 from playledger.sources.quarantine import read_quarantine
 from playledger.sources.store import Store, table_path, trial_store
 from playledger.sources.versions import Versions
-from playledger.streaming import loading, outputs, totals, transitions
+from playledger.streaming import loading, outputs, runtime, totals, transitions
 from playledger.streaming.runtime import StreamOptions
 from tests.support import Stopped, arrow_table, assert_same_rows, fetch, play, rows_of
 
@@ -58,7 +58,9 @@ def arrivals(tmp_path):
 
 
 @pytest.fixture
-def options(tmp_path):
+def options(tmp_path, monkeypatch):
+    # Merge copies before the shuffle, as a stream with many state partitions does.
+    monkeypatch.setattr(runtime, "FEW_PARTITIONS", 0)
     return StreamOptions(str(tmp_path / "checkpoint"), files_per_batch=1, state_partitions=2)
 
 
@@ -116,6 +118,16 @@ def test_a_late_play_corrects_the_changes_around_it(spark, arrivals, options, tm
     assert after(play(40, None), play(60, "C")) == [(2, "Z", "A"), (60, "B", "C"), (far, "C", "B")]
 
 
+def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(
+    spark, arrivals, options, tmp_path
+):
+    land(arrivals, arrow_table("plays", [play(1, "A")] * 5000 + [play(1), play(2, "A")]))
+    query = loading.stream_dedupe(spark, str(arrivals), str(tmp_path), options)
+    query.awaitTermination()
+    assert outputs.unique_plays(spark, str(tmp_path)).read().count() == 3
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_delay_bound_lets_old_state_go(spark, arrivals, options, tmp_path):
     day = 86_400
     for times in ([day, day, 2 * day], [2 * day, 100 * day], [100 * day, 99 * day]):
