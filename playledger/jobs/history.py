@@ -24,7 +24,7 @@ from playledger.sources.versions import Step
 def init_history(spark: SparkSession, pages: str, store: str) -> None:
     """First load: make the distinct plays of all landed pages the history, timed or not."""
     with feeds.screened(read_parquet(spark, pages, feeds.PAGES), feeds.PAGES, store) as parsed:
-        Store(spark, store).history.replace(feeds.landed_plays(parsed).distinct())
+        Store(spark, store).history.replace(feeds.landed_plays(parsed).distinct(), distinct=True)
 
 
 def update_history(
@@ -38,16 +38,19 @@ def update_history(
     history = Store(spark, store).history
     with feeds.screened(read_parquet(spark, pages, feeds.PAGES), feeds.PAGES, store) as parsed:
         added = new_plays(history, feeds.landed_plays(parsed), since)
-    return history.append(added.drop("resume_from"))
+    before = history.versions.current()
+    history.append(added.drop("resume_from"), distinct=True)
+    return history.read_appended(before)
 
 
-def dedupe_history(spark: SparkSession, store: str, since: int | None = None) -> None:
-    """Keep one copy of each stored row. This also merges the small files of many loads.
+def dedupe_history(spark: SparkSession, store: str, all_months: bool = False) -> None:
+    """Keep one copy of each stored row, which spares later reports their largest shuffle.
 
-    With ``since``, the months before that time's are left as they are.
+    Months that are known to be free of repeats are left alone. ``all_months`` rewrites those too,
+    to merge the small files of many loads.
     """
-    months = None if since is None else months_between(since, None)
-    Store(spark, store).history.rewrite(dedupe_plays, months)
+    history = Store(spark, store).history
+    history.rewrite(dedupe_plays, None if all_months else history.may_repeat(), distinct=True)
 
 
 def rewind_history(spark: SparkSession, store: str, cutoff: int) -> None:

@@ -143,15 +143,17 @@ def add_tracks(store: Store, answers: DataFrame, once: Step | None = None) -> Da
     """Append the answers about played tracks that are unknown, and return the new rows."""
     tracks = store.table("tracks")
     wanted = unresearched_tracks(store.history.read(), tracks.read())
-    return _append_answers(tracks, answers.join(wanted, "track_mbid", "left_semi"), [], once)
+    before = tracks.versions.current()
+    _append_answers(tracks, answers.join(wanted, "track_mbid", "left_semi"), [], once)
+    return tracks.read_appended(before)
 
 
 def _append_answers(
     table: Table, rows: DataFrame, tie_breaks: Sequence[str], once: Step | None
-) -> DataFrame:
+) -> None:
     """Append ``rows`` with ids above all stored ones, in the order of their responses."""
     if table.includes(once):
-        return schemas.no_rows(table.spark, table.schema)
+        return
     highest = table.read().agg(F.max("id")).first()[0] or 0
     with_ids = numbered(rows.orderBy("response_id", *tie_breaks), "id", first=highest + 1)
-    return table.append(with_ids.drop("response_id"), once)
+    table.append(with_ids.drop("response_id"), once)

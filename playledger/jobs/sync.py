@@ -39,13 +39,16 @@ def sync(
     """
     tables = Store(spark, store, as_of)
     history, increment = tables.history, tables.table("sync_increment", _INCREMENT)
-    if not increment.versions.current().parts:
+    resumed = bool(increment.versions.current().parts)
+    if not resumed:
         with feeds.screened(read_table(spark, landed, feeds.PAGES), feeds.PAGES, store) as pages:
             increment.replace(new_plays(history, feeds.landed_plays(pages), since))
     run = increment.versions.current().number
 
-    history.append(increment.read().drop("resume_from"), once=Step("sync_plays", run))
-    exported = increment.read().where("time_utc > resume_from").drop("resume_from")
+    loaded = increment.read()
+    # While a run lay stopped, another job may have stored the same plays.
+    history.append(loaded.drop("resume_from"), Step("sync_plays", run), distinct=not resumed)
+    exported = loaded.where("time_utc > resume_from").drop("resume_from")
     if not skip_metadata:
         resolved, _ = run_together(
             spark,

@@ -74,7 +74,8 @@ def _numbered(links: DataFrame, damping: float, shard_size: int) -> tuple[Snapsh
     )
     # An edge to itself, without a share, carries a node's earlier scores through a pass.
     loops = nodes.rows.selectExpr("id", "0L AS shard", "id AS receiver", "NULL AS share")
-    return nodes, materialize(weighted.union(loops))
+    # With the filters that joins infer already in place, all passes read the edges the same way.
+    return nodes, materialize(weighted.union(loops)).where("receiver IS NOT NULL")
 
 
 def _one_more_pass(scores: DataFrame, edges: DataFrame, done: int, sharded: bool) -> DataFrame:

@@ -32,10 +32,3 @@ def with_match(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFr
 def without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or occurs in no row of ``other``."""
     return look_up(rows, other.select(key).distinct(), key, "left_anti").selectExpr(*rows.columns)
-
-
-def not_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``other`` in the ``key`` columns, nulls being equal."""
-    known = other.selectExpr(*(f"`{name}` AS `known_{name}`" for name in key)).distinct()
-    same = " AND ".join(f"`{name}` <=> `known_{name}`" for name in key)
-    return rows.join(known, F.expr(same), "left_anti")

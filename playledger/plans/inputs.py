@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators.plays import distinct_plays, plays_of_artist, year_range
+from playledger.operators.plays import plays_of_artist, year_range
 from playledger.sources.responses import parse_feed
-from playledger.sources.store import read_table, scan_plays
+from playledger.sources.store import read_table, scan_distinct_plays
 
 DEFAULT_ARTIST = "Quorvane"
 DEFAULT_YEAR = 2014
@@ -24,8 +24,11 @@ def counted_plays(
     year: int | None = None,
 ) -> DataFrame:
     """The distinct timed plays with ``columns``, optionally of one ``artist`` or ``year``."""
-    plays = scan_plays(spark, data_dir, *(() if year is None else year_range(year)))
-    return distinct_plays(plays if artist is None else plays_of_artist(plays, artist), *columns)
+    period = () if year is None else year_range(year)
+    if artist is None:
+        return scan_distinct_plays(spark, data_dir, columns, *period)
+    plays = scan_distinct_plays(spark, data_dir, ("artist_name", *columns), *period)
+    return plays_of_artist(plays, artist)
 
 
 def parsed_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playledger import schemas
-from playledger.operators.plays import in_range
+from playledger.operators.plays import distinct_plays, in_range, timed_plays
 from playledger.session import new_workspace
 from playledger.sources.folders import Folder
-from playledger.sources.table import MonthlyTable, Table
+from playledger.sources.table import MonthlyTable, Table, months_between
 
 
 class Store:
@@ -24,7 +25,10 @@ class Store:
 
     @property
     def history(self) -> MonthlyTable:
-        """The ``plays`` table, split by month and sorted by listener and time."""
+        """The ``plays`` table, split by month and sorted by listener and time.
+
+        Rows that are written as ``distinct`` must also have clean ids.
+        """
         return MonthlyTable(self.spark, f"{self.location}/plays", schemas.PLAYS)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
@@ -61,6 +65,25 @@ def scan_plays(
     return in_range(read_parquet(spark, table_path(location, "plays"), "plays"), start, end)
 
 
+def scan_distinct_plays(
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str] = (),
+    start: int | None = None,
+    end: int | None = None,
+) -> DataFrame:
+    """Each timed play once, as ``user_id``, ``time_utc`` and ``columns``.
+
+    A store knows the months that are free of repeats. Those are read without a shuffle, and only
+    in the columns asked for.
+    """
+    if not _is_stored(spark, location, "plays"):
+        return distinct_plays(scan_plays(spark, location, start, end), *columns)
+    unchecked, distinct = Store(spark, location).history.read_apart(months_between(start, end))
+    checked = distinct_plays(unchecked, *columns)
+    return in_range(checked.union(timed_plays(distinct).select(*checked.columns)), start, end)
+
+
 def trial_store(spark: SparkSession, source: str, *names: str) -> str:
     """The location of a new store that starts with the named tables of ``source``.
 

@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.functions.calendar import month_name, month_of, month_text
-from playledger.operators.joins import not_in
+from playledger.functions.calendar import epoch_of, month_name, month_of, month_text
 from playledger.operators.plays import in_range
 from playledger.operators.ranking import first_per_group
 from playledger.schemas import FLAG, LONG, conform, extended, no_rows
 from playledger.sources.folders import Folder
-from playledger.sources.versions import Step, Version, Versions
+from playledger.sources.versions import Step, Version, Versions, is_own
 
 Change = Callable[[DataFrame], DataFrame]
 PartitionTest = Callable[[str], bool]
@@ -24,14 +23,19 @@ PartitionTest = Callable[[str], bool]
 MAX_PARTS = 32
 
 _PARTITION = "part"
+_DISTINCT = "-distinct"
 _NO_MONTH = "none"
 
+# Absurd times are filed under the first or last month that has a four-digit year.
+_EARLIEST, _LATEST = epoch_of(1000), epoch_of(9999, 12)
+
 
 class Table:
     """A typed table at ``location``, optionally split into one folder per value of ``split_by``.
 
-    Writes take a :class:`Step` as ``once``; a step that the table already includes is skipped,
-    which makes restarts safe. ``as_of`` is the default ``created_date`` of written rows.
+    ``as_of`` is the default ``created_date`` of written rows. Writes take two options. ``once`` is
+    a :class:`Step`, and is skipped if the table includes it already, which makes restarts safe.
+    ``distinct`` is the writer's promise that no written row equals any other row of the table.
     """
 
     def __init__(
@@ -60,8 +64,14 @@ class Table:
         Folders whose value fails the test ``partitions`` are not even listed. This only saves
         work: attached files are always read, so the caller still filters the rows.
         """
-        parts = self.versions.current().parts
-        return self._scan([part for part in parts if _may_hold(part, partitions)])
+        chosen, _ = _divide(self.versions.current().parts, partitions)
+        return self._scan(chosen)
+
+    def read_apart(self, partitions: PartitionTest | None = None) -> tuple[DataFrame, DataFrame]:
+        """As :meth:`read`, in two: the partitions that may hold repeats, and those that do not."""
+        chosen, _ = _divide(self.versions.current().parts, partitions)
+        unchecked, distinct = _divide(chosen, _not_all_distinct(chosen))
+        return self._scan(unchecked), self._scan(distinct)
 
     def read_appended(self, since: Version) -> DataFrame:
         """The rows appended after an earlier version, if the table was not rewritten meanwhile."""
@@ -70,34 +80,39 @@ class Table:
             raise ValueError(f"The table was rewritten after version {since.number}.")
         return self._scan(parts[len(since.parts) :])
 
-    def replace(self, rows: DataFrame, once: Step | None = None) -> None:
+    def may_repeat(self) -> PartitionTest | None:
+        """Chooses the partitions that got any rows without the promise ``distinct``."""
+        return _not_all_distinct(self.versions.current().parts)
+
+    def replace(self, rows: DataFrame, once: Step | None = None, distinct: bool = False) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         base = self.versions.current()
         if not base.includes(once):
-            self.versions.publish(base, self._write(rows), once)
+            self.versions.publish(base, self._write(rows, distinct), once)
 
-    def append(self, rows: DataFrame, once: Step | None = None) -> DataFrame:
-        """Add ``rows`` and return those that this call wrote, as read back."""
+    def append(self, rows: DataFrame, once: Step | None = None, distinct: bool = False) -> None:
+        """Add ``rows``."""
         base = self.versions.current()
-        if base.includes(once):
-            return self._scan([])
-        written = self._write(rows)
-        self.versions.publish(base, base.parts + written, once)
-        return self._scan(written)
+        if not base.includes(once):
+            self.versions.publish(base, base.parts + self._write(rows, distinct), once)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add those ``rows`` whose ``key`` the table does not hold yet."""
-        return self.append(not_in(rows, self.read(), key))
+    def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add those ``rows`` whose non-null ``key`` the table does not hold yet."""
+        self.append(rows.join(self.read(), list(key), "left_anti"))
 
     def rewrite(
-        self, change: Change, partitions: PartitionTest | None = None, once: Step | None = None
+        self,
+        change: Change,
+        partitions: PartitionTest | None = None,
+        once: Step | None = None,
+        distinct: bool = False,
     ) -> None:
         """Pass the chosen partitions through ``change``. The others are not read or copied."""
         base = self.versions.current()
         if not base.includes(once):
-            chosen = [part for part in base.parts if _may_hold(part, partitions)]
-            kept = [part for part in base.parts if not _may_hold(part, partitions)]
-            self.versions.publish(base, kept + self._write(change(self._scan(chosen))), once)
+            chosen, kept = _divide(base.parts, partitions)
+            written = self._write(change(self._scan(chosen)), distinct)
+            self.versions.publish(base, kept + written, once)
 
     def compact(self, fold: Change = lambda rows: rows, above: int = 1) -> None:
         """Merge the parts that appends have left, through ``fold``, if more than ``above``."""
@@ -119,9 +134,9 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.versions.path_of, parts))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, distinct: bool) -> list[str]:
         rows = conform(rows, self.schema, self._as_of)
-        part = self.versions.new_part()
+        part = self.versions.new_part() + (_DISTINCT if distinct else "")
         path = self.versions.path_of(part)
         if self._split_by is None:
             rows.write.parquet(path)
@@ -149,13 +164,12 @@ class MonthlyTable(Table):
         sort_by: Sequence[str] = ("user_id", "time_utc"),
     ):
         self.time_column = time_column
-        self.month = F.coalesce(month_text(month_of(time_column)), F.lit(_NO_MONTH))
+        month = month_text(month_of(f"least(greatest({time_column}, {_EARLIEST}), {_LATEST})"))
+        self.month = F.when(F.isnull(time_column), _NO_MONTH).otherwise(month)
         super().__init__(spark, location, schema, self.month, sort_by)
 
     def read_range(self, start: int | None = None, end: int | None = None) -> DataFrame:
         """The rows from ``start`` up to but not including ``end``; other months are skipped."""
-        if start is None and end is None:
-            return self.read()
         return in_range(self.read(months_between(start, end)), start, end, self.time_column)
 
 
@@ -202,20 +216,30 @@ def one_of(values: Iterable[object]) -> PartitionTest:
     return lambda name: name in names
 
 
-def months_between(start: int | None, end: int | None) -> PartitionTest:
+def months_between(start: int | None, end: int | None) -> PartitionTest | None:
     """Chooses the months of a :class:`MonthlyTable` that overlap a half-open range."""
-    first = None if start is None else month_name(start)
-    last = None if end is None else month_name(end - 1)
+    if start is None and end is None:
+        return None
+    bounds = (_EARLIEST if start is None else start, _LATEST if end is None else end - 1)
+    first, last = (month_name(min(max(bound, _EARLIEST), _LATEST)) for bound in bounds)
+    return lambda month: month != _NO_MONTH and first <= month <= last
 
-    def overlaps(month: str) -> bool:
-        if not month[:1].isdigit():
-            # Years beyond four digits carry a sign and do not sort as text.
-            return month != _NO_MONTH
-        return (first is None or month >= first) and (last is None or month <= last)
 
-    return overlaps
+def _value_of(part: str) -> str | None:
+    """The partition that a part belongs to. Attached and unsplit parts can hold any."""
+    _, split, value = part.rpartition(f"/{_PARTITION}=")
+    return value if split and is_own(part) else None
 
 
-def _may_hold(part: str, partitions: PartitionTest | None) -> bool:
-    _, split, value = part.rpartition(f"/{_PARTITION}=")
-    return partitions is None or not split or not part.startswith("data/") or partitions(value)
+def _divide(parts: list[str], partitions: PartitionTest | None) -> tuple[list[str], list[str]]:
+    """The parts that may hold rows of the chosen ``partitions``, and the rest."""
+    chosen, rest = [], []
+    for part in parts:
+        value = _value_of(part)
+        (chosen if partitions is None or value is None or partitions(value) else rest).append(part)
+    return chosen, rest
+
+
+def _not_all_distinct(parts: list[str]) -> PartitionTest | None:
+    values = {_value_of(part) for part in parts if not (is_own(part) and _DISTINCT in part)}
+    return None if None in values else one_of(values)

@@ -60,7 +60,7 @@ class Versions:
         return f"data/{uuid.uuid4().hex}"
 
     def path_of(self, part: str) -> str:
-        return f"{self.location}/{part}" if part.startswith("data/") else part
+        return f"{self.location}/{part}" if is_own(part) else part
 
     def publish(self, base: Version, parts: list[str], step: Step | None = None) -> None:
         """Make ``parts`` the version after ``base``. Fails if another job got there first."""
@@ -108,5 +108,10 @@ class Versions:
         return known
 
 
+def is_own(part: str) -> bool:
+    """Whether a part lies under its location. Any other is the full name of an attached file."""
+    return part.startswith("data/")
+
+
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"

@@ -45,7 +45,7 @@ def stream_plays(
     def load(batch: DataFrame, step: Step) -> None:
         with feeds.screened(batch, feeds.PAGES, store) as parsed:
             recent = from_marks(feeds.landed_plays(parsed), resume_points.for_batch(parsed))
-            history.append(unstored(history, recent.drop("resume_from")), step)
+            history.append(unstored(history, recent.drop("resume_from")), step, distinct=True)
 
     return start(read_stream(spark, pages, feeds.PAGES, options), history, load, options)
 

@@ -13,8 +13,24 @@ from playledger.plans import charts
 from playledger.session import run_together
 from playledger.sources.logs import read_log
 from playledger.sources.quarantine import read_quarantine
-from playledger.sources.store import Store, read_table, scan_plays, table_path, trial_store
-from tests.support import RECEIVED, Stopped, frame, play, rows_of, write_table, write_tables
+from playledger.sources.store import (
+    Store,
+    read_table,
+    scan_distinct_plays,
+    scan_plays,
+    table_path,
+    trial_store,
+)
+from tests.support import (
+    RECEIVED,
+    Stopped,
+    final_plan,
+    frame,
+    play,
+    rows_of,
+    write_table,
+    write_tables,
+)
 
 SYNCED = ("plays", "artists", "artist_tags", "similar_artists", "tracks")
 
@@ -66,13 +82,37 @@ def test_a_rewind_empties_whole_months_and_leaves_earlier_ones_in_place(spark, t
     assert len(unused) == 3 and {"part=2014-02", "part=2014-05"} < unused
 
 
-def test_deduplicating_since_a_time_spares_earlier_months(spark, tmp_path):
-    store = store_with(spark, tmp_path, [play(epoch_of(2013)), play(epoch_of(2014))] * 2)
-    history.dedupe_history(spark, store, since=epoch_of(2014))
-    assert scan_plays(spark, store).count() == 3
+def test_only_months_that_may_hold_repeats_are_deduplicated(spark, tmp_path):
+    early, late = epoch_of(2013), epoch_of(2014)
+    store = store_with(spark, tmp_path, [play(early, "A"), play(late, "A", artist_mbid="a")] * 2)
+    versions = Store(spark, store).history.versions
+
+    def counted():
+        plays = scan_distinct_plays(spark, store)
+        return plays.count(), "Exchange" in final_plan(plays)
+
+    assert counted() == (2, True)
+    history.dedupe_history(spark, store)
+    assert counted() == (2, False)
+    history.update_history(spark, write_table(tmp_path, "play_pages", [page((late, "A"))]), store)
+    assert counted() == (3, False)
+
+    # Filling in the id makes the loaded play a copy of the stored one.
+    answers = [{"artist_name": "A", "body": '{"mbid": "a"}'}]
+    history.backfill_artist_ids(spark, write_table(tmp_path, "artist_responses", answers), store)
+    assert counted() == (2, True)
     history.dedupe_history(spark, store)
     assert scan_plays(spark, store).count() == 2
 
+    untouched = versions.current().parts[0]
+    Store(spark, store).history.append(frame(spark, "plays", [play(late, "A", artist_mbid="a")]))
+    assert counted() == (2, True)
+    history.dedupe_history(spark, store)
+    assert counted() == (2, False)
+    assert untouched in versions.current().parts
+    history.dedupe_history(spark, store, all_months=True)
+    assert untouched not in versions.current().parts
+
 
 def test_ids_are_filled_only_for_names_with_one_answer(spark, tmp_path):
     march = epoch_of(2014, 3)

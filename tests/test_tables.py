@@ -117,6 +117,14 @@ def test_a_time_range_reads_only_its_months(spark, tmp_path):
     assert scan_plays(spark, str(tmp_path)).count() == 5
 
 
+def test_absurd_times_are_stored_and_found(spark, tmp_path):
+    times = [-(2**63), -1, 2**62, 2**63 - 1]
+    history = Store(spark, str(tmp_path)).history
+    history.replace(frame(spark, "plays", map(play, times)))
+    assert rows_of(history.read_range(end=0), "time_utc") == [(times[0],), (-1,)]
+    assert rows_of(history.read_range(start=2**62 + 1), "time_utc") == [(times[3],)]
+
+
 def test_creating_a_store_twice_leaves_the_given_rows(spark, awkward_dir, tmp_path):
     store = str(tmp_path)
     for _ in range(2):
