@@ -8,13 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.enrich import artist_profiles, enrich_plays, track_profiles, with_duration
-from playledger.operators.plays import dedupe_plays, timed_plays
+from playledger.operators.enrich import (
+    ENRICHMENT_INPUT,
+    artist_profiles,
+    enrich_plays,
+    track_profiles,
+    with_duration,
+)
+from playledger.operators.plays import PLAY_TEXTS
 from playledger.session import materialize, run_together
 from playledger.sources.logs import ENRICHED_LOG, PLAY_LOG, write_log
 from playledger.sources.lookups import write_lookup
 from playledger.sources.quarantine import quarantine
-from playledger.sources.store import read_table, scan_plays
+from playledger.sources.store import read_table, scan_distinct_plays
 
 
 def export_play_log(spark: SparkSession, store: str, output: str) -> None:
@@ -22,14 +28,15 @@ def export_play_log(spark: SparkSession, store: str, output: str) -> None:
 
     Files cover consecutive ranges of that order, so a busy listener simply spans several.
     """
-    plays = dedupe_plays(timed_plays(scan_plays(spark, store)))
+    plays = scan_distinct_plays(spark, store, PLAY_TEXTS)
     timed = with_duration(plays, read_table(spark, store, "tracks"))
     write_log(timed.orderBy("user_id", F.desc("time_utc")), PLAY_LOG, output)
 
 
 def export_enriched_log(spark: SparkSession, store: str, output: str, after: int = 0) -> None:
     """Export the plays strictly ``after`` a time with their tags, track details and genre flag."""
-    write_enriched_log(scan_plays(spark, store, start=after + 1), store, output)
+    plays = scan_distinct_plays(spark, store, ENRICHMENT_INPUT, start=after + 1)
+    write_enriched_log(plays, store, output)
 
 
 def export_lookup(spark: SparkSession, store: str, table: str, output: str) -> None:
@@ -38,7 +45,7 @@ def export_lookup(spark: SparkSession, store: str, table: str, output: str) -> N
 
 
 def write_enriched_log(plays: DataFrame, store: str, output: str) -> None:
-    """Enrich the distinct timed ``plays`` from ``store`` and write them as a log.
+    """Enrich ``plays`` from ``store`` and write them as a log.
 
     A play that ends up without an artist or track name goes to the quarantine under ``output``.
     """
@@ -50,9 +57,9 @@ def write_enriched_log(plays: DataFrame, store: str, output: str) -> None:
         lambda: materialize(track_profiles(read_table(spark, store, "tracks"))),
     )
     nameless = F.expr("artist_name IS NULL OR track_name IS NULL")
-    lines = enrich_plays(dedupe_plays(plays), *sides).where(~nameless)
+    lines = enrich_plays(plays, *sides).where(~nameless)
     # Enriching never takes a name away, so only the few plays that lack one are looked at twice.
-    skipped = enrich_plays(dedupe_plays(plays.where(nameless)), *sides).where(nameless)
+    skipped = enrich_plays(plays.where(nameless), *sides).where(nameless)
     rejects = skipped.selectExpr(
         "IF(artist_name IS NULL, 'no_artist_name', 'no_track_name') AS reason",
         "to_json(struct(user_id, time_utc, artist_name, album_name, track_name)) AS body",

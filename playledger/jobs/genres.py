@@ -18,7 +18,7 @@ def build_vocabulary(
     spark: SparkSession, store: str, keyword: str = DEFAULT_KEYWORD, as_of: datetime | None = None
 ) -> None:
     """Replace ``genre_tags`` with the vocabulary that grows from ``keyword`` in two hops."""
-    tables = Store(spark, store, as_of)
+    tables = Store(spark, store, as_of).having("artist_tags")
     vocabulary = genres.grow_vocabulary(tables.table("artist_tags").read(), keyword)
     tables.table("genre_tags").replace(with_position(vocabulary, ["source", "tag"], "id"))
 
@@ -28,7 +28,7 @@ def correct_vocabulary(
 ) -> None:
     """Apply the hand-kept list of wrong tags at ``overrides`` to ``genre_tags``."""
     wrong_tags = _read_overrides(spark, overrides)
-    vocabulary = Store(spark, store).table("genre_tags")
+    vocabulary = Store(spark, store).having("genre_tags").table("genre_tags")
     vocabulary.rewrite(lambda rows: genres.correct_vocabulary(rows, wrong_tags, keyword))
 
 
@@ -40,7 +40,7 @@ def label_artists(
     With a ``keyword`` the vocabulary is grown afresh and corrected by ``overrides``. Without one
     the stored ``genre_tags`` is used, along with any rows that were added to it by hand.
     """
-    tables = Store(spark, store)
+    tables = Store(spark, store).having("artist_tags")
     artists, artist_tags = tables.table("artists"), tables.table("artist_tags").read()
     if keyword is not None:
         wrong_tags = _read_overrides(spark, overrides)

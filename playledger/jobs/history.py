@@ -35,7 +35,7 @@ def update_history(
     Loading resumes at each listener's newest stored time. Give ``since`` to load from that time
     instead, which picks up plays that were reported late.
     """
-    history = Store(spark, store).history
+    history = Store(spark, store).having("plays").history
     with feeds.screened(read_parquet(spark, pages, feeds.PAGES), feeds.PAGES, store) as parsed:
         added = new_plays(history, feeds.landed_plays(parsed), since)
     before = history.versions.current()
@@ -49,7 +49,7 @@ def dedupe_history(spark: SparkSession, store: str, all_months: bool = False) ->
     Months that are known to be free of repeats are left alone. ``all_months`` rewrites those too,
     to merge the small files of many loads.
     """
-    history = Store(spark, store).history
+    history = Store(spark, store).having("plays").history
     history.rewrite(dedupe_plays, None if all_months else history.may_repeat(), distinct=True)
 
 
@@ -58,7 +58,7 @@ def rewind_history(spark: SparkSession, store: str, cutoff: int) -> None:
 
     Months before the cutoff's are not touched.
     """
-    history = Store(spark, store).history
+    history = Store(spark, store).having("plays").history
     history.rewrite(lambda rows: rewind_plays(rows, cutoff), months_between(cutoff, None))
 
 
@@ -67,7 +67,7 @@ def backfill_artist_ids(spark: SparkSession, responses: str, store: str) -> Data
 
     Returns the rows of the history with a column ``filled``.
     """
-    history = Store(spark, store).history
+    history = Store(spark, store).having("plays").history
     landed = read_parquet(spark, responses, feeds.ARTISTS)
     resolved = materialize(feeds.resolved_artist_ids(feeds.parse_feed(landed, feeds.ARTISTS)))
     outcome = fill_artist_ids(history.read(), resolved)

@@ -20,7 +20,7 @@ from playledger.sources.store import Store, read_parquet, read_table
 from playledger.sources.table import Table
 from playledger.sources.versions import Step
 
-_ARTIST_FACTS = schemas.ARTISTS[1:-2]
+_ARTIST_FACTS = schemas.without(schemas.ARTISTS, "id", "created_date", "is_metal")
 
 # The outcome of the latest artist research. It is stored before it is applied.
 _RESEARCH = schemas.extended(
@@ -43,9 +43,10 @@ def refresh_artists(
 
     Returns each unknown artist with its answer, its status and how many rows it added.
     """
+    tables = Store(spark, store, as_of).having("plays")
     landed = read_parquet(spark, responses, feeds.ARTISTS)
     with feeds.screened(landed, feeds.ARTISTS, store) as parsed:
-        research = add_artists(Store(spark, store, as_of), feeds.artist_answers(parsed))
+        research = add_artists(tables, feeds.artist_answers(parsed))
     return research.selectExpr(
         "requested_mbid",
         "requested_name",
@@ -61,9 +62,10 @@ def refresh_tracks(
     spark: SparkSession, responses: str, store: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Store the duration and popularity of the played tracks that are unknown, and return them."""
+    tables = Store(spark, store, as_of).having("plays")
     landed = read_parquet(spark, responses, feeds.TRACKS)
     with feeds.screened(landed, feeds.TRACKS, store) as parsed:
-        return add_tracks(Store(spark, store, as_of), feeds.track_answers(parsed))
+        return add_tracks(tables, feeds.track_answers(parsed))
 
 
 def ingest_artists(spark: SparkSession, responses: str, store: str) -> DataFrame:
@@ -120,10 +122,10 @@ def add_artists(store: Store, answers: DataFrame, once: Step | None = None) -> D
         return Step("artist_research", research.versions.current().number)
 
     earlier = latest_findings()
-    if earlier.number == 0 or all(table.includes(earlier) for table in tables):
-        if not research.includes(once):
-            plays, artists = store.history.read(), store.table("artists").read()
-            research.replace(research_artists(plays, artists, answers), once)
+    unfinished = earlier.number > 0 and not all(table.includes(earlier) for table in tables)
+    if not unfinished and not research.includes(once):
+        plays, artists = store.history.read(), store.table("artists").read()
+        research.replace(research_artists(plays, artists, answers), once)
 
     added = research.read().where("status = 'added'")
     additions = [

@@ -10,6 +10,8 @@ from playledger import schemas
 from playledger.jobs.exports import write_enriched_log
 from playledger.jobs.history import new_plays, store_artist_ids
 from playledger.jobs.metadata import add_artists, add_tracks
+from playledger.operators.enrich import ENRICHMENT_INPUT
+from playledger.operators.plays import distinct_plays
 from playledger.operators.research import fill_artist_ids
 from playledger.session import materialize, run_together
 from playledger.sources import responses as feeds
@@ -37,7 +39,7 @@ def sync(
     emptied only at the very end. A run that finds it filled goes on with that increment and skips
     the stages that took effect.
     """
-    tables = Store(spark, store, as_of)
+    tables = Store(spark, store, as_of).having("plays")
     history, increment = tables.history, tables.table("sync_increment", _INCREMENT)
     resumed = bool(increment.versions.current().parts)
     if not resumed:
@@ -48,17 +50,17 @@ def sync(
     loaded = increment.read()
     # While a run lay stopped, another job may have stored the same plays.
     history.append(loaded.drop("resume_from"), Step("sync_plays", run), distinct=not resumed)
-    exported = loaded.where("time_utc > resume_from").drop("resume_from")
+    exported = loaded.where("time_utc > resume_from")
     if not skip_metadata:
         resolved, _ = run_together(
             spark,
             lambda: _research_artists(tables, landed, Step("sync_artists", run)),
             lambda: _research_tracks(tables, landed, Step("sync_tracks", run)),
         )
-        exported = fill_artist_ids(exported, resolved).drop("filled")
+        exported = fill_artist_ids(exported, resolved)
     if since is not None:
         exported = history.read_range(start=since + 1)
-    write_enriched_log(exported, store, output)
+    write_enriched_log(distinct_plays(exported, *ENRICHMENT_INPUT), store, output)
     increment.clear()
 
 

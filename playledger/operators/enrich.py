@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import look_up
 
+# What :func:`enrich_plays` needs of a play, beside its listener and time.
+ENRICHMENT_INPUT = ("artist_mbid", "artist_name", "track_mbid", "track_name", "album_name")
+
 ARTIST_DETAILS = (
     "listeners",
     "playcount",
@@ -83,7 +86,7 @@ def track_profiles(tracks: DataFrame) -> DataFrame:
 def enrich_plays(plays: DataFrame, artist_side: DataFrame, track_side: DataFrame) -> DataFrame:
     """One wide row per play, from :func:`artist_profiles` and :func:`track_profiles`.
 
-    The stored track name wins over the play's own. Also works on a stream of plays.
+    The stored track name wins over the play's own.
     """
     joined = look_up(look_up(plays, track_side, "track_mbid"), artist_side, "artist_mbid")
     return joined.selectExpr(

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import epoch_of
 from playledger.functions.text import blank_to_null, equals_ignoring_case
-from playledger.schemas import PLAYS
+from playledger.schemas import PLAYS, without
 from playledger.session import snapshot
 
 # What tells one play from another, see :func:`with_fingerprint`.
 PLAY_KEY = ["user_id", "time_utc", "fingerprint"]
 
+PLAY_TEXTS = without(PLAYS, "user_id", "time_utc").names
+
 _MBIDS = ("artist_mbid", "track_mbid", "album_mbid")
 
 
@@ -49,7 +51,7 @@ def with_fingerprint(plays: DataFrame) -> DataFrame:
     where two collide with a chance of 2**-64. Stored rows are only ever removed by
     :func:`dedupe_plays`, which compares the text itself.
     """
-    return with_clean_ids(timed_plays(plays)).select("*", fingerprint(*PLAYS.names[2:]))
+    return with_clean_ids(timed_plays(plays)).select("*", fingerprint(*PLAY_TEXTS))
 
 
 def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:

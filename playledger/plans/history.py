@@ -97,10 +97,9 @@ def preview_with_artist(spark: SparkSession, data_dir: str, limit: int = 100) ->
 
 def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table of plays with artist tags, track details and the genre flag."""
-    needed = ("artist_mbid", "artist_name", "track_mbid", "track_name", "album_name")
     artists, tracks = read_table(spark, data_dir, "artists"), read_table(spark, data_dir, "tracks")
     return enrich.enrich_plays(
-        counted_plays(spark, data_dir, *needed),
+        counted_plays(spark, data_dir, *enrich.ENRICHMENT_INPUT),
         enrich.artist_profiles(artists, read_table(spark, data_dir, "artist_tags")),
         enrich.track_profiles(tracks),
     )

@@ -29,6 +29,11 @@ def extended(schema: T.StructType, **types: T.DataType) -> T.StructType:
     return T.StructType([*schema, *columns(**types)])
 
 
+def without(schema: T.StructType, *names: str) -> T.StructType:
+    """``schema`` less the named columns."""
+    return T.StructType([field for field in schema if field.name not in names])
+
+
 PLAYS = columns(
     user_id=LONG,
     time_utc=LONG,

@@ -23,6 +23,12 @@ class Store:
         self.location = location.rstrip("/")
         self.as_of = as_of or datetime.now(timezone.utc)
 
+    def having(self, name: str) -> Store:
+        """This store, if it has table ``name``. A mistyped location must not pass for empty."""
+        if not _is_stored(self.spark, self.location, name):
+            raise FileNotFoundError(f"{self.location} is not a store with a table {name}.")
+        return self
+
     @property
     def history(self) -> MonthlyTable:
         """The ``plays`` table, split by month and sorted by listener and time.

@@ -37,7 +37,7 @@ def stream_plays(
     are still on their way. The marks are taken at the first start and kept with the checkpoint.
     The history itself tells which plays are repeats, so the stream holds no state.
     """
-    history = Store(spark, store).history
+    history = Store(spark, store).having("plays").history
     marks = Table(spark, f"{options.checkpoint}/marks", _MARKS)
     marks.replace(high_water_marks(history.read()), once=Step("first_start", 0))
     resume_points = StaticSide(marks.read(), "user_id")

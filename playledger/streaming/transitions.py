@@ -19,7 +19,7 @@ from playledger.functions.calendar import month_of
 from playledger.operators.joins import look_up
 from playledger.operators.plays import timed_plays
 from playledger.operators.sequence import artist_steps, with_previous
-from playledger.session import materialize, snapshot
+from playledger.session import materialize, run_together, snapshot
 from playledger.sources.table import MAX_PARTS, MonthlyTable, Table, one_of
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
@@ -40,15 +40,17 @@ def stream_transitions(
     def update(batch: DataFrame, step: Step) -> None:
         arrived = snapshot(artist_steps(batch), months=F.collect_set(steps.month))
         known = steps.read(one_of(arrived.measures["months"])).union(ends.read())
-        context = materialize(_with_context(arrived.rows, known))
-        # In this order, each write still finds what it needs when a batch is handed over again.
-        changes.upsert(_corrections(context), step)
-        steps.append(context.where("is_new").drop("is_new"), step)
-        ends.append(_month_ends(arrived.rows), step)
+        context, _, _ = run_together(
+            spark,
+            lambda: materialize(_with_context(arrived.rows, known)),
+            lambda: steps.append(arrived.rows, step),
+            lambda: ends.append(_month_ends(arrived.rows), step),
+        )
         ends.compact(_month_ends, above=MAX_PARTS)
+        changes.upsert(_corrections(context), step)
 
     arriving = timed_plays(read_stream(spark, plays, "plays", options)).select(*_STEPS.names)
-    return start(arriving, ends, update, options)
+    return start(arriving, changes, update, options)
 
 
 def _month_ends(steps: DataFrame) -> DataFrame:
@@ -60,8 +62,8 @@ def _month_ends(steps: DataFrame) -> DataFrame:
 def _with_context(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The arrived steps, the known ones among them, and the nearest known one on either side.
 
-    ``is_new`` marks those that were not known. All other known steps are dropped or combined
-    before the shuffle.
+    A step that is delivered again has both ``arrived`` and ``known`` set. All other known steps
+    are dropped or combined before the shuffle.
     """
     spans = snapshot(
         arrived.groupBy("user_id").agg(
@@ -69,29 +71,29 @@ def _with_context(arrived: DataFrame, known: DataFrame) -> DataFrame:
         )
     )
     return (
-        known.withColumn("is_new", F.lit(False))
-        .union(arrived.withColumn("is_new", F.lit(True)))
+        known.withColumn("arrived", F.lit(False))
+        .union(arrived.withColumn("arrived", F.lit(True)))
         .transform(look_up, spans.for_join(), "user_id", "inner")
         .withColumn("side", F.expr("IF(time_utc < earliest, -1, IF(time_utc > latest, 1, 0))"))
         .groupBy("user_id", "side", F.expr(f"IF(side = 0, {_STEP}, NULL)"))
         .agg(
             F.expr(f"IF(side < 0, max({_STEP}), min({_STEP})) AS step"),
-            F.expr("every(is_new) AS is_new"),
+            F.expr("any(arrived) AS arrived"),
+            F.expr("any(NOT arrived) AS known"),
         )
-        .select("user_id", "step.time_utc", "step.artist_name", "is_new")
+        .select("user_id", "step.time_utc", "step.artist_name", "arrived", "known")
     )
 
 
 def _corrections(context: DataFrame) -> DataFrame:
-    """Upserts for the steps whose predecessor is not what it was.
+    """Upserts for the steps that may have a new predecessor.
 
-    A new step may be a change. A known step that now follows a new one may have become a change,
-    or have ceased to be one.
+    Any of them may now be a change, and a known one may have ceased to be one.
     """
     return (
-        with_previous(context, "artist_name", "is_new")
+        with_previous(context, "artist_name", "arrived")
         .withColumn("is_change", F.expr("(previous.artist_name <> artist_name) IS TRUE"))
-        .where("IF(is_new, is_change, previous.is_new)")
+        .where("(arrived OR previous.arrived) AND (is_change OR known)")
         .selectExpr(
             "user_id",
             "time_utc",

@@ -12,8 +12,8 @@ import random
 from datetime import datetime, timedelta, timezone
 
 from playledger.functions.calendar import epoch_of
+from playledger.operators.plays import PLAY_TEXTS
 from playledger.plans.inputs import DEFAULT_TIME
-from playledger.schemas import PLAYS
 from tests.support import RECEIVED, write_tables
 
 ARTISTS = [
@@ -95,7 +95,7 @@ class _Maker(random.Random):
         plays += [{**self.play(), "user_id": 8, "time_utc": time} for time in (-1, 0, 1)]
         plays.append({**self.play(), "user_id": 9, "time_utc": None})
         # The same text in different columns must not pass for the same play.
-        plays += [{"user_id": 4, "time_utc": DEFAULT_TIME, name: "x"} for name in PLAYS.names[2:]]
+        plays += [{"user_id": 4, "time_utc": DEFAULT_TIME, name: "x"} for name in PLAY_TEXTS]
         self.shuffle(plays)
         return plays
 

@@ -52,6 +52,13 @@ def contents(spark, store, names=SYNCED):
     return [rows_of(read_table(spark, store, name)) for name in names]
 
 
+@pytest.mark.parametrize("job", [history.dedupe_history, genres.build_vocabulary])
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match="not a store"):
+        job(spark, str(tmp_path / "nowhere"))
+    assert not (tmp_path / "nowhere").exists()
+
+
 def test_a_load_resumes_in_the_second_of_the_newest_play(spark, tmp_path):
     store = store_with(spark, tmp_path, [play(100, "X", artist_mbid="")])
     landed = [page((100, "X"), (100, "Y"), (101, "Z"), (99, "W")), page((0, "N"), user_id=2)]

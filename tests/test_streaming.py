@@ -118,6 +118,24 @@ def test_a_late_play_corrects_the_changes_around_it(spark, arrivals, options, tm
     assert after(play(40, None), play(60, "C")) == [(2, "Z", "A"), (60, "B", "C"), (far, "C", "B")]
 
 
+def test_steps_stored_by_a_stopped_batch_still_give_their_changes(
+    spark, arrivals, options, tmp_path, stop_at, monkeypatch
+):
+    def run():
+        transitions.stream_transitions(spark, str(arrivals), output, options).awaitTermination()
+
+    monkeypatch.setattr(transitions, "MAX_PARTS", 1)
+    output, year = str(tmp_path), 365 * 86_400
+    land(arrivals, arrow_table("plays", [play(0, "A"), play(2 * year, "B")]))
+    run()
+    land(arrivals, arrow_table("plays", [play(year, "B"), play(2 * year, "B")]))
+    stop_at(f"{output}/artist_changes")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    run()
+    assert rows_of(outputs.artist_changes(spark, output).read()) == [(1, year, "A", "B")]
+
+
 def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(
     spark, arrivals, options, tmp_path
 ):
