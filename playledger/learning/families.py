@@ -89,5 +89,6 @@ def _move_tags(carried: DataFrame, tags: Snapshot, total_degree: int) -> Snapsho
             F.expr(f"sum(IF(choice = family, {contribution}, 0)) AS contribution"),
         )
         .withColumnRenamed("chosen", "family"),
+        as_table=True,
         modularity_before=F.sum("contribution"),
     )

@@ -1,7 +1,7 @@
 """Walks through the graphs of tags and artists that go on until nothing changes.
 
-Every step is a few joins and aggregates, and ends in a checkpoint that cuts the lineage. Messages
-are combined before they are shuffled, so a node with very many links costs no more than others.
+Every step is a few joins and aggregates, and is materialized to cut the lineage. Messages are
+combined before they are shuffled, so a node with very many links costs no more than others.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playledger.functions.text import contains_ignoring_case
 from playledger.operators.genres import tag_holders
 from playledger.operators.joins import look_up
-from playledger.session import Snapshot, materialize, snapshot
+from playledger.session import Snapshot, materialize, materialize_as_table, snapshot
 
 # Reached layers are written together once there are this many, which keeps the plans short.
 _MAX_LAYERS = 8
@@ -107,7 +107,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if move.count == 0:
             break
         moves.append(move)
-        edges = materialize(
+        edges = materialize_as_table(
             _moved(_moved(edges, "source", move.for_join()), "target", move.for_join())
             .where("source <> target")
             .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")

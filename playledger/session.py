@@ -67,6 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, for loops that join a result with itself.
+
+    A checkpoint inherits Spark's estimate of its size, and a join multiplies estimates. In such a
+    loop they soon have millions of digits, and planning stalls. Written files have their true size.
+    """
+    location = new_workspace(rows.sparkSession)
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """Materialized rows, with what was measured while they were written.
@@ -99,7 +110,7 @@ class Snapshot:
         return table.join(F.broadcast(self.rows.select(*key)), list(key), "left_semi")
 
 
-def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
+def snapshot(rows: DataFrame, as_table: bool = False, **measures: Column) -> Snapshot:
     """Materialize flat ``rows``, taking their count, size and ``measures`` in the same pass."""
     sizes = [
         f"16 * count(*) + coalesce(sum(octet_length(`{name}`)), 0)"
@@ -110,7 +121,8 @@ def snapshot(rows: DataFrame, **measures: Column) -> Snapshot:
     observation = Observation()
     totals = F.expr(f"array(count(*), {', '.join(sizes)}) AS totals")
     named = (measure.alias(name) for name, measure in measures.items())
-    stored = materialize(rows.observe(observation, totals, *named))
+    observed = rows.observe(observation, totals, *named)
+    stored = materialize_as_table(observed) if as_table else materialize(observed)
     measured = dict(observation.get)
     count, *column_bytes = measured.pop("totals")
     return Snapshot(stored, count, dict(zip(rows.columns, column_bytes)), measured)

@@ -94,11 +94,12 @@ def test_identity_groups(spark, any_tables):
 
 
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
-    chain = spark.range(499).selectExpr("id AS source", "id + 1 AS target")
-    star = spark.range(501, 1000).selectExpr("500L AS source", "id AS target")
-    nodes = spark.range(1001).toDF("node")
+    size = 100_000
+    chain = spark.range(size - 1).selectExpr("id AS source", "id + 1 AS target")
+    star = spark.range(size + 1, 2 * size).selectExpr(f"{size}L AS source", "id AS target")
+    nodes = spark.range(2 * size + 1).toDF("node")
     components = graphs.connected_components(nodes, chain.union(star))
-    assert rows_of(components.groupBy("component").count(), "count") == [(1,), (500,), (500,)]
+    assert rows_of(components.groupBy("component").count(), "count") == [(1,), (size,), (size,)]
 
 
 def test_page_rank(spark, any_tables):
