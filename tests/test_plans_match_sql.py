@@ -2,25 +2,25 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from playledger.plans.catalog import all_queries
+from playledger.plans.estimates import approx_heavy_tracks
 from tests.support import assert_same_rows, duck, rows_of
 
 
-def _queries_with_sql():
-    found = {}
-    for query in all_queries():
-        module = f"{query.__module__}_sql"
-        statements = vars(import_module(module)) if find_spec(module) else {}
-        if query.__name__.upper() in statements:
-            found[query.__name__] = (query, statements[query.__name__.upper()])
-    return found
+def _has_sql(query):
+    """The other queries are tested against brute force or on held-out rows."""
+    area = query.__module__.rpartition(".")[2]
+    return area not in ("graphs", "estimates", "learning") or query is approx_heavy_tracks
 
 
-QUERIES = _queries_with_sql()
+def _sql_of(query):
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
+
+
+QUERIES = {query.__name__: (query, _sql_of(query)) for query in all_queries() if _has_sql(query)}
 
 
 @pytest.fixture(scope="module")
