@@ -2,11 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.llm import exact, licenses, mixing
+from playledger.llm import (
+    embeddings,
+    exact,
+    language,
+    licenses,
+    mixing,
+    pieces,
+    simhash,
+    token_records,
+    toxicity,
+)
+from playledger.llm.documents import whole_text
 from playledger.llm.license_templates import FAMILY_NAMES
+from playledger.session import new_workspace
+
+BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -50,5 +67,63 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.copy_groups(exact.build_index(docs))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group within three bits."""
+    return simhash.near_copy_groups(_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, at a cosine of 0.98."""
+    return embeddings.near_vector_groups(_table(spark, data_dir, "embeddings"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth is ``held_out`` of training, to judge it by."""
+    held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language.train_languages(docs.where("NOT held_out"))
+    return language.identify_languages(docs, model).selectExpr(
+        "doc_id", "held_out", "language.lang AS lang_pred", "language.score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic. The chain first predicts spam, which is quality 0."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    chain = toxicity.train_chain(docs, labels, ["spam", "toxic"])
+    return toxicity.score_categories(docs, chain).selectExpr(
+        "doc_id",
+        "toxicity.toxic >= 0.5 AS toxic",
+        "toxicity.toxic AS score",
+        "toxicity.spam AS spam_score",
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token records, and give each one's place and checksum as read back."""
+    docs, location = _table(spark, data_dir, "documents"), new_workspace(spark)
+    token_records.write_token_records(docs, location, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    records = token_records.read_records(token_records.read_index(spark, location), packed=True)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    encoded = pieces.encode_pieces(_table(spark, data_dir, "documents"), model_file)
+    return pieces.decode_pieces(encoded, model_file).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        "ids",
+        (F.col("decoded") == whole_text()).alias("round_trip"),
+    )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in ``folder``, by default the one in ``TOKENIZER_DIR``."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
