@@ -23,15 +23,11 @@ class SparseRows:
     height: int
     width: int
 
-    @classmethod
-    def of_ones(cls, rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> SparseRows:
-        return cls(rows.astype(np.int32), columns, np.ones(len(rows), np.float32), height, width)
-
     def with_column(self, values: np.ndarray) -> SparseRows:
         return SparseRows(
-            np.append(self.rows, np.arange(self.height, dtype=np.int32)),
+            np.append(self.rows, np.arange(self.height)),
             np.append(self.columns, np.full(self.height, self.width, np.int32)),
-            np.append(self.values, values.astype(np.float32)),
+            np.append(self.values, values),
             self.height,
             self.width + 1,
         )

@@ -9,7 +9,7 @@ For a unigram model, a piece scores its log probability. The scores of a BPE mod
 ranks, and adding them up would give ids that its language model has never seen. There a piece may
 follow another if merging their text gives these two pieces again. Exactly one path is made of such
 pairs, the one that merging finds (Berglund and van der Merwe, NCMA 2023). So the ids are those of
-the SentencePiece library for both kinds.
+the SentencePiece library for both kinds, unless two paths of a unigram model tie exactly.
 """
 
 from __future__ import annotations

@@ -6,8 +6,8 @@ predictions, made by models that never saw the row. Later models thus learn to t
 far as they can be trusted on new text.
 
 A text's features are its words, their beginnings, which carry over to other inflections, and its
-runs of symbols. A feature counts once and only ever as evidence for a category, so no amount of
-harmless text around an insult hides it.
+runs of symbols, each by the logarithm of its count. A feature is only ever evidence for a category,
+so no amount of harmless text around an insult hides it.
 """
 
 from __future__ import annotations
@@ -85,11 +85,10 @@ def train_chain(
     screened = _screen(sample, names, folds, min_z).toArrow().sort_by("feature")
     features = screened["feature"].combine_chunks()
     allowed = pc.list_flatten(screened["allowed"]).to_numpy().reshape(-1, len(names), folds + 1)
-    present = partial(_present, features=features)
-    coded = with_mapped(sample, "text", "array<int>", F.col("text"), lambda: present)
-    table = coded.toArrow().sort_by("lot")
-    lists, fold = table["text"].combine_chunks(), table["fold"].to_numpy()
-    inputs = SparseRows.of_ones(owners_of(lists), lists.values.to_numpy(), len(table), len(features))
+    counted = partial(_counted, features=features)
+    kind = "array<struct<feature: int, count: int>>"
+    table = with_mapped(sample, "text", kind, F.col("text"), lambda: counted).toArrow().sort_by("lot")
+    inputs, fold = _inputs(table["text"].combine_chunks(), len(features)), table["fold"].to_numpy()
 
     weights, accuracy = [], {}
     for number, category in enumerate(categories):
@@ -113,9 +112,7 @@ def score_categories(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """
 
     def probabilities(texts: pa.Array) -> pa.StructArray:
-        lists, width = _present(texts, chain.features), len(chain.features)
-        inputs = SparseRows.of_ones(owners_of(lists), lists.values.to_numpy(), len(texts), width)
-        found = []
+        inputs, found = _inputs(_counted(texts, chain.features), len(chain.features)), []
         for weights in chain.weights:
             found.append(inputs.probabilities(weights))
             inputs = inputs.with_column(found[-1])
@@ -161,8 +158,8 @@ def _token_features(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays(features), np.concatenate(owners)
 
 
-def _present(texts: pa.Array, features: pa.Array) -> pa.ListArray:
-    """For each text, the sorted numbers of the ``features`` that it has."""
+def _counted(texts: pa.Array, features: pa.Array) -> pa.ListArray:
+    """For each text, the number and ``count`` of every one of the ``features`` that it has."""
 
     def numbers(tokens: pa.Array) -> pa.ListArray:
         found, owners = _token_features(tokens)
@@ -170,12 +167,17 @@ def _present(texts: pa.Array, features: pa.Array) -> pa.ListArray:
         return lists_by_owner(codes[codes >= 0], owners[codes >= 0], len(tokens))
 
     lists = flat_map_distinct(pc.ascii_split_whitespace(texts), numbers)
-    cells = np.sort(owners_of(lists) << 32 | lists.values.to_numpy())
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    return lists_by_owner(cells.astype(np.int32), cells >> 32, len(texts))
+    cells, counts = np.unique(owners_of(lists) << 32 | lists.values.to_numpy(), return_counts=True)
+    fields = {"feature": cells.astype(np.int32), "count": counts.astype(np.int32)}
+    return lists_by_owner(pa.record_batch(fields).to_struct_array(), cells >> 32, len(texts))
+
+
+def _inputs(counted: pa.ListArray, width: int) -> SparseRows:
+    features, counts = (field.to_numpy() for field in counted.values.flatten())
+    return SparseRows(owners_of(counted), features, np.log2(1 + counts), len(counted), width)
 
 
 def _all_features(texts: pa.Array) -> pa.ListArray:
     features = _token_features(pc.ascii_split_whitespace(texts).values.unique())[0].unique()
-    lists = _present(texts, features)
-    return pa.ListArray.from_arrays(lists.offsets, features.take(lists.values))
+    counted = _counted(texts, features)
+    return pa.ListArray.from_arrays(counted.offsets, features.take(counted.values.field("feature")))

@@ -67,7 +67,7 @@ def test_the_fit_meets_the_conditions_of_an_optimum():
     chance = np.random.default_rng(0)
     matrix = chance.random((400, 60)) < 0.2
     truth = chance.random(400) < 0.1 + 0.4 * matrix[:, :2].sum(axis=1)
-    inputs = SparseRows.of_ones(*np.nonzero(matrix), *matrix.shape)
+    inputs = SparseRows(*np.nonzero(matrix), np.ones(matrix.sum()), *matrix.shape)
     weights = fit_logistic(inputs, truth, np.ones(400, bool), np.ones(60, bool), penalty=2.0)
     gains = (truth - inputs.probabilities(weights)) @ matrix
     assert weights[1:].min() == 0 and gains.max() < 2.03
