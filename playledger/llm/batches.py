@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
+Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 BATCH_BYTES = 8 << 20
 
@@ -36,12 +38,19 @@ def with_mapped(
     """
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(prepare(), batches)
+        yield from map(prepare(), releasing_memory(batches))
 
     bound_batches(rows.sparkSession)
     return rows.withColumn(name, F.arrow_udf(mapped, kind).asNondeterministic()(source))
 
 
+def releasing_memory(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Give back after each batch what Arrow's allocator would keep while the process lives."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` end to end, and the offsets at which they start and end."""
     texts = texts.cast(pa.large_binary())

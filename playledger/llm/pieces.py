@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -62,6 +62,27 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
+def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add ``encoded``: the ``ids``, and as ``round_trip`` whether they decode to the text.
+
+    Both happen in one Python process per task, where two operators in a row would take two.
+    """
+    model = Path(model_file).read_bytes()
+
+    def there_and_back(encoder: Encoder, decoder: Decoder, texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode(texts)
+        is_same = pc.equal(decoder.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+    return with_mapped(
+        docs,
+        "encoded",
+        "struct<ids: array<int>, round_trip: boolean>",
+        valid_text(),
+        lambda: partial(there_and_back, Encoder(model), Decoder(model)),
+    )
+
+
 class Encoder:
     """Encodes batches of texts with a serialized model. ``nodes_scored`` counts its work."""
 
@@ -75,11 +96,11 @@ class Encoder:
         self.scores = {piece: model.get_score(n) for piece, n in self.ids.items()}
         self.openings = {piece[: end + 1] for piece in self.ids for end in range(len(piece))}
         self.byte_ids = [n for n in range(len(model)) if model.is_byte(n)]
-        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         are_ranks = all(score.is_integer() for score in self.scores.values())
-        self.step_score = lru_cache(_REMEMBERED_PAIRS)(
-            self._merge_step if are_ranks else self._unigram_step
-        )
+        unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
+        unigram_step = partial(_unigram_step, self.scores, unknown_score)
+        merge_step = lru_cache(_REMEMBERED_PAIRS)(partial(_merge_step, self.scores))
+        self.step_score = merge_step if are_ranks else unigram_step
         self.best_possible = 0.0 if are_ranks else math.inf
         self.nodes_scored = 0
 
@@ -92,56 +113,55 @@ class Encoder:
         is_mark[3:] &= ~is_mark[:-3]
         return flat_map_distinct(cut_before(data, offsets, is_mark), self._encode_words)
 
-    def segment(self, words: Iterable[str]) -> Iterator[list[str]]:
-        """The best pieces of each word. Sorted words share the most work.
+    def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of the best pieces of each word. Sorted words share the most work.
 
-        For each depth of the current ``path``, the stacks hold the best score, the piece that
-        ends there, and the earliest start of any piece that may still be open.
+        For each depth of the current ``path``, the stack holds the best score, the piece that ends
+        there, its id, and the earliest start of any piece that may still be open.
         """
-        openings, scores, step_score = self.openings, self.scores, self.step_score
-        forward, last_piece, earliest, path = [0.0], [""], [0], ""
+        openings, known, step_score = self.openings, self.ids, self.step_score
+        stack, path, best_possible = [(0.0, "", None, 0)], "", self.best_possible
         for word in words:
             depth = 0
             for mine, theirs in zip(word, path):
                 if mine != theirs:
                     break
                 depth += 1
-            del forward[depth + 1 :], last_piece[depth + 1 :], earliest[depth + 1 :]
+            del stack[depth + 1 :]
             self.nodes_scored += len(word) - depth
 
+            first = stack[-1][-1]
             for end in range(depth + 1, len(word) + 1):
-                best, chosen = -math.inf, word[end - 1]
-                first = earliest[-1]
                 while first < end - 1 and word[first:end] not in openings:
                     first += 1
+                best = -math.inf
                 for start in range(first, end):
                     piece = word[start:end]
-                    if piece in scores or start == end - 1:
-                        score = forward[start] + step_score(last_piece[start], piece)
+                    if piece in known or start == end - 1:
+                        before = stack[start]
+                        score = before[0] + step_score(before[1], piece)
                         if score > best:
                             best, chosen = score, piece
-                            if best == self.best_possible:
+                            if best == best_possible:
                                 break
-                forward.append(best)
-                last_piece.append(chosen)
-                earliest.append(first)
+                stack.append((best, chosen, known.get(chosen), first))
 
-            pieces, end, path = [], len(word), word
+            steps, end, path = [], len(word), word
             while end:
-                pieces.append(last_piece[end])
-                end -= len(last_piece[end])
-            yield pieces[::-1]
+                steps.append(stack[end])
+                end -= len(stack[end][1])
+            ids = [step[2] for step in reversed(steps)]
+            yield self._with_unknowns(step[1] for step in reversed(steps)) if None in ids else ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).to_numpy()
-        ids, offsets = array("i"), [0]
-        for pieces in self.segment(words.take(order).to_numpy(zero_copy_only=False)):
-            known = list(map(self.ids.get, pieces))
-            ids.extend(self._with_unknowns(pieces) if None in known else known)
+        ids, offsets = array("i"), array("i", [0])
+        for some in self.segment(words.take(order).to_numpy(zero_copy_only=False)):
+            ids.extend(some)
             offsets.append(len(ids))
-        return lists_of(np.asarray(ids), np.array(offsets)).take(np.argsort(order))
+        return lists_of(np.asarray(ids), np.asarray(offsets)).take(np.argsort(order))
 
-    def _with_unknowns(self, pieces: list[str]) -> list[int]:
+    def _with_unknowns(self, pieces: Iterable[str]) -> list[int]:
         ids = []
         for piece in pieces:
             if piece in self.ids:
@@ -152,19 +172,6 @@ class Encoder:
                 ids.append(self.model.unk_id())
         return ids
 
-    def _unigram_step(self, before: str, piece: str) -> float:
-        return self.scores.get(piece, self.unknown_score)
-
-    def _merge_step(self, before: str, piece: str) -> float:
-        """0 if merging the characters of both pieces, best rank first, gives them again."""
-        parts = list(before + piece)
-        while ranks := [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]:
-            if max(ranks) == -math.inf:
-                break
-            at = ranks.index(max(ranks))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else -math.inf
-
 
 class Decoder:
     """Decodes batches of id lists with a serialized model."""
@@ -190,3 +197,18 @@ class Decoder:
         texts = pc.binary_join(lists_of(self.surfaces.take(ids), lists.offsets), b"")
         is_padded = pc.and_(pc.starts_with(texts, " "), self.marks_first_word)
         return pc.if_else(is_padded, pc.binary_replace_slice(texts, 0, 1, b""), texts)
+
+
+def _unigram_step(scores: dict[str, float], unknown: float, before: str, piece: str) -> float:
+    return scores.get(piece, unknown)
+
+
+def _merge_step(scores: dict[str, float], before: str, piece: str) -> float:
+    """0 if merging the characters of both pieces, best rank first, gives them again."""
+    parts = list(before + piece)
+    while ranks := [scores.get(one + other, -math.inf) for one, other in zip(parts, parts[1:])]:
+        if (best := max(ranks)) == -math.inf:
+            break
+        at = ranks.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return 0.0 if parts == ([before, piece] if before else [piece]) else -math.inf

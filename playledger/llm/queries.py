@@ -18,7 +18,6 @@ from playledger.llm import (
     token_records,
     toxicity,
 )
-from playledger.llm.documents import whole_text
 from playledger.llm.license_templates import FAMILY_NAMES
 from playledger.session import new_workspace
 
@@ -111,12 +110,8 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    encoded = pieces.encode_pieces(_table(spark, data_dir, "documents"), model_file)
-    return pieces.decode_pieces(encoded, model_file).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == whole_text()).alias("round_trip"),
+    return pieces.encode_and_verify(_table(spark, data_dir, "documents"), model_file).selectExpr(
+        "doc_id", "bigint(size(encoded.ids)) AS n_tokens", "encoded.*"
     )
 
 
