@@ -39,18 +39,24 @@ def train_label_model(spark: SparkSession, store: str, model: str, train_before:
 
     Returns all artists with their role and score. Those labelled later show how good it is.
     """
-    artists = labels.labelled_artists(read_table(spark, store, "artists"), train_before)
-    artist_tags = read_table(spark, store, "artist_tags")
-    artists = materialize(labels.with_tag_features(artists, artist_tags))
-    labels.save_model(spark, labels.fit_label_model(artists.where("role = 'train'")), model)
+    artists = materialize(labels.labelled_artists(read_table(spark, store, "artists"), train_before))
+    artist_tags, examples = read_table(spark, store, "artist_tags"), artists.where("role = 'train'")
+    vocabulary = labels.tag_vocabulary(examples, artist_tags)
+    slots = vocabulary.count() + 1
+    training = materialize(labels.with_tag_features(examples, artist_tags, vocabulary, slots))
+    labels.save_model(labels.fit_label_model(training, slots), vocabulary, model)
     # Unlike the fitted model, the saved one drags no training summary along to the executors.
-    return labels.score(labels.load_model(spark, model), artists)
+    return _scored(artists, artist_tags, model)
 
 
 def score_artists(spark: SparkSession, store: str, model: str) -> DataFrame:
     """Score every artist mbid with a saved ``model``, also those researched since."""
-    fitted = labels.load_model(spark, model)
     known = read_table(spark, store, "artists").where("artist_mbid <> ''")
-    artist_tags = read_table(spark, store, "artist_tags")
     mbids = known.select("artist_mbid").distinct()
-    return labels.score(fitted, labels.with_tag_features(mbids, artist_tags, fitted.numFeatures))
+    return _scored(mbids, read_table(spark, store, "artist_tags"), model)
+
+
+def _scored(artists: DataFrame, artist_tags: DataFrame, model: str) -> DataFrame:
+    fitted, vocabulary = labels.load_model(artists.sparkSession, model)
+    described = labels.with_tag_features(artists, artist_tags, vocabulary, fitted.numFeatures)
+    return labels.score(fitted, described)

@@ -33,9 +33,9 @@ def estimate_durations(tracks: DataFrame, train_before: int) -> DataFrame:
         )
     )
     training = examples.where("role = 'train'")
-    # Cut to three significant digits, durations have few values, so an exact median stays small.
-    unit = "power(10, greatest(floor(log10(duration)) - 2, 0))"
-    median = F.expr(f"median(ln(floor(duration / {unit}) * {unit}))")
+    # The mean of the two middle values, from a sketch that stays small however many tracks it sees.
+    middle = "percentile_approx(ln(duration), array(0.5, 0.500001))"
+    median = F.expr(f"({middle}[0] + {middle}[1]) / 2")
     overall = training.agg(F.coalesce(median, F.lit(math.log(_DEFAULT_MILLISECONDS)))).first()[0]
     trust = F.count("*") / (F.count("*") + _PRIOR_TRACKS)
     effects = training.groupBy("artist_name").agg(((median - overall) * trust).alias("effect"))

@@ -1,94 +1,116 @@
 """Families of tags that go together, found by raising the modularity of the tag graph.
 
-Two tags are joined with a weight equal to the number of artists that carry both. That graph is
-quadratic in an artist's tags and is never built: a tag's weight towards a family follows from how
-many tags of the family each of its artists carries.
+Two tags are joined with a weight equal to the number of artists that carry both. Nodes move to the
+neighbouring family that gains most. When that has run its course, each family becomes one node, and
+the same begins again (Blondel, Guillaume, Lambiotte and Lefebvre, 2008). The search ends only when
+no family would gain by joining any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.enrich import tags_by_mbid
-from playledger.operators.joins import look_up
-from playledger.operators.ranking import top_per_group
-from playledger.session import Snapshot, materialize, snapshot
+from playledger.operators.joins import join_in_blocks, look_up, set_signature
+from playledger.session import Snapshot, materialize, materialize_as_table, snapshot
+
+# A gain in modularity that is smaller than this is rounding.
+_NO_GAIN = 1e-12
 
-# In each pass, an artist invites its tags into this many of its strongest families.
-_INVITATIONS = 3
+# A pass that gains less than this is followed by one on whole families, which gets further.
+_SLOW_GAIN = 0.01
 
 
-def tag_families(artist_tags: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def tag_families(artist_tags: DataFrame) -> DataFrame:
     """Each tag with its number of ``artists`` and its ``family``, named by its first tag.
 
-    Every tag starts alone, and moves to the family that raises the modularity most. Passes end
-    with the first one that gains less than ``min_gain``.
+    Tags of exactly the same artists start as one node. An artist with a flood of tags that nobody
+    else has therefore adds one node rather than all pairs of those.
     """
     carried = materialize(tags_by_mbid(artist_tags))
-    sizes = carried.groupBy("artist_mbid").agg(F.expr("count(*) AS size"))
-    current = snapshot(
-        look_up(carried, sizes, "artist_mbid")
-        .groupBy("tag")
-        .agg(F.expr("count(*) AS artists"), F.expr("sum(size - 1) AS degree"))
-        .withColumn("family", F.col("tag"))
+    tags = materialize(
+        carried.groupBy("tag").agg(
+            F.expr("count(*) AS artists"), F.xxhash64(set_signature("artist_mbid")).alias("node")
+        )
     )
-    total_degree = current.rows.agg(F.sum("degree")).first()[0]
-
-    best, best_modularity = current, -1.0
-    while total_degree:
-        moved = _move_tags(carried, current, total_degree)
-        gain = moved.measures["modularity_before"] - best_modularity
-        if gain > 0:
-            best, best_modularity = current, best_modularity + gain
-        if gain < min_gain:
-            break
-        current = moved
+    held = materialize(look_up(carried, tags, "tag").groupBy("artist_mbid", "node").count())
+    ends = held.toDF("artist_mbid", "node", "mine"), held.toDF("artist_mbid", "other", "theirs")
+    pairs = join_in_blocks(*ends, "artist_mbid")
+    edges = _summed(pairs.withColumn("weight", F.expr("mine * (theirs - int(node = other))")))
 
-    names = best.rows.groupBy("family").agg(F.expr("min(tag) AS name"))
-    return look_up(best.rows, names, "family").selectExpr("tag", "artists", "name AS family")
+    passes = count()
+    while (families := _move_nodes(edges, passes)) is not None:
+        edges = _summed(_merged(_merged(edges, "node", families), "other", families))
+        tags = _merged(tags, "node", families)
 
+    tags = materialize(tags)
+    names = tags.groupBy("node").agg(F.expr("min(tag) AS family"))
+    return look_up(tags, names, "node").select("tag", "artists", "family")
+
+
+def _summed(edges: DataFrame) -> DataFrame:
+    """One row per directed edge. A loop holds the weight inside its node."""
+    summed = edges.groupBy("node", "other").agg(F.expr("sum(weight) AS weight"))
+    return materialize_as_table(summed.where("weight > 0"))
 
-def _move_tags(carried: DataFrame, tags: Snapshot, total_degree: int) -> Snapshot:
-    """One pass. It also measures the modularity of the split that it started from."""
-    volumes = tags.rows.groupBy("family").agg(F.expr("sum(degree) AS volume"))
-    placed = look_up(carried, tags.for_join().select("tag", "family"), "tag", "inner")
-    strengths = materialize(
-        placed.groupBy("artist_mbid", "family").agg(F.expr("count(*) AS members"))
-    )
-    strongest = top_per_group(
-        look_up(strengths, volumes, "family"),
-        ["artist_mbid"],
-        [F.desc("members"), F.desc("volume"), F.desc("family")],
-        _INVITATIONS,
-    )
-    invitations = strongest.selectExpr("artist_mbid", "family AS choice", "members AS weight")
-    leaving = look_up(placed, invitations, "artist_mbid", "inner").where("choice <> family")
-    staying = look_up(placed, strengths, ["artist_mbid", "family"])
-    weights = (
-        leaving.selectExpr("tag", "choice AS family", "weight")
-        .union(staying.selectExpr("tag", "family", "members - 1"))
-        .groupBy("tag", "family")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
 
-    choices = look_up(weights, volumes, "family").selectExpr(
-        "tag", "family AS choice", "volume AS choice_volume", "weight"
+def _merged(rows: DataFrame, column: str, families: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their families."""
+    found = look_up(rows, families.toDF(column, "family"), column)
+    return found.withColumn(column, F.coalesce("family", column)).drop("family")
+
+
+def _move_nodes(edges: DataFrame, passes: Iterator[int]) -> DataFrame | None:
+    """``(node, family)`` with a higher modularity than lone nodes have, or null if no move gains.
+
+    Nodes move at once, so their moves can spoil each other. Each pass orders the families by lot
+    and lets nodes move only upwards, which rules out swaps. A pass that loses all the same is taken
+    back, and tried with half as many nodes.
+    """
+    degrees = edges.groupBy("node").agg(F.expr("sum(weight) AS degree"))
+    alone = snapshot(degrees.withColumn("family", F.col("node")), total=F.sum("degree"))
+    if not alone.count:
+        return None
+    total = alone.measures["total"]
+    current = start = _judge(edges, alone.for_join(), total, next(passes))
+    one_in = 1
+    while current.measures["restless"]:
+        lot = next(passes)
+        moves = f"""xxhash64({lot}, choice) > xxhash64({lot}, family)
+                    AND pmod(xxhash64(node, {lot}), {one_in}) = 0"""
+        moved = current.for_join().selectExpr("node", "degree", f"IF({moves}, choice, family) family")
+        trial = _judge(edges, moved, total, lot + 1)
+        gain = trial.measures["modularity"] - current.measures["modularity"]
+        if gain > _NO_GAIN:
+            current = trial
+        if gain < _SLOW_GAIN and current is not start:
+            break
+        one_in = 2 * one_in if gain <= _NO_GAIN and one_in < current.measures["restless"] else 1
+    return None if current is start else current.for_join().select("node", "family")
+
+
+def _judge(edges: DataFrame, nodes: DataFrame, total: int, lot: int) -> Snapshot:
+    """Add each node's best ``choice``, and measure the ``modularity`` and the ``restless`` nodes."""
+    volumes = nodes.groupBy(F.expr("family AS choice")).agg(F.expr("sum(degree) AS volume"))
+    towards = look_up(edges, nodes.selectExpr("node AS other", "family AS choice"), "other")
+    weights = (
+        towards.selectExpr("node", "choice", "weight", "IF(node = other, weight, 0) AS loop")
+        .union(nodes.selectExpr("node", "family", "0", "0"))
+        .groupBy("node", "choice")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(loop) AS loop"))
     )
-    choices = look_up(choices, look_up(tags.rows, volumes, "family"), "tag")
-    # All tags move at once, so two lone ones would swap for ever. Only the lesser one may move.
-    allowed = "volume > degree OR (choice_volume, choice) >= (volume, family)"
-    others = "(choice_volume - IF(choice = family, degree, 0))"
-    gain = f"weight - degree / {total_degree} * {others}"
-    contribution = f"(weight - degree / {total_degree} * volume) / {total_degree}"
-    return snapshot(
-        choices.where(allowed)
-        .groupBy("tag", "artists", "degree")
-        .agg(
-            F.expr(f"max(struct({gain}, choice)).choice AS chosen"),
-            F.expr(f"sum(IF(choice = family, {contribution}, 0)) AS contribution"),
-        )
-        .withColumnRenamed("chosen", "family"),
-        as_table=True,
-        modularity_before=F.sum("contribution"),
+    stays = "choice = family"
+    pull = f"(weight - loop - degree / {total} * (volume - IF({stays}, degree, 0))) / {total}"
+    bid = f"struct({pull} + IF({stays}, {_NO_GAIN}, 0), xxhash64({lot}, choice))"
+    inside = f"IF({stays}, (weight - degree / {total} * volume) / {total}, 0)"
+    judged = (
+        look_up(look_up(weights, volumes, "choice"), nodes, "node")
+        .groupBy("node", "degree", "family")
+        .agg(F.expr(f"max_by(choice, {bid}) AS choice"), F.expr(f"sum({inside}) AS share"))
     )
+    restless = F.expr("count_if(choice <> family)")
+    return snapshot(judged, as_table=True, modularity=F.sum("share"), restless=restless)

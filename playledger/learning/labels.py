@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.learning.features import role, sparse_vector
-from playledger.operators.enrich import newest_rows
+from playledger.operators.enrich import newest_rows, tags_by_mbid
+from playledger.operators.joins import look_up
+from playledger.operators.ranking import numbered
 from playledger.sources.versions import Versions
 
-# Tags are hashed into this many slots, so the model has a fixed size and needs no vocabulary.
-SLOTS = 1 << 15
+# Fitting ends at its tolerance. This only stands in for no limit on the iterations.
+_UNLIMITED = 2**31 - 1
 
 _NO_TAGS = "CAST(array() AS ARRAY<STRUCT<slot: INT, weight: DOUBLE>>)"
 
@@ -25,19 +27,29 @@ def labelled_artists(artists: DataFrame, train_before: int) -> DataFrame:
     )
 
 
-def with_tag_features(rows: DataFrame, artist_tags: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Add ``features``, which mark the tags of the row's ``artist_mbid``."""
-    entries = f"collect_set(struct(pmod(hash(tag), {slots}) AS slot, 1D AS weight))"
+def tag_vocabulary(examples: DataFrame, artist_tags: DataFrame) -> DataFrame:
+    """``(tag, slot)``: a slot from 1 on for each tag of the ``examples``.
+
+    Slot 0 stays unused, so that a model has a feature even if there is no tag.
+    """
+    tags = look_up(tags_by_mbid(artist_tags), examples, "artist_mbid", "left_semi").select("tag")
+    return numbered(tags.distinct().orderBy("tag"), "slot")
+
+
+def with_tag_features(
+    rows: DataFrame, artist_tags: DataFrame, vocabulary: DataFrame, slots: int
+) -> DataFrame:
+    """Add ``features``, which mark those tags of the row's mbid that are in the ``vocabulary``."""
     tags = (
-        artist_tags.where("artist_mbid <> '' AND tag IS NOT NULL")
+        look_up(tags_by_mbid(artist_tags), vocabulary, "tag", "inner")
         .groupBy("artist_mbid")
-        .agg(F.expr(f"sort_array({entries}) AS entries"))
+        .agg(F.expr("sort_array(collect_list(struct(int(slot) AS slot, 1D AS weight))) AS entries"))
     )
     features = sparse_vector(f"coalesce(entries, {_NO_TAGS})", slots)
     return rows.join(tags, "artist_mbid", "left").select(*rows.columns, features)
 
 
-def fit_label_model(examples: DataFrame, slots: int = SLOTS) -> LogisticRegressionModel:
+def fit_label_model(examples: DataFrame, slots: int) -> LogisticRegressionModel:
     """Fit a logistic regression to rows with ``features`` and a boolean ``label``.
 
     Features are not standardised, so the penalty keeps rare tags from deciding alone. One tagless
@@ -47,7 +59,7 @@ def fit_label_model(examples: DataFrame, slots: int = SLOTS) -> LogisticRegressi
         F.expr("CAST(id AS DOUBLE) AS label"), sparse_vector(_NO_TAGS, slots)
     )
     training = examples.selectExpr("CAST(label AS DOUBLE) AS label", "features").union(prior)
-    learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-4)
+    learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=_UNLIMITED, tol=1e-4)
     return learner.fit(training)
 
 
@@ -58,12 +70,17 @@ def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
-def save_model(spark: SparkSession, model: LogisticRegressionModel, location: str) -> None:
-    """Publish ``model`` as the current one at ``location``."""
-    Versions(spark, location).replace(model.save)
+def save_model(model: LogisticRegressionModel, vocabulary: DataFrame, location: str) -> None:
+    """Publish ``model`` and its ``vocabulary`` together as the current ones at ``location``."""
+
+    def write(path: str) -> None:
+        model.save(f"{path}/weights")
+        vocabulary.write.parquet(f"{path}/vocabulary")
+
+    Versions(vocabulary.sparkSession, location).replace(write)
 
 
-def load_model(spark: SparkSession, location: str) -> LogisticRegressionModel:
-    """The current model at ``location``."""
+def load_model(spark: SparkSession, location: str) -> tuple[LogisticRegressionModel, DataFrame]:
+    """The current model at ``location``, and its vocabulary."""
     (path,) = Versions(spark, location).current_paths()
-    return LogisticRegressionModel.load(path)
+    return LogisticRegressionModel.load(f"{path}/weights"), spark.read.parquet(f"{path}/vocabulary")

@@ -19,48 +19,43 @@ from playledger.session import materialize
 # Added to an artist's listeners, so that links seen by very few of them weigh little.
 _PRIOR_LISTENERS = 10
 
+# Strengths are whole multiples of this, so that their sums do not depend on the order of adding.
+_UNIT = 1e-9
 
-def recommend_artists(plays: DataFrame, limit: int = 10, neighbours: int = 30) -> DataFrame:
+
+def recommend_artists(plays: DataFrame, limit: int = 10) -> DataFrame:
     """``limit`` unheard artists for each listener, or all that there are.
 
-    The model is each artist's ``neighbours`` nearest artists. A listener for whom these give too
-    few is topped up with the most widely heard artists, at a ``score`` of 0.
+    Every learned link counts. A listener for whom they give too few artists is topped up with the
+    most widely heard ones, at a ``score`` of 0.
     """
     plays = plays.where("time_utc IS NOT NULL AND artist_name IS NOT NULL")
     heard = materialize(plays.select("user_id", "artist_name").distinct())
     audiences = heard.groupBy("artist_name").agg(F.expr("count(*) AS listeners"))
     popular = leaderboard(audiences, "listeners", "artist_name")
 
-    model = _nearest_artists(plays, popular.drop("position"), neighbours)
-    offers = look_up(heard, model, "artist_name", "inner")
-    offers = offers.selectExpr("user_id", "neighbour AS artist_name", "score")
-    learned = materialize(best_unheard(offers, heard, limit))
+    links = _learned_links(plays, popular.drop("position"))
+    learned = materialize(best_unheard(heard.withColumn("weight", F.lit(1)), links, limit))
 
     served = learned.where(F.col("position") == limit).select("user_id")
     fillers = _popular_unheard(look_up(heard, served, "user_id", "left_anti"), popular, limit)
     fillers = fillers.join(learned, ["user_id", "artist_name"], "left_anti")
     choices = learned.unionByName(fillers).withColumnRenamed("position", "preference")
     best = top_per_group(choices, ["user_id"], [F.desc("score"), "preference"], limit)
-    return best.selectExpr("user_id", "position", "artist_name", "CAST(score AS DOUBLE) AS score")
-
+    return best.selectExpr("user_id", "position", "artist_name", f"score * {_UNIT} AS score")
 
-def _nearest_artists(plays: DataFrame, audiences: DataFrame, neighbours: int) -> DataFrame:
-    """Per artist, the share of its listeners who played each ``neighbour`` right next to it.
 
-    Shares are decimals, so that their sums do not depend on the order of adding.
-    """
+def _learned_links(plays: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Per artist, the share of its listeners who played each ``target`` right next to it."""
     both_ways = "stack(2, from_artist, to_artist, to_artist, from_artist)"
     links = (
         artist_changes(plays)
-        .selectExpr("user_id", f"{both_ways} AS (artist_name, neighbour)")
-        .groupBy("artist_name", "neighbour")
+        .selectExpr("user_id", f"{both_ways} AS (artist_name, target)")
+        .groupBy("artist_name", "target")
         .agg(F.count_distinct("user_id").alias("together"))
     )
-    nearest = top_per_group(links, ["artist_name"], [F.desc("together"), "neighbour"], neighbours)
-    share = f"CAST(together / (listeners + {_PRIOR_LISTENERS}) AS DECIMAL(13, 12))"
-    return nearest.join(audiences, "artist_name").selectExpr(
-        "artist_name", "neighbour", f"{share} AS score"
-    )
+    strength = f"ceil(together / (listeners + {_PRIOR_LISTENERS}) / {_UNIT}) AS strength"
+    return look_up(links, audiences, "artist_name").selectExpr("artist_name", "target", strength)
 
 
 def _popular_unheard(heard: DataFrame, popular: DataFrame, limit: int) -> DataFrame:

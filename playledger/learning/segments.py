@@ -1,63 +1,90 @@
-"""Segments of listeners with similar taste, by k-means over the tags of what they play."""
+"""Segments of listeners with similar taste, by k-means over the tags of what they play.
+
+Profiles and centres are rows that are joined by tag, so every tag is a dimension of its own,
+however many tags there are.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.learning.features import sparse_vector
 from playledger.operators.enrich import tags_by_mbid
 from playledger.operators.joins import look_up
-from playledger.operators.ranking import top_rows
-from playledger.session import materialize
+from playledger.session import Snapshot, materialize, materialize_as_table, snapshot
 
+# Squared distances that differ by less than this differ by rounding.
+_SAME = 1e-9
 
-def taste_profiles(plays: DataFrame, artist_tags: DataFrame, slots: int = 2048) -> DataFrame:
-    """Per listener with a tagged play: ``tagged_plays``, and a unit-length ``profile`` of tags.
 
-    The ``slots`` most played tags get a dimension each, and all others are hashed into as many
-    again. Every tag counts, yet profiles and centres have a fixed size.
-    """
+def taste_profiles(plays: DataFrame, artist_tags: DataFrame) -> DataFrame:
+    """``(user_id, tagged_plays, tag, weight)``: each listener's plays per tag, at unit length."""
     tags = tags_by_mbid(artist_tags)
     counted = plays.groupBy("user_id", "artist_mbid").agg(F.expr("count(*) AS plays"))
     tagged = tags.select("artist_mbid").distinct()
     heard = materialize(look_up(counted, tagged, "artist_mbid", "inner"))
-
-    per_artist = heard.groupBy("artist_mbid").agg(F.expr("sum(plays) AS plays"))
-    per_tag = look_up(tags, per_artist, "artist_mbid", "inner").groupBy("tag")
-    leading = top_rows(per_tag.agg(F.expr("sum(plays) AS plays")), [F.desc("plays"), "tag"], slots)
-    slot = F.expr(f"coalesce(position - 1, {slots} + pmod(hash(tag), {slots})) AS slot")
-    slotted = look_up(tags, leading, "tag").groupBy("artist_mbid", slot).count()
-
-    # Rounded, so that listeners with proportional counts get the very same profile.
-    scaled = "transform(entries, e -> struct(e.slot AS slot, round(e.weight / norm, 9) AS weight))"
-    vectors = (
-        look_up(heard, slotted, "artist_mbid", "inner")
-        .groupBy("user_id", "slot")
-        .agg(F.expr("CAST(sum(plays * count) AS DOUBLE) AS weight"))
-        .groupBy("user_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(slot, weight))) AS entries"),
-            F.expr("sqrt(sum(weight * weight)) AS norm"),
-        )
-        .withColumn("entries", F.expr(scaled))
-        .select("user_id", sparse_vector("entries", 2 * slots).alias("profile"))
-    )
+    per_tag = look_up(heard, tags, "artist_mbid", "inner").groupBy("user_id", "tag")
+    counts = per_tag.agg(F.expr("double(sum(plays)) AS plays"))
+    lengths = counts.groupBy("user_id").agg(F.expr("sqrt(sum(plays * plays)) AS length"))
     totals = heard.groupBy("user_id").agg(F.expr("sum(plays) AS tagged_plays"))
-    return totals.join(vectors, "user_id")
+    return look_up(counts, totals.join(lengths, "user_id"), "user_id").selectExpr(
+        "user_id", "tagged_plays", "tag", "plays / length AS weight"
+    )
 
 
 def segment_listeners(profiles: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Replace each listener's ``profile`` by a ``segment``, numbered from 0."""
-    profiles = materialize(profiles)
-    taste = F.xxhash64("profile")
-    tastes = [row[0] for row in profiles.select(taste).distinct().take(segments + 1)]
-    if len(tastes) <= segments:
-        # k-means needs more points than centres. With so few, each is a segment of its own.
-        place = F.array_position(F.lit(sorted(tastes)).cast("array<bigint>"), taste)
-        return profiles.withColumn("segment", (place - 1).cast("int")).drop("profile")
-    learner = KMeans(
-        featuresCol="profile", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=1e-3
+    """``(user_id, tagged_plays, segment)``, once no listener is nearer to another segment's centre.
+
+    All start in segment 0. While a segment is empty, each pass opens one with a listener drawn by
+    squared distance, as k-means++ does. Fewer different profiles than segments leave some empty.
+    """
+    profiles = materialize_as_table(profiles)
+    placed = profiles.withColumn("segment", F.lit(0))
+    sizes = [profiles.select("user_id").distinct().count()] + [0] * (segments - 1)
+    for step in count():
+        assigned = _assign(placed, sizes, f"{seed}, {step}")
+        sizes, drawn = list(assigned.measures["sizes"]), assigned.measures["drawn"]
+        segment = F.col("segment")
+        if drawn and 0 in sizes and sizes[drawn.segment] > 1:
+            opened = sizes.index(0)
+            segment = F.when(F.col("user_id") == drawn.user_id, opened).otherwise(segment)
+            sizes[opened], sizes[drawn.segment] = 1, sizes[drawn.segment] - 1
+        elif not assigned.measures["moved"]:
+            return assigned.rows.select("user_id", "tagged_plays", "segment")
+        members = assigned.for_join().select("user_id", segment.alias("segment"))
+        placed = look_up(profiles, members, "user_id")
+
+
+def _assign(placed: DataFrame, sizes: list[int], lot: str) -> Snapshot:
+    """Move every listener to the nearest of the centres that their present ``segment`` gives."""
+    numbers = range(len(sizes))
+    totals = (F.expr(f"sum(IF(segment = {n}, weight, 0)) AS total_{n}") for n in numbers)
+    squares = F.array(*(F.expr(f"sum(total_{n} * total_{n})") for n in numbers))
+    centres = snapshot(placed.groupBy("tag").agg(*totals), squares=squares)
+
+    products = F.array(*(F.expr(f"sum(weight * total_{n})") for n in numbers))
+    distances = """transform(sizes, (size, n) ->
+        IF(size > 0, 1 - 2 * products[n] / size + squares[n] / size / size, NULL))"""
+    nearest = "int(array_position(distances, distance)) - 1"
+    assigned = (
+        look_up(placed, centres.for_join(), "tag")
+        .groupBy("user_id", "tagged_plays", F.expr("segment AS before"))
+        .agg(products.alias("products"))
+        .withColumns({"sizes": F.lit(sizes), "squares": F.lit(list(centres.measures["squares"]))})
+        .withColumn("distances", F.expr(distances))
+        .withColumn("distance", F.array_min("distances"))
+        .selectExpr(
+            *("user_id", "tagged_plays", "before", "distance"),
+            f"IF(distances[before] > distance + {_SAME}, {nearest}, before) AS segment",
+        )
+    )
+    waiting_time = f"-ln((pmod(xxhash64({lot}, user_id), {1 << 40}) + 0.5D) / {1 << 40}) / distance"
+    return snapshot(
+        assigned,
+        as_table=True,
+        moved=F.expr("count_if(segment <> before)"),
+        sizes=F.array(*(F.expr(f"count_if(segment = {n})") for n in numbers)),
+        drawn=F.expr(f"min_by(struct(user_id, segment), IF(distance > {_SAME}, {waiting_time}, NULL))"),
     )
-    return learner.fit(profiles).transform(profiles).drop("profile")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,31 @@ def with_match(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFr
 def without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or occurs in no row of ``other``."""
     return look_up(rows, other.select(key).distinct(), key, "left_anti").selectExpr(*rows.columns)
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int = 256) -> DataFrame:
+    """An inner join for a ``key`` that can have many rows on both sides.
+
+    Each side is cut into blocks of about ``block_rows`` distinct rows, and every two blocks meet
+    under a join key of their own. Both sides are read twice.
+    """
+    blocks = F.ceil(F.count("*") / block_rows)
+    grid = left.groupBy(key).agg(blocks.alias("downs"))
+    grid = grid.join(right.groupBy(key).agg(blocks.alias("acrosses")), key)
+
+    def placed(rows: DataFrame, own: str, owns: str, other: str, others: str) -> DataFrame:
+        return look_up(rows, grid, key, "inner").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), owns).alias(own),
+            F.expr(f"explode(sequence(0, {others} - 1)) AS {other}"),
+        )
+
+    lefts = placed(left, "down", "downs", "across", "acrosses")
+    rights = placed(right, "across", "acrosses", "down", "downs")
+    return lefts.join(rights.hint("merge"), [key, "down", "across"]).drop("down", "across")
+
+
+def set_signature(column: str) -> Column:
+    """An aggregate of distinct values that stands for their set: its size and two 64-bit hashes."""
+    hashes = (F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in (1, 2))
+    return F.struct(F.count("*"), *hashes)

@@ -1,109 +1,84 @@
 """Pairs of listeners with similar sets of artists, found without comparing all pairs.
 
-Order every listener's artists from the rarest on. Two sets with a Jaccard similarity of at least
-``t`` must share an artist within the first ``1 - t`` of both, and early enough to leave room for
-the rest of the overlap (Xiao, Wang, Lin and Yu, WWW 2008). So only listeners who share such a
-rare artist are compared, and the artists that everyone plays bring nobody together.
-
-Where even that artist has a crowd of listeners, the crowd is split by MinHash bands, and only
-listeners who also agree in a band meet. This is the one step that can miss a pair. Every
-candidate is then verified on the whole sets.
+Listeners with equal sets are compared as one. Order each set's artists from the rarest on. Two sets
+with a Jaccard similarity of at least ``t`` must share an artist within the first ``1 - t`` of both,
+and early enough to leave room for the rest of the overlap (Xiao, Wang, Lin and Yu, WWW 2008). So
+only sets that share such a rare artist meet, and the artists that everyone plays bring nobody
+together. Every candidate is verified on the whole sets, and no pair is missed.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import look_up
+from playledger.operators.joins import join_in_blocks, look_up, set_signature
 from playledger.operators.plays import timed_plays
 from playledger.operators.ranking import with_position_in_group
 from playledger.session import materialize
 
-_HASHES_PER_BAND = 3
-
 # Keeps floating-point error in the bounds from ruling out a pair exactly at the threshold.
 _SLACK = 1e-9
 
 
-def similar_listeners(
-    plays: DataFrame,
-    threshold: float = 0.5,
-    min_artists: int = 10,
-    crowd: int = 200,
-    miss_rate: float = 0.03,
-) -> DataFrame:
-    """``(user_a, user_b, shared_artists, jaccard)``, with exact values, for similar listeners.
-
-    An artist with more than ``crowd`` listeners counts as crowded. A pair at the ``threshold``
-    that shares only crowded artists is missed with a chance of ``miss_rate``; more similar
-    pairs far less often, and all other pairs never.
-    """
+def similar_listeners(plays: DataFrame, threshold: float = 0.5, min_artists: int = 10) -> DataFrame:
+    """``(user_a, user_b, shared_artists, jaccard)``, with exact values, for similar listeners."""
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
     heard = materialize(timed_plays(plays).select("user_id", "artist_name").dropna().distinct())
-    sizes = heard.groupBy("user_id").agg(F.expr("count(*) AS size"))
-    audiences = heard.groupBy("artist_name").agg(F.expr("count(*) AS audience"))
-    sets = look_up(heard, sizes.where(F.col("size") >= min_artists), "user_id", "inner")
-    sets = look_up(sets, audiences, "artist_name")
-    prefixes = materialize(
-        with_position_in_group(sets, "user_id", ["audience", "artist_name"])
-        .withColumn("remaining", F.expr("size - position + 1"))
-        .where(F.col("remaining") >= (threshold - _SLACK) * F.col("size"))
+    listeners = (
+        heard.groupBy("user_id")
+        .agg(F.expr("count(*) AS size"), set_signature("artist_name").alias("signature"))
+        .where(F.col("size") >= min_artists)
     )
-
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**_HASHES_PER_BAND)))
-    crowded = prefixes.where(F.col("audience") > crowd)
-    in_crowds = look_up(heard, crowded.select("user_id").distinct(), "user_id", "inner")
-    split = look_up(crowded, _band_keys(in_crowds, bands), "user_id")
-    meetings = (
-        prefixes.where(F.col("audience") <= crowd)
-        .withColumn("band", F.lit(0))
-        .unionByName(split.withColumn("band", F.explode("bands")).drop("bands"))
-        .selectExpr("xxhash64(artist_name, band) AS meeting", "user_id", "size", "remaining")
+    firsts = listeners.groupBy("signature").agg(F.expr("min(user_id) AS set_id"))
+    members = materialize(look_up(listeners, firsts, "signature").drop("signature"))
+    sets = members.where("user_id = set_id")
+    items = materialize(look_up(heard, sets, "user_id", "inner").drop("user_id"))
+
+    similar = _verified(_candidates(items, threshold - _SLACK), items, threshold)
+    with_itself = sets.selectExpr("set_id", "set_id", "size", "1D")
+    one_side = members.selectExpr("set_id AS set_a", "user_id AS one")
+    half_expanded = materialize(look_up(similar.union(with_itself), one_side, "set_a", "inner"))
+    return (
+        join_in_blocks(half_expanded, members.selectExpr("set_id set_b", "user_id other"), "set_b")
+        .where("set_a <> set_b OR one < other")
+        .selectExpr(
+            "least(one, other) user_a", "greatest(one, other) user_b", "shared_artists", "jaccard"
+        )
     )
-    return _verified(_candidates(meetings, threshold - _SLACK), heard, threshold)
-
 
-def _band_keys(heard: DataFrame, bands: int) -> DataFrame:
-    """Per listener, one key for each band of MinHash values."""
-    keys = []
-    for band in range(bands):
-        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        keys.append(f"xxhash64({', '.join(f'min(xxhash64(artist, {seed}))' for seed in seeds)})")
-    hashed = heard.selectExpr("user_id", "xxhash64(artist_name) AS artist")
-    return hashed.groupBy("user_id").agg(F.expr(f"array({', '.join(keys)}) AS bands"))
 
-
-def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that meet while both still have enough artists left for the overlap they need."""
+def _candidates(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of sets that meet while both have enough artists left for the overlap they need."""
+    audiences = items.groupBy("artist_name").agg(F.expr("count(*) AS audience"))
+    rarity = ["audience", "artist_name"]
+    prefixes = materialize(
+        with_position_in_group(look_up(items, audiences, "artist_name"), "set_id", rarity)
+        .selectExpr("artist_name", "set_id", "size", "size - position + 1 AS remaining")
+        .where(F.col("remaining") >= threshold * F.col("size"))
+    )
     share = threshold / (1 + threshold)
     # The smaller set needs at least the overlap it would with an equal, so it meets even earlier.
-    early = meetings.where(F.col("remaining") >= 2 * share * F.col("size"))
-    smaller = early.toDF("meeting", "user_a", "size_a", "remaining_a")
-    larger = meetings.toDF("meeting", "user_b", "size_b", "remaining_b")
+    early = prefixes.where(F.col("remaining") >= 2 * share * F.col("size"))
+    smaller = early.toDF("artist_name", "set_a", "size_a", "remaining_a")
+    larger = prefixes.toDF("artist_name", "set_b", "size_b", "remaining_b")
     return (
-        smaller.join(larger, "meeting")
-        .where("size_a < size_b OR (size_a = size_b AND user_a < user_b)")
+        join_in_blocks(smaller, larger, "artist_name")
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(F.least("remaining_a", "remaining_b") >= share * F.expr("size_a + size_b"))
-        .selectExpr("user_a", "user_b", "size_a + size_b AS sizes")
+        .selectExpr("set_a", "set_b", "size_a + size_b AS sizes")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, heard: DataFrame, threshold: float) -> DataFrame:
+def _verified(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    of_smaller = look_up(candidates, items.selectExpr("set_id set_a", "artist_name"), "set_a")
     return (
-        candidates.join(heard.toDF("user_a", "artist_name"), "user_a")
-        .join(heard.toDF("user_b", "artist_name"), ["user_b", "artist_name"])
-        .groupBy("user_a", "user_b", "sizes")
+        of_smaller.join(items.selectExpr("set_id set_b", "artist_name"), ["set_b", "artist_name"])
+        .groupBy("set_a", "set_b", "sizes")
         .agg(F.expr("count(*) AS shared_artists"))
-        .selectExpr(
-            "least(user_a, user_b) AS user_a",
-            "greatest(user_a, user_b) AS user_b",
-            "shared_artists",
-            "shared_artists / (sizes - shared_artists) AS jaccard",
-        )
+        .withColumn("jaccard", F.expr("shared_artists / (sizes - shared_artists)"))
         .where(F.col("jaccard") >= threshold)
+        .drop("sizes")
     )

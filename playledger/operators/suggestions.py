@@ -9,47 +9,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import look_up
-from playledger.operators.ranking import top_per_group, top_rows, with_position_in_group
-from playledger.session import materialize, run_together, snapshot
+from playledger.operators.ranking import top_per_group, with_position_in_group
+from playledger.session import materialize, materialize_as_table, run_together, snapshot
 
-_CANDIDATE = ["user_id", "artist_name"]
+_CANDIDATE = ["user_id", "target"]
+_DEEPER = 8
 
-# A set of hubs is held in the bits of one number.
-_MAX_HUBS = 62
 
+def suggest_similar(plays: DataFrame, similar_artists: DataFrame, limit: int) -> DataFrame:
+    """Unheard artists for each listener, scored by the plays of the artists that link to them."""
+    named = plays.where("artist_name IS NOT NULL")
+    heard = named.groupBy("user_id", "artist_name").agg(F.expr("count(*) AS weight"))
+    links = similar_artists.selectExpr("artist_name", "similar_artist_name target", "1L strength")
+    return best_unheard(heard, links.dropna().distinct(), limit)
 
-def suggest_similar(
-    plays: DataFrame, similar_artists: DataFrame, limit: int, hub_links: int = 500
-) -> DataFrame:
-    """Unheard artists for each listener, scored by the plays of the artists that link to them.
 
-    An artist with more than ``hub_links`` links is a *hub*. Following all its links for all its
-    listeners would be quadratic, so the largest hubs take a shorter way to the same result.
-    """
-    named = plays.where("artist_name IS NOT NULL")
-    links = similar_artists.select("artist_name", "similar_artist_name").dropna().distinct()
-    degrees = links.groupBy("artist_name").count().where(F.col("count") > hub_links)
-    largest = top_rows(degrees, [F.desc("count"), "artist_name"], _MAX_HUBS)
-    heard, hubs = run_together(
-        plays.sparkSession,
-        lambda: materialize(named.groupBy(*_CANDIDATE).agg(F.expr("count(*) AS plays"))),
-        lambda: snapshot(largest.selectExpr("artist_name", "shiftleft(1L, int(position)) AS bit")),
-    )
-    plain_links = links.join(hubs.for_join(), "artist_name", "left_anti")
-    offers = look_up(heard, plain_links, "artist_name", "inner").selectExpr(
-        "user_id", "similar_artist_name AS artist_name", "plays AS score"
-    )
-    if hubs.count:
-        offers = _with_hubs(offers, heard, links.join(hubs.for_join(), "artist_name"), limit)
-    return best_unheard(offers, heard, limit)
+def best_unheard(heard: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+    """Each listener's exact top ``limit`` of unheard artists, with ``position`` and ``score``.
 
+    ``links`` are ``(artist_name, target, strength)``. A target scores the sum of ``weight`` times
+    ``strength`` over the heard artists that link to it; both are positive integers.
 
-def best_unheard(offers: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
-    """Rank each listener's unheard artists by the summed ``score`` of their ``offers``."""
-    summed = offers.groupBy(*_CANDIDATE).agg(F.expr("sum(score) AS score"))
-    unheard = summed.join(heard, _CANDIDATE, "left_anti")
-    best = top_per_group(unheard, ["user_id"], [F.desc("score"), "artist_name"], limit)
-    return best.select("user_id", "position", "artist_name", "score")
+    Following all links of a hub for all its listeners would be quadratic. So links are read from
+    the strongest on, and only as deep as it takes for a listener's last place to beat all that the
+    unread ones could add up to (Fagin, Lotem and Naor, PODS 2001).
+    """
+    order = [F.desc("strength"), "target"]
+    waiting, links = run_together(
+        heard.sparkSession,
+        lambda: snapshot(heard, as_table=True),
+        lambda: materialize_as_table(with_position_in_group(links, "artist_name", order)),
+    )
+    depth, scored = 4 * limit, None
+    while scored is None or waiting.count:
+        settled, scores = _read_to_depth(waiting.rows, links, depth, limit)
+        scored = scores if scored is None else scored.union(scores)
+        waiting = snapshot(look_up(waiting.rows, settled, "user_id", "left_anti"), as_table=True)
+        depth *= _DEEPER
+    return _best(scored, limit).selectExpr("user_id", "position", "target AS artist_name", "score")
 
 
 def first_unheard(lists: DataFrame, readers: DataFrame, heard: DataFrame, limit: int) -> DataFrame:
@@ -76,25 +73,41 @@ def first_unheard(lists: DataFrame, readers: DataFrame, heard: DataFrame, limit:
     return look_up(unheard, lists, ["position", "list"], "inner").select(*place, "artist_name")
 
 
-def _with_hubs(offers: DataFrame, heard: DataFrame, hub_links: DataFrame, limit: int) -> DataFrame:
-    """Add what the hubs give to the candidates that can reach a listener's top ``limit``.
+def _best(scored: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "target"], limit)
 
-    Artists that the same set of hubs links to form a list, and get the same score from those.
-    So only the ones that have other ``offers`` too, and the first unheard by name, can win.
-    """
-    targets = hub_links.groupBy("similar_artist_name").agg(F.expr("bit_or(bit) AS list"))
-    lists = with_position_in_group(targets.toDF("artist_name", "list"), "list", ["artist_name"])
-    sources = look_up(hub_links, targets, "similar_artist_name").select("artist_name", "list")
-    readers = materialize(
-        look_up(heard, sources.distinct(), "artist_name", "inner")
-        .groupBy("user_id", "list")
-        .agg(F.expr("sum(plays) AS score"))
+
+def _read_to_depth(
+    heard: DataFrame, links: DataFrame, depth: int, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """The listeners whom ``depth`` links per artist settle, and full scores of their contenders."""
+    first_unread = links.where(F.col("position") == depth + 1)
+    edges = first_unread.selectExpr("artist_name", "strength AS unread", "target AS next_target")
+    reading = look_up(heard, edges, "artist_name")
+    seen = materialize_as_table(
+        look_up(reading, links.where(F.col("position") <= depth), "artist_name", "inner")
+        .groupBy(*_CANDIDATE)
+        .agg(F.expr("sum(weight * strength) AS score"), F.expr("sum(weight * unread) AS ruled_out"))
+        .join(heard.selectExpr("user_id", "artist_name AS target"), _CANDIDATE, "left_anti")
     )
-    contenders = (
-        look_up(offers, lists, "artist_name", "inner")
-        .select("list", *_CANDIDATE)
-        .union(first_unheard(lists, readers, heard, limit).select("list", *_CANDIDATE))
-        .distinct()
+
+    # An unseen target scores ``reach`` at most, and then only if its name is not before ``after``.
+    bounds = reading.groupBy("user_id").agg(
+        F.expr("sum(weight * unread) AS reach"), F.expr("max(next_target) AS after")
+    )
+    last_place = _best(seen, limit).where(F.col("position") == limit)
+    settled = materialize_as_table(
+        bounds.join(last_place.selectExpr("user_id", "score bar", "target last"), "user_id", "left")
+        .where("reach IS NULL OR bar > reach OR (bar = reach AND last < after)")
+        .selectExpr("user_id", "coalesce(bar, 0) - coalesce(reach, 0) AS needed")
+    )
+    contenders = look_up(seen, settled, "user_id", "inner")
+    contenders = contenders.where("score - coalesce(ruled_out, 0) >= needed")
+
+    unfinished = reading.where("unread IS NOT NULL").select("user_id", "artist_name", "weight")
+    probes = look_up(contenders, unfinished, "user_id", "inner")
+    rest = look_up(probes, links.where(F.col("position") > depth), ["artist_name", "target"], "inner")
+    parts = contenders.select(*_CANDIDATE, "score").union(
+        rest.selectExpr(*_CANDIDATE, "weight * strength")
     )
-    from_hubs = look_up(contenders, readers, ["user_id", "list"], "inner")
-    return offers.unionByName(from_hubs.drop("list"))
+    return settled, parts.groupBy(*_CANDIDATE).agg(F.expr("sum(score) AS score"))

@@ -104,15 +104,13 @@ def overlapping_sets():
     return [*sets, (100, range(100, 110)), (101, range(100, 120)), (102, range(100, 121))]
 
 
-def test_no_pair_is_missed_without_crowds_even_at_the_threshold(spark, overlapping_sets):
+def test_no_pair_is_missed_even_at_the_threshold(spark, overlapping_sets):
     found = rows_of(similar_listeners(plays_of(spark, overlapping_sets)))
     assert_same_rows(found, similar_pairs(overlapping_sets))
     assert (100, 101, 10, 0.5) in found
 
 
-def test_few_pairs_are_missed_when_every_artist_is_crowded(spark, overlapping_sets):
-    expected = set(similar_pairs(overlapping_sets))
-    found = rows_of(similar_listeners(plays_of(spark, overlapping_sets), crowd=1))
-    assert len(expected) > 100
-    assert len(set(found)) == len(found) >= 0.9 * len(expected)
-    assert set(found) <= expected
+def test_crowds_with_equal_sets_give_all_their_pairs(spark):
+    sets = [(user, range(12) if user < 300 else range(4, 16)) for user in range(401)]
+    found = rows_of(similar_listeners(plays_of(spark, sets)))
+    assert found == similar_pairs(sets) and len(found) == 401 * 400 // 2

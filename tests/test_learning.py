@@ -178,16 +178,30 @@ def test_every_tag_gets_a_family(spark, odd_tables):
     checked_families(spark, odd_tables)
 
 
-def test_families_have_a_high_modularity(spark, samples):
-    family = checked_families(spark, samples)
+def modularity(spark, tables):
+    family = checked_families(spark, tables)
     edges = f"""SELECT a.tag, b.tag, count(*) FROM {MBID_TAGS} a JOIN {MBID_TAGS} b
                 USING (artist_mbid) WHERE a.tag <> b.tag GROUP BY ALL"""
     inside, volumes = 0, Counter()
-    for one, other, weight in fetch(samples, edges):
+    for one, other, weight in fetch(tables, edges):
         volumes[family[one]] += weight
         inside += weight * (family[one] == family[other])
     total = volumes.total()
-    assert inside / total - sum((volume / total) ** 2 for volume in volumes.values()) >= 0.4
+    return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
+
+
+def test_families_have_a_high_modularity(spark, samples):
+    assert modularity(spark, samples) >= 0.5
+
+
+@pytest.mark.parametrize("ring", [300, 10], ids=["one long ring", "thirty rings"])
+def test_sparse_graphs_fall_into_families_too(spark, tmp_path, ring):
+    rows = [
+        {"artist_mbid": str(tag), "tag": f"t{tag // ring * ring + (tag + step) % ring:03}"}
+        for tag in range(300)
+        for step in (0, 1)
+    ]
+    assert modularity(spark, write_tables(tmp_path, artist_tags=rows)) >= 0.85
 
 
 def test_a_lone_pair_merges_and_a_tag_without_edges_stays_alone(spark):
