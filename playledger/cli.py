@@ -24,6 +24,7 @@ from playledger.jobs import (
     indexing,
     metadata,
     models,
+    panels,
     setup,
     sync,
 )
@@ -40,16 +41,20 @@ JOBS = (
     history.dedupe_history,
     history.rewind_history,
     history.backfill_artist_ids,
+    history.audit_polls,
+    history.read_refetch_list,
     metadata.refresh_artists,
     metadata.refresh_tracks,
     metadata.ingest_artists,
     metadata.ingest_similar_tags,
     metadata.ingest_artist_top_tracks,
+    metadata.build_albums,
     metadata.validate_feeds,
     sync.sync,
     genres.build_vocabulary,
     genres.correct_vocabulary,
     genres.label_artists,
+    genres.rebuild_genre,
     exports.export_play_log,
     exports.export_enriched_log,
     exports.export_lookup,
@@ -61,6 +66,11 @@ JOBS = (
     dashboards.genre_dashboard,
     dashboards.artist_dashboard,
     dashboards.year_dashboard,
+    panels.listener_dashboards,
+    panels.index_dashboards,
+    panels.refresh_index_dashboards,
+    panels.read_listener_panels,
+    panels.read_index_panels,
     models.summarise_reach,
     models.period_reach,
     models.range_reach,
@@ -71,6 +81,7 @@ JOBS = (
 
 STREAMS = (
     loading.stream_plays,
+    loading.stream_enriched_log,
     loading.stream_dedupe,
     loading.stream_enrich,
     loading.stream_unresearched_artists,
@@ -132,8 +143,11 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any])
             _add_options(command, StreamOptions)
         elif kind is bool:
             command.add_argument(option, action="store_true")
+        elif kind == list[int]:
+            command.add_argument(option, type=int, nargs="+")
         elif kind is not SparkSession:
-            required = parameter.default is parameter.empty
+            # An example's artist is no answer to a user who forgot to name one.
+            required = parameter.default is parameter.empty or name == "artist"
             command.add_argument(
                 option,
                 type=_instant if kind is datetime else kind,

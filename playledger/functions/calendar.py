@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+# The calendar covers the four-digit years, 1000 to 9999.
+FIRST_SECOND, LAST_SECOND = -30_610_224_000, 253_402_300_799
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 

@@ -62,7 +62,7 @@ def artist_dashboard(
     own, changes = run_together(
         spark,
         lambda: materialize(plays_of_artist(events, artist)),
-        lambda: materialize(sequence.involving(sequence.artist_changes(events), artist)),
+        lambda: materialize(sequence.changes_around(events, artist)),
     )
     before, after = sequence.played_before(changes, artist), sequence.played_after(changes, artist)
     panels = {

@@ -1,6 +1,7 @@
 """Text logs and CSV lookups for other tools. A rerun replaces the earlier export.
 
-``store`` may also be a folder of plain ``NAME.parquet`` tables.
+``store`` may also be a folder of plain ``NAME.parquet`` tables. The files lie directly in
+``output``, where any reader finds them. A log covers the given ``listeners``, by default all.
 """
 
 from __future__ import annotations
@@ -15,28 +16,35 @@ from playledger.operators.enrich import (
     track_profiles,
     with_duration,
 )
-from playledger.operators.plays import PLAY_TEXTS
+from playledger.operators.plays import PLAY_TEXTS, of_listeners
 from playledger.session import materialize, run_together
 from playledger.sources.logs import ENRICHED_LOG, PLAY_LOG, write_log
 from playledger.sources.lookups import write_lookup
 from playledger.sources.quarantine import quarantine
 from playledger.sources.store import read_table, scan_distinct_plays
 
+# The enriched plays that get no line.
+NAMELESS = "artist_name IS NULL OR track_name IS NULL"
 
-def export_play_log(spark: SparkSession, store: str, output: str) -> None:
+
+def export_play_log(
+    spark: SparkSession, store: str, output: str, listeners: list[int] | None = None
+) -> None:
     """Export every distinct timed play with its duration, each listener's newest first.
 
     Files cover consecutive ranges of that order, so a busy listener simply spans several.
     """
-    plays = scan_distinct_plays(spark, store, PLAY_TEXTS)
+    plays = of_listeners(scan_distinct_plays(spark, store, PLAY_TEXTS), listeners)
     timed = with_duration(plays, read_table(spark, store, "tracks"))
     write_log(timed.orderBy("user_id", F.desc("time_utc")), PLAY_LOG, output)
 
 
-def export_enriched_log(spark: SparkSession, store: str, output: str, after: int = 0) -> None:
+def export_enriched_log(
+    spark: SparkSession, store: str, output: str, after: int = 0, listeners: list[int] | None = None
+) -> None:
     """Export the plays strictly ``after`` a time with their tags, track details and genre flag."""
     plays = scan_distinct_plays(spark, store, ENRICHMENT_INPUT, start=after + 1)
-    write_enriched_log(plays, store, output)
+    write_enriched_log(of_listeners(plays, listeners), store, output)
 
 
 def export_lookup(spark: SparkSession, store: str, table: str, output: str) -> None:
@@ -56,17 +64,20 @@ def write_enriched_log(plays: DataFrame, store: str, output: str) -> None:
         lambda: materialize(artist_profiles(artists, tags)),
         lambda: materialize(track_profiles(read_table(spark, store, "tracks"))),
     )
-    nameless = F.expr("artist_name IS NULL OR track_name IS NULL")
-    lines = enrich_plays(plays, *sides).where(~nameless)
+    lines = enrich_plays(plays, *sides).where(f"NOT ({NAMELESS})")
     # Enriching never takes a name away, so only the few plays that lack one are looked at twice.
-    skipped = enrich_plays(plays.where(nameless), *sides).where(nameless)
-    rejects = skipped.selectExpr(
-        "IF(artist_name IS NULL, 'no_artist_name', 'no_track_name') AS reason",
-        "to_json(struct(user_id, time_utc, artist_name, album_name, track_name)) AS body",
-        "xxhash64(body) AS document_id",
-    )
     run_together(
         spark,
         lambda: write_log(lines, ENRICHED_LOG, output),
-        lambda: quarantine(output, "plays", rejects),
+        lambda: quarantine_nameless(enrich_plays(plays.where(NAMELESS), *sides), output),
+    )
+
+
+def quarantine_nameless(enriched: DataFrame, output: str) -> None:
+    """Set aside the ``enriched`` plays that lack an artist or track name."""
+    rejects = enriched.where(NAMELESS).selectExpr(
+        "IF(artist_name IS NULL, 'no_artist_name', 'no_track_name') AS reason",
+        "to_json(struct(user_id, time_utc, artist_name, album_name, track_name)) AS body",
+        "xxhash64(body) AS document_id",
     )
+    quarantine(output, "plays", rejects)

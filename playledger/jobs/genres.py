@@ -17,17 +17,42 @@ from playledger.sources.store import Store, read_parquet
 def build_vocabulary(
     spark: SparkSession, store: str, keyword: str = DEFAULT_KEYWORD, as_of: datetime | None = None
 ) -> None:
-    """Replace ``genre_tags`` with the vocabulary that grows from ``keyword`` in two hops."""
+    """Replace ``genre_tags`` with the vocabulary that grows from ``keyword`` in two hops.
+
+    Tags that were added by hand stay.
+    """
     tables = Store(spark, store, as_of).having("artist_tags")
-    vocabulary = genres.grow_vocabulary(tables.table("artist_tags").read(), keyword)
-    tables.table("genre_tags").replace(with_position(vocabulary, ["source", "tag"], "id"))
+    grown = genres.grow_vocabulary(tables.table("artist_tags").read(), keyword)
+    _store_vocabulary(tables, grown, _read_tags(spark, None))
+
+
+def rebuild_genre(
+    spark: SparkSession,
+    store: str,
+    keyword: str = DEFAULT_KEYWORD,
+    overrides: str | None = None,
+    added: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Grow and correct the vocabulary, add the tags listed at ``added``, and relabel the artists.
+
+    Tags that earlier runs added stay. Returns each artist's flag with the reasons for it.
+    """
+    tables = Store(spark, store, as_of).having("artist_tags")
+    artists, artist_tags = tables.table("artists"), tables.table("artist_tags").read()
+    grown = genres.grow_vocabulary(artist_tags, keyword)
+    corrected = genres.correct_vocabulary(grown, _read_tags(spark, overrides), keyword)
+    vocabulary = _store_vocabulary(tables, corrected, _read_tags(spark, added))
+    artists.replace(genres.label_artists(artists.read(), artist_tags, vocabulary).drop("was_metal"))
+    flags = artists.read().select("id", "artist_mbid", "artist_name", "is_metal")
+    return genres.with_label_sources(flags, artist_tags, vocabulary)
 
 
 def correct_vocabulary(
     spark: SparkSession, store: str, overrides: str, keyword: str = DEFAULT_KEYWORD
 ) -> None:
     """Apply the hand-kept list of wrong tags at ``overrides`` to ``genre_tags``."""
-    wrong_tags = _read_overrides(spark, overrides)
+    wrong_tags = _read_tags(spark, overrides)
     vocabulary = Store(spark, store).having("genre_tags").table("genre_tags")
     vocabulary.rewrite(lambda rows: genres.correct_vocabulary(rows, wrong_tags, keyword))
 
@@ -38,24 +63,35 @@ def label_artists(
     """Set every artist's ``is_metal`` from a vocabulary, and return the old and new flags.
 
     With a ``keyword`` the vocabulary is grown afresh and corrected by ``overrides``. Without one
-    the stored ``genre_tags`` is used, along with any rows that were added to it by hand.
+    the stored ``genre_tags`` is used. Tags that were added by hand count either way.
     """
     tables = Store(spark, store).having("artist_tags")
     artists, artist_tags = tables.table("artists"), tables.table("artist_tags").read()
     if keyword is not None:
-        wrong_tags = _read_overrides(spark, overrides)
-        labelled = genres.label_from_keyword(artists.read(), artist_tags, wrong_tags, keyword)
+        grown = genres.first_hop_vocabulary(genres.tag_holders(artist_tags), keyword)
+        corrected = genres.correct_vocabulary(grown, _read_tags(spark, overrides), keyword)
+        vocabulary = materialize(corrected.union(genres.hand_kept(_added_earlier(tables))))
     else:
         vocabulary = tables.table("genre_tags").read()
         if vocabulary.isEmpty():
             raise ValueError("The store has no vocabulary yet. Build one, or give a keyword.")
-        labelled = genres.label_artists(artists.read(), artist_tags, vocabulary)
-    labelled = materialize(labelled)
+    labelled = materialize(genres.label_artists(artists.read(), artist_tags, vocabulary))
     artists.replace(labelled.drop("was_metal"))
     return labelled.select("id", "artist_mbid", "artist_name", "was_metal", "is_metal")
 
 
-def _read_overrides(spark: SparkSession, path: str | None) -> DataFrame:
+def _added_earlier(tables: Store) -> DataFrame:
+    return tables.table("genre_tags").read().where(f"source = {genres.BY_HAND}").select("tag")
+
+
+def _store_vocabulary(tables: Store, grown: DataFrame, added: DataFrame) -> DataFrame:
+    vocabulary = grown.union(genres.hand_kept(added.union(_added_earlier(tables))))
+    table = tables.table("genre_tags")
+    table.replace(with_position(vocabulary, ["source", "tag"], "id"))
+    return table.read()
+
+
+def _read_tags(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         return schemas.no_rows(spark, schemas.TABLES["tag_overrides"])
     return read_parquet(spark, path, "tag_overrides")

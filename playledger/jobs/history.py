@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger import schemas
+from playledger.operators import polls
 from playledger.operators.joins import look_up
 from playledger.operators.plays import (
     dedupe_plays,
@@ -14,10 +16,11 @@ from playledger.operators.plays import (
     rewind_plays,
 )
 from playledger.operators.research import fill_artist_ids
-from playledger.session import materialize, snapshot
+from playledger.session import cached, materialize, run_together, snapshot
 from playledger.sources import responses as feeds
+from playledger.sources import summaries
 from playledger.sources.store import Store, read_parquet
-from playledger.sources.table import MonthlyTable, months_between, one_of
+from playledger.sources.table import MonthlyTable, Table, months_between, one_of
 from playledger.sources.versions import Step
 
 
@@ -35,12 +38,11 @@ def update_history(
     Loading resumes at each listener's newest stored time. Give ``since`` to load from that time
     instead, which picks up plays that were reported late.
     """
-    history = Store(spark, store).having("plays").history
-    with feeds.screened(read_parquet(spark, pages, feeds.PAGES), feeds.PAGES, store) as parsed:
-        added = new_plays(history, feeds.landed_plays(parsed), since)
-    before = history.versions.current()
-    history.append(added.drop("resume_from"), distinct=True)
-    return history.read_appended(before)
+    tables = Store(spark, store).having("plays")
+    added = new_plays(tables, read_parquet(spark, pages, feeds.PAGES), since)
+    before = tables.history.versions.current()
+    tables.history.append(added.drop("resume_from"), distinct=True)
+    return tables.history.read_appended(before)
 
 
 def dedupe_history(spark: SparkSession, store: str, all_months: bool = False) -> None:
@@ -56,10 +58,12 @@ def dedupe_history(spark: SparkSession, store: str, all_months: bool = False) ->
 def rewind_history(spark: SparkSession, store: str, cutoff: int) -> None:
     """Delete all plays from ``cutoff`` on, so that the next load fetches them again.
 
-    Months before the cutoff's are not touched.
+    Months before the cutoff's are not touched. The files that held the plays are retired, so that
+    not even a reader of the table's whole folder finds them.
     """
     history = Store(spark, store).having("plays").history
     history.rewrite(lambda rows: rewind_plays(rows, cutoff), months_between(cutoff, None))
+    history.versions.retire_unused()
 
 
 def backfill_artist_ids(spark: SparkSession, responses: str, store: str) -> DataFrame:
@@ -67,33 +71,54 @@ def backfill_artist_ids(spark: SparkSession, responses: str, store: str) -> Data
 
     Returns the rows of the history with a column ``filled``.
     """
-    history = Store(spark, store).having("plays").history
+    tables = Store(spark, store).having("plays")
     landed = read_parquet(spark, responses, feeds.ARTISTS)
     resolved = materialize(feeds.resolved_artist_ids(feeds.parse_feed(landed, feeds.ARTISTS)))
-    outcome = fill_artist_ids(history.read(), resolved)
-    store_artist_ids(history, resolved)
+    outcome = fill_artist_ids(tables.history.read(), resolved)
+    store_artist_ids(tables, resolved)
     return outcome
 
 
-def new_plays(history: MonthlyTable, landed: DataFrame, since: int | None) -> DataFrame:
-    """The ``landed`` plays that a load adds, with the time ``resume_from`` it started at."""
+def audit_polls(spark: SparkSession, pages: str, store: str, output: str) -> DataFrame:
+    """Check every poll for lost pages, and replace the work list of listeners to fetch again.
+
+    Returns the polls. :func:`read_refetch_list` gives the times to pass as ``since``.
+    """
+    marks = high_water_marks(summaries.newest_plays(Store(spark, store).having("plays")))
+    with cached(feeds.parse_feed(read_parquet(spark, pages, feeds.PAGES), feeds.PAGES)) as parsed:
+        is_bad = "(reason <> 'entries') IS TRUE AS is_bad"
+        judged = parsed.selectExpr("page_id", "user_id", "fetched_at", "page_no", is_bad).distinct()
+        audited = materialize(polls.audit_polls(judged, feeds.landed_plays(parsed, "page_id"), marks))
+    earliest = audited.groupBy("user_id").agg(F.expr("min(refetch_from) AS refetch_from"))
+    _refetch_list(spark, output).replace(earliest.dropna())
+    return audited
+
+
+def read_refetch_list(spark: SparkSession, output: str) -> DataFrame:
+    """The listeners who lost pages, and the time from which to fetch their plays again."""
+    return _refetch_list(spark, output).read()
+
+
+def new_plays(store: Store, pages: DataFrame, since: int | None) -> DataFrame:
+    """The plays that loading ``pages`` adds, with the time ``resume_from`` that it started at."""
+
+    def parse() -> DataFrame:
+        with feeds.screened(pages, feeds.PAGES, store.location) as parsed:
+            return materialize(in_range(feeds.landed_plays(parsed), since, None).distinct())
+
     if since is not None:
-        recent = in_range(landed, since, None).distinct()
-        return unstored(history, recent).withColumn("resume_from", F.lit(since))
-    recent = from_marks(landed, high_water_marks(history.read()))
-    return unstored(history, recent, may_be_stored=F.expr("time_utc = resume_from"))
+        return unstored(store.history, parse()).withColumn("resume_from", F.lit(since))
+    landed, newest = run_together(store.spark, parse, lambda: summaries.newest_plays(store))
+    recent = from_marks(look_up(landed, high_water_marks(newest).drop("mark"), "user_id"))
+    return unstored(store.history, recent, may_be_stored=F.expr("time_utc = resume_from"))
 
 
-def from_marks(landed: DataFrame, marks: DataFrame) -> DataFrame:
-    """The distinct plays at or after their listener's ``resume_from``, which is 0 for a new one.
+def from_marks(landed: DataFrame) -> DataFrame:
+    """The plays at or after their ``resume_from``, where null is 0: that of a new listener.
 
     The bound is inclusive, since another play can share the second of the newest stored one.
     """
-    return (
-        look_up(landed.distinct(), marks.select("user_id", "resume_from"), "user_id")
-        .withColumn("resume_from", F.expr("coalesce(resume_from, 0)"))
-        .where("time_utc >= resume_from")
-    )
+    return landed.fillna({"resume_from": 0}).where("time_utc >= resume_from")
 
 
 def unstored(
@@ -109,12 +134,16 @@ def unstored(
     return plays_not_in(batch.rows, batch.thin(stored, "user_id", "time_utc"))
 
 
-def store_artist_ids(history: MonthlyTable, resolved: DataFrame, once: Step | None = None) -> None:
+def store_artist_ids(store: Store, resolved: DataFrame, once: Step | None = None) -> None:
     """Write ``resolved`` mbids into the history, rewriting only the months that gain one."""
-    without_id = history.read().where("nullif(artist_mbid, '') IS NULL")
-    names = without_id.select("artist_name", history.month.alias("month")).distinct()
-    gaining = names.join(resolved, "artist_name", "left_semi")
+    without_id = summaries.played_artists(store).where("nullif(artist_mbid, '') IS NULL")
+    gaining = without_id.join(resolved, "artist_name", "left_semi")
     if months := gaining.agg(F.collect_set("month")).first()[0]:
-        history.rewrite(
+        store.history.rewrite(
             lambda rows: fill_artist_ids(rows, resolved).drop("filled"), one_of(months), once
         )
+
+
+def _refetch_list(spark: SparkSession, output: str) -> Table:
+    schema = schemas.columns(user_id=schemas.LONG, refetch_from=schemas.LONG)
+    return Table(spark, f"{output}/refetch_list", schema)

@@ -50,7 +50,7 @@ def index_play_log(
 ) -> DataFrame:
     """Add a feed's play-log lines to the typed table ``play_events``, and return that table."""
     lines = logs.select_feed(read_parquet(spark, log, "log_lines"), feed, index)
-    return _index(lines, logs.PLAY_LOG, max_days, output, "play_events")
+    return _index(lines, logs.PLAY_LOG, max_days, output)
 
 
 def index_enriched_log(
@@ -63,7 +63,7 @@ def index_enriched_log(
 ) -> DataFrame:
     """Add a feed's enriched lines to the typed table ``enriched_events``, and return that table."""
     lines = logs.select_feed(read_parquet(spark, log, "log_lines"), feed, index)
-    return _index(lines, logs.ENRICHED_LOG, max_days, output, "enriched_events")
+    return _index(lines, logs.ENRICHED_LOG, max_days, output)
 
 
 def accept_lines(
@@ -96,10 +96,15 @@ def search_lines(
     return logs.select_feed(_line_store(spark, output).read_range(start, end), feed, index)
 
 
-def _index(
-    lines: DataFrame, layout: logs.Layout, max_days: int, output: str, name: str
-) -> DataFrame:
-    table = MonthlyTable(lines.sparkSession, f"{output}/{name}", layout.event_schema)
+def event_table(spark: SparkSession, output: str, layout: logs.Layout) -> MonthlyTable:
+    """The indexed events of one ``layout``, sorted by index within each month."""
+    name = "play_events" if layout == logs.PLAY_LOG else "enriched_events"
+    order = ("index_name", "user_id", "time_utc")
+    return MonthlyTable(spark, f"{output}/{name}", layout.event_schema, sort_by=order)
+
+
+def _index(lines: DataFrame, layout: logs.Layout, max_days: int, output: str) -> DataFrame:
+    table = event_table(lines.sparkSession, output, layout)
     with cached(logs.parse_log(lines, layout, max_days)) as parsed:
         logs.quarantine_lines(parsed, output)
         table.append_unseen(logs.events(parsed), ["line_id"])

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playledger import schemas
+from playledger.operators import profiles
 from playledger.operators.ranking import numbered, with_position
 from playledger.operators.research import research_artists, unresearched_tracks
 from playledger.session import materialize, run_together
 from playledger.sources import responses as feeds
+from playledger.sources import summaries
 from playledger.sources.quarantine import quarantine
-from playledger.sources.store import Store, read_parquet, read_table
+from playledger.sources.store import Store, read_parquet, read_table, scan_distinct_plays
 from playledger.sources.table import Table
 from playledger.sources.versions import Step
 
@@ -78,8 +80,13 @@ def ingest_artists(spark: SparkSession, responses: str, store: str) -> DataFrame
 def ingest_similar_tags(
     spark: SparkSession, responses: str, store: str, as_of: datetime | None = None
 ) -> None:
-    """Rebuild the ``similar_tags`` table from the landed tag answers."""
+    """Rebuild the ``similar_tags`` table from the landed tag answers.
+
+    A sound answer that names no requested tag is of no use either, and is set aside as ``no_tag``.
+    """
     with feeds.screened(read_parquet(spark, responses, feeds.TAGS), feeds.TAGS, store) as parsed:
+        untagged = parsed.where("reason IS NULL AND tag IS NULL")
+        quarantine(store, feeds.TAGS, untagged.selectExpr("response_id document_id", "'no_tag' reason"))
         links = with_position(feeds.similar_tag_links(parsed), ["tag_a", "tag_b"], "id")
     Store(spark, store, as_of).table("similar_tags").replace(links)
 
@@ -99,6 +106,15 @@ def ingest_artist_top_tracks(
     return entries.drop("id")
 
 
+def build_albums(spark: SparkSession, store: str) -> DataFrame:
+    """Rebuild the table ``albums`` from what was played, as the service is never asked for them."""
+    tables = Store(spark, store).having("plays")
+    columns = ("album_mbid", "album_name", "artist_name", "track_mbid")
+    plays, albums = scan_distinct_plays(spark, store, columns), tables.table("albums")
+    albums.replace(profiles.albums(plays, tables.table("tracks").read()))
+    return albums.read()
+
+
 def validate_feeds(spark: SparkSession, landed: str, store: str) -> None:
     """Quarantine every bad document of the five feeds in the folder ``landed``."""
 
@@ -124,7 +140,7 @@ def add_artists(store: Store, answers: DataFrame, once: Step | None = None) -> D
     earlier = latest_findings()
     unfinished = earlier.number > 0 and not all(table.includes(earlier) for table in tables)
     if not unfinished and not research.includes(once):
-        plays, artists = store.history.read(), store.table("artists").read()
+        plays, artists = summaries.played_artists(store), store.table("artists").read()
         research.replace(research_artists(plays, artists, answers), once)
 
     added = research.read().where("status = 'added'")
@@ -144,7 +160,7 @@ def add_artists(store: Store, answers: DataFrame, once: Step | None = None) -> D
 def add_tracks(store: Store, answers: DataFrame, once: Step | None = None) -> DataFrame:
     """Append the answers about played tracks that are unknown, and return the new rows."""
     tracks = store.table("tracks")
-    wanted = unresearched_tracks(store.history.read(), tracks.read())
+    wanted = unresearched_tracks(summaries.played_tracks(store), tracks.read())
     before = tracks.versions.current()
     _append_answers(tracks, answers.join(wanted, "track_mbid", "left_semi"), [], once)
     return tracks.read_appended(before)

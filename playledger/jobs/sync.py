@@ -35,6 +35,9 @@ def sync(
     ``landed`` is the folder of the feeds. The enriched log at ``output`` gets the plays strictly
     after each listener's newest time before this run, or strictly after ``since`` if given.
 
+    Those times and the work lists come from the store's summaries, so a run opens only the months
+    of the history that it adds to or that changed since the last one.
+
     Loading moves those times, so the new plays are first set down in ``sync_increment``, which is
     emptied only at the very end. A run that finds it filled goes on with that increment and skips
     the stages that took effect.
@@ -43,8 +46,7 @@ def sync(
     history, increment = tables.history, tables.table("sync_increment", _INCREMENT)
     resumed = bool(increment.versions.current().parts)
     if not resumed:
-        with feeds.screened(read_table(spark, landed, feeds.PAGES), feeds.PAGES, store) as pages:
-            increment.replace(new_plays(history, feeds.landed_plays(pages), since))
+        increment.replace(new_plays(tables, read_table(spark, landed, feeds.PAGES), since))
     run = increment.versions.current().number
 
     loaded = increment.read()
@@ -70,7 +72,7 @@ def _research_artists(store: Store, landed: str, once: Step) -> DataFrame:
     with feeds.screened(responses, feeds.ARTISTS, store.location) as parsed:
         add_artists(store, feeds.artist_answers(parsed), once)
         resolved = materialize(feeds.resolved_artist_ids(parsed))
-    store_artist_ids(store.history, resolved, once)
+    store_artist_ids(store, resolved, once)
     return resolved
 
 

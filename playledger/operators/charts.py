@@ -88,12 +88,12 @@ def label_counts(plays: DataFrame, artists: DataFrame, *per: str) -> DataFrame:
     return fill_months(monthly, counts=list(labels), per=per).select("*", share)
 
 
-def top_track_monthly(plays: DataFrame) -> DataFrame:
-    """The most played pair of track and artist name in each month."""
+def top_track_monthly(plays: DataFrame, *per: str) -> DataFrame:
+    """The most played pair of track and artist name in each month, for each value of ``per``."""
     named = plays.where("track_name IS NOT NULL AND artist_name IS NOT NULL")
-    counted = count_by_month(named, "track_name", "artist_name")
-    best = first_per_group(counted, ["month"], [F.desc("plays"), "track_name", "artist_name"])
-    return best.select("track_name", "artist_name", month_text())
+    counted = count_by_month(named, *per, "track_name", "artist_name")
+    best = first_per_group(counted, [*per, "month"], [F.desc("plays"), "track_name", "artist_name"])
+    return best.select(*per, "track_name", "artist_name", month_text())
 
 
 def top_tags_monthly(plays: DataFrame, artist_tags: DataFrame, limit: int) -> DataFrame:

@@ -37,9 +37,14 @@ def with_label(rows: DataFrame, artists: DataFrame) -> DataFrame:
     return look_up(rows, newest_rows(artists, "artist_mbid", "is_metal"), "artist_mbid")
 
 
-def only_labelled(rows: DataFrame, artists: DataFrame) -> DataFrame:
-    """Add ``is_metal`` and keep the rows that have one, whether true or false."""
-    return with_label(rows, artists).where("is_metal IS NOT NULL")
+def only_labelled(monthly: DataFrame, artists: DataFrame) -> DataFrame:
+    """Add ``is_metal`` and keep the rows that have one, whether true or false.
+
+    An artist has one row per month at most, so no key is hot, and the join can use the partitioning
+    that finding the newest labels leaves.
+    """
+    labels = newest_rows(artists, "artist_mbid", "is_metal").where("is_metal IS NOT NULL")
+    return monthly.join(labels, "artist_mbid")
 
 
 def track_durations(tracks: DataFrame) -> DataFrame:
@@ -84,11 +89,13 @@ def track_profiles(tracks: DataFrame) -> DataFrame:
 
 
 def enrich_plays(plays: DataFrame, artist_side: DataFrame, track_side: DataFrame) -> DataFrame:
-    """One wide row per play, from :func:`artist_profiles` and :func:`track_profiles`.
+    """One wide row per play, from :func:`artist_profiles` and :func:`track_profiles`."""
+    with_track = look_up(plays, track_side, "track_mbid")
+    return enriched_columns(look_up(with_track, artist_side, "artist_mbid"))
 
-    The stored track name wins over the play's own.
-    """
-    joined = look_up(look_up(plays, track_side, "track_mbid"), artist_side, "artist_mbid")
+
+def enriched_columns(joined: DataFrame) -> DataFrame:
+    """The wide row of plays ``joined`` to both profiles. The stored track name wins."""
     return joined.selectExpr(
         "user_id",
         "time_utc",

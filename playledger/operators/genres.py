@@ -19,7 +19,9 @@ from playledger.session import materialize
 DEFAULT_KEYWORD = "metal"
 
 # Where a vocabulary's tag came from.
-KEYWORD, FIRST_HOP, SECOND_HOP = 0, 1, 2
+KEYWORD, FIRST_HOP, SECOND_HOP, BY_HAND = 0, 1, 2, 3
+
+_HOLDERS = "array_compact(array('mbid:' || nullif(artist_mbid, ''), 'name:' || artist_name))"
 
 
 def tag_holders(artist_tags: DataFrame) -> DataFrame:
@@ -27,9 +29,8 @@ def tag_holders(artist_tags: DataFrame) -> DataFrame:
 
     A row with neither has a null holder: its tag exists, but is paired with nothing.
     """
-    holders = "array_compact(array('mbid:' || nullif(artist_mbid, ''), 'name:' || artist_name))"
     tagged = artist_tags.where("tag IS NOT NULL")
-    return tagged.selectExpr(f"explode_outer({holders}) AS holder", "tag").distinct()
+    return tagged.selectExpr(f"explode_outer({_HOLDERS}) AS holder", "tag").distinct()
 
 
 def tag_pairs(artist_tags: DataFrame, block_size: int = 256) -> DataFrame:
@@ -105,6 +106,27 @@ def label_artists(artists: DataFrame, artist_tags: DataFrame, vocabulary: DataFr
     ).select(*artists.columns, "was_metal")
 
 
+def hand_kept(tags: DataFrame) -> DataFrame:
+    """An active vocabulary row for each distinct non-null tag. It activates no other tag."""
+    return _listed(tags.where("tag IS NOT NULL"), BY_HAND, True).distinct()
+
+
+def with_label_sources(
+    artists: DataFrame, artist_tags: DataFrame, vocabulary: DataFrame
+) -> DataFrame:
+    """Add the lowest active ``source`` among a row's tags, and its number of ``hand_tags``."""
+    active = vocabulary.where("active").groupBy("tag")
+    active = active.agg(F.expr("min(source) AS source"), F.expr(f"any(source = {BY_HAND}) by_hand"))
+    held = look_up(tag_holders(artist_tags), active, "tag", "inner")
+    rows = artists.selectExpr("id", f"explode({_HOLDERS}) AS holder")
+    reasons = (
+        look_up(rows, held, "holder", "inner")
+        .groupBy("id")
+        .agg(F.expr("min(source) source"), F.expr("count(DISTINCT IF(by_hand, tag, NULL)) hand_tags"))
+    )
+    return artists.join(reasons, "id", "left").fillna({"hand_tags": 0})
+
+
 def label_from_keyword(
     artists: DataFrame, artist_tags: DataFrame, overrides: DataFrame, keyword: str
 ) -> DataFrame:

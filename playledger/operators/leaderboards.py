@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import year_of
@@ -26,14 +26,19 @@ def track_totals(plays: DataFrame, tracks: DataFrame | None) -> DataFrame:
 
     Recordings that share a name merge. The length is that of the latest play that has one.
     """
-    latest = F.expr("max(IF(duration IS NULL, NULL, struct(last_utc, duration))).duration")
     return (
         count_recordings(plays.where("track_name IS NOT NULL"), tracks, "track_name")
         .groupBy("track_name")
-        .agg(*listening_totals(), track_length(latest).alias("length"))
+        .agg(*listening_totals(), latest_length())
     )
 
 
+def latest_length() -> Column:
+    """An aggregate over counted recordings: the ``length`` of the latest play that has one."""
+    latest = F.expr("max(IF(duration IS NULL, NULL, struct(last_utc, duration))).duration")
+    return track_length(latest).alias("length")
+
+
 def tracks_by_plays(plays: DataFrame, tracks: DataFrame | None) -> DataFrame:
     """All track names, ranked by their ``listens``."""
     ranked = leaderboard(track_totals(plays, tracks).drop("milliseconds"), "plays", "track_name")

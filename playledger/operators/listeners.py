@@ -22,9 +22,9 @@ def count_tracks(plays: DataFrame) -> DataFrame:
     )
 
 
-def with_listen_duration(counts: DataFrame, durations: DataFrame) -> DataFrame:
-    """Add ``my_listen_duration`` to the rows of :func:`count_tracks`, from mbids' durations."""
-    return look_up(counts, durations, "track_mbid").selectExpr(
+def with_listen_duration(counts: DataFrame) -> DataFrame:
+    """Add ``my_listen_duration`` to rows of :func:`count_tracks` that carry a ``duration``."""
+    return counts.selectExpr(
         "user_id",
         "track_mbid",
         "my_playcount",

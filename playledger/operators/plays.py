@@ -6,13 +6,15 @@ a missing mbid may be null or empty.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import epoch_of
+from playledger.functions.calendar import FIRST_SECOND, LAST_SECOND, epoch_of
 from playledger.functions.text import blank_to_null, equals_ignoring_case
 from playledger.schemas import PLAYS, without
-from playledger.session import snapshot
 
 # What tells one play from another, see :func:`with_fingerprint`.
 PLAY_KEY = ["user_id", "time_utc", "fingerprint"]
@@ -28,8 +30,17 @@ def with_clean_ids(plays: DataFrame) -> DataFrame:
 
 
 def timed_plays(plays: DataFrame) -> DataFrame:
-    """Leave out the rows that have no time."""
-    return plays.where("time_utc IS NOT NULL")
+    """The rows that reports count: those with a time on the calendar.
+
+    A time beyond the year 9999, such as one stamped in milliseconds, is as good as none. It is
+    stored and passed on, but has no month to count in.
+    """
+    return plays.where(f"time_utc >= {FIRST_SECOND} AND time_utc <= {LAST_SECOND}")
+
+
+def of_listeners(plays: DataFrame, listeners: Sequence[int] | None) -> DataFrame:
+    """The rows of the given ``listeners``. ``None`` stands for all."""
+    return plays if listeners is None else plays.where(F.col("user_id").isin(list(listeners)))
 
 
 def dedupe_plays(plays: DataFrame) -> DataFrame:
@@ -51,12 +62,13 @@ def with_fingerprint(plays: DataFrame) -> DataFrame:
     where two collide with a chance of 2**-64. Stored rows are only ever removed by
     :func:`dedupe_plays`, which compares the text itself.
     """
-    return with_clean_ids(timed_plays(plays)).select("*", fingerprint(*PLAY_TEXTS))
+    return with_clean_ids(plays.where("time_utc IS NOT NULL")).select("*", fingerprint(*PLAY_TEXTS))
 
 
 def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
     """Each timed play once, as ``user_id``, ``time_utc`` and ``columns``: what reports count."""
-    return with_fingerprint(plays).select(*PLAY_KEY, *columns).distinct().drop("fingerprint")
+    keyed = with_fingerprint(timed_plays(plays))
+    return keyed.select(*PLAY_KEY, *columns).distinct().drop("fingerprint")
 
 
 def plays_not_in(plays: DataFrame, stored: DataFrame) -> DataFrame:
@@ -65,17 +77,18 @@ def plays_not_in(plays: DataFrame, stored: DataFrame) -> DataFrame:
     return with_fingerprint(plays).join(known, PLAY_KEY, "left_anti").drop("fingerprint")
 
 
-def newest_distinct(plays: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` newest different timed plays, or all if there are fewer.
+def some_distinct(plays: DataFrame, limit: int) -> DataFrame:
+    """Any ``limit`` different timed plays, or all if there are fewer.
 
-    They nearly always lie among a few times as many newest rows, which takes no shuffle to find.
-    Only if repeats crowd those is the whole history deduplicated.
+    Spark reads only as many files as it takes to find a few rows. So rows unlike those in hand are
+    fetched, ``limit`` at a time, until there are enough, and nothing is shuffled.
     """
-    order = [F.desc("time_utc"), *(name for name in plays.columns if name != "time_utc")]
-    clean = with_clean_ids(timed_plays(plays))
-    newest = snapshot(clean.orderBy(*order).limit(10 * limit).distinct())
-    pool = newest.rows if newest.count >= limit else clean.distinct()
-    return pool.orderBy(*order).limit(limit)
+    keyed = with_fingerprint(timed_plays(plays)).withColumn("key", F.concat_ws(" ", *PLAY_KEY))
+    found: dict[str, dict] = {}
+    while len(found) < limit and (more := keyed.where(~keyed.key.isin(list(found))).take(limit)):
+        found |= {row.key: row.asDict() for row in more}
+    chosen = pa.Table.from_pylist(list(found.values())[:limit], plays.limit(0).toArrow().schema)
+    return plays.sparkSession.createDataFrame(chosen)
 
 
 def in_range(

@@ -62,23 +62,41 @@ def artist_changes(plays: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Data
     )
 
 
-def involving(changes: DataFrame, artist: str) -> DataFrame:
-    """The changes from or to ``artist``, in any case."""
-    return changes.where(
-        equals_ignoring_case("from_artist", artist) | equals_ignoring_case("to_artist", artist)
+def changes_around(plays: DataFrame, artist: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The :func:`artist_changes` from or to ``artist``, in any case, among distinct timed plays.
+
+    Only these and the ends of the slices go on to the second window, so the first runs just once.
+    """
+    within = _within_slice("time_utc", "artist_name")
+    involved = equals_ignoring_case("from_artist", artist) | equals_ignoring_case("to_artist", artist)
+    local = _sliced(plays, slice_seconds).select(
+        *("user_id", "slice", "time_utc"),
+        F.lag("artist_name").over(within).alias("from_artist"),
+        F.col("artist_name").alias("to_artist"),
+        F.row_number().over(within).alias("place"),
+        F.lead("time_utc").over(within).isNull().alias("is_last"),
+    )
+    is_end = F.expr("place = 1 OR is_last")
+    ends = Window.partitionBy("user_id", F.when(~is_end, F.col("slice"))).orderBy("slice", "place")
+    before = F.when(F.col("place") == 1, F.lag("to_artist").over(ends))
+    return (
+        local.where(is_end | involved)
+        .withColumn("from_artist", before.otherwise(F.col("from_artist")))
+        .where(involved & (F.col("from_artist") != F.col("to_artist")))
+        .select("user_id", "time_utc", "from_artist", "to_artist")
     )
 
 
-def played_before(changes: DataFrame, artist: str) -> DataFrame:
+def played_before(changes: DataFrame, artist: str, *per: str) -> DataFrame:
     """How many ``plays`` of each ``prev_artist`` led directly to ``artist``, in any case."""
     arrivals = changes.where(equals_ignoring_case("to_artist", artist))
-    return arrivals.groupBy(F.expr("from_artist AS prev_artist")).agg(F.expr("count(*) AS plays"))
+    return arrivals.groupBy(*per, F.expr("from_artist prev_artist")).agg(F.expr("count(*) plays"))
 
 
-def played_after(changes: DataFrame, artist: str) -> DataFrame:
+def played_after(changes: DataFrame, artist: str, *per: str) -> DataFrame:
     """How many ``plays`` of each ``next_artist`` directly followed ``artist``, in any case."""
     departures = changes.where(equals_ignoring_case("from_artist", artist))
-    return departures.groupBy(F.expr("to_artist AS next_artist")).agg(F.expr("count(*) AS plays"))
+    return departures.groupBy(*per, F.expr("to_artist next_artist")).agg(F.expr("count(*) plays"))
 
 
 def transition_shares(changes: DataFrame) -> DataFrame:

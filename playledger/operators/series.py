@@ -52,9 +52,9 @@ def fill_months(
     )
 
 
-def share_of_month(measure: str) -> Column:
+def share_of_month(measure: str, *per: str) -> Column:
     """A series' percentage of its month's total, nulls ignored. For aggregated rows only."""
-    return percent(F.col(measure), F.sum(measure).over(Window.partitionBy("month")))
+    return percent(F.col(measure), F.sum(measure).over(Window.partitionBy(*per, "month")))
 
 
 def widen(chart: DataFrame, series: str, names: Mapping[Any, str], measure: str) -> DataFrame:

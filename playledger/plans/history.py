@@ -14,7 +14,14 @@ from playledger.operators.ranking import top_rows
 from playledger.plans.inputs import DEFAULT_TIME, counted_plays
 from playledger.session import new_workspace, snapshot
 from playledger.sources import responses as feeds
-from playledger.sources.store import Store, read_table, scan_plays, table_path, trial_store
+from playledger.sources.store import (
+    Store,
+    read_table,
+    scan_newest_plays,
+    scan_plays,
+    table_path,
+    trial_store,
+)
 from playledger.sources.table import months_between
 
 
@@ -72,6 +79,12 @@ def backfill_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backfill_artist_ids(spark, table_path(data_dir, feeds.ARTISTS), store)
 
 
+def audit_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll with its lost pages, and the time from which to fetch its plays again."""
+    store, pages = trial_store(spark, data_dir, "plays"), table_path(data_dir, feeds.PAGES)
+    return history.audit_polls(spark, pages, store, new_workspace(spark))
+
+
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's newest stored time, from which the next poll resumes."""
     return plays.high_water_marks(scan_plays(spark, data_dir))
@@ -80,12 +93,13 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_plays(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """The newest rows exactly as stored, to inspect the last load before rewinding it."""
     ties = [name for name in schemas.PLAYS.names if name != "time_utc"]
-    return top_rows(scan_plays(spark, data_dir), [F.desc_nulls_last("time_utc"), *ties], limit)
+    newest = scan_newest_plays(spark, data_dir, limit)
+    return top_rows(newest, [F.desc_nulls_last("time_utc"), *ties], limit)
 
 
 def preview_with_artist(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """The newest plays with their artists' details, to check that history and lookup fit."""
-    shown = snapshot(plays.newest_distinct(scan_plays(spark, data_dir), limit))
+    """Some plays with their artists' details, to check that history and lookup fit together."""
+    shown = snapshot(plays.some_distinct(scan_plays(spark, data_dir), limit))
     artists = shown.thin(read_table(spark, data_dir, "artists"), "artist_mbid")
     return enrich.with_artist_details(shown.rows, artists).selectExpr(
         *schemas.PLAYS.names,

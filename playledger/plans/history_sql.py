@@ -11,7 +11,7 @@ from playledger.plans.inputs_sql import (
     json_number,
     json_text,
 )
-from playledger.plans.metadata_sql import IS_PLAY
+from playledger.plans.metadata_sql import IS_PLAY, LANDED_REJECTS
 
 _LOADED_TABLES = ("plays", "artists", "artist_tags", "similar_artists", "tracks")
 _EMPTY_TABLES = {
@@ -38,17 +38,44 @@ CREATE_STORE = " UNION ALL ".join(
     ]
 )
 
-INIT_HISTORY = f"""
-    SELECT DISTINCT user_id, {json_number("entry", "$.date.uts", digits="{1,10}")} AS time_utc,
+_PAGE_PLAYS = f"""
+    SELECT page_id, user_id, {json_number("entry", "$.date.uts", digits="{1,10}")} AS time_utc,
            nullif({json_text("entry", "$.artist.mbid")}, '') AS artist_mbid,
            {json_text("entry", "$.artist.content")} AS artist_name,
            nullif({json_text("entry", "$.mbid")}, '') AS track_mbid,
            {json_text("entry", "$.name")} AS track_name,
            nullif({json_text("entry", "$.album.mbid")}, '') AS album_mbid,
            {json_text("entry", "$.album.content")} AS album_name
-    FROM (SELECT user_id, unnest({json_items("doc", "$")}) AS entry FROM {documents("play_pages")})
+    FROM (SELECT *, unnest({json_items("doc", "$")}) AS entry FROM {documents("play_pages")})
     WHERE {IS_PLAY}"""
 
+INIT_HISTORY = f"SELECT DISTINCT * EXCLUDE (page_id) FROM ({_PAGE_PLAYS})"
+
+AUDIT_POLLS = f"""
+    WITH opened AS (
+        SELECT *, (page_no > lag(page_no) OVER w) IS NOT TRUE AS opens
+        FROM (SELECT DISTINCT page_id, user_id, fetched_at, page_no FROM play_pages)
+        WINDOW w AS (PARTITION BY user_id ORDER BY fetched_at, page_id)),
+    polled AS (
+        SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY fetched_at, page_id) AS poll
+        FROM opened),
+    loaded AS (
+        SELECT DISTINCT poll, p.* EXCLUDE (page_id)
+        FROM ({_PAGE_PLAYS}) p JOIN polled USING (page_id) WHERE time_utc IS NOT NULL),
+    bad AS (FROM ({LANDED_REJECTS}) r(feed, id) WHERE feed = 'play_pages' AND reason <> 'entries'),
+    polls AS (
+        SELECT min(page_id) FILTER (opens) AS poll_id, user_id, poll, count(*) AS pages,
+               count(*) FILTER (page_id IN (SELECT id FROM bad)) AS bad_pages,
+               greatest(max(page_no), 0) - count(*) FILTER (page_no > 0) AS missing_pages
+        FROM polled GROUP BY user_id, poll)
+    SELECT * EXCLUDE (poll),
+           (SELECT count(*) FROM loaded WHERE user_id = p.user_id AND poll = p.poll) AS plays,
+           CASE WHEN bad_pages > 0 OR missing_pages > 0 THEN coalesce(greatest(
+               (SELECT max(time_utc) FROM plays WHERE user_id = p.user_id),
+               (SELECT max(time_utc) FROM loaded WHERE user_id = p.user_id AND poll < p.poll)), 0)
+           END AS refetch_from
+    FROM polls p"""
+
 HIGH_WATER_MARKS = """
     SELECT user_id, max(time_utc) AS mark, coalesce(mark, 0) AS resume_from
     FROM plays GROUP BY user_id"""
@@ -85,10 +112,10 @@ BACKFILL_ARTIST_IDS = f"""
 LATEST_PLAYS = f"""
     SELECT row_number() OVER ({_NEWEST_FIRST}) AS position, * FROM plays QUALIFY position <= 100"""
 
-PREVIEW_WITH_ARTIST = f"""
+# A preview is any 100 of these rows.
+PLAYS_WITH_ARTIST = f"""
     SELECT p.*, to_timestamp(time_utc) AS played_at, a.artist_name AS known_name, listeners,
            playcount, placeformed, yearformed, yearfrom, yearto, image, is_metal
-    FROM (SELECT * FROM {DISTINCT_PLAYS} {_NEWEST_FIRST} LIMIT 100) p
-    LEFT JOIN {NEWEST_ARTISTS} a USING (artist_mbid)"""
+    FROM {DISTINCT_PLAYS} p LEFT JOIN {NEWEST_ARTISTS} a USING (artist_mbid)"""
 
 ENRICH_PLAYS = enriched(DISTINCT_PLAYS)

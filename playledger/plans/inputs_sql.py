@@ -57,6 +57,13 @@ def with_neighbours(rows: str) -> str:
         FROM {rows} WINDOW w AS (PARTITION BY user_id ORDER BY {PLAY_ORDER}))"""
 
 
+def most_frequent(rows: str, key: str, text: str) -> str:
+    """Per ``key``, the most frequent non-empty ``text`` of ``rows``; ties go to the first."""
+    return f"""(
+        SELECT {key}, {text} FROM {rows} WHERE {text} <> '' GROUP BY {key}, {text}
+        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {text}) = 1)"""
+
+
 def enriched(rows: str) -> str:
     """The plays in ``rows`` with tags, track details and the genre flag."""
     return f"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators import listeners, sequence
-from playledger.operators.enrich import track_durations, with_duration
+from playledger.jobs import panels
+from playledger.operators import listeners, profiles, sequence
+from playledger.operators.enrich import with_duration
 from playledger.operators.suggestions import suggest_similar
-from playledger.plans.inputs import counted_plays, parsed_feed
+from playledger.plans.inputs import DEFAULT_ARTIST, counted_plays, parsed_feed
+from playledger.session import new_workspace
 from playledger.sources import responses as feeds
 from playledger.sources.store import read_table
 
@@ -29,8 +31,8 @@ def listening_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> D
 def listener_track_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's own play count and listening time for each track."""
     counts = listeners.count_tracks(counted_plays(spark, data_dir, "track_mbid"))
-    durations = track_durations(read_table(spark, data_dir, "tracks"))
-    return listeners.with_listen_duration(counts, durations).drop("last_utc")
+    timed = with_duration(counts, read_table(spark, data_dir, "tracks"))
+    return listeners.with_listen_duration(timed).drop("last_utc")
 
 
 def listener_year_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +53,19 @@ def unheard_top_tracks(spark: SparkSession, data_dir: str, favourites: int = 10)
     plays = counted_plays(spark, data_dir, "artist_name", "track_name")
     top_tracks = feeds.top_tracks(parsed_feed(spark, data_dir, feeds.TOP_TRACKS))
     return listeners.unheard_top_tracks(plays, top_tracks, favourites)
+
+
+def listener_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    artist: str = DEFAULT_ARTIST,
+    listeners: list[int] | None = None,
+) -> DataFrame:
+    """Each listener's own artist, genre and year dashboards, and their top track of each month."""
+    return panels.listener_dashboards(spark, data_dir, artist, new_workspace(spark), listeners)
+
+
+def listener_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How obscure, how old and from where each listener's artists are."""
+    plays = counted_plays(spark, data_dir, "artist_mbid")
+    return profiles.taste_profiles(plays, read_table(spark, data_dir, "artists"))

@@ -1,8 +1,16 @@
 """The reports for each listener in DuckDB SQL."""
 
 from playledger.plans.charts_sql import METALNESS
-from playledger.plans.inputs_sql import DISTINCT_PLAYS, HOURS, PLAY_FACTS, with_neighbours
+from playledger.plans.inputs_sql import (
+    DISTINCT_PLAYS,
+    HOURS,
+    NEWEST_ARTISTS,
+    PLAY_FACTS,
+    most_frequent,
+    with_neighbours,
+)
 from playledger.plans.metadata_sql import INGEST_ARTIST_TOP_TRACKS
+from playledger.plans.panels_sql import all_panels
 
 _HEARD = f"""(
     SELECT user_id, artist_name, count(*) AS plays FROM {DISTINCT_PLAYS}
@@ -61,3 +69,15 @@ UNHEARD_TOP_TRACKS = f"""
     SELECT user_id, artist_name, track_name, min(rank) AS rank, favourites.plays AS artist_plays
     FROM favourites JOIN top_tracks USING (artist_name)
     ANTI JOIN {DISTINCT_PLAYS} USING (user_id, artist_name, track_name) GROUP BY ALL"""
+
+LISTENER_DASHBOARDS = all_panels("user_id", f"(SELECT *, user_id AS owner FROM {PLAY_FACTS})")
+
+LISTENER_TASTE_PROFILE = f"""
+    WITH heard AS (FROM {DISTINCT_PLAYS} JOIN {NEWEST_ARTISTS} USING (artist_mbid)),
+    tastes AS (
+        SELECT user_id, count(*) AS plays, quantile_disc(listeners, 0.5) AS median_audience,
+               quantile_disc(yearformed, 0.5) AS median_formed
+        FROM heard GROUP BY user_id)
+    SELECT t.*, placeformed AS top_place,
+           (SELECT 100 * avg((median_audience > t.median_audience)::INT) FROM tastes) AS obscurity
+    FROM tastes t LEFT JOIN {most_frequent("heard", "user_id", "placeformed")} USING (user_id)"""

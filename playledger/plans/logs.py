@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import schemas
-from playledger.jobs import dashboards, exports, indexing
+from playledger.jobs import dashboards, exports, indexing, panels
 from playledger.jobs.sync import sync
 from playledger.operators.plays import year_range
 from playledger.plans.inputs import DEFAULT_ARTIST, DEFAULT_TIME, DEFAULT_YEAR
@@ -49,12 +49,13 @@ def export_track_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The received play-log lines as typed events."""
-    return indexing.index_play_log(spark, _log(data_dir), new_workspace(spark))
+    return indexing.index_play_log(spark, _log(data_dir), new_workspace(spark)).drop("index_name")
 
 
 def index_enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The received enriched-log lines as typed events."""
-    return indexing.index_enriched_log(spark, _log(data_dir), new_workspace(spark))
+    events = indexing.index_enriched_log(spark, _log(data_dir), new_workspace(spark))
+    return events.drop("index_name")
 
 
 def accept_backfill(
@@ -98,6 +99,13 @@ def year_dashboard_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.year_dashboard(spark, _log(data_dir), new_workspace(spark))
 
 
+def dashboards_from_index(
+    spark: SparkSession, data_dir: str, artist: str = DEFAULT_ARTIST
+) -> DataFrame:
+    """All dashboards and monthly reports of each index, from its stored events."""
+    return panels.index_dashboards(spark, _log(data_dir), data_dir, artist, new_workspace(spark))
+
+
 def _log(data_dir: str) -> str:
     return table_path(data_dir, "log_lines")
 

@@ -14,6 +14,7 @@ from playledger.plans.inputs_sql import (
     enriched,
 )
 from playledger.plans.metadata_sql import ARTIST_RESEARCH, INGEST_ARTIST_TAGS, REFRESH_TRACKS
+from playledger.plans.panels_sql import all_panels
 from playledger.plans.rankings_sql import ranked_neighbours, ranked_tracks
 
 _TEXT = r'"((?:[^"\\\n\r]|\\[\\"nr])*)"'
@@ -53,7 +54,7 @@ def _matching(pattern: str, fields: str) -> str:
         FROM log_lines WHERE source_type = 'listens') WHERE NOT {_too_old("time_utc")}"""
 
 
-def _enriched_lines(rows: str) -> str:
+def enriched_lines(rows: str) -> str:
     return f"""
         SELECT user_id,
                printf('%d artist_name="%s" album_name="%s" tags="%s" duration=%s listeners=%s'
@@ -77,7 +78,7 @@ EXPORT_PLAY_LOG = f"""
                   {_escaped("album_mbid album_name duration")}) AS line
     FROM {PLAY_FACTS}"""
 
-EXPORT_ENRICHED_LOG = _enriched_lines(
+EXPORT_ENRICHED_LOG = enriched_lines(
     f"(SELECT * FROM {DISTINCT_PLAYS} WHERE time_utc > 1372469860)"
 )
 
@@ -102,7 +103,7 @@ SYNC_AND_EXPORT = f"""
         FROM (
             WITH artists AS (FROM all_artists), artist_tags AS (FROM all_tags),
                  tracks AS (FROM all_tracks)
-            {_enriched_lines("increment")}))"""
+            {enriched_lines("increment")}))"""
 
 EXPORT_ARTIST_LOOKUP = _blanks_as_null("artists", "artist_mbid artist_name placeformed image")
 
@@ -178,3 +179,17 @@ YEAR_DASHBOARD_FROM_LOG = f"""
                AS hours_position
     FROM {_EVENTS} WHERE artist_name IS NOT NULL GROUP BY yr, artist_name
     WINDOW w AS (PARTITION BY yr)"""
+
+
+def _indexed(events: str) -> str:
+    return f"""(
+        SELECT DISTINCT index_name AS owner, {MONTH} AS month, e.* EXCLUDE (line_id)
+        FROM ({events}) e JOIN log_lines USING (line_id) WHERE index_name IS NOT NULL)"""
+
+
+DASHBOARDS_FROM_INDEX = all_panels(
+    "index_name",
+    f"""(SELECT e.*, is_metal
+         FROM {_indexed(INDEX_PLAY_LOG)} e LEFT JOIN {NEWEST_ARTISTS} USING (artist_mbid))""",
+    _indexed(INDEX_ENRICHED_LOG),
+)

@@ -78,3 +78,8 @@ def refresh_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which each artist mbid was played, to see where charts split an artist."""
     return research.artist_spellings(counted_plays(spark, data_dir, "artist_mbid", "artist_name"))
+
+
+def build_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each played album with its name, artist, tracks, length and audience."""
+    return metadata.build_albums(spark, trial_store(spark, data_dir, "plays", "tracks"))

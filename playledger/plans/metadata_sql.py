@@ -2,10 +2,12 @@
 
 from playledger.plans.inputs_sql import (
     DISTINCT_PLAYS,
+    NEWEST_TRACKS,
     documents,
     json_items,
     json_number,
     json_text,
+    most_frequent,
 )
 
 
@@ -146,3 +148,15 @@ ARTIST_SPELLINGS = f"""
            first(artist_name ORDER BY plays DESC, artist_name) AS usual_name
     FROM (SELECT artist_mbid, artist_name, count(*) AS plays FROM {DISTINCT_PLAYS} GROUP BY ALL)
     WHERE artist_mbid IS NOT NULL AND artist_name IS NOT NULL GROUP BY artist_mbid"""
+
+BUILD_ALBUMS = f"""
+    WITH played AS (FROM {DISTINCT_PLAYS} WHERE album_mbid IS NOT NULL)
+    SELECT album_mbid, album_name, artist_name, tracks, duration, listeners, playcount
+    FROM (SELECT album_mbid, count(DISTINCT track_mbid) AS tracks,
+                 count(DISTINCT user_id) AS listeners, count(*) AS playcount
+          FROM played GROUP BY ALL)
+    LEFT JOIN (SELECT album_mbid, sum(duration)::BIGINT AS duration
+               FROM (SELECT DISTINCT album_mbid, track_mbid FROM played)
+               JOIN {NEWEST_TRACKS} USING (track_mbid) GROUP BY ALL) USING (album_mbid)
+    LEFT JOIN {most_frequent("played", "album_mbid", "album_name")} USING (album_mbid)
+    LEFT JOIN {most_frequent("played", "album_mbid", "artist_name")} USING (album_mbid)"""

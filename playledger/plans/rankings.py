@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import leaderboards, sequence
+from playledger.operators.plays import plays_of_artist
 from playledger.operators.ranking import leaderboard
 from playledger.plans.inputs import DEFAULT_ARTIST, DEFAULT_IMAGE_URL, DEFAULT_YEAR, counted_plays
+from playledger.session import snapshot
 from playledger.sources.store import read_table, scan_plays
 
 
@@ -54,16 +56,23 @@ def year_charts(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFra
 
 def previous_artists(spark: SparkSession, data_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """The artists that listeners played directly before a given artist."""
-    counts = sequence.played_before(sequence.artist_changes(scan_plays(spark, data_dir)), artist)
+    counts = sequence.played_before(_changes_around(spark, data_dir, artist), artist)
     return leaderboard(counts, "plays", "prev_artist").select("position", "prev_artist", "plays")
 
 
 def next_artists(spark: SparkSession, data_dir: str, artist: str = DEFAULT_ARTIST) -> DataFrame:
     """The artists that listeners played directly after a given artist."""
-    counts = sequence.played_after(sequence.artist_changes(scan_plays(spark, data_dir)), artist)
+    counts = sequence.played_after(_changes_around(spark, data_dir, artist), artist)
     return leaderboard(counts, "plays", "next_artist").select("position", "next_artist", "plays")
 
 
 def artist_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listeners move from each artist to each other one."""
     return sequence.transition_shares(sequence.artist_changes(scan_plays(spark, data_dir)))
+
+
+def _changes_around(spark: SparkSession, data_dir: str, artist: str) -> DataFrame:
+    """Listeners who never played the artist are dropped before anything is shuffled."""
+    fans = plays_of_artist(scan_plays(spark, data_dir), artist).select("user_id").distinct()
+    plays = snapshot(fans).thin(counted_plays(spark, data_dir, "artist_name"), "user_id")
+    return sequence.changes_around(plays, artist)

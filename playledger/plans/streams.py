@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.session import new_workspace
+from playledger.sources.logs import read_log
 from playledger.sources.responses import PAGES
 from playledger.sources.store import Store, read_table, scan_plays, trial_store
 from playledger.streaming import loading, outputs, totals, transitions
@@ -20,6 +21,14 @@ def stream_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_appended(since=before)
 
 
+def stream_enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched lines of all increments that streaming the landed pages exports."""
+    store = trial_store(spark, data_dir, "plays", "artists", "artist_tags", "tracks")
+    output = new_workspace(spark)
+    replay(read_table(spark, data_dir, PAGES), loading.stream_enriched_log, store, output)
+    return read_log(spark, output)
+
+
 def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of each timed play, however late the others arrive."""
     output = new_workspace(spark)

@@ -1,14 +1,19 @@
 """What the streaming jobs must arrive at, as DuckDB SQL over the whole tables."""
 
 from playledger.plans.charts_sql import METALNESS
-from playledger.plans.history_sql import ADDED_PLAYS, INIT_HISTORY
+from playledger.plans.history_sql import ADDED_PLAYS, HIGH_WATER_MARKS, INIT_HISTORY
 from playledger.plans.inputs_sql import DISTINCT_PLAYS, MONTH, enriched, with_neighbours
 from playledger.plans.listeners_sql import TRACK_TOTALS
-from playledger.plans.logs_sql import INDEX_ENRICHED_LOG
+from playledger.plans.logs_sql import INDEX_ENRICHED_LOG, enriched_lines
 from playledger.plans.metadata_sql import unknown_artists
 
 STREAM_PLAYS = ADDED_PLAYS
 
+STREAM_ENRICHED_LOG = enriched_lines(
+    f"""(FROM ({ADDED_PLAYS}) LEFT JOIN ({HIGH_WATER_MARKS}) USING (user_id)
+         WHERE time_utc > coalesce(mark, 0))"""
+)
+
 STREAM_DEDUPE = f"SELECT * FROM {DISTINCT_PLAYS}"
 
 STREAM_ENRICH = enriched("(SELECT * FROM plays WHERE time_utc IS NOT NULL)")

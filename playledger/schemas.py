@@ -98,6 +98,19 @@ STORED = {
     "artist_top_tracks": ARTIST_TOP_TRACKS,
 }
 
+# The tables that jobs derive from those, and add to a store.
+DERIVED = {
+    "albums": columns(
+        album_mbid=TEXT,
+        album_name=TEXT,
+        artist_name=TEXT,
+        tracks=LONG,
+        duration=LONG,
+        listeners=LONG,
+        playcount=LONG,
+    ),
+}
+
 _RESPONSE = columns(response_id=LONG, fetched_at=INSTANT)
 
 # What arrives from outside: answers of the web service, log lines and hand corrections.
@@ -120,7 +133,7 @@ RECEIVED = {
     "tag_overrides": columns(tag=TEXT),
 }
 
-TABLES = {**STORED, **RECEIVED}
+TABLES = {**STORED, **DERIVED, **RECEIVED}
 
 # Whatever a job could not use, kept with the reason so that it can be fetched again.
 QUARANTINE = columns(feed=TEXT, document_id=LONG, reason=TEXT, bad_entries=LONG, body=TEXT)

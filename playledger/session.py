@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.sources.folders import Folder
+
 # Tuning only: no result depends on these, nor on the session's time zone.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,15 +43,15 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives the loss of any of them.
 
-    It is the one named in ``spark.checkpoint.dir``. Only a local session may leave that unset,
-    and then gets a temporary folder.
+    It is the one named in ``spark.checkpoint.dir``, or else one of the application's own on the
+    default file system. A cluster whose default file system is each machine's disk must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = Folder(spark, f"/tmp/playledger-{context.applicationId}").full_name()
+        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="playledger-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -36,6 +36,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._path, name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name within this folder. That name must be free."""
+        target = self._path_type(self._path, new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._path_type(self._path, name), target):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.full_name()}.")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._path, name))
         try:

@@ -15,9 +15,10 @@ from playledger import schemas
 from playledger.functions.calendar import SECONDS_PER_DAY, utc_text
 from playledger.functions.text import escape, flag, unescape
 from playledger.operators.plays import PLAY_KEY, fingerprint
+from playledger.sources.exported import ExportFolder
 from playledger.sources.parsing import spread, with_once
 from playledger.sources.quarantine import quarantine
-from playledger.sources.versions import Versions
+from playledger.sources.versions import Step
 
 DEFAULT_FEED = "listens"
 
@@ -58,7 +59,8 @@ class Layout:
     @property
     def event_schema(self) -> StructType:
         types = {name: value.type for name, value in self.values.items()}
-        return schemas.columns(line_id=schemas.LONG, user_id=schemas.LONG, **types)
+        origin = {"index_name": schemas.TEXT, "line_id": schemas.LONG, "user_id": schemas.LONG}
+        return schemas.columns(**origin, **types)
 
     @property
     def pattern(self) -> str:
@@ -177,8 +179,12 @@ def write_log(plays: DataFrame, layout: Layout, location: str) -> None:
     Each line is preceded by its listener's id and a tab. A folder per listener would mean
     millions of tiny files, and one huge file for the busiest.
     """
-    text = plays.select(F.concat_ws("\t", "user_id", layout.line()))
-    Versions(plays.sparkSession, location).replace(text.write.text)
+    ExportFolder(plays.sparkSession, location).replace(_as_text(plays, layout).write.text)
+
+
+def append_log(plays: DataFrame, layout: Layout, location: str, once: Step) -> None:
+    """As :func:`write_log`, but add the lines to those at ``location``."""
+    ExportFolder(plays.sparkSession, location).append(_as_text(plays, layout).write.text, once)
 
 
 def read_log(spark: SparkSession, location: str, user_id: int | None = None) -> DataFrame:
@@ -186,7 +192,7 @@ def read_log(spark: SparkSession, location: str, user_id: int | None = None) ->
 
     Given a ``user_id``, the files are taken to hold the bare lines of that one listener.
     """
-    text = spark.read.text(Versions(spark, location).current_paths())
+    text = spark.read.text(ExportFolder(spark, location).path())
     if user_id is not None:
         return text.selectExpr(f"{user_id:d}L AS user_id", "value AS line")
     return text.select(F.split("value", "\t", 2).alias("pair")).selectExpr(
@@ -194,6 +200,10 @@ def read_log(spark: SparkSession, location: str, user_id: int | None = None) ->
     )
 
 
+def _as_text(plays: DataFrame, layout: Layout) -> DataFrame:
+    return plays.select(F.concat_ws("\t", "user_id", layout.line()))
+
+
 def _with_values(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the typed values of ``layout``, which are all null where a line does not fit it.
 

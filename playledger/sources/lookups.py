@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playledger.sources.versions import Versions
+from playledger.sources.exported import ExportFolder
 
 # Standard CSV: quotes are doubled, and no other character escapes anything. Naming the line
 # ending keeps Spark from guessing it, and from rewriting the line breaks inside values to match.
@@ -31,7 +31,7 @@ def write_lookup(rows: DataFrame, location: str) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
     )
-    Versions(rows.sparkSession, location).replace(writer.csv)
+    ExportFolder(rows.sparkSession, location).replace(writer.csv)
 
 
 def read_lookup(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -39,4 +39,4 @@ def read_lookup(spark: SparkSession, location: str, schema: StructType) -> DataF
     reader = spark.read.schema(schema).options(
         **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(Versions(spark, location).current_paths())
+    return reader.csv(ExportFolder(spark, location).path())

@@ -15,7 +15,8 @@ from playledger.sources.table import Table
 def quarantine(location: str, feed: str, rejects: DataFrame) -> None:
     """Add the ``rejects`` of a ``feed`` to the quarantine under ``location``, each just once.
 
-    Every feed has a table of its own, so jobs on different feeds can run at the same time.
+    Every feed has a table of its own, so jobs on different feeds can run at the same time. The
+    folder is hidden, so that the reader of an export never takes it for part of that.
     """
     rows = conform(rejects.withColumn("feed", F.lit(feed)), QUARANTINE).distinct()
     _table(rejects.sparkSession, location, feed).append_unseen(rows, ["document_id", "reason"])
@@ -23,10 +24,10 @@ def quarantine(location: str, feed: str, rejects: DataFrame) -> None:
 
 def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Everything that jobs writing to ``location`` have set aside."""
-    feeds = Folder(spark, f"{location}/quarantine").names()
+    feeds = Folder(spark, f"{location}/_quarantine").names()
     tables = (_table(spark, location, feed).read() for feed in feeds)
     return reduce(DataFrame.union, tables, no_rows(spark, QUARANTINE))
 
 
 def _table(spark: SparkSession, location: str, feed: str) -> Table:
-    return Table(spark, f"{location}/quarantine/{feed}", QUARANTINE)
+    return Table(spark, f"{location}/_quarantine/{feed}", QUARANTINE)

@@ -70,7 +70,11 @@ def parse_feed(landed: DataFrame, feed: str) -> DataFrame:
     The reason is the first that applies: ``empty``, ``invalid`` (not one complete JSON value),
     ``error`` (the service's error document), ``shape`` (a kind that the feed does not take) or
     ``entries`` (a page with entries that are not plays). Only bad documents keep their ``body``.
+
+    An object may repeat a key, and the last value counts. Spark's parser takes that from a setting
+    of the session, which is therefore turned on here.
     """
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kinds, shape = FEEDS[feed]
     read = items if _LIST in kinds else shaped
     # Spark's parser ignores whatever follows the first value. In a list, before its own hash, a
@@ -116,15 +120,17 @@ def screened(landed: DataFrame, feed: str, location: str) -> Iterator[DataFrame]
         yield parsed
 
 
-def landed_plays(pages: DataFrame) -> DataFrame:
+def landed_plays(pages: DataFrame, *of_page: str) -> DataFrame:
     """One row per page entry that has an artist and an album, repeats included.
 
-    An entry that is still playing has no date and gets a null time.
+    An entry that is still playing has no date and gets a null time. The columns ``of_page`` are
+    kept in front.
     """
     return (
-        pages.selectExpr("user_id", "explode(document) AS entry")
+        pages.selectExpr(*of_page, "user_id", "explode(document) AS entry")
         .where(_IS_PLAY)
         .selectExpr(
+            *of_page,
             "user_id",
             f"{number('entry.date.uts', max_digits=10)} AS time_utc",
             f"{mbid('entry.artist.mbid')} AS artist_mbid",

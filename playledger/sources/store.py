@@ -12,7 +12,7 @@ from playledger import schemas
 from playledger.operators.plays import distinct_plays, in_range, timed_plays
 from playledger.session import new_workspace
 from playledger.sources.folders import Folder
-from playledger.sources.table import MonthlyTable, Table, months_between
+from playledger.sources.table import NO_MONTH, MonthlyTable, Table, months_between, one_of
 
 
 class Store:
@@ -41,7 +41,7 @@ class Store:
         """One of the declared tables or, given its ``schema``, a job's own table."""
         if name == "plays":
             return self.history
-        schema = schema or schemas.STORED[name]
+        schema = schema or schemas.TABLES[name]
         return Table(self.spark, f"{self.location}/{name}", schema, as_of=self.as_of)
 
 
@@ -71,6 +71,19 @@ def scan_plays(
     return in_range(read_parquet(spark, table_path(location, "plays"), "plays"), start, end)
 
 
+def scan_newest_plays(spark: SparkSession, location: str, count: int) -> DataFrame:
+    """Plays that include the newest ``count``. A store is read from its last month backwards."""
+    if _is_stored(spark, location, "plays"):
+        history = Store(spark, location).history
+        partitions = history.partitions() - {NO_MONTH}
+        months = [] if None in partitions else sorted(partitions, reverse=True)
+        for doubling in range(len(months).bit_length()):
+            recent = history.read(one_of(months[: 1 << doubling]))
+            if recent.count() >= count:
+                return recent
+    return scan_plays(spark, location)
+
+
 def scan_distinct_plays(
     spark: SparkSession,
     location: str,
@@ -107,4 +120,4 @@ def trial_store(spark: SparkSession, source: str, *names: str) -> str:
 
 
 def _is_stored(spark: SparkSession, location: str, name: str) -> bool:
-    return name in schemas.STORED and Folder(spark, f"{location}/{name}").has("_versions")
+    return name not in schemas.RECEIVED and Folder(spark, f"{location}/{name}").has("_versions")

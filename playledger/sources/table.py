@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
@@ -9,25 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.functions.calendar import epoch_of, month_name, month_of, month_text
+from playledger.functions.calendar import FIRST_SECOND, LAST_SECOND, month_name, month_of, month_text
 from playledger.operators.plays import in_range
 from playledger.operators.ranking import first_per_group
 from playledger.schemas import FLAG, LONG, conform, extended, no_rows
+from playledger.session import Snapshot, snapshot
 from playledger.sources.folders import Folder
 from playledger.sources.versions import Step, Version, Versions, is_own
 
 Change = Callable[[DataFrame], DataFrame]
 PartitionTest = Callable[[str], bool]
 
-# How many appends may pile up in a table that a stream reads or updates in every batch.
-MAX_PARTS = 32
+# How many parts of one generation a partition gathers before they are merged into one.
+MERGE_AT = 8
 
 _PARTITION = "part"
 _DISTINCT = "-distinct"
-_NO_MONTH = "none"
-
-# Absurd times are filed under the first or last month that has a four-digit year.
-_EARLIEST, _LATEST = epoch_of(1000), epoch_of(9999, 12)
+NO_MONTH = "none"
 
 
 class Table:
@@ -50,7 +51,7 @@ class Table:
         self.spark = spark
         self.schema = schema
         self.versions = Versions(spark, location)
-        self._split_by = split_by
+        self.split_by = split_by
         self._sort_by = sort_by
         self._as_of = as_of
 
@@ -80,6 +81,30 @@ class Table:
             raise ValueError(f"The table was rewritten after version {since.number}.")
         return self._scan(parts[len(since.parts) :])
 
+    def read_near(self, rows: DataFrame, column: str) -> tuple[Snapshot, DataFrame]:
+        """Materialize ``rows``, and read their partitions within their range of ``column``."""
+        touched = {} if self.split_by is None else {"partitions": F.collect_set(self.split_by)}
+        batch = snapshot(rows, low=F.min(column), high=F.max(column), **touched)
+        within = F.col(column).between(F.lit(batch.measures["low"]), F.lit(batch.measures["high"]))
+        stored = self.read(one_of(batch.measures.get("partitions", ())))
+        return batch, stored.where(within | F.isnull(column))
+
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those ``rows`` whose ``key`` the table does not hold yet. Nulls are equal."""
+        batch, stored = self.read_near(rows.withColumn("key", F.xxhash64(*key)), key[0])
+        known = batch.thin(stored.select(*key, F.xxhash64(*key).alias("key")), "key")
+        same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in key))
+        return batch.rows.alias("new").join(known.alias("known"), same, "left_anti").drop("key")
+
+    def partitions(self) -> set[str | None]:
+        """The partitions that have rows. ``None`` stands for attached files, which can hold any."""
+        return {_value_of(part) for part in self.versions.current().parts}
+
+    def changed_partitions(self, earlier: Version, later: Version) -> set[str] | None:
+        """The partitions that differ between two versions, or ``None`` if any of them may."""
+        values = {_value_of(part) for part in set(earlier.parts) ^ set(later.parts)}
+        return None if None in values else values
+
     def may_repeat(self) -> PartitionTest | None:
         """Chooses the partitions that got any rows without the promise ``distinct``."""
         return _not_all_distinct(self.versions.current().parts)
@@ -96,9 +121,28 @@ class Table:
         if not base.includes(once):
             self.versions.publish(base, base.parts + self._write(rows, distinct), once)
 
+    def append_and_compact(
+        self,
+        rows: DataFrame,
+        once: Step | None = None,
+        distinct: bool = False,
+        fold: Change = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``, and merge the parts that have piled up, through ``fold``.
+
+        ``MERGE_AT`` parts of one generation become one of the next. So the parts of a partition,
+        and the times that a row is copied, grow only with the logarithm of the appends.
+        """
+        self.append(rows, once, distinct)
+        while due := _due_for_merging((base := self.versions.current()).parts):
+            (generation, all_distinct), parts = min(due.items())
+            merged = self._write(fold(self._scan(parts)), all_distinct, generation + 1)
+            kept = [part for part in base.parts if part not in parts]
+            self.versions.publish(base, kept + merged)
+
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those ``rows`` whose non-null ``key`` the table does not hold yet."""
-        self.append(rows.join(self.read(), list(key), "left_anti"))
+        """Add those ``rows`` whose ``key`` the table does not hold yet."""
+        self.append_and_compact(self.unseen(rows, key) if self.partitions() else rows)
 
     def rewrite(
         self,
@@ -114,10 +158,9 @@ class Table:
             written = self._write(change(self._scan(chosen)), distinct)
             self.versions.publish(base, kept + written, once)
 
-    def compact(self, fold: Change = lambda rows: rows, above: int = 1) -> None:
-        """Merge the parts that appends have left, through ``fold``, if more than ``above``."""
-        if len(self.versions.current().parts) > above:
-            self.rewrite(fold)
+    def compact(self) -> None:
+        """Merge all parts into one for each partition."""
+        self.rewrite(lambda rows: rows)
 
     def attach(self, *paths: str) -> None:
         """Add existing Parquet files to the table without copying or ever changing them."""
@@ -134,16 +177,16 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.versions.path_of, parts))
 
-    def _write(self, rows: DataFrame, distinct: bool) -> list[str]:
+    def _write(self, rows: DataFrame, distinct: bool, generation: int = 0) -> list[str]:
         rows = conform(rows, self.schema, self._as_of)
-        part = self.versions.new_part() + (_DISTINCT if distinct else "")
+        part = f"{self.versions.new_part()}-g{generation}{_DISTINCT if distinct else ''}"
         path = self.versions.path_of(part)
-        if self._split_by is None:
+        if self.split_by is None:
             rows.write.parquet(path)
             return [part]
         # Rebalancing gathers each value into few files, yet splits a large one over many tasks.
         (
-            rows.withColumn(_PARTITION, self._split_by.cast("string"))
+            rows.withColumn(_PARTITION, self.split_by.cast("string"))
             .hint("rebalance", _PARTITION)
             .sortWithinPartitions(_PARTITION, *self._sort_by)
             .write.partitionBy(_PARTITION)
@@ -153,7 +196,10 @@ class Table:
 
 
 class MonthlyTable(Table):
-    """A table split by the UTC month of the epoch seconds in ``time_column``."""
+    """A table split by the UTC month of the epoch seconds in ``time_column``.
+
+    Times beyond the calendar are filed under its first or last month.
+    """
 
     def __init__(
         self,
@@ -164,8 +210,8 @@ class MonthlyTable(Table):
         sort_by: Sequence[str] = ("user_id", "time_utc"),
     ):
         self.time_column = time_column
-        month = month_text(month_of(f"least(greatest({time_column}, {_EARLIEST}), {_LATEST})"))
-        self.month = F.when(F.isnull(time_column), _NO_MONTH).otherwise(month)
+        month = month_of(f"least(greatest({time_column}, {FIRST_SECOND}), {LAST_SECOND})")
+        self.month = F.when(F.isnull(time_column), NO_MONTH).otherwise(month_text(month))
         super().__init__(spark, location, schema, self.month, sort_by)
 
     def read_range(self, start: int | None = None, end: int | None = None) -> DataFrame:
@@ -176,8 +222,8 @@ class MonthlyTable(Table):
 class KeyedTable:
     """A table with one row per ``key`` that takes upserts at the cost of the changed rows alone.
 
-    Changes are appended and the newest one per key wins on reading. Once ``max_parts`` have
-    piled up, they are folded into one.
+    Changes are appended and the newest one per key wins on reading. The table is split into
+    ``buckets`` by the first column of the key, which only writers need to know.
     """
 
     def __init__(
@@ -186,28 +232,43 @@ class KeyedTable:
         location: str,
         schema: StructType,
         key: Sequence[str],
-        max_parts: int = MAX_PARTS,
+        buckets: int = 1,
     ):
         self.schema = schema
-        self._key = key
-        self._max_parts = max_parts
-        self._changes = Table(spark, location, extended(schema, revision=LONG, deleted=FLAG))
-
-    def includes(self, step: Step | None) -> bool:
-        return self._changes.includes(step)
+        self._key = list(key)
+        changes = extended(schema, revision=LONG, deleted=FLAG)
+        self._changes = Table(spark, location, changes, bucket(key[0], buckets), key)
+        self.versions = self._changes.versions
 
     def read(self) -> DataFrame:
-        return self._settled(self._changes.read()).select(*self.schema.names)
+        return self._settled(self._changes.read())
+
+    def beside(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``rows``, materialized, and the stored rows with their keys. Only their buckets are read."""
+        batch, changes = self._changes.read_near(rows, self._key[0])
+        keys = batch.for_join().select(*self._key)
+        return batch.rows, self._settled(changes.join(keys, self._key, "left_semi"))
 
     def upsert(self, rows: DataFrame, once: Step | None = None) -> None:
         """Insert or replace by key. A row whose optional ``deleted`` is true removes its key."""
-        revision = self._changes.versions.current().number + 1
-        self._changes.append(rows.withColumn("revision", F.lit(revision)), once)
-        self._changes.compact(self._settled, above=self._max_parts)
+        revised = rows.withColumn("revision", F.lit(self.versions.current().number + 1))
+        self._changes.append_and_compact(revised, once, fold=self._newest)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self._key, [F.desc("revision")])
 
     def _settled(self, changes: DataFrame) -> DataFrame:
-        newest = first_per_group(changes, self._key, [F.desc("revision")])
-        return newest.where("deleted IS NOT TRUE")
+        return self._newest(changes).where("deleted IS NOT TRUE").select(*self.schema.names)
+
+
+def bucket(column: str, buckets: int) -> Column:
+    """Splits a table into ``buckets`` by an integer or text ``column``."""
+    return F.expr(f"crc32(coalesce(string({column}), '')) % {buckets}")
+
+
+def buckets_of(values: Iterable[int | str], buckets: int) -> PartitionTest:
+    """Chooses the partitions that :func:`bucket` puts these values in."""
+    return one_of(zlib.crc32(str(value).encode()) % buckets for value in values)
 
 
 def one_of(values: Iterable[object]) -> PartitionTest:
@@ -220,9 +281,9 @@ def months_between(start: int | None, end: int | None) -> PartitionTest | None:
     """Chooses the months of a :class:`MonthlyTable` that overlap a half-open range."""
     if start is None and end is None:
         return None
-    bounds = (_EARLIEST if start is None else start, _LATEST if end is None else end - 1)
-    first, last = (month_name(min(max(bound, _EARLIEST), _LATEST)) for bound in bounds)
-    return lambda month: month != _NO_MONTH and first <= month <= last
+    bounds = (FIRST_SECOND if start is None else start, LAST_SECOND if end is None else end - 1)
+    first, last = (month_name(min(max(bound, FIRST_SECOND), LAST_SECOND)) for bound in bounds)
+    return lambda month: month != NO_MONTH and first <= month <= last
 
 
 def _value_of(part: str) -> str | None:
@@ -243,3 +304,15 @@ def _divide(parts: list[str], partitions: PartitionTest | None) -> tuple[list[st
 def _not_all_distinct(parts: list[str]) -> PartitionTest | None:
     values = {_value_of(part) for part in parts if not (is_own(part) and _DISTINCT in part)}
     return None if None in values else one_of(values)
+
+
+def _due_for_merging(parts: list[str]) -> dict[tuple[int, bool], list[str]]:
+    """The parts of all full piles, by their generation and by whether they are distinct."""
+    piles, due = defaultdict(list), defaultdict(list)
+    for part in filter(is_own, parts):
+        generation = re.match(r"data/\w+-g([0-9]+)", part)
+        piles[int(generation[1]) if generation else 0, _DISTINCT in part, _value_of(part)] += [part]
+    for (*kind, _), pile in piles.items():
+        if len(pile) >= MERGE_AT:
+            due[tuple(kind)] += pile
+    return due

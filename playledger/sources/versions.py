@@ -5,7 +5,7 @@ afterwards. So every write goes to a new folder under ``data/``, and becomes vis
 small numbered file under ``_versions/`` lists it. A job that stops at any point leaves the
 previous version whole, and readers keep the version they started with.
 
-Nothing is deleted here. :meth:`Versions.unused_folders` names what a retention job may remove.
+Nothing is deleted here. :meth:`Versions.retire_unused` takes superseded data out of readers' sight.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from pyspark.sql import SparkSession
 
 from playledger.sources.folders import Folder
 
+# Spark, Arrow and Hadoop all skip a folder whose name starts with an underscore.
+RETIRED = "_retired"
+
 
 class Step(NamedTuple):
     """A change that must take effect once, such as batch ``number`` of the stream ``writer``."""
@@ -50,7 +53,9 @@ class Versions:
 
     def current(self) -> Version:
         """The newest version; number 0, with no parts, if nothing was published yet."""
-        number = self._newest_number()
+        return self.at(self._newest_number())
+
+    def at(self, number: int) -> Version:
         if number == 0:
             return Version()
         return Version(number, **json.loads(self._index.read_text(_file_name(number))))
@@ -97,6 +102,17 @@ class Versions:
 
         return unused_in("data")
 
+    def retire_unused(self) -> None:
+        """Move the :meth:`unused_folders` under ``_retired``, where they are kept as they are.
+
+        No reader of the location finds them there, and earlier versions can no longer be read.
+        Attached files lie elsewhere and are never touched.
+        """
+        folder = Folder(self.spark, self.location)
+        for path in self.unused_folders():
+            part = path.removeprefix(f"{self.location}/")
+            folder.move(part, f"{RETIRED}/{self._newest_number():010}/{part}")
+
     def _newest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last one however long a stream ran."""
         known, stride = 0, 1

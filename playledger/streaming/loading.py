@@ -1,18 +1,21 @@
-"""Streams that load, clean and enrich plays."""
+"""Streams that load, clean, enrich and export plays."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger import schemas
+from playledger.jobs.exports import NAMELESS, quarantine_nameless
 from playledger.jobs.history import from_marks, unstored
-from playledger.operators.enrich import artist_profiles, enrich_plays, track_profiles
-from playledger.operators.joins import look_up
-from playledger.operators.plays import high_water_marks, timed_plays, with_fingerprint
+from playledger.operators.enrich import artist_profiles, enriched_columns, track_profiles
+from playledger.operators.plays import dedupe_plays, high_water_marks
 from playledger.session import cached
 from playledger.sources import responses as feeds
+from playledger.sources import summaries
+from playledger.sources.logs import ENRICHED_LOG, append_log
 from playledger.sources.store import Store, read_table
 from playledger.sources.table import Table
 from playledger.sources.versions import Step
@@ -20,9 +23,9 @@ from playledger.streaming import outputs
 from playledger.streaming.runtime import (
     StaticSide,
     StreamOptions,
+    fixed_buckets,
     read_stream,
     start,
-    without_local_copies,
 )
 
 _MARKS = schemas.columns(user_id=schemas.LONG, mark=schemas.LONG, resume_from=schemas.LONG)
@@ -35,41 +38,39 @@ def stream_plays(
 
     Pages come newest first and out of order, so a mark that moved along would shut out plays that
     are still on their way. The marks are taken at the first start and kept with the checkpoint.
-    The history itself tells which plays are repeats, so the stream holds no state.
+    The history itself tells which plays are repeats.
     """
-    history = Store(spark, store).having("plays").history
-    marks = Table(spark, f"{options.checkpoint}/marks", _MARKS)
-    marks.replace(high_water_marks(history.read()), once=Step("first_start", 0))
-    resume_points = StaticSide(marks.read(), "user_id")
+    return _load_pages(spark, pages, store, options, lambda new, step: None)
 
-    def load(batch: DataFrame, step: Step) -> None:
-        with feeds.screened(batch, feeds.PAGES, store) as parsed:
-            recent = from_marks(feeds.landed_plays(parsed), resume_points.for_batch(parsed))
-            history.append(unstored(history, recent.drop("resume_from")), step, distinct=True)
 
-    return start(read_stream(spark, pages, feeds.PAGES, options), history, load, options)
+def stream_enriched_log(
+    spark: SparkSession, pages: str, store: str, output: str, options: StreamOptions
+) -> StreamingQuery:
+    """As :func:`stream_plays`, and add each batch's new plays to the enriched log at ``output``.
+
+    A play in the very second of its listener's mark is stored but gets no line. The metadata is
+    prepared once, as ``store`` holds it when the stream starts.
+    """
+    enrich = _enrichment(spark, store)
+
+    def export(new: DataFrame, step: Step) -> None:
+        with cached(enrich(new.where("time_utc > resume_from"))) as enriched:
+            quarantine_nameless(enriched, output)
+            append_log(enriched.where(f"NOT ({NAMELESS})"), ENRICHED_LOG, output, step)
+
+    return _load_pages(spark, pages, store, options, export)
 
 
 def stream_dedupe(
-    spark: SparkSession,
-    plays: str,
-    output: str,
-    options: StreamOptions,
-    max_delay: str | None = None,
+    spark: SparkSession, plays: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Append the first copy of each timed play to ``outputs.unique_plays``.
-
-    By default a play may be any number of years late, so three numbers per play are remembered
-    for good. Where lateness has a bound, a ``max_delay`` such as ``"30 days"`` lets older state
-    go; plays later than that are then dropped.
-    """
-    arriving = without_local_copies(read_stream(spark, plays, "plays", options), options)
-    keyed = with_fingerprint(arriving).withColumn("played_at", F.timestamp_seconds("time_utc"))
-    if max_delay:
-        keyed = keyed.withWatermark("played_at", max_delay)
-    unique = keyed.dropDuplicates(["user_id", "played_at", "fingerprint"])
+    """Append the first copy of each timed play to ``outputs.unique_plays``, however late it is."""
     sink = outputs.unique_plays(spark, output)
-    return start(unique.select(*schemas.PLAYS.names), sink, sink.append, options)
+
+    def add(batch: DataFrame, step: Step) -> None:
+        sink.append_and_compact(unstored(sink, dedupe_plays(batch)), step, distinct=True)
+
+    return start(read_stream(spark, plays, "plays", options), add, options)
 
 
 def stream_enrich(
@@ -79,37 +80,55 @@ def stream_enrich(
 
     The metadata is prepared once, as ``store`` holds it when the stream starts.
     """
-    artists, tags = read_table(spark, store, "artists"), read_table(spark, store, "artist_tags")
-    artist_side = StaticSide(artist_profiles(artists, tags), "artist_mbid")
-    track_side = StaticSide(track_profiles(read_table(spark, store, "tracks")), "track_mbid")
-    sink = outputs.enriched_plays(spark, output)
-
-    def enrich(batch: DataFrame, step: Step) -> None:
-        sides = artist_side.for_batch(batch), track_side.for_batch(batch)
-        sink.append(enrich_plays(batch, *sides), step)
-
-    return start(timed_plays(read_stream(spark, plays, "plays", options)), sink, enrich, options)
+    enrich, sink = _enrichment(spark, store), outputs.enriched_plays(spark, output)
+    arriving = read_stream(spark, plays, "plays", options).where("time_utc IS NOT NULL")
+    return start(arriving, lambda batch, step: sink.append_and_compact(enrich(batch), step), options)
 
 
 def stream_unresearched_artists(
     spark: SparkSession, pages: str, store: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
-    """Queue each unknown artist in ``outputs.artist_queue`` when a page first mentions it.
-
-    The state holds one entry per pair of mbid and name, however often it is played.
-    """
-    parsed = feeds.parse_feed(read_stream(spark, pages, feeds.PAGES, options), feeds.PAGES)
+    """Queue each unknown artist in ``outputs.artist_queue`` when a page first mentions it."""
     artists = read_table(spark, store, "artists")
     keys = ("artist_mbid", "artist_name")
-    known = {key: StaticSide(artists.select(key).distinct(), key) for key in keys}
-    sink = outputs.artist_queue(spark, output)
-
-    def queue(first_mentions: DataFrame, step: Step) -> None:
-        with cached(first_mentions):
-            unknown = first_mentions
-            for key, side in known.items():
-                unknown = look_up(unknown, side.for_batch(first_mentions), key, "left_anti")
-            sink.append(unknown, step)
-
-    mentions = feeds.landed_plays(parsed).select(*keys)
-    return start(without_local_copies(mentions, options).distinct(), sink, queue, options)
+    known = [StaticSide(artists.select(key).distinct(), key) for key in keys]
+    sink = outputs.artist_queue(spark, output, fixed_buckets(spark, output, options))
+
+    def queue(batch: DataFrame, step: Step) -> None:
+        unknown = feeds.landed_plays(feeds.parse_feed(batch, feeds.PAGES)).select(*keys).distinct()
+        for side in known:
+            unknown = side.joined_to(unknown, "left_anti")
+        sink.append_and_compact(sink.unseen(unknown, keys), step)
+
+    return start(read_stream(spark, pages, feeds.PAGES, options), queue, options)
+
+
+def _load_pages(
+    spark: SparkSession,
+    pages: str,
+    store: str,
+    options: StreamOptions,
+    export: Callable[[DataFrame, Step], None],
+) -> StreamingQuery:
+    tables = Store(spark, store).having("plays")
+    history, marks = tables.history, Table(spark, f"{options.checkpoint}/marks", _MARKS)
+    if not marks.includes(first_start := Step("first_start", 0)):
+        marks.replace(high_water_marks(summaries.newest_plays(tables)), first_start)
+    resume_points = StaticSide(marks.read().drop("mark"), "user_id")
+
+    def load(batch: DataFrame, step: Step) -> None:
+        with feeds.screened(batch, feeds.PAGES, store) as parsed:
+            landed = resume_points.joined_to(feeds.landed_plays(parsed).distinct())
+            new = unstored(history, from_marks(landed))
+        # Once they are stored, the plays are no longer new to a batch that is handed over again.
+        export(new, step)
+        history.append_and_compact(new.drop("resume_from"), step, distinct=True)
+
+    return start(read_stream(spark, pages, feeds.PAGES, options), load, options)
+
+
+def _enrichment(spark: SparkSession, store: str) -> Callable[[DataFrame], DataFrame]:
+    artists, tags = read_table(spark, store, "artists"), read_table(spark, store, "artist_tags")
+    artist_side = StaticSide(artist_profiles(artists, tags), "artist_mbid")
+    track_side = StaticSide(track_profiles(read_table(spark, store, "tracks")), "track_mbid")
+    return lambda plays: enriched_columns(artist_side.joined_to(track_side.joined_to(plays)))

@@ -1,15 +1,18 @@
-"""The tables that the streaming jobs keep under their ``output`` folder. Call ``read`` on one."""
+"""The tables that the streaming jobs keep under their ``output`` folder. Call ``read`` on one.
+
+Only the stream that writes a table needs to give its number of ``buckets``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from playledger.schemas import DOUBLE, FLAG, LONG, PLAYS, TEXT, columns
-from playledger.sources.table import KeyedTable, Table
+from playledger.sources.table import KeyedTable, MonthlyTable, Table, bucket
 
 
-def unique_plays(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/unique_plays", PLAYS)
+def unique_plays(spark: SparkSession, output: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{output}/unique_plays", PLAYS)
 
 
 def enriched_plays(spark: SparkSession, output: str) -> Table:
@@ -27,8 +30,10 @@ def enriched_plays(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/enriched_plays", schema)
 
 
-def artist_queue(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/artist_queue", columns(artist_mbid=TEXT, artist_name=TEXT))
+def artist_queue(spark: SparkSession, output: str, buckets: int = 1) -> Table:
+    schema = columns(artist_mbid=TEXT, artist_name=TEXT)
+    split_by = bucket("concat_ws(' ', artist_mbid, artist_name)", buckets)
+    return Table(spark, f"{output}/artist_queue", schema, split_by)
 
 
 def monthly_plays(spark: SparkSession, output: str) -> Table:
@@ -40,14 +45,14 @@ def genre_shares(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/genre_shares", schema)
 
 
-def track_totals(spark: SparkSession, output: str) -> KeyedTable:
+def track_totals(spark: SparkSession, output: str, buckets: int = 1) -> KeyedTable:
     schema = columns(
         user_id=LONG, track_mbid=TEXT, my_playcount=LONG, my_listen_duration=LONG, last_utc=LONG
     )
-    return KeyedTable(spark, f"{output}/track_totals", schema, ["user_id", "track_mbid"])
+    return KeyedTable(spark, f"{output}/track_totals", schema, ["user_id", "track_mbid"], buckets)
 
 
-def artist_changes(spark: SparkSession, output: str) -> KeyedTable:
+def artist_changes(spark: SparkSession, output: str, buckets: int = 1) -> KeyedTable:
     schema = columns(user_id=LONG, time_utc=LONG, from_artist=TEXT, to_artist=TEXT)
     key = ["user_id", "time_utc", "to_artist"]
-    return KeyedTable(spark, f"{output}/artist_changes", schema, key)
+    return KeyedTable(spark, f"{output}/artist_changes", schema, key, buckets)

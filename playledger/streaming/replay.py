@@ -12,8 +12,7 @@ from playledger.session import new_workspace
 from playledger.sources.folders import Folder
 from playledger.streaming.runtime import StreamOptions
 
-# Each partition of the state is a database of its own, so small inputs should not get many.
-_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+_BYTES_PER_BUCKET = 1 << 30
 
 
 def replay(
@@ -31,9 +30,7 @@ def replay(
     options = StreamOptions(
         checkpoint=f"{workspace}/checkpoint",
         files_per_batch=math.ceil(len(landed.names()) / batches),
-        state_partitions=max(
-            spark.sparkContext.defaultParallelism, landed.size_bytes() // _BYTES_PER_STATE_PARTITION
-        ),
+        buckets=1 + landed.size_bytes() // _BYTES_PER_BUCKET,
     )
     query = job(spark, arrivals, *locations, options)
     try:

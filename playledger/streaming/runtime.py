@@ -1,34 +1,28 @@
-"""What all streaming jobs share: their source, trigger, state store and exactly-once sink."""
+"""What all streaming jobs share: their source, their trigger and their memory of earlier batches.
+
+A repeat can be years late, so no watermark could ever let state go. The streams therefore keep
+what they have seen in tables, of which a batch reads only the partitions that it touches. Each
+batch is an ordinary batch job: copies merge before they are shuffled, and hot keys are split.
+"""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger import schemas
-from playledger.session import snapshot
-from playledger.sources.table import KeyedTable, Table
+from playledger.operators.plays import PLAY_KEY
+from playledger.session import cached, snapshot
+from playledger.sources.folders import Folder
+from playledger.sources.table import MonthlyTable
 from playledger.sources.versions import Step
 
-# State is kept on the executors' disks rather than in their heaps, and each batch adds only its
-# changes to the checkpoint.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# With no more partitions than this, waiting for a busy one costs less than a pass through Arrow.
-FEW_PARTITIONS = 16
-
-_STARTING = threading.Lock()
+_PLAY_KEYS = schemas.columns(**dict.fromkeys(PLAY_KEY, schemas.LONG))
 
 
 @dataclass(frozen=True)
@@ -37,14 +31,14 @@ class StreamOptions:
 
     ``checkpoint`` is a shared folder of its own. A batch takes up to ``files_per_batch`` files.
     With an ``interval``, such as ``"1 minute"``, the stream keeps running; without one it stops
-    when it has caught up. ``state_partitions`` is fixed at the first start, so size it for the
-    history to come.
+    when it has caught up. Tables that are looked up by listener or artist are split into
+    ``buckets``, which is fixed at the first start.
     """
 
     checkpoint: str
     files_per_batch: int = 1000
     interval: str | None = None
-    state_partitions: int | None = None
+    buckets: int = 64
 
 
 class StaticSide:
@@ -54,11 +48,26 @@ class StaticSide:
         self._whole = snapshot(rows)
         self._key = key
 
-    def for_batch(self, batch: DataFrame) -> DataFrame:
-        """All of a small side. A large one is cut down to the batch's keys before any shuffle."""
+    def joined_to(self, batch: DataFrame, how: str = "left") -> DataFrame:
+        """Broadcast a small side. Cut a large one down to the batch's keys before the shuffle.
+
+        There, a key gets one lane for each partition's worth of the batch's rows that it holds.
+        """
         if self._whole.is_small():
-            return self._whole.for_join()
-        return snapshot(batch.select(self._key).distinct()).thin(self._whole.rows, self._key)
+            return batch.join(self._whole.for_join(), self._key, how)
+        keys = snapshot(batch.groupBy(self._key).count(), total=F.sum("count"))
+        partitions = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lanes = F.ceil(F.col("count") * partitions / (keys.measures["total"] or 1)).alias("lanes")
+        # Fewer keys than there are partitions can have more than one lane.
+        hot = F.broadcast(keys.rows.select(F.col(self._key).alias("hot"), lanes).where("lanes > 1"))
+
+        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+            counted = rows.join(hot, F.expr(f"{self._key} <=> hot"), "left").fillna({"lanes": 1})
+            return counted.selectExpr(*rows.columns, f"{lane} AS lane")
+
+        side = in_lanes(keys.thin(self._whole.rows, self._key), "explode(sequence(0, lanes - 1))")
+        spread = in_lanes(batch, "pmod(xxhash64(*, spark_partition_id()), lanes)")
+        return spread.join(side, [self._key, "lane"], how).drop("lane")
 
 
 def read_stream(spark: SparkSession, path: str, name: str, options: StreamOptions) -> DataFrame:
@@ -67,70 +76,43 @@ def read_stream(spark: SparkSession, path: str, name: str, options: StreamOption
     return reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(path)
 
 
-def without_local_copies(stream: DataFrame, options: StreamOptions) -> DataFrame:
-    """Drop the copies of a row that lie close together, ahead of a stateful deduplication.
+def fixed_buckets(spark: SparkSession, output: str, options: StreamOptions) -> int:
+    """The number of buckets that the tables under ``output`` were first written with."""
+    folder = Folder(spark, output)
+    if not folder.has("_buckets"):
+        folder.publish_text("_buckets", str(options.buckets))
+    return int(folder.read_text("_buckets"))
 
-    In a batch job Spark merges copies before it shuffles them. In a stream it does not, so all
-    copies of one much repeated row queue up at one partition of the state while the others idle.
-    """
-    partitions = stream.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    if int(options.state_partitions or partitions) <= FEW_PARTITIONS:
-        return stream
 
-    def distinct(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(chunk.schema).to_batches()
+@contextmanager
+def first_copies(plays: DataFrame, memory: str, step: Step) -> Iterator[DataFrame]:
+    """The distinct ``plays`` whose ``PLAY_KEY`` no earlier batch left in the table at ``memory``.
 
-    return stream.mapInArrow(distinct, stream.schema)
+    The keys are added after the block, so a batch that is handed over again yields the same plays
+    until all that the block does with them has taken effect.
+    """
+    seen = MonthlyTable(plays.sparkSession, memory, _PLAY_KEYS)
+    with cached(seen.unseen(plays.distinct(), PLAY_KEY)) as new:
+        yield new
+        seen.append_and_compact(new.select(*PLAY_KEY), step)
 
 
 def start(
-    stream: DataFrame,
-    sink: Table | KeyedTable,
-    write: Callable[[DataFrame, Step], object],
-    options: StreamOptions,
-    mode: str = "append",
+    stream: DataFrame, write: Callable[[DataFrame, Step], object], options: StreamOptions
 ) -> StreamingQuery:
-    """Call ``write(batch, step)`` for each batch that has not reached ``sink`` yet.
+    """Call ``write(batch, step)`` for each batch.
 
-    ``write`` must change ``sink`` last, with ``once=step``. Spark hands over a batch again after a
+    ``write`` must make every change with ``once=step``. Spark hands over a batch again after a
     stop, and the step is what keeps it from counting twice.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        step = Step(f"stream {query_id}", number)
-        if sink.includes(step):
-            # Stateful operators commit their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            # A stream's own session may not adapt its plans. The caller's can split hot keys.
-            write(schemas.no_rows(spark, batch.schema).union(batch), step)
-
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        # A stream's own session may not adapt its plans. The caller's can split hot keys.
+        write(schemas.no_rows(spark, batch.schema).union(batch), Step(f"stream {query_id}", number))
+
+    writer = stream.writeStream.foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", f"{options.checkpoint}/progress")
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    settings = dict(_STATE_STORE)
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _while_starting(spark, settings):
-        return writer.trigger(**trigger).start()
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    with _STARTING:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    return writer.trigger(**trigger).start()

@@ -1,8 +1,7 @@
 """Streams that keep counts current.
 
-A play counts in its own month and only once, even if it or its repeat is years late. No
-watermark can allow for that, so the state remembers each play, as three numbers: its listener,
-its time and its fingerprint.
+A play counts in its own month and only once, even if it or its repeat is years late. So each
+stream remembers every play as three numbers: its listener, its time and its fingerprint.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.functions.calendar import month_of, month_text
 from playledger.functions.measures import metalness
-from playledger.operators.charts import count_by_month
 from playledger.operators.enrich import track_durations
 from playledger.operators.listeners import count_tracks, with_listen_duration
-from playledger.operators.plays import PLAY_KEY, fingerprint, with_fingerprint
+from playledger.operators.plays import PLAY_KEY, fingerprint, timed_plays, with_fingerprint
 from playledger.session import cached
 from playledger.sources import logs
 from playledger.sources.logs import DEFAULT_FEED, DEFAULT_MAX_DAYS
@@ -26,9 +24,10 @@ from playledger.streaming import outputs
 from playledger.streaming.runtime import (
     StaticSide,
     StreamOptions,
+    first_copies,
+    fixed_buckets,
     read_stream,
     start,
-    without_local_copies,
 )
 
 
@@ -36,9 +35,13 @@ def stream_monthly(
     spark: SparkSession, plays: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep the plays per calendar month current in ``outputs.monthly_plays``."""
-    counts = count_by_month(_new_plays(spark, plays, options))
     sink = outputs.monthly_plays(spark, output)
-    return start(counts.withColumn("month", month_text()), sink, sink.replace, options, "complete")
+
+    def add(batch: DataFrame, step: Step) -> None:
+        with first_copies(batch, f"{output}/monthly_plays_seen", step) as new:
+            sink.rewrite(lambda counts: _plus(counts, new, plays="true"), once=step)
+
+    return start(_keyed_plays(spark, plays, options), add, options)
 
 
 def stream_track_totals(
@@ -48,15 +51,21 @@ def stream_track_totals(
 
     A batch writes only the totals that it changed. Durations come from ``store``.
     """
-    counts = count_tracks(_new_plays(spark, plays, options, "track_mbid"))
     durations = StaticSide(track_durations(read_table(spark, store, "tracks")), "track_mbid")
-    sink = outputs.track_totals(spark, output)
+    sink = outputs.track_totals(spark, output, fixed_buckets(spark, output, options))
 
-    def upsert(changed: DataFrame, step: Step) -> None:
-        with cached(changed):
-            sink.upsert(with_listen_duration(changed, durations.for_batch(changed)), step)
+    def upsert(batch: DataFrame, step: Step) -> None:
+        with first_copies(batch, f"{output}/track_totals_seen", step) as new:
+            added, earlier = sink.beside(count_tracks(new))
+            totals = (
+                added.union(earlier.select(*added.columns))
+                .groupBy("user_id", "track_mbid")
+                .agg(F.expr("sum(my_playcount) my_playcount"), F.expr("max(last_utc) last_utc"))
+            )
+            sink.upsert(with_listen_duration(durations.joined_to(totals)), step)
 
-    return start(counts, sink, upsert, options, "update")
+    arriving = _keyed_plays(spark, plays, options, "track_mbid").where("track_mbid IS NOT NULL")
+    return start(arriving, upsert, options)
 
 
 def stream_genre_share(
@@ -68,38 +77,36 @@ def stream_genre_share(
     max_days: int = DEFAULT_MAX_DAYS,
 ) -> StreamingQuery:
     """Keep the genre's monthly share of enriched log events current in ``outputs.genre_shares``."""
-    lines = logs.select_feed(read_stream(spark, log, "log_lines", options), feed)
-    # Events are told apart by their content, and bad lines by their id so that each is reported.
-    first_copies = (
-        logs.parse_log(lines, logs.ENRICHED_LOG, max_days)
-        .withColumn("line_id", F.expr("IF(reason IS NULL, NULL, line_id)"))
-        .withColumn("fingerprint", fingerprint(*logs.ENRICHED_LOG.fields))
-        .select(*PLAY_KEY, "line_id", "is_metal", "reason", "line")
-        .transform(without_local_copies, options)
-        .dropDuplicates([*PLAY_KEY, "line_id"])
-    )
     sink = outputs.genre_shares(spark, output)
+    share = metalness(F.col("metal_plays"), F.col("plays"))
 
     def add(batch: DataFrame, step: Step) -> None:
-        with cached(batch):
-            logs.quarantine_lines(batch, output)
-            sink.rewrite(lambda shares: _with_events(shares, logs.events(batch)), once=step)
+        with cached(logs.parse_log(batch, logs.ENRICHED_LOG, max_days)) as parsed:
+            logs.quarantine_lines(parsed, output)
+            events = logs.events(parsed).select(
+                "user_id", "time_utc", fingerprint(*logs.ENRICHED_LOG.fields), "is_metal"
+            )
+            with first_copies(events, f"{output}/genre_shares_seen", step) as new:
+                counts = _plus(sink.read(), new, plays="true", metal_plays="is_metal")
+                sink.replace(counts.select("*", share), step)
 
-    return start(first_copies, sink, add, options)
+    lines = logs.select_feed(read_stream(spark, log, "log_lines", options), feed)
+    return start(lines, add, options)
 
 
-def _new_plays(spark: SparkSession, plays: str, options: StreamOptions, *columns: str) -> DataFrame:
-    arriving = with_fingerprint(read_stream(spark, plays, "plays", options))
-    narrow = arriving.select(*PLAY_KEY, *columns)
-    return without_local_copies(narrow, options).dropDuplicates(PLAY_KEY)
+def _keyed_plays(
+    spark: SparkSession, plays: str, options: StreamOptions, *columns: str
+) -> DataFrame:
+    arriving = timed_plays(read_stream(spark, plays, "plays", options))
+    return with_fingerprint(arriving).select(*PLAY_KEY, *columns)
 
 
-def _with_events(shares: DataFrame, events: DataFrame) -> DataFrame:
-    added = events.select(month_text(month_of()), F.lit(1), F.expr("IF(is_metal, 1, 0)"))
+def _plus(counts: DataFrame, new: DataFrame, **conditions: str) -> DataFrame:
+    """Monthly ``counts``, each raised by the number of ``new`` plays that meet its condition."""
+    added = new.groupBy(month_of()).agg(*(F.count_if(F.expr(c)) for c in conditions.values()))
     return (
-        shares.select("month", "plays", "metal_plays")
-        .union(added)
+        counts.select("month", *conditions)
+        .union(added.withColumn("month", month_text()))
         .groupBy("month")
-        .agg(F.expr("sum(plays) AS plays"), F.expr("sum(metal_plays) AS metal_plays"))
-        .select("*", metalness(F.col("metal_plays"), F.col("plays")))
+        .agg(*(F.sum(name).alias(name) for name in conditions))
     )

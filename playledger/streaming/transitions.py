@@ -5,7 +5,8 @@ A late play can land between any two earlier ones, so all of a listener's *steps
 through a single task whenever that listener plays anything, so they are kept in tables instead.
 
 A batch does not read them all. A step's neighbour lies in the same month, or is the first or last
-step of another month. So it reads its own months, and a smaller table of those month ends.
+step of another month. So it reads its own months and a smaller table of those month ends, and of
+both only the buckets of its own listeners.
 """
 
 from __future__ import annotations
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger import schemas
-from playledger.functions.calendar import month_of
+from playledger.functions.calendar import month_of, month_text
 from playledger.operators.joins import look_up
 from playledger.operators.plays import timed_plays
 from playledger.operators.sequence import artist_steps, with_previous
 from playledger.session import materialize, run_together, snapshot
-from playledger.sources.table import MAX_PARTS, MonthlyTable, Table, one_of
+from playledger.sources.table import Table, bucket, one_of
 from playledger.sources.versions import Step
 from playledger.streaming import outputs
-from playledger.streaming.runtime import StreamOptions, read_stream, start
+from playledger.streaming.runtime import StreamOptions, fixed_buckets, read_stream, start
 
 _STEPS = schemas.columns(user_id=schemas.LONG, time_utc=schemas.LONG, artist_name=schemas.TEXT)
 _STEP = "struct(time_utc, artist_name)"
@@ -33,24 +34,28 @@ def stream_transitions(
     spark: SparkSession, plays: str, output: str, options: StreamOptions
 ) -> StreamingQuery:
     """Keep ``outputs.artist_changes`` current, correcting the changes around late plays."""
-    changes = outputs.artist_changes(spark, output)
-    steps = MonthlyTable(spark, f"{output}/artist_steps", _STEPS)
-    ends = Table(spark, f"{output}/month_ends", _STEPS)
+    buckets = fixed_buckets(spark, output, options)
+    by_listener = bucket("user_id", buckets)
+    by_month_and_listener = F.concat_ws("-", month_text(month_of()), by_listener)
+    changes = outputs.artist_changes(spark, output, buckets)
+    steps = Table(spark, f"{output}/artist_steps", _STEPS, by_month_and_listener, _STEPS.names)
+    ends = Table(spark, f"{output}/month_ends", _STEPS, by_listener, _STEPS.names)
 
     def update(batch: DataFrame, step: Step) -> None:
-        arrived = snapshot(artist_steps(batch), months=F.collect_set(steps.month))
-        known = steps.read(one_of(arrived.measures["months"])).union(ends.read())
+        touched = {"steps": F.collect_set(steps.split_by), "ends": F.collect_set(ends.split_by)}
+        arrived = snapshot(artist_steps(batch), **touched)
+        known = steps.read(one_of(arrived.measures["steps"]))
+        known = known.union(ends.read(one_of(arrived.measures["ends"])))
         context, _, _ = run_together(
             spark,
             lambda: materialize(_with_context(arrived.rows, known)),
-            lambda: steps.append(arrived.rows, step),
-            lambda: ends.append(_month_ends(arrived.rows), step),
+            lambda: steps.append_and_compact(arrived.rows, step, fold=lambda rows: rows.distinct()),
+            lambda: ends.append_and_compact(_month_ends(arrived.rows), step, fold=_month_ends),
         )
-        ends.compact(_month_ends, above=MAX_PARTS)
         changes.upsert(_corrections(context), step)
 
     arriving = timed_plays(read_stream(spark, plays, "plays", options)).select(*_STEPS.names)
-    return start(arriving, changes, update, options)
+    return start(arriving, update, options)
 
 
 def _month_ends(steps: DataFrame) -> DataFrame:

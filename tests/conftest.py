@@ -4,6 +4,7 @@ import threading
 import pytest
 
 from playledger.session import build_session
+from playledger.sources.table import Table
 from playledger.sources.versions import Versions
 from tests.awkward import write_awkward_tables
 from tests.support import Stopped, write_tables
@@ -20,6 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -29,13 +31,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +81,16 @@ def stop_at(monkeypatch):
 
     monkeypatch.setattr(Versions, "publish", publish_or_stop)
     return lambda location, publication=1: countdowns.update({location: publication})
+
+
+@pytest.fixture
+def opened(monkeypatch):
+    """Gathers the paths of all parts that tables hand to Spark for reading."""
+    paths, scan = [], Table._scan
+
+    def recording_scan(table, parts):
+        paths.extend(map(table.versions.path_of, parts))
+        return scan(table, parts)
+
+    monkeypatch.setattr(Table, "_scan", recording_scan)
+    return paths

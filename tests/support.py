@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -64,6 +65,15 @@ def play(time, artist=None, track=None, **others):
     return {"time_utc": time, "artist_name": artist, "track_name": track, **others}
 
 
+def page(*entries, user_id=1):
+    """A landed page with an entry for each pair of time and artist."""
+    body = [
+        {"date": {"uts": str(time)}, "artist": {"content": artist}, "album": {}}
+        for time, artist in entries
+    ]
+    return {"user_id": user_id, "body": json.dumps(body)}
+
+
 def rows_of(result, *columns):
     """A DataFrame's rows as sorted tuples."""
     table = (result.select(*columns) if columns else result).toArrow()

@@ -22,7 +22,7 @@ def test_a_job_and_then_a_query_on_its_store(spark, tmp_path):
 def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path):
     write_table(tmp_path / "in", "plays", [play(1), play(1)])
     locations = f"--plays {tmp_path}/in --output {tmp_path} --checkpoint {tmp_path}/checkpoint"
-    main(f"stream stream_monthly {locations} --state-partitions 1".split(), spark)
+    main(f"stream stream_monthly {locations} --buckets 1".split(), spark)
     assert rows_of(outputs.monthly_plays(spark, str(tmp_path)).read()) == [("1970-01", 1)]
 
 

@@ -15,7 +15,6 @@ from playledger.sources import logs
 from playledger.sources import responses as feeds
 from playledger.sources.lookups import read_lookup, write_lookup
 from playledger.sources.quarantine import read_quarantine
-from playledger.sources.versions import Versions
 from tests import support
 from tests.support import RECEIVED, frame, play, rows_of, write_tables
 
@@ -111,8 +110,7 @@ def test_the_lines_of_both_layouts(spark, tmp_path):
 def test_each_listeners_lines_run_newest_first_across_files(spark, awkward_dir, tmp_path):
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exports.export_play_log(spark, awkward_dir, str(tmp_path))
-    (folder,) = Versions(spark, str(tmp_path)).current_paths()
-    files = sorted(Path(folder).glob("part-*"))
+    files = sorted(tmp_path.glob("export-*"))
     lines = [line.split() for file in files for line in file.read_bytes().splitlines()]
     order = [(int(words[0]), -int(words[3].removeprefix(b"time_utc="))) for words in lines]
     assert len(files) > 1

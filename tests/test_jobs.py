@@ -3,12 +3,14 @@
 import json
 from functools import partial
 from pathlib import Path
+from zlib import crc32
 
 import pytest
 
 from playledger.functions.calendar import epoch_of
-from playledger.jobs import dashboards, exports, genres, history, indexing, metadata
+from playledger.jobs import dashboards, exports, genres, history, indexing, metadata, panels
 from playledger.jobs.sync import sync
+from playledger.operators import polls
 from playledger.plans import charts
 from playledger.session import run_together
 from playledger.sources.logs import read_log
@@ -26,6 +28,7 @@ from tests.support import (
     Stopped,
     final_plan,
     frame,
+    page,
     play,
     rows_of,
     write_table,
@@ -35,14 +38,6 @@ from tests.support import (
 SYNCED = ("plays", "artists", "artist_tags", "similar_artists", "tracks")
 
 
-def page(*entries, user_id=1):
-    body = [
-        {"date": {"uts": str(time)}, "artist": {"content": artist}, "album": {}}
-        for time, artist in entries
-    ]
-    return {"user_id": user_id, "body": json.dumps(body)}
-
-
 def store_with(spark, folder, plays):
     Store(spark, f"{folder}/store").history.replace(frame(spark, "plays", plays))
     return f"{folder}/store"
@@ -85,8 +80,10 @@ def test_a_rewind_empties_whole_months_and_leaves_earlier_ones_in_place(spark, t
     history.rewind_history(spark, store, cutoff)
     assert rows_of(scan_plays(spark, store), "time_utc") == [(time,) for time in times[:3]]
     assert january in versions.current().parts
-    unused = {Path(folder).name for folder in versions.unused_folders()}
-    assert len(unused) == 3 and {"part=2014-02", "part=2014-05"} < unused
+    whole_folder = spark.read.parquet(versions.location, recursiveFileLookup=True)
+    assert rows_of(whole_folder) == rows_of(scan_plays(spark, store))
+    retired = {folder.name for folder in Path(versions.location, "_retired").rglob("part=*")}
+    assert retired == {"part=2014-02", "part=2014-05"}
 
 
 def test_only_months_that_may_hold_repeats_are_deduplicated(spark, tmp_path):
@@ -190,6 +187,138 @@ def test_a_sync_stopped_at_any_stage_ends_like_an_unbroken_one(spark, awkward_di
     assert set(second[1][0]) == set(first[1][0])
 
 
+def test_a_later_sync_opens_only_the_months_of_its_increment(spark, tmp_path, opened):
+    months = [epoch_of(2014, month) for month in range(1, 7)]
+    store = store_with(spark, tmp_path, [play(time, "A", "T") for time in months])
+    sync(spark, write_tables(tmp_path / "first"), store, f"{store}/log")
+    opened.clear()
+    answers = [{"artist_name": "B", "body": '{"name": "B", "mbid": "b"}'}]
+    pages = [page((months[-1], "A"), (months[-1] + 5, "B"))]
+    landed = write_tables(tmp_path / "second", play_pages=pages, artist_responses=answers)
+    sync(spark, landed, store, f"{store}/log")
+    assert {Path(path).name for path in opened if f"{store}/plays" in path} == {"part=2014-06"}
+    assert scan_plays(spark, store).where("artist_mbid = 'b'").count() == 1
+
+
+def test_a_load_after_a_rewind_resumes_at_the_earlier_mark(spark, tmp_path):
+    store = store_with(spark, tmp_path, [play(1, "A")])
+    pages = write_table(tmp_path, "play_pages", [page((10**8, "B"), (10**9, "C"))])
+    load = partial(history.update_history, spark, pages, store)
+    assert (load().count(), load().count()) == (2, 0)
+    history.rewind_history(spark, store, 2)
+    assert load().count() == 2
+
+
+def test_a_plain_reader_sees_exactly_one_export(spark, tmp_path, stop_at):
+    def export(*names):
+        plays = [play(1, name, "T") for name in names] + [play(2)]
+        tables = write_tables(tmp_path / names[0], plays=plays, artists=plays[:-1])
+        exports.export_enriched_log(spark, tables, log)
+        exports.export_lookup(spark, tables, "artists", lookup)
+
+    log, lookup = f"{tmp_path}/log", f"{tmp_path}/lookup"
+    export("A", "B", "C")
+    stop_at(log)
+    with pytest.raises(Stopped):
+        export("D")
+    assert spark.read.text(log).count() == 3
+    export("E", "F")
+    for recursive in False, True:
+        reader = spark.read.option("recursiveFileLookup", recursive)
+        assert reader.text(log).count() == reader.csv(lookup, header=True).count() == 2
+
+
+def test_an_export_leaves_other_files_in_its_folder_alone(spark, tmp_path):
+    tables, notes = write_tables(tmp_path / "tables", plays=[play(1)]), tmp_path / "notes.txt"
+    notes.write_text("mine")
+    for _ in range(2):
+        exports.export_play_log(spark, tables, str(tmp_path))
+    assert notes.read_text() == "mine" and len(list(tmp_path.glob("export-*"))) == 1
+
+
+def test_a_page_with_a_repeated_key_loads_in_a_plain_session(spark, tmp_path):
+    body = page((1, "A"), (2, "B"))["body"].replace('"album"', '"extra": 1, "extra": 2, "album"')
+    session, store = spark.newSession(), f"{tmp_path}/store"
+    history.init_history(session, write_table(tmp_path, "play_pages", [{"body": body}]), store)
+    assert scan_plays(session, store).count() == 2 and read_quarantine(session, store).isEmpty()
+
+
+def test_an_answer_without_a_tag_is_quarantined_once(spark, tmp_path):
+    responses = write_table(tmp_path, "tag_responses", [{"body": '["rock"]'}, {"body": "?"}])
+    for _ in range(2):
+        metadata.ingest_similar_tags(spark, responses, str(tmp_path))
+    rejects = rows_of(read_quarantine(spark, str(tmp_path)), "document_id", "reason")
+    assert rejects == [(1, "no_tag"), (2, "invalid")]
+
+
+def test_tags_added_by_hand_outlast_every_rebuild(spark, tmp_path):
+    carried = [("M", "metal"), ("M", "rock"), ("R", "rock"), ("S", "ska"), ("S", "pop"), ("P", "pop")]
+    tables = write_tables(
+        tmp_path,
+        artists=[{"artist_name": name} for name in "MPRS"],
+        artist_tags=[{"artist_name": name, "tag": tag} for name, tag in carried],
+        tag_overrides=[{"tag": "rock"}],
+    )
+    listed = [{"tag": tag} for tag in ("rock", "ska", "ska", None)]
+    store = trial_store(spark, tables, "artists", "artist_tags")
+    rebuild = partial(genres.rebuild_genre, spark, store, "metal", table_path(tables, "tag_overrides"))
+    expected = [("M", True, 0, 1), ("P", False, None, 0), ("R", True, 3, 1), ("S", True, 3, 1)]
+    for added in write_table(tmp_path / "added", "tag_overrides", listed), None:
+        assert rows_of(rebuild(added), "artist_name", "is_metal", "source", "hand_tags") == expected
+        genres.build_vocabulary(spark, store)
+    by_hand = read_table(spark, store, "genre_tags").where("source = 3")
+    assert rows_of(by_hand, "tag") == [("rock",), ("ska",)]
+    assert genres.label_artists(spark, store, "metal").where("is_metal").count() == 3
+
+
+def test_a_poll_that_lost_a_page_puts_its_listener_on_the_work_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(polls, "_STRETCH_ROWS", 2)
+    landed = [
+        {**page((200, "A"), (200, "A")), "page_no": 1},
+        {**page((400, "A")), "page_no": 1},
+        {**page((300, "A")), "page_no": 4},
+        {"body": "cut off", "page_no": 1},
+        {**page((9, "A"), user_id=2), "page_no": 1},
+    ]
+    store, output = store_with(spark, tmp_path, [play(100)]), f"{tmp_path}/output"
+    audited = history.audit_polls(spark, write_table(tmp_path, "play_pages", landed), store, output)
+    assert rows_of(audited) == [
+        (1, 1, 1, 0, 0, 1, None),
+        (2, 1, 2, 0, 2, 2, 200),
+        (4, 1, 1, 1, 0, 0, 400),
+        (5, 2, 1, 0, 0, 1, None),
+    ]
+    assert rows_of(history.read_refetch_list(spark, output)) == [(1, 200)]
+
+
+def test_a_rerun_replaces_only_the_panels_of_its_listeners(spark, tmp_path):
+    def refresh(year, listeners):
+        plays = [play(epoch_of(year), "A", "T", user_id=user) for user in range(1, 40)]
+        tables = write_tables(tmp_path / str(year), plays=plays)
+        return panels.listener_dashboards(spark, tables, "a", str(tmp_path), listeners)
+
+    def years(user):
+        stored = panels.read_listener_panels(spark, str(tmp_path), user)
+        assert len({Path(file).parent for file in stored.inputFiles()}) == 1
+        return rows_of(stored.where("panel = 'listening_years'"), "period")
+
+    refresh(2013, None)
+    assert rows_of(refresh(2014, [1]).select("user_id").distinct()) == [(1,)]
+    same_bucket = next(user for user in range(2, 40) if crc32(b"%d" % user) % 16 == crc32(b"1") % 16)
+    assert (years(1), years(2), years(same_bucket)) == ([("2014",)], [("2013",)], [("2013",)])
+
+
+def test_index_dashboards_are_refreshed_without_the_raw_lines(spark, awkward_dir, tmp_path):
+    log, output = table_path(awkward_dir, "log_lines"), str(tmp_path)
+    first = rows_of(panels.index_dashboards(spark, log, awkward_dir, "Quorvane", output))
+    indexed = indexing.index_play_log(spark, log, output)
+    assert indexed.count() == indexed.select("line_id").distinct().count()
+    panels.refresh_index_dashboards(spark, awkward_dir, "Quorvane", output, index="main")
+    for index in {row[0] for row in first} | {"main"}:
+        stored = rows_of(panels.read_index_panels(spark, output, index))
+        assert stored and stored == [row for row in first if row[0] == index]
+
+
 def test_a_sync_can_start_at_a_time_and_skip_metadata(spark, tmp_path):
     entry = {"date": {"uts": "60"}, "artist": {"content": "Late"}, "name": "T", "album": {}}
     tables = write_tables(

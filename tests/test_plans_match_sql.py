@@ -7,11 +7,14 @@ import pytest
 
 from playledger.plans.catalog import all_queries
 from playledger.plans.estimates import approx_heavy_tracks
+from playledger.plans.history import preview_with_artist
 from tests.support import assert_same_rows, duck, rows_of
 
 
 def _has_sql(query):
     """The other queries are tested against brute force or on held-out rows."""
+    if query is preview_with_artist:
+        return False
     area = query.__module__.rpartition(".")[2]
     return area not in ("graphs", "estimates", "learning") or query is approx_heavy_tracks
 

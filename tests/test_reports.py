@@ -1,6 +1,7 @@
 """Cases worked out by hand, for the rules that the charts and rankings follow."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from playledger.functions.measures import track_length
 from playledger.operators import genres, sequence
 from playledger.operators.enrich import with_duration
 from playledger.operators.plays import distinct_plays
-from playledger.operators.suggestions import suggest_similar
+from playledger.operators.suggestions import best_unheard, suggest_similar
 from playledger.plans import charts, history, metadata, rankings
 from playledger.plans.genres_sql import TAG_COOCCURRENCE
+from playledger.plans.history_sql import PLAYS_WITH_ARTIST
 from playledger.plans.listeners_sql import (
     LISTENING_SESSIONS,
     PLAY_NEIGHBOURS,
@@ -105,6 +107,12 @@ def test_the_preview_looks_past_a_flood_of_repeats(spark, tmp_path):
     assert rows_of(history.preview_with_artist(spark, tables, 2), "time_utc") == [(2,), (9,)]
 
 
+def test_the_preview_shows_different_plays_with_their_artists(spark, any_tables):
+    shown = rows_of(history.preview_with_artist(spark, any_tables))
+    possible = set(fetch(any_tables, PLAYS_WITH_ARTIST))
+    assert set(shown) <= possible and len(set(shown)) == len(shown) == min(100, len(possible))
+
+
 def test_a_vocabulary_has_two_hops_and_an_override_spares_a_keyword_tag(spark):
     carried = [("Doom Metal", "metal", "rock"), ("rock", "pop"), ("pop", "dance")]
     rows = [{"artist_name": str(at), "tag": tag} for at, tags in enumerate(carried) for tag in tags]
@@ -125,11 +133,11 @@ def test_tag_pairs_do_not_depend_on_the_block_size(spark, sample_dir):
     assert_same_rows(rows_of(pairs), fetch(sample_dir, TAG_COOCCURRENCE))
 
 
-@pytest.mark.parametrize("hub_links", [0, 50])
-def test_suggestions_are_the_same_by_way_of_hubs(spark, tmp_path, hub_links):
+@pytest.mark.parametrize("hubs", [3, 70])
+def test_suggestions_are_exact_with_any_number_of_hubs(spark, tmp_path, hubs):
     draw = random.Random(2)
     names = [f"artist {number:03}" for number in range(300)]
-    degrees = {name: 200 if place < 3 else 2 for place, name in enumerate(names[:100])}
+    degrees = {name: 200 if place < hubs else 2 for place, name in enumerate(names[:100])}
     links = [
         {"artist_name": source, "similar_artist_name": target}
         for source, degree in degrees.items()
@@ -142,10 +150,30 @@ def test_suggestions_are_the_same_by_way_of_hubs(spark, tmp_path, hub_links):
     ]
     tables = write_tables(tmp_path, plays=plays, similar_artists=links)
     inputs = (read_table(spark, tables, name) for name in ("plays", "similar_artists"))
-    suggested = suggest_similar(*inputs, 10, hub_links)
+    suggested = suggest_similar(*inputs, 10)
     assert_same_rows(rows_of(suggested), fetch(tables, SIMILAR_ARTIST_SUGGESTIONS))
 
 
+def test_weak_links_count_where_they_add_up_to_a_top_place(spark):
+    draw = random.Random(4)
+    links = [(f"a{a}", f"t{t}", draw.randint(2, 9)) for a in range(30) for t in range(a, 900, 17)]
+    links += [(f"a{artist}", "everyone's last", 1) for artist in range(30)]
+    heard = [(user, f"a{artist}", 1 + artist % 2) for user in range(31) for artist in range(user)]
+    expected = []
+    for user in range(31):
+        scores, weights = Counter(), {row[1]: row[2] for row in heard if row[0] == user}
+        for artist, target, strength in links:
+            scores[target] += weights.get(artist, 0) * strength
+        best = sorted((+scores).items(), key=lambda item: (-item[1], item[0]))[:2]
+        expected += [(user, place, *item) for place, item in enumerate(best, start=1)]
+    found = best_unheard(
+        spark.createDataFrame(heard, "user_id long, artist_name string, weight long"),
+        spark.createDataFrame(links, "artist_name string, target string, strength long"),
+        limit=2,
+    )
+    assert rows_of(found) == expected and expected[-2][2] == "everyone's last"
+
+
 @pytest.mark.parametrize("seconds", [1, 1000, 10**10])
 def test_sequences_do_not_depend_on_the_slice_length(spark, awkward_dir, seconds):
     stored = read_table(spark, awkward_dir, "plays")

@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether a job survives a large cluster."""
 
 import re
+from collections import Counter
 from functools import partial
 from types import SimpleNamespace
 
@@ -8,14 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger import session
+from playledger.jobs.history import dedupe_history
 from playledger.operators import enrich
 from playledger.operators.joins import without_match
+from playledger.operators.plays import of_listeners
 from playledger.operators.ranking import leaderboard, with_position_in_group
-from playledger.operators.sequence import artist_changes
+from playledger.operators.sequence import artist_changes, changes_around
 from playledger.plans import charts, graphs, history, listeners, metadata, rankings, streams
 from playledger.plans.inputs import counted_plays
 from playledger.sources import logs
-from playledger.sources.store import read_table
+from playledger.sources.store import read_table, trial_store
+from playledger.streaming.runtime import StaticSide
 from tests.support import final_plan, rows_of, settings
 
 # Makes small inputs behave like large ones: nothing is broadcast, and partitions stay apart.
@@ -56,8 +60,7 @@ def changes_of_artist(spark, data_dir):
     ],
 )
 def test_a_report_reads_the_history_once_and_stays_in_the_jvm(spark, awkward_dir, query):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(query(spark, awkward_dir))
+    plan = final_plan(query(spark, awkward_dir))
     assert plan.count("/plays.parquet") == 1
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
@@ -144,7 +147,46 @@ def test_results_do_not_change_when_nothing_is_small_enough_to_broadcast(
         assert results() == expected
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("hot_key", ["'0'", "NULL"])
+def test_a_stream_spreads_a_hot_artist_over_lanes(spark, as_if_large, monkeypatch, hot_key):
+    monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", 0)
+    key = f"IF(id % 3 = 0, {hot_key}, string(id % 5000)) AS artist_mbid"
+    batch = spark.range(30_000).selectExpr("id", key)
+    side = StaticSide(spark.range(4000).selectExpr("string(id) artist_mbid", "1 n"), "artist_mbid")
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = side.joined_to(batch).withColumn("task", F.spark_partition_id()).collect()
+    assert len(joined) == 30_000 and max(Counter(row.task for row in joined).values()) < 4000
+    assert all((row.n == 1) == (int(row.artist_mbid or 4000) < 4000) for row in joined)
+
+
+def test_neighbours_on_a_deduplicated_store_take_one_large_shuffle(spark, as_if_large, awkward_dir):
+    store = trial_store(spark, awkward_dir, "plays")
+    dedupe_history(spark, store)
+    plan = final_plan(changes_around(counted_plays(spark, store, "artist_name"), "Quorvane"))
+    assert (plan.count("Exchange hash"), plan.count("Window ["), plan.count("FileScan")) == (2, 2, 1)
+
+
+@pytest.mark.parametrize(
+    ("query", "shuffles"), [(charts.plays_by_label_monthly, 6), (charts.hours_by_label_monthly, 10)]
+)
+def test_labels_are_joined_without_a_shuffle_of_their_own(
+    spark, as_if_large, awkward_dir, query, shuffles
+):
+    assert len(re.findall(r"\bExchange ", final_plan(query(spark, awkward_dir)))) == shuffles
+
+
+def test_chosen_listeners_are_pushed_to_the_files(spark, awkward_dir):
+    plan = final_plan(of_listeners(counted_plays(spark, awkward_dir), [1, 2]))
+    assert re.search(r"PushedFilters: \[.*In\(user_id, \[1,2\]\)", plan)
+
+
+def test_a_cluster_on_local_disks_must_name_its_shared_folder(spark):
+    def shared_folder(master):
+        real = {name: getattr(spark.sparkContext, name) for name in ("_jvm", "_jsc", "applicationId")}
+        unset = {"getCheckpointDir": lambda: None, "setCheckpointDir": lambda folder: None}
+        context = SimpleNamespace(master=master, **real, **unset)
+        return session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+    assert shared_folder("local[2]").endswith(spark.sparkContext.applicationId)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder("yarn")

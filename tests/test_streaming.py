@@ -1,18 +1,37 @@
 """A stream that is stopped, killed and restarted still arrives at the batch result."""
 
 import random
+from collections import Counter
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playledger.plans import streams_sql
+from playledger.sources import table
+from playledger.sources.logs import read_log
 from playledger.sources.quarantine import read_quarantine
 from playledger.sources.store import Store, table_path, trial_store
-from playledger.sources.versions import Versions
+from playledger.sources.versions import Step, Versions
 from playledger.streaming import loading, outputs, runtime, totals, transitions
 from playledger.streaming.runtime import StreamOptions
-from tests.support import Stopped, arrow_table, assert_same_rows, fetch, play, rows_of
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    fetch,
+    page,
+    play,
+    rows_of,
+    write_tables,
+)
+
+
+def stream_enriched_log(spark, pages, store, options):
+    return loading.stream_enriched_log(spark, pages, store, f"{store}/log", options)
+
 
 # The job, its input, how many locations it takes after that, its output and the expected rows.
 STREAMS = [
@@ -23,6 +42,13 @@ STREAMS = [
         lambda spark, store: Store(spark, store).history,
         f"FROM plays UNION ALL ({streams_sql.STREAM_PLAYS})",
     ),
+    (
+        stream_enriched_log,
+        "play_pages",
+        1,
+        lambda spark, store: SimpleNamespace(read=lambda: read_log(spark, f"{store}/log")),
+        streams_sql.STREAM_ENRICHED_LOG,
+    ),
     (loading.stream_dedupe, "plays", 1, outputs.unique_plays, streams_sql.STREAM_DEDUPE),
     (loading.stream_enrich, "plays", 2, outputs.enriched_plays, streams_sql.STREAM_ENRICH),
     (
@@ -58,14 +84,12 @@ def arrivals(tmp_path):
 
 
 @pytest.fixture
-def options(tmp_path, monkeypatch):
-    # Merge copies before the shuffle, as a stream with many state partitions does.
-    monkeypatch.setattr(runtime, "FEW_PARTITIONS", 0)
-    return StreamOptions(str(tmp_path / "checkpoint"), files_per_batch=1, state_partitions=2)
+def options(tmp_path):
+    return StreamOptions(str(tmp_path / "checkpoint"), files_per_batch=1, buckets=4)
 
 
-def land(arrivals, table):
-    pq.write_table(table, arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
+def land(arrivals, rows):
+    pq.write_table(rows, arrivals / f"{len(list(arrivals.iterdir()))}.parquet")
 
 
 @pytest.mark.parametrize(
@@ -83,7 +107,7 @@ def test_a_batch_handed_over_again_counts_once(
 
     def publish_and_die(versions, base, parts, step=None):
         publish(versions, base, parts, step)
-        if step is not None and step.number == 1:
+        if step is not None and step.writer.startswith("stream") and step.number == 1:
             raise Stopped
 
     def run():
@@ -101,7 +125,8 @@ def test_a_batch_handed_over_again_counts_once(
     assert_same_rows(rows_of(result), fetch(awkward_dir, expected))
     rejects = rows_of(read_quarantine(spark, store), "document_id")
     assert len(set(rejects)) == len(rejects)
-    assert bool(rejects) == (job in (loading.stream_plays, totals.stream_genre_share))
+    screening = (loading.stream_plays, stream_enriched_log, totals.stream_genre_share)
+    assert bool(rejects) == (job in screening)
 
 
 def test_a_late_play_corrects_the_changes_around_it(spark, arrivals, options, tmp_path):
@@ -124,7 +149,7 @@ def test_steps_stored_by_a_stopped_batch_still_give_their_changes(
     def run():
         transitions.stream_transitions(spark, str(arrivals), output, options).awaitTermination()
 
-    monkeypatch.setattr(transitions, "MAX_PARTS", 1)
+    monkeypatch.setattr(table, "MERGE_AT", 2)
     output, year = str(tmp_path), 365 * 86_400
     land(arrivals, arrow_table("plays", [play(0, "A"), play(2 * year, "B")]))
     run()
@@ -136,25 +161,51 @@ def test_steps_stored_by_a_stopped_batch_still_give_their_changes(
     assert rows_of(outputs.artist_changes(spark, output).read()) == [(1, year, "A", "B")]
 
 
-def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(
-    spark, arrivals, options, tmp_path
-):
+def test_a_flood_of_copies_is_merged_without_state_or_python(spark, arrivals, options, tmp_path):
     land(arrivals, arrow_table("plays", [play(1, "A")] * 5000 + [play(1), play(2, "A")]))
+    land(arrivals, arrow_table("plays", [play(10**9), play(1, "A"), play(0)]))
     query = loading.stream_dedupe(spark, str(arrivals), str(tmp_path), options)
     query.awaitTermination()
-    assert outputs.unique_plays(spark, str(tmp_path)).read().count() == 3
-    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert outputs.unique_plays(spark, str(tmp_path)).read().count() == 5
+    assert not query.lastProgress.stateOperators
 
 
-def test_a_delay_bound_lets_old_state_go(spark, arrivals, options, tmp_path):
-    day = 86_400
-    for times in ([day, day, 2 * day], [2 * day, 100 * day], [100 * day, 99 * day]):
-        land(arrivals, arrow_table("plays", map(play, times)))
-    query = loading.stream_dedupe(spark, str(arrivals), str(tmp_path), options, "30 days")
-    query.awaitTermination()
-    kept = rows_of(outputs.unique_plays(spark, str(tmp_path)).read(), "time_utc")
-    assert kept == [(day,), (2 * day,), (99 * day,), (100 * day,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_batch_looks_for_repeats_only_in_its_own_months(spark, tmp_path, opened):
+    def first_copies(number, *times):
+        rows = [(1, time, 0) for time in times]
+        plays = spark.createDataFrame(rows, "user_id long, time_utc long, fingerprint long")
+        with runtime.first_copies(plays, str(tmp_path), Step("test", number)) as new:
+            return rows_of(new, "time_utc")
+
+    assert first_copies(0, 5, 5, 10**9) == [(5,), (10**9,)]
+    assert first_copies(1, 5, 6) == [(6,)]
+    assert {Path(path).name for path in opened} == {"part=1970-01"}
+
+
+def test_parts_do_not_pile_up_in_a_sink_or_in_the_quarantine(spark, arrivals, options, tmp_path):
+    store, batches = trial_store(spark, write_tables(tmp_path), "plays"), table.MERGE_AT + 2
+    for number in range(batches):
+        pages = [page((number, "A"), (10**9 + number, "B")), {"page_id": 100 + number, "body": "?"}]
+        land(arrivals, arrow_table("play_pages", pages))
+    loading.stream_plays(spark, str(arrivals), store, options).awaitTermination()
+
+    history = Store(spark, store).history
+    months = Counter(Path(part).name for part in history.versions.current().parts[1:])
+    assert months == {"part=1970-01": 3, "part=2001-09": 3}
+    assert len(Versions(spark, f"{store}/_quarantine/play_pages").current().parts) == 3
+    assert (history.read().count(), read_quarantine(spark, store).count()) == (2 * batches, batches)
+
+
+def test_a_batch_of_one_listener_reads_only_that_bucket(spark, arrivals, options, tmp_path, opened):
+    def after(*plays):
+        land(arrivals, arrow_table("plays", plays))
+        transitions.stream_transitions(spark, str(arrivals), output, options).awaitTermination()
+
+    output = str(tmp_path)
+    after(*(play(time, "A", user_id=user) for user in range(20) for time in (1, 10**9)))
+    after(play(2, "B", user_id=7))
+    assert {Path(path).name for path in opened} == {"part=1970-01-2", "part=2"}
+    assert outputs.artist_changes(spark, output).read().count() == 2
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, arrivals, options, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from playledger import schemas
 from playledger.functions.calendar import epoch_of
 from playledger.jobs.setup import create_store
-from playledger.plans import charts
+from playledger.plans import charts, history, rankings
 from playledger.sources.store import Store, read_table, scan_plays, trial_store
 from playledger.sources.table import KeyedTable, Table
 from playledger.sources.versions import Step, Versions
@@ -96,9 +96,10 @@ def test_appended_rows_can_be_read_alone_until_a_rewrite(spark, table):
         table.read_appended(earlier)
 
 
-def test_upserts_replace_and_delete_by_key_across_a_fold(spark, tmp_path):
+def test_upserts_replace_and_delete_by_key_across_a_fold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playledger.sources.table.MERGE_AT", 2)
     schema = schemas.columns(key=schemas.TEXT, value=schemas.INT)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], max_parts=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], buckets=2)
     expected = {}
     for key, value in [("a", 1), ("b", 2), ("a", None), ("b", 3), ("a", 4), ("b", None)]:
         row = [(key, value, value is None)]
@@ -119,10 +120,26 @@ def test_a_time_range_reads_only_its_months(spark, tmp_path):
 
 def test_absurd_times_are_stored_and_found(spark, tmp_path):
     times = [-(2**63), -1, 2**62, 2**63 - 1]
-    history = Store(spark, str(tmp_path)).history
-    history.replace(frame(spark, "plays", map(play, times)))
-    assert rows_of(history.read_range(end=0), "time_utc") == [(times[0],), (-1,)]
-    assert rows_of(history.read_range(start=2**62 + 1), "time_utc") == [(times[3],)]
+    plays = Store(spark, str(tmp_path)).history
+    plays.replace(frame(spark, "plays", map(play, times)))
+    assert rows_of(plays.read_range(end=0), "time_utc") == [(times[0],), (-1,)]
+    assert rows_of(plays.read_range(start=2**62 + 1), "time_utc") == [(times[3],)]
+
+
+def test_reports_leave_out_times_beyond_the_calendar(spark, tmp_path):
+    times = [epoch_of(2014) * unit for unit in (1, 1000, 10**6, -(10**6))]
+    Store(spark, str(tmp_path)).history.replace(frame(spark, "plays", map(play, times)))
+    assert rows_of(rankings.listening_years(spark, str(tmp_path))) == [(2014,)]
+    assert rows_of(charts.plays_monthly(spark, str(tmp_path))) == [("2014-01", 1)]
+
+
+def test_the_latest_plays_come_from_the_last_months_alone(spark, tmp_path, opened):
+    times = [None, *(epoch_of(2014, month) for month in range(1, 13))]
+    Store(spark, str(tmp_path)).history.replace(frame(spark, "plays", map(play, times)))
+    latest = history.latest_plays(spark, str(tmp_path), 2)
+    assert rows_of(latest, "position", "time_utc") == [(1, times[-1]), (2, times[-2])]
+    assert {Path(path).name for path in opened} == {"part=2014-11", "part=2014-12"}
+    assert history.latest_plays(spark, str(tmp_path)).count() == 13
 
 
 def test_creating_a_store_twice_leaves_the_given_rows(spark, awkward_dir, tmp_path):
