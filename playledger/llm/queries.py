@@ -103,7 +103,7 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Write all documents as token records, and give each one's place and checksum as read back."""
     docs, location = _table(spark, data_dir, "documents"), new_workspace(spark)
     token_records.write_token_records(docs, location, tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
-    records = token_records.read_records(token_records.read_index(spark, location), packed=True)
+    records = token_records.read_all_records(spark, location, packed=True)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.llm.batches import BATCH_BYTES, bound_batches, lists_of
+from playledger.llm.batches import BATCH_BYTES, bound_batches, lists_of, releasing_memory
 from playledger.llm.byte_bpe import BatchTokenizer
 from playledger.llm.documents import valid_text
 from playledger.llm.shard_files import (
@@ -80,10 +80,8 @@ def read_index(spark: SparkSession, location: str) -> DataFrame:
 
     ``start`` counts the ids of all earlier records.
     """
-    earlier = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
-    shards = read_manifest(spark, location).withColumn("start", earlier)
     kind = "doc_id long, start long, n_tokens long, path string, offset long, id_bytes long"
-    return among_tasks(shards).mapInArrow(_read_indexes, kind)
+    return _shards(spark, location).mapInArrow(_read_indexes, kind)
 
 
 def shuffled(index: DataFrame, seed: int) -> DataFrame:
@@ -97,8 +95,23 @@ def read_records(index: DataFrame, packed: bool = False) -> DataFrame:
     ``packed`` gives the ids as little-endian unsigned 32-bit integers in one binary value rather
     than as a list. A record whose length or checksums are wrong stops the job.
     """
-    kind = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
-    return index.mapInArrow(partial(_read_records, packed=packed), kind)
+    return index.mapInArrow(partial(_read_records, packed=packed), _record_schema(packed))
+
+
+def read_all_records(spark: SparkSession, location: str, packed: bool = False) -> DataFrame:
+    """:func:`read_records` of the whole index, with one Python process per task rather than two."""
+    return _shards(spark, location).mapInArrow(
+        lambda shards: _read_records(_read_indexes(shards), packed), _record_schema(packed)
+    )
+
+
+def _shards(spark: SparkSession, location: str) -> DataFrame:
+    earlier = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
+    return among_tasks(read_manifest(spark, location).withColumn("start", earlier))
+
+
+def _record_schema(packed: bool) -> str:
+    return f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
 
 
 def _masked_checksum(data: bytes) -> bytes:
@@ -121,7 +134,7 @@ def _write_shard(
         create_file(location, name) as shard,
         create_file(location, f"{name}.idx") as index,
     ):
-        for batch in chain([first], batches):
+        for batch in releasing_memory(chain([first], batches)):
             encoded = tokenizer.encode(batch["text"])
             bounds = encoded.offsets.to_numpy()[1:-1]
             sequences = np.split(encoded.values.to_numpy().astype(id_type), bounds)
