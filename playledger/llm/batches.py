@@ -84,7 +84,7 @@ def owners_of(lists: pa.ListArray) -> np.ndarray:
 
 
 def flat_map_distinct(words: pa.ListArray, expand: ArrayFunction) -> pa.ListArray:
-    """Replace every word by the list that ``expand`` gives for it, asking once per distinct word."""
+    """Replace every word by the list that ``expand`` gives for it, once per distinct word."""
     coded = words.values.dictionary_encode()
     expanded = expand(coded.dictionary).take(coded.indices)
     return pa.ListArray.from_arrays(expanded.offsets.take(words.offsets), expanded.values)

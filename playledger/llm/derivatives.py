@@ -98,8 +98,8 @@ def _derive(
         conversion, text = _record_id("conversion", source), page.text.encode(errors="replace")
         yield _record("conversion", conversion, inherited, "text/plain; charset=utf-8", text)
         inherited["WARC-Concurrent-To"] = conversion
-    metadata = _json({"Container": container, "Envelope": envelope})
-    yield _record("metadata", _record_id("metadata", source), inherited, "application/json", metadata)
+    report = _json({"Container": container, "Envelope": envelope})
+    yield _record("metadata", _record_id("metadata", source), inherited, "application/json", report)
 
 
 def _record(kind: str, record_id: str, inherited: dict, content_type: str, block: bytes) -> dict:

@@ -43,8 +43,8 @@ def chosen_before(place: str, total: str, drawn: str, key: str) -> str:
     the bounds of adjoining groups are one multivariate hypergeometric draw, although every group
     computes its own count without meeting the others.
     """
-    half = "((span.high - span.low) div 2)"
-    draw = hypergeometric("span.high - span.low", half, "span.inside", f"{key}, span.low, span.high")
+    whole, half = "span.high - span.low", "((span.high - span.low) div 2)"
+    draw = hypergeometric(whole, half, "span.inside", f"{key}, span.low, span.high")
     return f"""aggregate(
         sequence(0, int(log2({total}))),
         named_struct('low', 0L, 'high', bigint({total}), 'inside', bigint({drawn}), 'before', 0L),

@@ -140,8 +140,8 @@ class _Subspaces:
                 left = reach[:, None] - (at - np.clip(at, walls[:-1], walls[1:])) ** 2
                 entry, slab = np.nonzero(left >= 0)
                 row, cell, reach = row[entry], cell[entry] * len(walls) + slab, left[entry, slab]
-            copies = rows.take(row).append_column("block", pa.array(np.full(len(row), number, "i4")))
-            yield copies.append_column("cell", pa.array(cell))
+            blocks, cells = pa.array(np.full(len(row), number, np.int32)), pa.array(cell)
+            yield rows.take(row).append_column("block", blocks).append_column("cell", cells)
 
     def links(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that have links there, with their number and their root."""

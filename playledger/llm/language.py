@@ -61,7 +61,8 @@ def train_languages(
     share equally. It keeps every word and n-gram of the sample, so this also bounds its size.
     Copies of a text count once. ``-penalty`` is the natural log frequency of anything unseen.
     """
-    labelled = docs.where("lang IS NOT NULL AND text <> ''").select("lang", valid_text().alias("text"))
+    usable = docs.where("lang IS NOT NULL AND text <> ''")
+    labelled = usable.select("lang", valid_text().alias("text"))
     sample = balanced_sample(labelled, F.col("lang"), F.octet_length("text"), sample_bytes)
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

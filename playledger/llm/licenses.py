@@ -24,7 +24,8 @@ from playledger.llm.license_templates import TEMPLATES, Template
 # After A-Z are lowered: runs of a-z, digits and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_POSTINGS = "map<string, array<struct<template: int, position: int, weight: double, leads: boolean>>>"
+_POSTINGS = """map<string,
+    array<struct<template: int, position: int, weight: double, leads: boolean>>>"""
 _RULES = """array<struct<name: string, label: string,
     phrases: array<struct<position: int, words: array<string>, drift: int>>>>"""
 

@@ -60,8 +60,8 @@ def fit_logistic(
         return weights
     working = np.empty(0, int)
     while True:
-        places = np.append(0, 1 + working)
-        weights[places] = _descend(inputs.dense(working)[rows], truth[rows], weights[places], penalty)
+        places, matrix = np.append(0, 1 + working), inputs.dense(working)[rows]
+        weights[places] = _descend(matrix, truth[rows], weights[places], penalty)
         errors = (truth - inputs.probabilities(weights)) * rows
         gains = np.bincount(inputs.columns, inputs.values * errors[inputs.rows], inputs.width)
         gains = np.where(columns & (weights[1:] == 0), gains - penalty, 0)

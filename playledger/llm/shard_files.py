@@ -49,7 +49,7 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
 
 
 def among_tasks(files: DataFrame) -> DataFrame:
-    """Deal out rows that each stand for a file. They are tiny, so Spark would keep them together."""
+    """Deal out rows that each stand for a file. Spark would keep such tiny rows together."""
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 

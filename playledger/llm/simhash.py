@@ -102,7 +102,7 @@ def _with_keeper(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFram
     """Each row's ``key``, its fingerprint as ``node``, and its group's least key as ``keeper``."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+        return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     keyed = docs.select(document_key("text").alias("key"), "text")
     marked = with_mapped(keyed, "node", "bigint", whole_text().cast("binary"), lambda: fingerprints)

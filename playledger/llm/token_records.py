@@ -76,7 +76,7 @@ def write_token_records(
 
 
 def read_index(spark: SparkSession, location: str) -> DataFrame:
-    """``(doc_id, start, n_tokens, path, offset, id_bytes)`` for each record, from the indexes alone.
+    """``(doc_id, start, n_tokens, path, offset, id_bytes)`` for each record, from the indexes.
 
     ``start`` counts the ids of all earlier records.
     """

@@ -87,7 +87,8 @@ def train_chain(
     allowed = pc.list_flatten(screened["allowed"]).to_numpy().reshape(-1, len(names), folds + 1)
     counted = partial(_counted, features=features)
     kind = "array<struct<feature: int, count: int>>"
-    table = with_mapped(sample, "text", kind, F.col("text"), lambda: counted).toArrow().sort_by("lot")
+    coded = with_mapped(sample, "text", kind, F.col("text"), lambda: counted)
+    table = coded.toArrow().sort_by("lot")
     inputs, fold = _inputs(table["text"].combine_chunks(), len(features)), table["fold"].to_numpy()
 
     weights, accuracy = [], {}
@@ -129,7 +130,7 @@ def _screen(sample: DataFrame, labels: list[str], folds: int, min_z: float) -> D
     set by the z-score of the feature's positive rows under the hypergeometric distribution.
     """
     fits = [f"if(fold = {out}, NULL, {label})" for label in labels for out in range(folds + 1)]
-    tallies = ", ".join(f"struct(double(count({f})) AS rows, double(sum({f})) AS hits)" for f in fits)
+    tallies = ", ".join(f"struct(count({f}) AS rows, sum({f}) AS hits)" for f in fits)
     tallied = F.expr(f"array({tallies}) AS tallies")
     totals = sample.agg(tallied).first()["tallies"]
 

@@ -72,7 +72,7 @@ def read_page(response: Response) -> Page:
         source = body.decode(charset[1] if charset else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         source = body.decode(errors="replace")
-    source = source.removeprefix("﻿")
+    source = source.removeprefix("\ufeff")
     return Page(source) if kind.startswith("text/plain") else parse_html(source)
 
 

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "  spaces   around \n and\twithin  ",
-    "no break   and　 wide    spaces\x85 \x1c ",
-    "ÉCOLE école école İ ß K",
+    "no\u00a0break \u00a0 and\u3000 wide \u2003\u2003 spaces\x85 \x1c ",
+    "ÉCOLE école e\u0301cole İ ß \u212a",
     "日本語のテキスト 🙂🙃 \U0010ffff",
     "nul\x00inside it's they'll",
     "12345 67,8 !!! ---",
@@ -62,7 +62,8 @@ def with_clashes(rows, *more):
 
 def prose(seed, words=60, syllables=("ta", "ren", "os", "mi", "kul", "e", "dor", "an")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def smallest_reachable(nodes, links):

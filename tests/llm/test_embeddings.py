@@ -16,7 +16,7 @@ def expected_groups(rows, min_cosine):
     linked = (units @ units.T >= min_cosine) & np.equal.outer(labels, labels)
     np.fill_diagonal(linked, False)
     groups = smallest_reachable(ids, ids[np.argwhere(linked)])
-    return sorted((n, links, groups[n], n == groups[n]) for n, links in zip(ids, linked.sum(axis=1)))
+    return sorted((n, links, groups[n], n == groups[n]) for n, links in zip(ids, linked.sum(1)))
 
 
 def clustered(length, count):

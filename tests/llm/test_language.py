@@ -20,7 +20,8 @@ def words_of(text):
 
 def features(word, length):
     padded = f" {word} "
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    grams = [padded[at : at + length] for at in range(len(padded) - length + 1)]
+    return grams if length else [word]
 
 
 def plain_identify(counts, text):
@@ -48,7 +49,7 @@ def test_scores_match_a_plain_implementation(spark):
     model = language.train_languages(documents(spark, TRAINING * 2 + unusable))
     assert model.languages == list(SYLLABLES)
 
-    texts = [*ODD_TEXTS, "os", "OS, osos!", "xxrenxx", "qżq", "д", "́", prose(99, 2)]
+    texts = [*ODD_TEXTS, "os", "OS, osos!", "xxrenxx", "qżq", "д", "\u0301", prose(99, 2)]
     docs = with_clashes(documents(spark, texts), "language")
     for row in language.identify_languages(docs, model).collect():
         assert tuple(row.language) == plain_identify(counts, row.text), row.text

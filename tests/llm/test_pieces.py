@@ -81,4 +81,4 @@ def test_odd_ids_repeated_rows_and_extra_columns(spark, model_file):
 
     lists = [(None,), ([],), ([1, 272, 2],), ([272, None, 99_999],), ([258],)]
     rows = pieces.decode_pieces(spark.createDataFrame(lists, "ids array<int>"), model_file)
-    assert [row.decoded for row in rows.collect()] == ["", "", "the", "the ⁇  ⁇ ", "�"]
+    assert [row.decoded for row in rows.collect()] == ["", "", "the", "the ⁇  ⁇ ", "\ufffd"]

@@ -60,7 +60,8 @@ def test_no_link_is_lost_in_chains_and_clouds(spark, max_bits, part_rows):
 
     rows = spark.createDataFrame([(node,) for node in nodes], "node long")
     links = simhash.link_fingerprints(rows, max_bits, part_rows).collect()
-    assert smallest_reachable(nodes, links) == smallest_reachable(nodes, near_pairs(nodes, max_bits))
+    expected = smallest_reachable(nodes, near_pairs(nodes, max_bits))
+    assert smallest_reachable(nodes, links) == expected
 
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):

@@ -15,7 +15,7 @@ from playledger.llm import queries, token_records
 from playledger.llm.byte_bpe import BatchTokenizer
 from tests.llm.corpus import ODD_TEXTS, document_folder, documents, prose, read_rows, with_clashes
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0    　aé…1!", "'s", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000aé…1!", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

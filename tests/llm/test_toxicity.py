@@ -59,7 +59,8 @@ def test_earlier_probabilities_come_from_other_folds(spark):
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["a", None])
     chain = toxicity.train_chain(docs, spark.createDataFrame([], LABELS), ["insult", "toxic"])
-    assert [row.toxicity for row in toxicity.score_categories(docs, chain).collect()] == [(0, 0)] * 2
+    scored = toxicity.score_categories(docs, chain).collect()
+    assert [row.toxicity for row in scored] == [(0, 0)] * 2
     assert toxicity.score_categories(documents(spark, []), chain).collect() == []
 
 

@@ -53,13 +53,14 @@ def derived_from(spark, folder, output):
 def test_each_response_gives_linked_records(spark, tmp_path, pack):
     records = [record("warcinfo", "info", b"software: none"), record("request", "get", b"GET /")]
     for name, (headers, body, _) in RESPONSES.items():
-        records.append(record("response", name, b"HTTP/1.1 200 OK\r\n%b\r\n\r\n%b" % (headers, body), body))
+        block = b"HTTP/1.1 200 OK\r\n%b\r\n\r\n%b" % (headers, body)
+        records.append(record("response", name, block, body))
     crawl = tmp_path / "a crawl"
     crawl.mkdir()
     (crawl / "one.warc").write_bytes(b"".join(map(pack, records)))
     derived = derived_from(spark, crawl, tmp_path / "out")
 
-    found = {(kind, head["WARC-Refers-To"].strip("<>")): (head, block) for kind, head, block in derived}
+    found = {(kind, head["WARC-Refers-To"][1:-1]): (head, block) for kind, head, block in derived}
     assert len(found) == len(derived) == 2 * len(RESPONSES) - 2
     for (kind, name), (head, block) in found.items():
         _, body, text = RESPONSES[name]
@@ -73,7 +74,8 @@ def test_each_response_gives_linked_records(spark, tmp_path, pack):
             assert found["wat", name][0]["WARC-Concurrent-To"] == head["WARC-Record-ID"]
         else:
             envelope = json.loads(block)["Envelope"]
-            assert envelope["Payload-Digest-Valid"] and ("Not-Converted" in envelope) == (text is None)
+            assert envelope["Payload-Digest-Valid"]
+            assert ("Not-Converted" in envelope) == (text is None)
             assert ["WARC-Record-ID", f"<{name}>"] in envelope["WARC-Headers"]
 
     envelope = json.loads(found["wat", "plain"][1])["Envelope"]
@@ -94,8 +96,8 @@ def test_damage_is_reported_and_earlier_records_are_kept(spark, tmp_path):
     derived = derived_from(spark, crawl, tmp_path / "out")
     reports = [json.loads(block) for kind, _, block in derived if kind == "wat"]
     assert sum("Damage" in report for report in reports) == 3
-    checks = [report["Envelope"]["Payload-Digest-Valid"] for report in reports if "Envelope" in report]
-    assert checks == [False, False]
+    envelopes = [report["Envelope"] for report in reports if "Envelope" in report]
+    assert [envelope["Payload-Digest-Valid"] for envelope in envelopes] == [False, False]
 
 
 def test_nulls_repeated_rows_extra_columns_and_no_rows(spark, tmp_path):
@@ -109,6 +111,6 @@ def test_nulls_repeated_rows_extra_columns_and_no_rows(spark, tmp_path):
     assert derivatives.build_derivatives(nothing, f"{tmp_path}/out").collect() == []
 
 
-@pytest.mark.parametrize("opening", ["<!--", "<script>", "<a href='", "<a ", "<", '<a b="c" ', "&#"])
+@pytest.mark.parametrize("opening", ["<!--", "<script>", "<a href='", "<a ", "<", '<a b="" ', "&#"])
 def test_markup_that_never_closes_takes_linear_time(opening):
     assert web_pages.parse_html("seen<p>" + opening * 100_000).text.startswith("seen")
