@@ -1,7 +1,7 @@
 """Refreshing the data behind the three dashboards from the received play log.
 
-Each job parses the log once, computes its panels with the same operators that serve the stored
-history, and replaces one table per panel under ``output``.
+Each job parses one ``feed`` of the log once, of one ``index`` or of all. It computes its panels
+with the operators that serve the stored history, and replaces one table per panel in ``output``.
 """
 
 from __future__ import annotations
@@ -37,14 +37,19 @@ _YEAR_RANKINGS = schemas.columns(
 
 
 def genre_dashboard(
-    spark: SparkSession, log: str, lookup: str, output: str, feed: str = DEFAULT_FEED
+    spark: SparkSession,
+    log: str,
+    lookup: str,
+    output: str,
+    feed: str = DEFAULT_FEED,
+    index: str | None = None,
 ) -> DataFrame:
     """Write the four monthly genre charts, with labels from the CSV artist ``lookup``.
 
     Returns them side by side.
     """
     artists = read_lookup(spark, lookup, schemas.ARTISTS)
-    events = _events(spark, log, feed, "artist_mbid")
+    events = _events(spark, log, feed, index, "artist_mbid")
     monthly = materialize(charts.time_by_label(events, artists, None))
     panels = {name: partial(monthly.select, "month", "is_metal", name) for name in GENRE_CHARTS}
     _write_panels(spark, output, panels)
@@ -52,13 +57,18 @@ def genre_dashboard(
 
 
 def artist_dashboard(
-    spark: SparkSession, log: str, artist: str, output: str, feed: str = DEFAULT_FEED
+    spark: SparkSession,
+    log: str,
+    artist: str,
+    output: str,
+    feed: str = DEFAULT_FEED,
+    index: str | None = None,
 ) -> DataFrame:
     """Write the six panels about one ``artist``.
 
     Returns them one below the other, as ``(panel, item, amount, length, position)``.
     """
-    events = materialize(_events(spark, log, feed, "artist_name", "track_name"))
+    events = materialize(_events(spark, log, feed, index, "artist_name", "track_name"))
     own, changes = run_together(
         spark,
         lambda: materialize(plays_of_artist(events, artist)),
@@ -78,14 +88,14 @@ def artist_dashboard(
 
 
 def year_dashboard(
-    spark: SparkSession, log: str, output: str, feed: str = DEFAULT_FEED
+    spark: SparkSession, log: str, output: str, feed: str = DEFAULT_FEED, index: str | None = None
 ) -> DataFrame:
     """Write each year's artists, ranked by plays and by hours, and the menu of ``years``.
 
     Returns the rankings of all years.
     """
     rankings = _year_rankings(spark, output)
-    events = materialize(_events(spark, log, feed, "artist_name"))
+    events = materialize(_events(spark, log, feed, index, "artist_name"))
     rankings.replace(leaderboards.artists_by_year(events, None))
     # The menu comes last, so that it never offers a year whose rankings are not there yet.
     _write_panels(spark, output, {"years": partial(leaderboards.listening_years, events)})
@@ -102,8 +112,10 @@ def read_year(spark: SparkSession, output: str, year: int) -> DataFrame:
     return _year_rankings(spark, output).read(one_of([year]))
 
 
-def _events(spark: SparkSession, log: str, feed: str, *columns: str) -> DataFrame:
-    lines = logs.select_feed(read_parquet(spark, log, "log_lines"), feed)
+def _events(
+    spark: SparkSession, log: str, feed: str, index: str | None, *columns: str
+) -> DataFrame:
+    lines = logs.select_feed(read_parquet(spark, log, "log_lines"), feed, index)
     return logs.distinct_events(lines, logs.PLAY_LOG, *columns, "duration")
 
 

@@ -88,7 +88,8 @@ def audit_polls(spark: SparkSession, pages: str, store: str, output: str) -> Dat
     with cached(feeds.parse_feed(read_parquet(spark, pages, feeds.PAGES), feeds.PAGES)) as parsed:
         is_bad = "(reason <> 'entries') IS TRUE AS is_bad"
         judged = parsed.selectExpr("page_id", "user_id", "fetched_at", "page_no", is_bad).distinct()
-        audited = materialize(polls.audit_polls(judged, feeds.landed_plays(parsed, "page_id"), marks))
+        plays = feeds.landed_plays(parsed, "page_id")
+        audited = materialize(polls.audit_polls(judged, plays, marks))
     earliest = audited.groupBy("user_id").agg(F.expr("min(refetch_from) AS refetch_from"))
     _refetch_list(spark, output).replace(earliest.dropna())
     return audited

@@ -86,7 +86,8 @@ def ingest_similar_tags(
     """
     with feeds.screened(read_parquet(spark, responses, feeds.TAGS), feeds.TAGS, store) as parsed:
         untagged = parsed.where("reason IS NULL AND tag IS NULL")
-        quarantine(store, feeds.TAGS, untagged.selectExpr("response_id document_id", "'no_tag' reason"))
+        rejects = feeds.rejects(untagged.withColumn("reason", F.lit("no_tag")), feeds.TAGS)
+        quarantine(store, feeds.TAGS, rejects)
         links = with_position(feeds.similar_tag_links(parsed), ["tag_a", "tag_b"], "id")
     Store(spark, store, as_of).table("similar_tags").replace(links)
 

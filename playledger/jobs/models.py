@@ -39,7 +39,8 @@ def train_label_model(spark: SparkSession, store: str, model: str, train_before:
 
     Returns all artists with their role and score. Those labelled later show how good it is.
     """
-    artists = materialize(labels.labelled_artists(read_table(spark, store, "artists"), train_before))
+    stored = read_table(spark, store, "artists")
+    artists = materialize(labels.labelled_artists(stored, train_before))
     artist_tags, examples = read_table(spark, store, "artist_tags"), artists.where("role = 'train'")
     vocabulary = labels.tag_vocabulary(examples, artist_tags)
     slots = vocabulary.count() + 1

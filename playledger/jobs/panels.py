@@ -111,5 +111,5 @@ def _replace(rows: DataFrame, output: str, owner: str, chosen: Sequence | None)
         table.replace(named)
     else:
         others = ~F.col(owner).isin(list(chosen))
-        table.rewrite(lambda stored: stored.where(others).union(named), buckets_of(chosen, _BUCKETS))
+        table.rewrite(lambda old: old.where(others).union(named), buckets_of(chosen, _BUCKETS))
     return _read(rows.sparkSession, output, owner, chosen)

@@ -82,7 +82,9 @@ def _move_nodes(edges: DataFrame, passes: Iterator[int]) -> DataFrame | None:
         lot = next(passes)
         moves = f"""xxhash64({lot}, choice) > xxhash64({lot}, family)
                     AND pmod(xxhash64(node, {lot}), {one_in}) = 0"""
-        moved = current.for_join().selectExpr("node", "degree", f"IF({moves}, choice, family) family")
+        moved = current.for_join().selectExpr(
+            "node", "degree", f"IF({moves}, choice, family) AS family"
+        )
         trial = _judge(edges, moved, total, lot + 1)
         gain = trial.measures["modularity"] - current.measures["modularity"]
         if gain > _NO_GAIN:
@@ -94,7 +96,7 @@ def _move_nodes(edges: DataFrame, passes: Iterator[int]) -> DataFrame | None:
 
 
 def _judge(edges: DataFrame, nodes: DataFrame, total: int, lot: int) -> Snapshot:
-    """Add each node's best ``choice``, and measure the ``modularity`` and the ``restless`` nodes."""
+    """Add each node's best ``choice``, measuring ``modularity`` and the ``restless`` nodes."""
     volumes = nodes.groupBy(F.expr("family AS choice")).agg(F.expr("sum(degree) AS volume"))
     towards = look_up(edges, nodes.selectExpr("node AS other", "family AS choice"), "other")
     weights = (

@@ -59,7 +59,9 @@ def fit_label_model(examples: DataFrame, slots: int) -> LogisticRegressionModel:
         F.expr("CAST(id AS DOUBLE) AS label"), sparse_vector(_NO_TAGS, slots)
     )
     training = examples.selectExpr("CAST(label AS DOUBLE) AS label", "features").union(prior)
-    learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=_UNLIMITED, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=0.003, standardization=False, maxIter=_UNLIMITED, tol=1e-4
+    )
     return learner.fit(training)
 
 

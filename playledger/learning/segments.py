@@ -86,5 +86,7 @@ def _assign(placed: DataFrame, sizes: list[int], lot: str) -> Snapshot:
         as_table=True,
         moved=F.expr("count_if(segment <> before)"),
         sizes=F.array(*(F.expr(f"count_if(segment = {n})") for n in numbers)),
-        drawn=F.expr(f"min_by(struct(user_id, segment), IF(distance > {_SAME}, {waiting_time}, NULL))"),
+        drawn=F.min_by(
+            F.struct("user_id", "segment"), F.expr(f"IF(distance > {_SAME}, {waiting_time}, NULL)")
+        ),
     )

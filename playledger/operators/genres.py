@@ -122,7 +122,10 @@ def with_label_sources(
     reasons = (
         look_up(rows, held, "holder", "inner")
         .groupBy("id")
-        .agg(F.expr("min(source) source"), F.expr("count(DISTINCT IF(by_hand, tag, NULL)) hand_tags"))
+        .agg(
+            F.expr("min(source) AS source"),
+            F.expr("count(DISTINCT IF(by_hand, tag, NULL)) AS hand_tags"),
+        )
     )
     return artists.join(reasons, "id", "left").fillna({"hand_tags": 0})
 

@@ -1,7 +1,7 @@
 """All dashboard panels in one long table, for each *owner* apart: a listener or an index.
 
-A row is ``(owner, panel, period, item, amount, detail, position)``. ``period`` is a month, a year or
-``all``, and ``item`` is a track, an artist, a label or empty. Plays are distinct and timed, and
+A row is ``(owner, panel, period, item, amount, detail, position)``. ``period`` is a month, a year
+or ``all``, and ``item`` is a track, an artist, a label or empty. Plays are distinct and timed, and
 carry their ``owner``. No row depends on the plays of another owner.
 """
 

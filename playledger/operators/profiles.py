@@ -84,5 +84,5 @@ def _median(heard: DataFrame, number: str, name: str) -> DataFrame:
         F.sum("size").over(listener).alias("total"),
     )
     reached = F.col("below") + F.sum("plays").over(Window.partitionBy(*band).orderBy(number))
-    upper_half = values.join(bands, band).withColumn("reached", reached).where("2 * reached >= total")
-    return upper_half.groupBy("user_id").agg(F.min(number).alias(name))
+    running = values.join(bands, band).withColumn("reached", reached)
+    return running.where("2 * reached >= total").groupBy("user_id").agg(F.min(number).alias(name))

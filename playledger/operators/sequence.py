@@ -68,7 +68,8 @@ def changes_around(plays: DataFrame, artist: str, slice_seconds: int = SLICE_SEC
     Only these and the ends of the slices go on to the second window, so the first runs just once.
     """
     within = _within_slice("time_utc", "artist_name")
-    involved = equals_ignoring_case("from_artist", artist) | equals_ignoring_case("to_artist", artist)
+    involved = equals_ignoring_case("from_artist", artist)
+    involved |= equals_ignoring_case("to_artist", artist)
     local = _sliced(plays, slice_seconds).select(
         *("user_id", "slice", "time_utc"),
         F.lag("artist_name").over(within).alias("from_artist"),

@@ -106,7 +106,7 @@ def _read_to_depth(
 
     unfinished = reading.where("unread IS NOT NULL").select("user_id", "artist_name", "weight")
     probes = look_up(contenders, unfinished, "user_id", "inner")
-    rest = look_up(probes, links.where(F.col("position") > depth), ["artist_name", "target"], "inner")
+    rest = look_up(probes, links.where(f"position > {depth}"), ["artist_name", "target"], "inner")
     parts = contenders.select(*_CANDIDATE, "score").union(
         rest.selectExpr(*_CANDIDATE, "weight * strength")
     )

@@ -1,4 +1,4 @@
-"""The dashboard panels of each ``owner`` in DuckDB SQL, from plays with month, label and duration."""
+"""The panels of each ``owner`` in DuckDB SQL, from plays with month, label and duration."""
 
 from playledger.plans.charts_sql import METALNESS
 from playledger.plans.inputs_sql import HOURS, IS_DEFAULT_ARTIST, PLAY_ORDER, all_months

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playledger.functions.calendar import FIRST_SECOND, LAST_SECOND, month_name, month_of, month_text
+from playledger.functions.calendar import (
+    FIRST_SECOND,
+    LAST_SECOND,
+    month_name,
+    month_of,
+    month_text,
+)
 from playledger.operators.plays import in_range
 from playledger.operators.ranking import first_per_group
 from playledger.schemas import FLAG, LONG, conform, extended, no_rows
@@ -244,7 +250,7 @@ class KeyedTable:
         return self._settled(self._changes.read())
 
     def beside(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``rows``, materialized, and the stored rows with their keys. Only their buckets are read."""
+        """``rows``, materialized, and the stored rows with their keys, from their buckets alone."""
         batch, changes = self._changes.read_near(rows, self._key[0])
         keys = batch.for_join().select(*self._key)
         return batch.rows, self._settled(changes.join(keys, self._key, "left_semi"))

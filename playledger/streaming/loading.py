@@ -82,7 +82,7 @@ def stream_enrich(
     """
     enrich, sink = _enrichment(spark, store), outputs.enriched_plays(spark, output)
     arriving = read_stream(spark, plays, "plays", options).where("time_utc IS NOT NULL")
-    return start(arriving, lambda batch, step: sink.append_and_compact(enrich(batch), step), options)
+    return start(arriving, lambda rows, step: sink.append_and_compact(enrich(rows), step), options)
 
 
 def stream_unresearched_artists(

@@ -252,7 +252,7 @@ def test_an_answer_without_a_tag_is_quarantined_once(spark, tmp_path):
 
 
 def test_tags_added_by_hand_outlast_every_rebuild(spark, tmp_path):
-    carried = [("M", "metal"), ("M", "rock"), ("R", "rock"), ("S", "ska"), ("S", "pop"), ("P", "pop")]
+    carried = zip("MMRSSP", ["metal", "rock", "rock", "ska", "pop", "pop"])
     tables = write_tables(
         tmp_path,
         artists=[{"artist_name": name} for name in "MPRS"],
@@ -261,7 +261,8 @@ def test_tags_added_by_hand_outlast_every_rebuild(spark, tmp_path):
     )
     listed = [{"tag": tag} for tag in ("rock", "ska", "ska", None)]
     store = trial_store(spark, tables, "artists", "artist_tags")
-    rebuild = partial(genres.rebuild_genre, spark, store, "metal", table_path(tables, "tag_overrides"))
+    overrides = table_path(tables, "tag_overrides")
+    rebuild = partial(genres.rebuild_genre, spark, store, "metal", overrides)
     expected = [("M", True, 0, 1), ("P", False, None, 0), ("R", True, 3, 1), ("S", True, 3, 1)]
     for added in write_table(tmp_path / "added", "tag_overrides", listed), None:
         assert rows_of(rebuild(added), "artist_name", "is_metal", "source", "hand_tags") == expected
@@ -304,7 +305,7 @@ def test_a_rerun_replaces_only_the_panels_of_its_listeners(spark, tmp_path):
 
     refresh(2013, None)
     assert rows_of(refresh(2014, [1]).select("user_id").distinct()) == [(1,)]
-    same_bucket = next(user for user in range(2, 40) if crc32(b"%d" % user) % 16 == crc32(b"1") % 16)
+    same_bucket = next(n for n in range(2, 40) if crc32(b"%d" % n) % 16 == crc32(b"1") % 16)
     assert (years(1), years(2), years(same_bucket)) == ([("2014",)], [("2013",)], [("2013",)])
 
 

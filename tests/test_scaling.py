@@ -163,7 +163,7 @@ def test_neighbours_on_a_deduplicated_store_take_one_large_shuffle(spark, as_if_
     store = trial_store(spark, awkward_dir, "plays")
     dedupe_history(spark, store)
     plan = final_plan(changes_around(counted_plays(spark, store, "artist_name"), "Quorvane"))
-    assert (plan.count("Exchange hash"), plan.count("Window ["), plan.count("FileScan")) == (2, 2, 1)
+    assert [plan.count(node) for node in ("Exchange hash", "Window [", "FileScan")] == [2, 2, 1]
 
 
 @pytest.mark.parametrize(
@@ -182,7 +182,7 @@ def test_chosen_listeners_are_pushed_to_the_files(spark, awkward_dir):
 
 def test_a_cluster_on_local_disks_must_name_its_shared_folder(spark):
     def shared_folder(master):
-        real = {name: getattr(spark.sparkContext, name) for name in ("_jvm", "_jsc", "applicationId")}
+        real = {key: getattr(spark.sparkContext, key) for key in ("_jvm", "_jsc", "applicationId")}
         unset = {"getCheckpointDir": lambda: None, "setCheckpointDir": lambda folder: None}
         context = SimpleNamespace(master=master, **real, **unset)
         return session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
