@@ -18,6 +18,7 @@ import math
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -97,6 +98,7 @@ class Encoder:
         self.openings = {piece[: end + 1] for piece in self.ids for end in range(len(piece))}
         self.byte_ids = [n for n in range(len(model)) if model.is_byte(n)]
         are_ranks = all(score.is_integer() for score in self.scores.values())
+        self.never_joined = _never_joined(self.ids) & bool(self.byte_ids)
         unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         unigram_step = partial(_unigram_step, self.scores, unknown_score)
         merge_step = lru_cache(_REMEMBERED_PAIRS)(partial(_merge_step, self.scores))
@@ -105,13 +107,19 @@ class Encoder:
         self.nodes_scored = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text.
+
+        A word starts at a run of marks. It also ends where no piece could go on, as at a line
+        break, unless the model lacks byte pieces and so joins unknown characters there.
+        """
         marked = pa.array(map(self.model.normalize, texts.to_pylist()), pa.large_string())
         data, offsets = raw_bytes(marked)
         first, second, third = MARK.encode()
-        is_mark = np.zeros(len(data), bool)
-        is_mark[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-        is_mark[3:] &= ~is_mark[:-3]
-        return flat_map_distinct(cut_before(data, offsets, is_mark), self._encode_words)
+        is_start = np.zeros(len(data), bool)
+        is_start[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        is_start[3:] &= ~is_start[:-3]
+        is_start[1:] |= self.never_joined[data[:-1], data[1:]]
+        return flat_map_distinct(cut_before(data, offsets, is_start), self._encode_words)
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of the best pieces of each word. Sorted words share the most work.
@@ -199,6 +207,15 @@ class Decoder:
         return pc.if_else(is_padded, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
+def _never_joined(pieces: Iterable[str]) -> np.ndarray:
+    """For two bytes, whether the second starts a character and follows the first in no piece."""
+    apart = np.ones((256, 256), bool)
+    apart[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        apart[pair] = False
+    return apart
+
+
 def _unigram_step(scores: dict[str, float], unknown: float, before: str, piece: str) -> float:
     return scores.get(piece, unknown)
 
