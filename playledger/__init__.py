@@ -7,6 +7,7 @@
 ``jobs``       batch entry points that change a store or write an output folder
 ``streaming``  entry points that keep tables current as files arrive
 ``plans``      ready-made queries of the form ``query(spark, data_dir)``
+``llm``        optional: preparing text corpora for the training of language models
 """
 
 __version__ = "0.1.0"

@@ -36,6 +36,7 @@ from playledger.streaming.runtime import StreamOptions
 
 JOBS = (
     setup.create_store,
+    setup.retire_superseded,
     history.init_history,
     history.update_history,
     history.dedupe_history,

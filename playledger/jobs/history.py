@@ -127,11 +127,12 @@ def unstored(
 ) -> DataFrame:
     """The timed ``plays`` that equal no stored row.
 
-    Only the months of those that ``may_be_stored`` are read.
+    Only the months of those that ``may_be_stored`` are read, from the earliest of them on.
     """
-    month = history.month if may_be_stored is None else F.when(may_be_stored, history.month)
-    batch = snapshot(plays, months=F.collect_set(month))
-    stored = history.read(one_of(batch.measures["months"]))
+    asked = F.lit(True) if may_be_stored is None else may_be_stored
+    month, time = F.when(asked, history.month), F.when(asked, F.col("time_utc"))
+    batch = snapshot(plays, months=F.collect_set(month), start=F.min(time))
+    stored = in_range(history.read(one_of(batch.measures["months"])), batch.measures["start"], None)
     return plays_not_in(batch.rows, batch.thin(stored, "user_id", "time_utc"))
 
 

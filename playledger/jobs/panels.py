@@ -17,7 +17,7 @@ from playledger.sources.logs import DEFAULT_FEED, DEFAULT_MAX_DAYS
 from playledger.sources.store import read_table, scan_distinct_plays
 from playledger.sources.table import Table, bucket, buckets_of
 
-_BUCKETS = 16
+_BUCKETS = 64
 _OWNERS = {"user_id": schemas.LONG, "index_name": schemas.TEXT}
 _PANEL = {
     **dict.fromkeys(["panel", "period", "item"], schemas.TEXT),

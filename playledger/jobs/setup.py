@@ -1,4 +1,4 @@
-"""Creating a store."""
+"""Creating a store, and tidying its tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from playledger import schemas
 from playledger.session import run_together
 from playledger.sources.folders import Folder
 from playledger.sources.store import Store, table_path
+from playledger.sources.versions import Versions
 
 
 def create_store(
@@ -32,6 +33,17 @@ def create_store(
     run_together(spark, *(partial(target.table(name).replace, inputs[name]) for name in inputs))
 
 
+def retire_superseded(spark: SparkSession, table: str) -> None:
+    """Move what the table at this location no longer uses under its hidden folder ``_retired``.
+
+    Run it while no job writes to the table or reads an earlier version. Nothing is deleted.
+    """
+    versions = Versions(spark, table)
+    if not versions.current().number:
+        raise FileNotFoundError(f"{table} is not a table.")
+    versions.retire_unused()
+
+
 def _checked(target: Store, source: str, name: str) -> DataFrame:
     path = table_path(source, name)
     try:

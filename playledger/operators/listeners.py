@@ -14,7 +14,7 @@ from playledger.session import materialize
 
 
 def count_tracks(plays: DataFrame) -> DataFrame:
-    """``my_playcount`` and ``last_utc`` per listener and track mbid. Also works on a stream."""
+    """``my_playcount`` and ``last_utc`` per listener and track mbid."""
     return (
         plays.where("track_mbid IS NOT NULL")
         .groupBy("user_id", "track_mbid")

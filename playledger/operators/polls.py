@@ -29,9 +29,11 @@ def audit_polls(pages: DataFrame, plays: DataFrame, marks: DataFrame) -> DataFra
     follows = ordered.join(before, ["user_id", "position"], "left").withColumn("poll", opening)
     polled = materialize(_with_running_max(follows, "poll"))
 
-    timed = plays.where("time_utc IS NOT NULL").join(polled.select("page_id", "poll"), "page_id")
     loaded = (
-        timed.drop("page_id")
+        plays.where("time_utc IS NOT NULL")
+        .distinct()
+        .join(polled.select("page_id", "poll"), "page_id")
+        .drop("page_id")
         .distinct()
         .groupBy("poll")
         .agg(F.expr("count(*) AS plays"), F.expr("max(time_utc) AS newest"))

@@ -87,17 +87,22 @@ class Table:
             raise ValueError(f"The table was rewritten after version {since.number}.")
         return self._scan(parts[len(since.parts) :])
 
-    def read_near(self, rows: DataFrame, column: str) -> tuple[Snapshot, DataFrame]:
-        """Materialize ``rows``, and read their partitions within their range of ``column``."""
+    def read_near(self, rows: DataFrame, key: Sequence[str]) -> tuple[Snapshot, DataFrame]:
+        """Materialize ``rows``, and read their partitions within their ranges of the ``key``.
+
+        The ranges reach the files, which lets a batch of recent rows skip all older ones.
+        """
         touched = {} if self.split_by is None else {"partitions": F.collect_set(self.split_by)}
-        batch = snapshot(rows, low=F.min(column), high=F.max(column), **touched)
-        within = F.col(column).between(F.lit(batch.measures["low"]), F.lit(batch.measures["high"]))
+        lows, highs = F.struct(*map(F.min, key)), F.struct(*map(F.max, key))
+        batch = snapshot(rows, lows=lows, highs=highs, **touched)
         stored = self.read(one_of(batch.measures.get("partitions", ())))
-        return batch, stored.where(within | F.isnull(column))
+        for name, low, high in zip(key, batch.measures["lows"], batch.measures["highs"]):
+            stored = stored.where(F.col(name).between(F.lit(low), F.lit(high)) | F.isnull(name))
+        return batch, stored
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those ``rows`` whose ``key`` the table does not hold yet. Nulls are equal."""
-        batch, stored = self.read_near(rows.withColumn("key", F.xxhash64(*key)), key[0])
+        batch, stored = self.read_near(rows.withColumn("key", F.xxhash64(*key)), key)
         known = batch.thin(stored.select(*key, F.xxhash64(*key).alias("key")), "key")
         same = F.expr(" AND ".join(f"new.{name} <=> known.{name}" for name in key))
         return batch.rows.alias("new").join(known.alias("known"), same, "left_anti").drop("key")
@@ -251,7 +256,7 @@ class KeyedTable:
 
     def beside(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``rows``, materialized, and the stored rows with their keys, from their buckets alone."""
-        batch, changes = self._changes.read_near(rows, self._key[0])
+        batch, changes = self._changes.read_near(rows, self._key)
         keys = batch.for_join().select(*self._key)
         return batch.rows, self._settled(changes.join(keys, self._key, "left_semi"))
 

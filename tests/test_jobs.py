@@ -294,7 +294,7 @@ def test_a_poll_that_lost_a_page_puts_its_listener_on_the_work_list(spark, tmp_p
 
 def test_a_rerun_replaces_only_the_panels_of_its_listeners(spark, tmp_path):
     def refresh(year, listeners):
-        plays = [play(epoch_of(year), "A", "T", user_id=user) for user in range(1, 40)]
+        plays = [play(epoch_of(year), "A", "T", user_id=user) for user in (1, 2, same_bucket)]
         tables = write_tables(tmp_path / str(year), plays=plays)
         return panels.listener_dashboards(spark, tables, "a", str(tmp_path), listeners)
 
@@ -303,9 +303,9 @@ def test_a_rerun_replaces_only_the_panels_of_its_listeners(spark, tmp_path):
         assert len({Path(file).parent for file in stored.inputFiles()}) == 1
         return rows_of(stored.where("panel = 'listening_years'"), "period")
 
+    same_bucket = next(n for n in range(3, 9999) if crc32(b"%d" % n) % 64 == crc32(b"1") % 64)
     refresh(2013, None)
     assert rows_of(refresh(2014, [1]).select("user_id").distinct()) == [(1,)]
-    same_bucket = next(n for n in range(2, 40) if crc32(b"%d" % n) % 16 == crc32(b"1") % 16)
     assert (years(1), years(2), years(same_bucket)) == ([("2014",)], [("2013",)], [("2013",)])
 
 
