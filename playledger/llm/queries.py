@@ -77,7 +77,7 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A fifth is ``held_out`` of training, to judge it by."""
+    """Each document's predicted language. A fifth is ``held_out`` of training, to test it on."""
     held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
     docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_languages(docs.where("NOT held_out"))
