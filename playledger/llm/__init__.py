@@ -11,7 +11,7 @@
 ``token_records``  token ids as checksummed binary records with an offset index
 ``warc``           read and write web archives; ``derivatives`` makes their metadata and text
 
-Documents have the columns ``doc_id`` and ``text``, and ``lang`` or ``source`` where an operator
+Documents have an integer ``doc_id`` and a ``text``, and ``lang`` or ``source`` where an operator
 says so. A null text counts as empty, and texts are always processed whole. An operator that adds
 a column replaces any column of that name. Other columns never get in its way.
 """

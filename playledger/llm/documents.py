@@ -21,11 +21,11 @@ def valid_text() -> Column:
 def document_key(*content: str) -> Column:
     """Tells documents apart by id and ``content``, so that ids may be null or repeat.
 
-    Keys sort by ``doc_id`` with null last, and are never null themselves.
+    Keys sort by ``doc_id`` with null last, and are never null themselves. They have the very type
+    that they are read back with, or a join with stored keys would cast them and shuffle again.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64(*content).alias("content")
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(*content))
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, content: bigint>")
 
 
 def by_key(docs: DataFrame, *content: str) -> DataFrame:

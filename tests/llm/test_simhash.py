@@ -10,11 +10,13 @@ from tests.llm.corpus import (
     ODD_TEXTS,
     document_folder,
     documents,
+    plan_of,
     prose,
     read_rows,
     smallest_reachable,
     with_clashes,
 )
+from tests.support import settings
 
 
 def plain_fingerprint(text):
@@ -72,3 +74,9 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[1], rows[4], rows[6]])
+
+
+def test_texts_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(simhash.drop_near_copies(documents(spark, ["a", "b"])))
+    assert plan[: plan.index("LocalTableScan")].count("Exchange") == 1
