@@ -116,7 +116,8 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     wanted = mix.copies.where("2 * taken >= size").select("key", "shard", "position")
     placed = by_key(docs, *_CONTENT).join(wanted, "key").select("shard", "position", "document")
     in_order = Window.partitionBy("shard").orderBy("position")
-    return placed.withColumn("position", F.row_number().over(in_order))
+    sharded = placed.repartition("shard").sortWithinPartitions("shard", "position")
+    return sharded.withColumn("position", F.row_number().over(in_order))
 
 
 def deal_blocks(quotas: DataFrame, shard_blocks: int, seed: int = 0) -> DataFrame:

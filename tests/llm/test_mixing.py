@@ -104,3 +104,10 @@ def test_the_mix_ignores_partitioning_repeated_rows_and_extra_columns(spark):
         positions[row.shard].append(row.position)
     assert len(positions) == 4
     assert all(found == list(range(1, len(found) + 1)) for found in positions.values())
+
+
+def test_the_documents_alone_still_come_in_the_order_of_the_mix(spark):
+    docs = documents(spark, [(n, prose(n, 10), None, "ab"[n % 2]) for n in range(40)])
+    mixed = mixing.mixed_documents(docs, mixing.plan_mix(docs, mixing.cycled_weights(docs, [3, 1])))
+    expected = [row.document.doc_id for row in sorted(mixed.collect())]
+    assert [row.doc_id for row in mixed.select("document.*").collect()] == expected
