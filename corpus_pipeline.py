@@ -37,10 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row of the mix."""
-    encoded = pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE))
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "ids")
+    """The SentencePiece ids of every row of the mix, and whether they decode to its text."""
+    return pieces.encode_and_verify(docs, tokenizer_file(PIECE_MODEL_FILE)).selectExpr(
+        "doc_id", "lang", "source", "bigint(size(encoded.ids)) AS n_tokens", "encoded.*"
+    )
 
 
 STAGES = [
