@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 import json
+import string
+from collections.abc import Container
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playledger.llm.batches import cut_before, flat_map_distinct, lists_of, raw_bytes
 
-_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
-
 # The last byte but one of every white space character beyond ASCII.
 _MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 _WORDS_AT_ONCE = 128
+_REMEMBERED_WORDS = 1 << 18
 
 
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation.
 
-    Byte-level BPE never joins white space to the character before it. Texts are cut there, and the
-    library sees each distinct word of a batch once. Other tokenizers are given the whole texts.
+    Byte-level BPE never joins white space to the character before it, nor punctuation to the letter
+    before it, except inside an added token. Texts are cut there, and the library sees each distinct
+    word of a batch once at most. Other tokenizers are given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -31,22 +34,36 @@ class BatchTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_words = _is_plain_byte_level(json.loads(definition))
+        added = "".join(map(str, self.tokenizer.get_added_tokens_decoder().values()))
+        self.punctuation = _flags(set(string.punctuation) - set(added))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_words:
             return self._encode_each(texts)
         data, offsets = raw_bytes(texts)
-        return flat_map_distinct(cut_before(data, offsets, _word_starts(data)), self._encode_words)
+        words = cut_before(data, offsets, _word_starts(data, self.punctuation))
+        return flat_map_distinct(words, self._recall)
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The first words met are remembered across batches, as they include the frequent ones."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
+        new = words.filter(places < 0)
+        places = np.where(places < 0, len(self._words) + np.cumsum(places < 0) - 1, places)
+        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])[:_REMEMBERED_WORDS]
+        self._ids = ids[:_REMEMBERED_WORDS]
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Words go to the library in runs, except where two would merge if they stood together."""
         data, offsets = raw_bytes(words)
         starts = offsets[:-1]
         starts_run = np.zeros(len(data), bool)
-        starts_run[starts] = ~_word_starts(data)[starts]
+        starts_run[starts] = ~_word_starts(data, self.punctuation)[starts]
         starts_run[starts[::_WORDS_AT_ONCE]] = True
         ids = self._encode_each(cut_before(data, offsets[[0, -1]], starts_run).values).values
         token_ends = np.cumsum(self.token_bytes[ids])
@@ -59,11 +76,21 @@ class BatchTokenizer:
         return lists_of(ids, np.cumsum([0, *map(len, lists)]))
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """The bytes that are white space and certainly follow a character that is not."""
-    at = np.flatnonzero(_IS_SPACE[data[1:]]) + 1
-    before = data[at - 1]
+def _flags(members: Container[str]) -> bytes:
+    """A table for ``bytes.translate`` that turns these characters into 1 and all others into 0."""
+    return bytes(chr(byte) in members for byte in range(256))
+
+
+def _word_starts(data: np.ndarray, punctuation: bytes) -> np.ndarray:
+    """White space that certainly follows something else, and punctuation after a letter."""
+    is_space, is_letter, is_punctuation = (
+        np.frombuffer(data.tobytes().translate(table), bool)
+        for table in (_flags(" \t\n\r"), _flags(string.ascii_letters), punctuation)
+    )
     is_start = np.zeros(len(data), bool)
+    is_start[1:] = is_punctuation[1:] & is_letter[:-1]
+    at = np.flatnonzero(is_space[1:]) + 1
+    before = data[at - 1]
     is_start[at] = np.where(before < 0x80, before > 0x20, ~_MAY_END_WIDE_SPACE[data[at - 2]])
     return is_start
 
