@@ -6,14 +6,15 @@ import html
 import re
 import zlib
 from dataclasses import dataclass, field
+from itertools import compress
+from operator import concat
 
 from playledger.llm.warc import parse_fields
 
-# Elements that do not break a line of text.
-_INLINE = frozenset(
-    """a abbr b bdi bdo cite code del em font i img ins kbd mark q s samp small span strong sub sup
-    time tt u var wbr""".split()
-)
+# Elements that do not break a line of text. Neither do comments, which have no tag.
+_INLINE = """a abbr b bdi bdo cite code del em font i img ins kbd mark q s samp small span strong
+    sub sup time tt u var wbr""".split()
+_WITHIN_LINES = {None, *_INLINE, *(f"/{name}" for name in _INLINE)}
 
 # Whatever is left open runs to the end of the page, so no alternative ever has to backtrack.
 _MARKUP = re.compile(
@@ -78,23 +79,22 @@ def read_page(response: Response) -> Page:
 
 def parse_html(source: str) -> Page:
     """The visible text has one line per block, with entities resolved and spaces collapsed."""
-    page, lines, end = Page(), [[]], 0
-    for markup in _MARKUP.finditer(source):
-        lines[-1].append(source[end : markup.start()])
-        end, tag = markup.end(), (markup["tag"] or "").lower()
-        if tag and tag.lstrip("/") not in _INLINE:
-            lines.append([])
-        if tag == "title" and page.title is None:
-            page.title = _plain(markup["content"])
-        if markup["attributes"]:
-            pairs = _ATTRIBUTE.findall(markup["attributes"])
-            values = {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
-            if tag == "meta":
-                page.metas.append(values)
-            elif url := values.get("href") or values.get("src"):
-                page.links.append({"tag": tag, "url": url})
-    lines[-1].append(source[end:])
-    page.text = "\n".join(filter(None, (_plain("".join(parts)) for parts in lines)))
+    # No entity stands for a null character, so that can mark the line breaks until the very end.
+    parts = _MARKUP.split(source.replace("\0", "\ufffd"))
+    texts, names, _, attributes, contents = (parts[group::5] for group in range(5))
+    tags = [name and name.lower() for name in names]
+    breaks = ["" if tag in _WITHIN_LINES else "\0" for tag in tags]
+    lines = _plain("".join(map(concat, texts, [*breaks, ""]))).split("\0")
+    page = Page("\n".join(filter(None, map(str.strip, lines))))
+    if "title" in tags:
+        page.title = _plain(contents[tags.index("title")])
+    for tag, given in compress(zip(tags, attributes), attributes):
+        pairs = _ATTRIBUTE.findall(given)
+        values = {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
+        if tag == "meta":
+            page.metas.append(values)
+        elif url := values.get("href") or values.get("src"):
+            page.links.append({"tag": tag, "url": url})
     return page
 
 
