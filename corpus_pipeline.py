@@ -8,7 +8,6 @@ docstrings say what becomes of nulls, repeated rows and empty tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playledger.llm import exact, language, mixing, pieces, simhash
 from playledger.llm.queries import PIECE_MODEL_FILE, SOURCE_WEIGHTS, tokenizer_file
