@@ -127,8 +127,9 @@ def parse_log(lines: DataFrame, layout: Layout, max_days: int = DEFAULT_MAX_DAYS
     reason = F.when(F.isnull("time_utc"), "malformed").when(
         _too_old("time_utc", max_days), "too_old"
     )
+    known = [name for name in layout.event_schema.names if name in typed.columns]
     return typed.withColumn("reason", reason).selectExpr(
-        *layout.event_schema.names, "reason", "IF(reason IS NULL, NULL, line) AS line"
+        *known, "reason", "IF(reason IS NULL, NULL, line) AS line"
     )
 
 
