@@ -18,7 +18,7 @@ import math
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from playledger.llm.batches import cut_before, flat_map_distinct, lists_of, raw_bytes, with_mapped
+from playledger.llm.batches import cut_before, lists_of, raw_bytes, with_mapped
 from playledger.llm.documents import valid_text
 
 MARK = "▁"
@@ -38,6 +38,7 @@ _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
 _REMEMBERED_PAIRS = 1 << 18
+_SLICES = 8
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -107,19 +108,15 @@ class Encoder:
         self.nodes_scored = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text.
-
-        A word starts at a run of marks. It also ends where no piece could go on, as at a line
-        break, unless the model lacks byte pieces and so joins unknown characters there.
-        """
-        marked = pa.array(map(self.model.normalize, texts.to_pylist()), pa.large_string())
-        data, offsets = raw_bytes(marked)
-        first, second, third = MARK.encode()
-        is_start = np.zeros(len(data), bool)
-        is_start[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-        is_start[3:] &= ~is_start[:-3]
-        is_start[1:] |= self.never_joined[data[:-1], data[1:]]
-        return flat_map_distinct(cut_before(data, offsets, is_start), self._encode_words)
+        """The ids of each text. Texts are cut a slice at a time, to keep the copies small."""
+        slices = [self._words(some) for some in _slices(texts)]
+        coded = pa.chunked_array([words for _, words in slices]).unify_dictionaries()
+        ids = self._encode_words(coded.chunk(0).dictionary)
+        encoded = []
+        for (offsets, _), words in zip(slices, coded.chunks):
+            by_word = ids.take(words.indices)
+            encoded.append(pa.ListArray.from_arrays(by_word.offsets.take(offsets), by_word.values))
+        return pa.concat_arrays(encoded)
 
     def segment(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of the best pieces of each word. Sorted words share the most work.
@@ -161,10 +158,27 @@ class Encoder:
             ids = [step[2] for step in reversed(steps)]
             yield self._with_unknowns(step[1] for step in reversed(steps)) if None in ids else ids
 
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, pa.DictionaryArray]:
+        """The number of words before each text, and all the words.
+
+        A word starts at a run of marks. It also ends where no piece could go on, as at a line
+        break, unless the model lacks byte pieces and so joins unknown characters there.
+        """
+        marked = pa.array(map(self.model.normalize, texts.to_pylist()), pa.large_string())
+        data, offsets = raw_bytes(marked)
+        first, second, third = MARK.encode()
+        is_start = np.zeros(len(data), bool)
+        is_start[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+        is_start[3:] &= ~is_start[:-3]
+        is_start[1:] |= self.never_joined[data[:-1], data[1:]]
+        words = cut_before(data, offsets, is_start)
+        return words.offsets, words.values.dictionary_encode()
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         order = pc.sort_indices(words).to_numpy()
         ids, offsets = array("i"), array("i", [0])
-        for some in self.segment(words.take(order).to_numpy(zero_copy_only=False)):
+        in_order = chain.from_iterable(some.to_pylist() for some in _slices(words.take(order)))
+        for some in self.segment(in_order):
             ids.extend(some)
             offsets.append(len(ids))
         return lists_of(np.asarray(ids), np.asarray(offsets)).take(np.argsort(order))
@@ -200,13 +214,22 @@ class Decoder:
         self.marks_first_word = model.normalize("a").startswith(MARK)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.values.fill_null(self.unknown_id).to_numpy()
+        return pa.concat_arrays([self._decode_slice(some) for some in _slices(lists)])
+
+    def _decode_slice(self, lists: pa.ListArray) -> pa.Array:
+        offsets = lists.offsets.to_numpy()
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
-        texts = pc.binary_join(lists_of(self.surfaces.take(ids), lists.offsets), b"")
+        texts = pc.binary_join(lists_of(self.surfaces.take(ids), offsets - offsets[0]), b"")
         is_padded = pc.and_(pc.starts_with(texts, " "), self.marks_first_word)
         return pc.if_else(is_padded, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
 
+def _slices(rows: pa.Array) -> list[pa.Array]:
+    length = len(rows) // _SLICES + 1
+    return [rows.slice(start, length) for start in range(0, max(1, len(rows)), length)]
+
+
 def _never_joined(pieces: Iterable[str]) -> np.ndarray:
     """For two bytes, whether the second starts a character and follows the first in no piece."""
     apart = np.ones((256, 256), bool)
