@@ -6,7 +6,6 @@ Files are streamed, so a task holds a batch of records and never a whole archive
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -14,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +34,7 @@ _RECORDS = pa.schema(
     {"path": pa.string(), "head": pa.string(), "block": pa.binary(), "error": pa.string()}
 )
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 _LONGEST_LINE = 1 << 20
 
 
@@ -103,23 +104,46 @@ def in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.Record
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+class _Unzipped(io.RawIOBase):
+    """The content of consecutive gzip members. ``gzip.GzipFile`` copies 128 KB for each one."""
+
+    def __init__(self, packed: io.BufferedIOBase):
+        self._packed, self._member, self._pending = packed, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while (packed := self._pending or self._packed.read(1 << 13)) or self._member:
+            member = self._member or zlib.decompressobj(_GZIP_FORMAT)
+            data = member.decompress(packed, len(buffer))
+            self._pending = member.unused_data if member.eof else member.unconsumed_tail
+            self._member = None if member.eof else member
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+            if not packed and self._member:
+                raise EOFError("The file ends inside a gzip member.")
+        return 0
+
+
 def _read_file(path: str) -> Iterator[dict]:
     with io.BufferedReader(open_file(path), 1 << 20) as raw:
-        stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
+        stream = io.BufferedReader(_Unzipped(raw)) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
         try:
             while first_line := stream.readline(_LONGEST_LINE):
                 if first_line.strip():
                     yield {"path": path, **_read_record(first_line, stream)}
-        except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as damage:
+        except (ValueError, EOFError, zlib.error) as damage:
             yield {"path": path, "error": str(damage)}
 
 
 def _read_record(first_line: bytes, stream: io.BufferedIOBase) -> dict:
     if not first_line.startswith(b"WARC/"):
         raise ValueError("A record does not start with a WARC version.")
-    lines = iter(lambda: stream.readline().rstrip(b"\r\n"), b"")
+    lines = takewhile(bool, map(bytes.rstrip, stream))
     head = b"\r\n".join(lines).decode(errors="replace")
-    if not (length := re.search(r"(?im)^content-length:\s*([0-9]+)\s*$", head)):
+    if not (length := re.search(r"(?m)\ncontent-length:\s*([0-9]+)\s*$", f"\n{head.lower()}")):
         raise ValueError("A record has no Content-Length.")
     # Read in portions, since a damaged length must not be taken for the memory to set aside.
     portions, missing = [], int(length[1])
@@ -141,10 +165,10 @@ def _write_files(
                 name = f"{stem}.{extension}.gz"
                 if name not in files:
                     files[name] = open_files.enter_context(create_file(location, name))
-                given = re.findall(r"(?im)^(?!content-length:)[^\r\n]+", head)
+                given = re.findall(r"\n(?!(?i:content-length:))([^\r\n]+)", f"\n{head}")
                 lines = "\r\n".join(["WARC/1.1", *given, f"Content-Length: {len(block)}"])
                 record = b"%b\r\n\r\n%b\r\n\r\n" % (lines.encode(), block)
-                files[name].write(gzip.compress(record, level, mtime=0))
+                files[name].write(zlib.compress(record, level, _GZIP_FORMAT))
                 counts[name] += 1
     if counts:
         yield pa.record_batch({"file": list(counts), "records": list(counts.values())})

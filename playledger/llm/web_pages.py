@@ -25,6 +25,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LINK_ATTRIBUTE = re.compile("href|src", re.IGNORECASE)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)(?:;[^\r\n]*)? *\r?\n")
 
@@ -58,7 +59,7 @@ class Page:
 def parse_response(block: bytes) -> Response:
     if not (status := re.match(rb"HTTP/[0-9.]+ +([0-9]{3})[^\r\n]*", block)):
         return Response(None, [], block)
-    head, *payload = re.split(rb"\r?\n\r?\n", block[status.end() :], maxsplit=1)
+    head, *payload = re.split(rb"\n\r?\n", block[status.end() :], maxsplit=1)
     return Response(int(status[1]), parse_fields(head.decode("latin-1")), b"".join(payload))
 
 
@@ -79,16 +80,18 @@ def read_page(response: Response) -> Page:
 
 def parse_html(source: str) -> Page:
     """The visible text has one line per block, with entities resolved and spaces collapsed."""
-    # No entity stands for a null character, so that can mark the line breaks until the very end.
+    # HTML has no null characters, so they can mark the line breaks.
     parts = _MARKUP.split(source.replace("\0", "\ufffd"))
     texts, names, _, attributes, contents = (parts[group::5] for group in range(5))
     tags = [name and name.lower() for name in names]
     breaks = ["" if tag in _WITHIN_LINES else "\0" for tag in tags]
-    lines = _plain("".join(map(concat, texts, [*breaks, ""]))).split("\0")
-    page = Page("\n".join(filter(None, map(str.strip, lines))))
+    lines = filter(None, "".join(map(concat, texts, [*breaks, ""])).split("\0"))
+    page = Page("\n".join(filter(None, map(_plain, lines))))
     if "title" in tags:
         page.title = _plain(contents[tags.index("title")])
     for tag, given in compress(zip(tags, attributes), attributes):
+        if tag != "meta" and not _LINK_ATTRIBUTE.search(given):
+            continue
         pairs = _ATTRIBUTE.findall(given)
         values = {name.lower(): html.unescape("".join(value)) for name, *value in pairs}
         if tag == "meta":
@@ -99,7 +102,8 @@ def parse_html(source: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    text = html.unescape(text).strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _unpacked(response: Response) -> bytes:
