@@ -23,17 +23,17 @@ from playledger.llm.warc import in_batches, parse_fields
 from playledger.llm.web_pages import parse_response, read_page
 
 _DERIVED = pa.schema({"head": pa.string(), "block": pa.binary()})
-_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_DIGESTS = {name: getattr(hashlib, name) for name in ("md5", "sha1", "sha256", "sha512")}
+_JSON = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
 
 
 def build_derivatives(files: DataFrame, location: str) -> DataFrame:
     """Turn the archives in ``path`` into ``.wat.gz`` and ``.wet.gz`` files, and list those.
 
-    Each task streams its own archives into its own files. No record is shuffled.
+    They hold the records of :func:`derive_records`. Each task streams its own archives into its own
+    files, and no record is shuffled.
     """
-    derived = derive_records(warc.read_archives(files))
-    extension = F.when(warc.field("WARC-Type") == "metadata", "wat").otherwise("wet")
-    return warc.write_archives(derived, location, extension)
+    return warc.convert_archives(files, lambda row: _derive(**row), location)
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -48,10 +48,11 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        yield from in_batches((record for row in rows for record in _derive(**row)), _DERIVED)
+        derived = (record for row in rows for record in _derive(**row))
+        return in_batches(({"head": head, "block": block} for head, block, _ in derived), _DERIVED)
 
     bound_batches(records.sparkSession)
-    wanted = (F.lower(warc.field("WARC-Type")) == "response") | F.isnotnull("error")
+    wanted = F.lower("head").contains("response") | F.isnotnull("error")
     sources = records.where(wanted).select("path", "head", "block", "error")
     return sources.mapInArrow(derive, "head string, block binary")
 
@@ -62,8 +63,8 @@ def digest(data: bytes) -> str:
 
 
 def _derive(
-    path: str | None, head: str | None, block: bytes | None, error: str | None
-) -> Iterator[dict]:
+    path: str | None, head: str | None = None, block: bytes | None = None, error: str | None = None
+) -> Iterator[warc.Outgoing]:
     container = {"Filename": (path or "").rpartition("/")[2]}
     if error is not None:
         report = _json({"Container": container, "Damage": error})
@@ -72,6 +73,8 @@ def _derive(
 
     fields, block = parse_fields(head), block or b""
     named = {name.lower(): value for name, value in reversed(fields)}
+    if named.get("warc-type", "").lower() != "response":
+        return
     response = parse_response(block)
     payload_digest = named.get("warc-payload-digest") or digest(response.payload)
     source = named.get("warc-record-id") or f"{head}{payload_digest}"
@@ -102,7 +105,9 @@ def _derive(
     yield _record("metadata", _record_id("metadata", source), inherited, "application/json", report)
 
 
-def _record(kind: str, record_id: str, inherited: dict, content_type: str, block: bytes) -> dict:
+def _record(
+    kind: str, record_id: str, inherited: dict, content_type: str, block: bytes
+) -> warc.Outgoing:
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": record_id,
@@ -111,8 +116,8 @@ def _record(kind: str, record_id: str, inherited: dict, content_type: str, block
         "WARC-Block-Digest": digest(block),
         "Content-Type": content_type,
     }
-    lines = (f"{name}: {value}" for name, value in fields.items() if value)
-    return {"head": "\r\n".join(lines), "block": block}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value]
+    return "\r\n".join(lines), block, "wat" if kind == "metadata" else "wet"
 
 
 def _record_id(kind: str, source: str | None) -> str:
@@ -120,7 +125,7 @@ def _record_id(kind: str, source: str | None) -> str:
 
 
 def _json(value: dict) -> bytes:
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":")).encode(errors="replace")
+    return _JSON.encode(value).encode(errors="replace")
 
 
 def _is_valid(stated: str | None, data: bytes) -> bool | None:
@@ -128,7 +133,7 @@ def _is_valid(stated: str | None, data: bytes) -> bool | None:
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in _DIGESTS:
         return None
-    actual = hashlib.new(algorithm, data).digest()
+    actual = _DIGESTS[algorithm](data).digest()
     return value == actual.hex() or value.rstrip("=") == _base32(actual)
 
 

@@ -10,10 +10,10 @@ import io
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
-from itertools import takewhile
+from itertools import chain, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,12 +30,18 @@ from playledger.llm.shard_files import (
 )
 from playledger.sources.folders import Folder
 
+# A record to write: its head, its block, and the extension of the file that it goes to.
+Outgoing = tuple[str, bytes, str]
+
 _RECORDS = pa.schema(
     {"path": pa.string(), "head": pa.string(), "block": pa.binary(), "error": pa.string()}
 )
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = zlib.MAX_WBITS | 16
 _LONGEST_LINE = 1 << 20
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_LENGTH_LINE = re.compile(r"(?m)\ncontent-length:\s*([0-9]+)\s*$")
+_OTHER_LINE = re.compile(r"\n(?!(?i:content-length:))([^\r\n]+)")
 
 
 def field(name: str) -> Column:
@@ -46,7 +52,9 @@ def field(name: str) -> Column:
 
 def parse_fields(head: str) -> list[tuple[str, str]]:
     """The names and values of a WARC or HTTP head in order, with folded lines joined."""
-    lines = (line.partition(":") for line in re.sub(r"\r?\n[ \t]+", " ", head).split("\n"))
+    if "\n " in head or "\n\t" in head:
+        head = _FOLD.sub(" ", head)
+    lines = [line.partition(":") for line in head.split("\n")]
     return [(name.strip(), value.strip()) for name, colon, value in lines if colon]
 
 
@@ -59,15 +67,12 @@ def read_archives(files: DataFrame) -> DataFrame:
     """``(path, head, block, error)`` for each record of the plain or gzipped files in ``path``.
 
     Where a file is cut off or damaged, its earlier records are followed by one row with an
-    ``error`` and nothing else.
+    ``error`` and nothing else. A null path gives no rows.
     """
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = (path for batch in batches for path in batch["path"].to_pylist())
-        yield from in_batches((row for path in paths for row in _read_file(path)), _RECORDS)
-
-    kind = "path string, head string, block binary, error string"
-    return among_tasks(files.select("path")).mapInArrow(read, kind)
+    return among_tasks(files.select("path")).mapInArrow(
+        lambda batches: in_batches(_read_files(batches), _RECORDS),
+        "path string, head string, block binary, error string",
+    )
 
 
 def write_archives(
@@ -79,16 +84,32 @@ def write_archives(
     each value of ``extension``. ``Content-Length`` is set here, a null block is empty, and rows
     without a head are skipped.
     """
-    spark = records.sparkSession
-    bound_batches(spark)
+
+    def outgoing(batches: Iterator[pa.RecordBatch]) -> Iterator[Outgoing]:
+        return chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+
+    bound_batches(records.sparkSession)
     rows = records.where("head IS NOT NULL").select(
         "head",
         F.coalesce("block", F.lit(b"")).alias("block"),
         (F.lit("warc") if extension is None else extension).alias("extension"),
     )
-    write = partial(_write_files, location=Folder(spark, location).full_name(), level=level)
-    commit_manifest(rows.mapInArrow(write, "file string, records long"), location)
-    return read_manifest(spark, location).select("path", "records")
+    return _write(rows, outgoing, location, level)
+
+
+def convert_archives(
+    files: DataFrame, convert: Callable[[dict], Iterable[Outgoing]], location: str, level: int = 1
+) -> DataFrame:
+    """As :func:`write_archives`, for what ``convert`` makes of each row of :func:`read_archives`.
+
+    Each task streams its archives through a single Python process, so records never cross into the
+    JVM. ``convert`` gets a row as a dictionary, without the columns that are null.
+    """
+
+    def outgoing(batches: Iterator[pa.RecordBatch]) -> Iterator[Outgoing]:
+        return chain.from_iterable(map(convert, _read_files(batches)))
+
+    return _write(among_tasks(files.select("path")), outgoing, location, level)
 
 
 def in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -127,6 +148,11 @@ class _Unzipped(io.RawIOBase):
         return 0
 
 
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    paths = (path for batch in batches for path in batch["path"].to_pylist() if path is not None)
+    return chain.from_iterable(map(_read_file, paths))
+
+
 def _read_file(path: str) -> Iterator[dict]:
     with io.BufferedReader(open_file(path), 1 << 20) as raw:
         stream = io.BufferedReader(_Unzipped(raw)) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
@@ -143,7 +169,7 @@ def _read_record(first_line: bytes, stream: io.BufferedIOBase) -> dict:
         raise ValueError("A record does not start with a WARC version.")
     lines = takewhile(bool, map(bytes.rstrip, stream))
     head = b"\r\n".join(lines).decode(errors="replace")
-    if not (length := re.search(r"(?m)\ncontent-length:\s*([0-9]+)\s*$", f"\n{head.lower()}")):
+    if not (length := _LENGTH_LINE.search(f"\n{head.lower()}")):
         raise ValueError("A record has no Content-Length.")
     # Read in portions, since a damaged length must not be taken for the memory to set aside.
     portions, missing = [], int(length[1])
@@ -155,20 +181,32 @@ def _read_record(first_line: bytes, stream: io.BufferedIOBase) -> dict:
     return {"head": head, "block": b"".join(portions)}
 
 
+def _write(
+    rows: DataFrame,
+    outgoing: Callable[[Iterator[pa.RecordBatch]], Iterator[Outgoing]],
+    location: str,
+    level: int,
+) -> DataFrame:
+    spark = rows.sparkSession
+    write = partial(_write_files, location=Folder(spark, location).full_name(), level=level)
+    written = rows.mapInArrow(lambda batches: write(outgoing(batches)), "file string, records long")
+    commit_manifest(written, location)
+    return read_manifest(spark, location).select("path", "records")
+
+
 def _write_files(
-    batches: Iterator[pa.RecordBatch], location: str, level: int
+    records: Iterator[Outgoing], location: str, level: int
 ) -> Iterator[pa.RecordBatch]:
     files, counts, stem = {}, Counter(), attempt_name()
     with ExitStack() as open_files:
-        for batch in batches:
-            for head, block, extension in zip(*batch.to_pydict().values()):
-                name = f"{stem}.{extension}.gz"
-                if name not in files:
-                    files[name] = open_files.enter_context(create_file(location, name))
-                given = re.findall(r"\n(?!(?i:content-length:))([^\r\n]+)", f"\n{head}")
-                lines = "\r\n".join(["WARC/1.1", *given, f"Content-Length: {len(block)}"])
-                record = b"%b\r\n\r\n%b\r\n\r\n" % (lines.encode(), block)
-                files[name].write(zlib.compress(record, level, _GZIP_FORMAT))
-                counts[name] += 1
+        for head, block, extension in records:
+            name = f"{stem}.{extension}.gz"
+            if name not in files:
+                files[name] = open_files.enter_context(create_file(location, name))
+            given = _OTHER_LINE.findall(f"\n{head}")
+            lines = "\r\n".join(["WARC/1.1", *given, f"Content-Length: {len(block)}"])
+            record = b"%b\r\n\r\n%b\r\n\r\n" % (lines.encode(), block)
+            files[name].write(zlib.compress(record, level, _GZIP_FORMAT))
+            counts[name] += 1
     if counts:
         yield pa.record_batch({"file": list(counts), "records": list(counts.values())})

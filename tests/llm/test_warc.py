@@ -100,6 +100,21 @@ def test_damage_is_reported_and_earlier_records_are_kept(spark, tmp_path):
     assert [envelope["Payload-Digest-Valid"] for envelope in envelopes] == [False, False]
 
 
+def test_streamed_files_hold_what_the_rows_give(spark, tmp_path):
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + PAGE.encode()
+    kinds = {"a": "response", "b": "\r\n\tRESPONSE", "response": "request"}
+    archive = tmp_path / "one.warc"
+    # Deliberately corrupted for the test: the file ends in junk.
+    archive.write_bytes(b"".join(record(kind, name, block) for name, kind in kinds.items()) + b"?")
+    files = with_clashes(spark.createDataFrame([(str(archive),), (None,)], "path string"))
+
+    rows = derivatives.derive_records(warc.read_archives(files)).collect()
+    written = derivatives.build_derivatives(files, f"{tmp_path}/out")
+    streamed = warc.read_archives(written).select("head", "block").collect()
+    expected = [(f"{head}\r\nContent-Length: {len(block)}", block) for head, block in rows]
+    assert len(rows) == 5 and sorted(map(tuple, streamed)) == sorted(expected)
+
+
 def test_nulls_repeated_rows_extra_columns_and_no_rows(spark, tmp_path):
     rows = [(None, "WARC-Type: response", None, None)] * 2 + [(None, None, None, None)]
     records = spark.createDataFrame(rows, "path string, head string, block binary, error string")
