@@ -2,6 +2,9 @@
 
 A poll fetches a listener's pages from number 1 on. If one is lost while a newer one arrives, the
 listener's mark moves past its plays, and no incremental load would ever ask for them again.
+
+Spark estimates everything that is made of pages from the size of their compressed files, and takes
+millions of plays for a few megabytes. So every join here is hinted to shuffle, not to broadcast.
 """
 
 from __future__ import annotations
@@ -26,13 +29,13 @@ def audit_polls(pages: DataFrame, plays: DataFrame, marks: DataFrame) -> DataFra
     ordered = with_position(pages, ["user_id", "fetched_at", "page_id"])
     before = ordered.selectExpr("user_id", "position + 1 AS position", "page_no AS page_before")
     opening = F.expr("IF(page_no > page_before, NULL, struct(position, page_id))")
-    follows = ordered.join(before, ["user_id", "position"], "left").withColumn("poll", opening)
-    polled = materialize(_with_running_max(follows, "poll"))
+    follows = ordered.join(before.hint("merge"), ["user_id", "position"], "left")
+    polled = materialize(_with_running_max(follows.withColumn("poll", opening), "poll"))
 
     loaded = (
         plays.where("time_utc IS NOT NULL")
         .distinct()
-        .join(polled.select("page_id", "poll"), "page_id")
+        .join(polled.select("page_id", "poll").hint("merge"), "page_id")
         .drop("page_id")
         .distinct()
         .groupBy("poll")
@@ -43,9 +46,9 @@ def audit_polls(pages: DataFrame, plays: DataFrame, marks: DataFrame) -> DataFra
         F.expr("count_if(is_bad) AS bad_pages"),
         F.expr("greatest(max(page_no), 0) - count_if(page_no > 0) AS missing_pages"),
     )
-    polls = counts.join(loaded, "poll", "left").withColumn("position", F.col("poll.position"))
+    polls = counts.join(loaded.hint("merge"), "poll", "left").select("*", "poll.position")
     known = _with_running_max(materialize(polls), "newest", including_own=False)
-    return look_up(known, marks, "user_id").selectExpr(
+    return look_up(known, marks.hint("merge"), "user_id").selectExpr(
         *("poll.page_id AS poll_id", "user_id", "pages", "bad_pages", "missing_pages"),
         "coalesce(plays, 0) AS plays",
         "IF(bad_pages + missing_pages > 0, coalesce(greatest(mark, newest), 0), NULL) refetch_from",
@@ -65,7 +68,7 @@ def _with_running_max(rows: DataFrame, column: str, including_own: bool = True)
     within = Window.partitionBy(*stretch).orderBy("position")
     so_far = within.rowsBetween(Window.unboundedPreceding, 0 if including_own else -1)
     return (
-        cut.join(carried.select(*stretch, carry.alias("carry")), stretch)
+        cut.join(carried.select(*stretch, carry.alias("carry")).hint("merge"), stretch)
         .withColumn(column, F.greatest("carry", F.max(column).over(so_far)))
         .select(*rows.columns)
     )

@@ -2,6 +2,7 @@ import os
 import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playledger.session import build_session
 from playledger.sources.table import Table
@@ -94,3 +95,25 @@ def opened(monkeypatch):
 
     monkeypatch.setattr(Table, "_scan", recording_scan)
     return paths
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Gathers the formatted plans of all rows that are written to files or materialized."""
+    plans = []
+
+    def record(owner, name):
+        write = getattr(owner, name)
+
+        def recording_write(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            explain = spark._jvm.PythonSQLUtils.explainString
+            plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+            return write(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording_write)
+
+    record(DataFrameWriter, "parquet")
+    record(DataFrameWriter, "text")
+    record(type(spark.range(0)), "checkpoint")
+    return plans

@@ -292,6 +292,15 @@ def test_a_poll_that_lost_a_page_puts_its_listener_on_the_work_list(spark, tmp_p
     assert rows_of(history.read_refetch_list(spark, output)) == [(1, 200)]
 
 
+def test_an_audit_of_polls_broadcasts_nothing(spark, tmp_path, written_plans):
+    pages = write_table(tmp_path, "play_pages", [page((200, "A"), (300, "B")), page((400, "A"))])
+    store = store_with(spark, tmp_path, [play(100)])
+    audited = history.audit_polls(spark, pages, store, f"{tmp_path}/output")
+    assert rows_of(audited, "poll_id", "plays") == [(1, 2), (2, 1)]
+    assert any("Join" in plan for plan in written_plans)
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+
 def test_a_rerun_replaces_only_the_panels_of_its_listeners(spark, tmp_path):
     def refresh(year, listeners):
         plays = [play(epoch_of(year), "A", "T", user_id=user) for user in (1, 2, same_bucket)]
