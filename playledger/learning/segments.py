@@ -1,22 +1,34 @@
 """Segments of listeners with similar taste, by k-means over the tags of what they play.
 
-Profiles and centres are rows that are joined by tag, so every tag is a dimension of its own,
-however many tags there are.
+Every tag is a dimension of its own, however many tags there are. Profiles are dealt into blocks
+once and stay there. A pass shuffles only the tags of the listeners who changed their segment, so
+the long tail of passes in which few do costs next to nothing.
 """
 
 from __future__ import annotations
 
+import math
+from contextlib import ExitStack
+from functools import partial, reduce
 from itertools import count
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.learning import centres
 from playledger.operators.enrich import tags_by_mbid
 from playledger.operators.joins import look_up
-from playledger.session import Snapshot, materialize, materialize_as_table, snapshot
+from playledger.operators.ranking import numbered
+from playledger.session import materialize, materialize_as_table
 
-# Squared distances that differ by less than this differ by rounding.
-_SAME = 1e-9
+# Pairs of listener and tag in a block: a small one is not worth splitting, a large fills a task.
+_SMALL_BLOCK, _LARGE_BLOCK = 1 << 18, 1 << 21
+
+_CHECKPOINT_PASSES = 10
+
+_PLACED = "user_id BIGINT, tagged_plays BIGINT, segment INT, distance DOUBLE"
 
 
 def taste_profiles(plays: DataFrame, artist_tags: DataFrame) -> DataFrame:
@@ -41,52 +53,76 @@ def segment_listeners(profiles: DataFrame, segments: int = 8, seed: int = 1) ->
     squared distance, as k-means++ does. Fewer different profiles than segments leave some empty.
     """
     profiles = materialize_as_table(profiles)
-    placed = profiles.withColumn("segment", F.lit(0))
-    sizes = [profiles.select("user_id").distinct().count()] + [0] * (segments - 1)
-    for step in count():
-        assigned = _assign(placed, sizes, f"{seed}, {step}")
-        sizes, drawn = list(assigned.measures["sizes"]), assigned.measures["drawn"]
-        segment = F.col("segment")
-        if drawn and 0 in sizes and sizes[drawn.segment] > 1:
-            opened = sizes.index(0)
-            segment = F.when(F.col("user_id") == drawn.user_id, opened).otherwise(segment)
-            sizes[opened], sizes[drawn.segment] = 1, sizes[drawn.segment] - 1
-        elif not assigned.measures["moved"]:
-            return assigned.rows.select("user_id", "tagged_plays", "segment")
-        members = assigned.for_join().select("user_id", segment.alias("segment"))
-        placed = look_up(profiles, members, "user_id")
-
-
-def _assign(placed: DataFrame, sizes: list[int], lot: str) -> Snapshot:
-    """Move every listener to the nearest of the centres that their present ``segment`` gives."""
-    numbers = range(len(sizes))
-    totals = (F.expr(f"sum(IF(segment = {n}, weight, 0)) AS total_{n}") for n in numbers)
-    squares = F.array(*(F.expr(f"sum(total_{n} * total_{n})") for n in numbers))
-    centres = snapshot(placed.groupBy("tag").agg(*totals), squares=squares)
-
-    products = F.array(*(F.expr(f"sum(weight * total_{n})") for n in numbers))
-    distances = """transform(sizes, (size, n) ->
-        IF(size > 0, 1 - 2 * products[n] / size + squares[n] / size / size, NULL))"""
-    nearest = "int(array_position(distances, distance)) - 1"
-    assigned = (
-        look_up(placed, centres.for_join(), "tag")
-        .groupBy("user_id", "tagged_plays", F.expr("segment AS before"))
-        .agg(products.alias("products"))
-        .withColumns({"sizes": F.lit(sizes), "squares": F.lit(list(centres.measures["squares"]))})
-        .withColumn("distances", F.expr(distances))
-        .withColumn("distance", F.array_min("distances"))
-        .selectExpr(
-            *("user_id", "tagged_plays", "before", "distance"),
-            f"IF(distances[before] > distance + {_SAME}, {nearest}, before) AS segment",
-        )
+    spark, known = profiles.sparkSession, profiles.where("user_id IS NOT NULL")
+    unknown = profiles.where("user_id IS NULL").select("user_id", "tagged_plays").distinct()
+    unplaced = unknown.withColumn("segment", F.lit(None).cast("int"))
+    if not (entries := known.count()):
+        return unplaced
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(entries / _SMALL_BLOCK))
+    parts = max(busy_cores, math.ceil(entries / _LARGE_BLOCK))
+    blocks = _in_blocks(known, parts).persist(StorageLevel.MEMORY_AND_DISK)
+    tags = blocks.flatMap(partial(centres.tags_by_shard, shards=parts)).reduceByKey(or_, parts)
+    routes = tags.mapValues(centres.routes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _settle(spark, blocks, routes, parts, segments, seed).union(unplaced)
+    finally:
+        blocks.unpersist()
+        routes.unpersist()
+
+
+def _in_blocks(profiles: DataFrame, parts: int) -> RDD:
+    """The listeners' profiles as ``parts`` numbered blocks, with a slot in place of each tag."""
+    slots = numbered(profiles.select("tag").distinct(), "slot")
+    listeners = (
+        look_up(profiles, slots.hint("merge"), "tag")
+        .repartition(parts, "user_id")
+        .groupBy("user_id", "tagged_plays")
+        .agg(F.expr("collect_list(struct(slot, weight)) AS entries"))
+        .select("user_id", "tagged_plays", "entries.slot", "entries.weight")
     )
+    return listeners.rdd.mapPartitionsWithIndex(centres.packed).partitionBy(parts)
+
+
+def _settle(
+    spark: SparkSession, blocks: RDD, routes: RDD, parts: int, segments: int, seed: int
+) -> DataFrame:
+    """Move centres and listeners in turn, until no listener moves and no segment can be opened."""
+
+    def merged(*sides: RDD) -> RDD:
+        """Unite the dicts of each key. The sides are partitioned alike, so nothing is shuffled."""
+        return reduce(RDD.union, sides).reduceByKey(or_, parts)
+
+    def listeners(places: RDD) -> DataFrame:
+        return spark.createDataFrame(merged(blocks, places).values().flatMap(centres.rows), _PLACED)
+
+    places = blocks.mapValues(partial(centres.first_places, segments=segments))
+    *sizes, _ = places.values().map(centres.tally).sum().tolist()
+    with ExitStack() as last_pass:
+        for step in count():
+            sent = merged(blocks, places).flatMap(partial(centres.changes_by_shard, shards=parts))
+            changes = merged(routes, sent.partitionBy(parts)).flatMap(centres.changes_by_block)
+            centred = merged(blocks, places, changes.partitionBy(parts)).mapValues(centres.updated)
+            centred.persist(StorageLevel.MEMORY_AND_DISK)
+            if (step + 1) % _CHECKPOINT_PASSES == 0:
+                centred.checkpoint()
+            with last_pass.pop_all():
+                last_pass.callback(centred.unpersist)
+                squares = centred.values().map(centres.squares).sum()
+
+            places = centred.mapValues(partial(centres.nearest, sizes=sizes, squares=squares))
+            *sizes, moved = places.values().map(centres.tally).sum().tolist()
+            drawn = _draw(listeners(places), f"{seed}, {step}") if 0 in sizes else None
+            if drawn and sizes[drawn.segment] > 1:
+                opened = sizes.index(0)
+                opening = partial(centres.with_member, user_id=drawn.user_id, segment=opened)
+                places = merged(blocks, places).mapValues(opening)
+                sizes[opened], sizes[drawn.segment] = 1, sizes[drawn.segment] - 1
+            elif not moved:
+                return materialize_as_table(listeners(places).drop("distance"))
+
+
+def _draw(listeners: DataFrame, lot: str) -> Row | None:
+    """One listener, by a chance that is in proportion to their squared ``distance``."""
     waiting_time = f"-ln((pmod(xxhash64({lot}, user_id), {1 << 40}) + 0.5D) / {1 << 40}) / distance"
-    return snapshot(
-        assigned,
-        as_table=True,
-        moved=F.expr("count_if(segment <> before)"),
-        sizes=F.array(*(F.expr(f"count_if(segment = {n})") for n in numbers)),
-        drawn=F.min_by(
-            F.struct("user_id", "segment"), F.expr(f"IF(distance > {_SAME}, {waiting_time}, NULL)")
-        ),
-    )
+    first = F.min_by(F.struct("user_id", "segment"), F.expr(waiting_time))
+    return listeners.where(F.col("distance") > centres.SAME).agg(first).first()[0]

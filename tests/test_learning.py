@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from playledger.jobs import models
+from playledger.learning import segments as segmenting
 from playledger.learning.durations import estimate_durations
 from playledger.learning.families import tag_families
 from playledger.plans import learning
@@ -165,6 +166,24 @@ def test_segments_are_tight_in_the_space_of_all_tags(spark, samples):
     assert own.sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_profiles_stay_in_place_however_many_passes_and_blocks(spark, written_plans, monkeypatch):
+    weights = np.random.default_rng(5).random((60, 12)) ** 4
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    rows = [(user, 1, f"t{tag}", float(weight)) for (user, tag), weight in np.ndenumerate(weights)]
+    schema = "user_id long, tagged_plays long, tag string, weight double"
+    profiles = spark.createDataFrame(rows, schema)
+
+    in_one_block = rows_of(segmenting.segment_listeners(profiles, 3))
+    assert sum("weight#" in plan for plan in written_plans) == 1
+    placed = np.array([segment for *_, segment in in_one_block])
+    centres = np.array([weights[placed == segment].mean(axis=0) for segment in range(3)])
+    assert list(((weights[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)) == list(placed)
+
+    monkeypatch.setattr(segmenting, "_LARGE_BLOCK", len(rows) // 3)
+    monkeypatch.setattr(segmenting, "_CHECKPOINT_PASSES", 2)
+    assert rows_of(segmenting.segment_listeners(profiles, 3)) == in_one_block
+
+
 def checked_families(spark, tables):
     rows = rows_of(learning.learn_tag_families(spark, tables))
     expected = fetch(tables, f"SELECT tag, count(*) FROM {MBID_TAGS} GROUP BY tag")
