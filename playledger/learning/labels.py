@@ -11,11 +11,17 @@ from playledger.learning.features import role, sparse_vector
 from playledger.operators.enrich import newest_rows, tags_by_mbid
 from playledger.operators.joins import look_up
 from playledger.operators.ranking import numbered
+from playledger.session import materialize
 from playledger.sources.versions import Versions
 
 # Fitting ends at its tolerance. This only stands in for no limit on the iterations.
 _UNLIMITED = 2**31 - 1
 
+_PENALTY = 0.003
+
+# The weight of a row of ballast, where an example has 1, and the most tags that it holds.
+_BALLAST_WEIGHT, _BALLAST_SLOTS = 1e-18, 1024
+
 _NO_TAGS = "CAST(array() AS ARRAY<STRUCT<slot: INT, weight: DOUBLE>>)"
 
 
@@ -60,9 +66,9 @@ def fit_label_model(examples: DataFrame, slots: int) -> LogisticRegressionModel:
     )
     training = examples.selectExpr("CAST(label AS DOUBLE) AS label", "features").union(prior)
     learner = LogisticRegression(
-        regParam=0.003, standardization=False, maxIter=_UNLIMITED, tol=1e-4
+        regParam=_PENALTY, standardization=False, maxIter=_UNLIMITED, tol=1e-4, weightCol="weight"
     )
-    return learner.fit(training)
+    return learner.fit(training.withColumn("weight", F.lit(1.0)).union(_ballast(examples, slots)))
 
 
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
@@ -86,3 +92,22 @@ def load_model(spark: SparkSession, location: str) -> tuple[LogisticRegressionMo
     """The current model at ``location``, and its vocabulary."""
     (path,) = Versions(spark, location).current_paths()
     return LogisticRegressionModel.load(f"{path}/weights"), spark.read.parquet(f"{path}/vocabulary")
+
+
+def _ballast(examples: DataFrame, slots: int) -> DataFrame:
+    """Rows that lift the variance of rare tags to the penalty, but are too light to move the fit.
+
+    Spark's solver divides each feature by its deviation even when it does not standardise. That
+    makes the penalty on a rare tag ever steeper as examples are added, and the solver takes ever
+    more steps, each of which brings the driver a number for every tag. With a floor under the
+    variances it heads for the same optimum in a number of steps that does not grow.
+    """
+    floor = _PENALTY * examples.count()
+    carriers = examples.select(F.explode(F.unwrap_udt("features")["indices"]).alias("slot"))
+    rare = carriers.groupBy("slot").count().where(F.col("count") < floor)
+    entry = F.struct("slot", F.sqrt((floor - F.col("count")) / _BALLAST_WEIGHT).alias("weight"))
+    rows = rare.groupBy(F.expr(f"slot div {_BALLAST_SLOTS}")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    label, weight = F.lit(0.0).alias("label"), F.lit(_BALLAST_WEIGHT).alias("weight")
+    return materialize(rows.select(label, sparse_vector("entries", slots), weight))

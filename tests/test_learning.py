@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from playledger.jobs import models
+from playledger.learning import labels
 from playledger.learning import segments as segmenting
 from playledger.learning.durations import estimate_durations
 from playledger.learning.families import tag_families
+from playledger.learning.features import sparse_vector
 from playledger.plans import learning
 from playledger.plans.inputs_sql import DISTINCT_PLAYS, MBID_TAGS, NEWEST_ARTISTS, NEWEST_TRACKS
 from playledger.plans.learning import JANUARY_2014, JULY_2014
@@ -65,6 +67,23 @@ def test_a_saved_model_scores_later_artists_and_ignores_held_out_labels(spark, t
     assert scores["secret"] == scores["unseen"] == pytest.approx(0.5, abs=0.01)
 
 
+def test_many_rare_tags_reach_the_optimum_in_few_steps(spark):
+    artists, slots, chance = 20_000, 10_000, np.random.default_rng(7)
+    carried = [np.unique((slots ** chance.random(4)).astype(int)) for _ in range(artists)]
+    metal = np.array([(own[0] % 2 == 0) != (chance.random() < 0.1) for own in carried])
+    rows = zip(metal.tolist(), ([(slot, 1.0) for slot in own.tolist()] for own in carried))
+    schema = "label boolean, entries array<struct<slot: int, weight: double>>"
+    examples = spark.createDataFrame(rows, schema).select("label", sparse_vector("entries", slots))
+
+    model = labels.fit_label_model(examples, slots)
+    assert model.summary.totalIterations <= 35
+    weights = model.coefficients.toArray()
+    margins = np.array([weights[own].sum() for own in carried]) + model.intercept
+    errors = np.repeat(1 / (1 + np.exp(-margins)) - metal, list(map(len, carried)))
+    slope = np.bincount(np.concatenate(carried), errors, slots) / (artists + 2) + 0.003 * weights
+    assert np.linalg.norm(slope) < 1e-4
+
+
 def checked_durations(spark, tables):
     rows = rows_of(learning.learn_track_durations(spark, tables))
     expected = f"""
