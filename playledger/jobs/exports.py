@@ -13,15 +13,15 @@ from playledger.operators.enrich import (
     ENRICHMENT_INPUT,
     artist_profiles,
     enrich_plays,
+    ranged_with_duration,
     track_profiles,
-    with_duration,
 )
-from playledger.operators.plays import PLAY_TEXTS, of_listeners
+from playledger.operators.plays import PLAY_TEXTS, distinct_plays, of_listeners, without_floods
 from playledger.session import materialize, run_together
 from playledger.sources.logs import ENRICHED_LOG, PLAY_LOG, write_log
 from playledger.sources.lookups import write_lookup
 from playledger.sources.quarantine import quarantine
-from playledger.sources.store import read_table, scan_distinct_plays
+from playledger.sources.store import read_table, scan_distinct_plays, scan_plays
 
 # The enriched plays that get no line.
 NAMELESS = "artist_name IS NULL OR track_name IS NULL"
@@ -34,9 +34,10 @@ def export_play_log(
 
     Files cover consecutive ranges of that order, so a busy listener simply spans several.
     """
-    plays = of_listeners(scan_distinct_plays(spark, store, PLAY_TEXTS), listeners)
-    timed = with_duration(plays, read_table(spark, store, "tracks"))
-    write_log(timed.orderBy("user_id", F.desc("time_utc")), PLAY_LOG, output)
+    order = "user_id", F.desc("time_utc")
+    plays = without_floods(of_listeners(scan_plays(spark, store), listeners))
+    timed = ranged_with_duration(plays, read_table(spark, store, "tracks"), *order)
+    write_log(distinct_plays(timed, *PLAY_TEXTS, "duration").orderBy(*order), PLAY_LOG, output)
 
 
 def export_enriched_log(

@@ -6,7 +6,7 @@ even where its value is null, so a lookup never multiplies a play. Matches are b
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import look_up
@@ -57,6 +57,22 @@ def with_duration(rows: DataFrame, tracks: DataFrame) -> DataFrame:
     return look_up(rows, track_durations(tracks), "track_mbid")
 
 
+def ranged_with_duration(plays: DataFrame, tracks: DataFrame, *order: Column | str) -> DataFrame:
+    """As :func:`with_duration`, leaving the plays in ranges of an ``order`` by listener and time.
+
+    Only their keys go through the lookup. The answers are dealt into the same ranges, so the plays'
+    text is shuffled once, and neither deduplicating nor sorting the result shuffles it again.
+    """
+    asked = plays.where("track_mbid <> ''").select("user_id", "time_utc", "track_mbid")
+    answers = with_duration(asked, tracks).selectExpr(
+        "user_id", "time_utc", "xxhash64(track_mbid) AS answered", "duration"
+    )
+    ranged = plays.unionByName(answers, allowMissingColumns=True).repartitionByRange(*order)
+    track = F.coalesce("answered", F.xxhash64("track_mbid"))
+    duration = F.max("duration").over(Window.partitionBy("user_id", "time_utc", track))
+    return ranged.withColumn("duration", duration).where("answered IS NULL").drop("answered")
+
+
 def with_artist_details(rows: DataFrame, artists: DataFrame) -> DataFrame:
     """Add the stored name as ``known_name``, and the ``ARTIST_DETAILS``."""
     details = newest_rows(artists, "artist_mbid", "artist_name", *ARTIST_DETAILS)

@@ -23,6 +23,9 @@ PLAY_TEXTS = without(PLAYS, "user_id", "time_utc").names
 
 _MBIDS = ("artist_mbid", "track_mbid", "album_mbid")
 
+# Plays are counted in so many lots. One that exceeds twice its share by so many rows holds a flood.
+_LOTS, _FLOOD_ROWS = 4096, 1 << 16
+
 
 def with_clean_ids(plays: DataFrame) -> DataFrame:
     """Make empty mbids null, so that two missing ids never match each other."""
@@ -48,6 +51,18 @@ def dedupe_plays(plays: DataFrame) -> DataFrame:
     return with_clean_ids(plays).distinct()
 
 
+def without_floods(plays: DataFrame) -> DataFrame:
+    """The plays with a time, deduplicated if any listener has a flood of them in one second.
+
+    A shuffle by listener and time would bring all copies of a play to one task. Merging them first
+    takes a shuffle of its own, which is only worth it where they would swamp that task.
+    """
+    timed = plays.where("time_utc IS NOT NULL")
+    lots = timed.groupBy(F.expr(f"pmod(xxhash64(user_id, time_utc), {_LOTS})")).count()
+    (excess,) = lots.agg(F.max("count") - 2 * F.sum("count") / _LOTS).first()
+    return dedupe_plays(timed) if (excess or 0) > _FLOOD_ROWS else timed
+
+
 def fingerprint(*columns: str) -> Column:
     """A 64-bit stand-in for the values of ``columns``, and for where the nulls are among them."""
     parts = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)

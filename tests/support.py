@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -116,6 +117,11 @@ def final_plan(result):
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles_of(column, plans):
+    """How many shuffles in the formatted ``plans`` carry ``column``."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "\n".join(plans)))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

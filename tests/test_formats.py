@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.jobs import exports
+from playledger.plans.logs_sql import EXPORT_PLAY_LOG
 from playledger.sources import logs
 from playledger.sources import responses as feeds
 from playledger.sources.lookups import read_lookup, write_lookup
@@ -116,6 +117,22 @@ def test_each_listeners_lines_run_newest_first_across_files(spark, awkward_dir,
     assert order == sorted(order)
 
 
+def test_the_play_log_shuffles_its_text_once(spark, awkward_dir, tmp_path, written_plans):
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exports.export_play_log(spark, awkward_dir, str(tmp_path))
+    assert support.shuffles_of("album_name", written_plans) == 1
+    lines = rows_of(logs.read_log(spark, str(tmp_path)))
+    support.assert_same_rows(lines, support.fetch(awkward_dir, EXPORT_PLAY_LOG))
+
+
+def test_a_flood_of_copies_is_merged_before_the_log_is_sorted(spark, tmp_path, written_plans):
+    tables = write_tables(tmp_path / "tables", plays=[play(1, "A")] * 70_000 + [play(1, "B")])
+    exports.export_play_log(spark, tables, f"{tmp_path}/log")
+    before_sorting = written_plans[-1].partition("rangepartitioning")[0]
+    assert f"Keys [{len(schemas.PLAYS)}]" in before_sorting
+    assert logs.read_log(spark, f"{tmp_path}/log").count() == 2
+
+
 @pytest.mark.parametrize("layout", [logs.PLAY_LOG, logs.ENRICHED_LOG], ids=["play", "enriched"])
 @FEW_RUNS
 @MANY_TEXTS
