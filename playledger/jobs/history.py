@@ -41,7 +41,7 @@ def update_history(
     tables = Store(spark, store).having("plays")
     added = new_plays(tables, read_parquet(spark, pages, feeds.PAGES), since)
     before = tables.history.versions.current()
-    tables.history.append(added.drop("resume_from"), distinct=True)
+    tables.history.append(added.drop("resume_from"), distinct=True, gathered=True)
     return tables.history.read_appended(before)
 
 
@@ -125,15 +125,16 @@ def from_marks(landed: DataFrame) -> DataFrame:
 def unstored(
     history: MonthlyTable, plays: DataFrame, may_be_stored: Column | None = None
 ) -> DataFrame:
-    """The timed ``plays`` that equal no stored row.
+    """The timed ``plays`` that equal no stored row, gathered for writing by month.
 
-    Only the months of those that ``may_be_stored`` are read, from the earliest of them on.
+    Only the months of those that ``may_be_stored`` are read, from the earliest of them on. The
+    ``plays`` are read several times, so materialize any that are costly to compute.
     """
     asked = F.lit(True) if may_be_stored is None else may_be_stored
-    month, time = F.when(asked, history.month), F.when(asked, F.col("time_utc"))
-    batch = snapshot(plays, months=F.collect_set(month), start=F.min(time))
+    keys = plays.where(asked).select("user_id", "time_utc").dropna(subset="time_utc")
+    batch = snapshot(keys, months=F.collect_set(history.month), start=F.min("time_utc"))
     stored = in_range(history.read(one_of(batch.measures["months"])), batch.measures["start"], None)
-    return plays_not_in(batch.rows, batch.thin(stored, "user_id", "time_utc"))
+    return plays_not_in(plays, batch.thin(stored, "user_id", "time_utc"))
 
 
 def store_artist_ids(store: Store, resolved: DataFrame, once: Step | None = None) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import FIRST_SECOND, LAST_SECOND, epoch_of
@@ -87,9 +87,18 @@ def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
 
 
 def plays_not_in(plays: DataFrame, stored: DataFrame) -> DataFrame:
-    """The timed ``plays`` that equal no ``stored`` row."""
-    known = with_fingerprint(stored).select(*PLAY_KEY).distinct()
-    return with_fingerprint(plays).join(known, PLAY_KEY, "left_anti").drop("fingerprint")
+    """The timed ``plays`` that equal no ``stored`` row, partitioned into ranges of time.
+
+    The plays meet the stored keys in those ranges rather than in a join. So the result can be
+    deduplicated and written by month without shuffling its text again.
+    """
+    keys = with_fingerprint(stored).select(*PLAY_KEY).distinct()
+    known = keys.withColumnRenamed("fingerprint", "known")
+    both = plays.where("time_utc IS NOT NULL").unionByName(known, allowMissingColumns=True)
+    ranged = with_fingerprint(both.repartitionByRange("time_utc", "user_id"))
+    same_play = Window.partitionBy("user_id", "time_utc", F.coalesce("known", "fingerprint"))
+    judged = ranged.withColumn("is_new", F.count("known").over(same_play) == 0)
+    return judged.where("is_new").select(*plays.columns)
 
 
 def some_distinct(plays: DataFrame, limit: int) -> DataFrame:

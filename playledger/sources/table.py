@@ -43,6 +43,7 @@ class Table:
     ``as_of`` is the default ``created_date`` of written rows. Writes take two options. ``once`` is
     a :class:`Step`, and is skipped if the table includes it already, which makes restarts safe.
     ``distinct`` is the writer's promise that no written row equals any other row of the table.
+    An append skips its shuffle for rows that come ``gathered``: each task has few partitions' rows.
     """
 
     def __init__(
@@ -126,11 +127,18 @@ class Table:
         if not base.includes(once):
             self.versions.publish(base, self._write(rows, distinct), once)
 
-    def append(self, rows: DataFrame, once: Step | None = None, distinct: bool = False) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        once: Step | None = None,
+        distinct: bool = False,
+        gathered: bool = False,
+    ) -> None:
         """Add ``rows``."""
         base = self.versions.current()
         if not base.includes(once):
-            self.versions.publish(base, base.parts + self._write(rows, distinct), once)
+            written = self._write(rows, distinct, gathered=gathered)
+            self.versions.publish(base, base.parts + written, once)
 
     def append_and_compact(
         self,
@@ -138,13 +146,14 @@ class Table:
         once: Step | None = None,
         distinct: bool = False,
         fold: Change = lambda rows: rows,
+        gathered: bool = False,
     ) -> None:
         """Add ``rows``, and merge the parts that have piled up, through ``fold``.
 
         ``MERGE_AT`` parts of one generation become one of the next. So the parts of a partition,
         and the times that a row is copied, grow only with the logarithm of the appends.
         """
-        self.append(rows, once, distinct)
+        self.append(rows, once, distinct, gathered)
         while due := _due_for_merging((base := self.versions.current()).parts):
             (generation, all_distinct), parts = min(due.items())
             merged = self._write(fold(self._scan(parts)), all_distinct, generation + 1)
@@ -188,17 +197,19 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.versions.path_of, parts))
 
-    def _write(self, rows: DataFrame, distinct: bool, generation: int = 0) -> list[str]:
+    def _write(
+        self, rows: DataFrame, distinct: bool, generation: int = 0, gathered: bool = False
+    ) -> list[str]:
         rows = conform(rows, self.schema, self._as_of)
         part = f"{self.versions.new_part()}-g{generation}{_DISTINCT if distinct else ''}"
         path = self.versions.path_of(part)
         if self.split_by is None:
             rows.write.parquet(path)
             return [part]
+        rows = rows.withColumn(_PARTITION, self.split_by.cast("string"))
         # Rebalancing gathers each value into few files, yet splits a large one over many tasks.
         (
-            rows.withColumn(_PARTITION, self.split_by.cast("string"))
-            .hint("rebalance", _PARTITION)
+            (rows if gathered else rows.hint("rebalance", _PARTITION))
             .sortWithinPartitions(_PARTITION, *self._sort_by)
             .write.partitionBy(_PARTITION)
             .parquet(path)

@@ -11,8 +11,8 @@ from playledger import schemas
 from playledger.jobs.exports import NAMELESS, quarantine_nameless
 from playledger.jobs.history import from_marks, unstored
 from playledger.operators.enrich import artist_profiles, enriched_columns, track_profiles
-from playledger.operators.plays import dedupe_plays, high_water_marks
-from playledger.session import cached
+from playledger.operators.plays import dedupe_plays, high_water_marks, without_floods
+from playledger.session import cached, materialize
 from playledger.sources import responses as feeds
 from playledger.sources import summaries
 from playledger.sources.logs import ENRICHED_LOG, append_log
@@ -54,7 +54,7 @@ def stream_enriched_log(
     enrich = _enrichment(spark, store)
 
     def export(new: DataFrame, step: Step) -> None:
-        with cached(enrich(new.where("time_utc > resume_from"))) as enriched:
+        with cached(enrich(materialize(new.where("time_utc > resume_from")))) as enriched:
             quarantine_nameless(enriched, output)
             append_log(enriched.where(f"NOT ({NAMELESS})"), ENRICHED_LOG, output, step)
 
@@ -68,7 +68,8 @@ def stream_dedupe(
     sink = outputs.unique_plays(spark, output)
 
     def add(batch: DataFrame, step: Step) -> None:
-        sink.append_and_compact(unstored(sink, dedupe_plays(batch)), step, distinct=True)
+        new = dedupe_plays(unstored(sink, without_floods(batch)))
+        sink.append_and_compact(new, step, distinct=True, gathered=True)
 
     return start(read_stream(spark, plays, "plays", options), add, options)
 
@@ -119,10 +120,10 @@ def _load_pages(
     def load(batch: DataFrame, step: Step) -> None:
         with feeds.screened(batch, feeds.PAGES, store) as parsed:
             landed = resume_points.joined_to(feeds.landed_plays(parsed).distinct())
-            new = unstored(history, from_marks(landed))
+            new = unstored(history, materialize(from_marks(landed)))
         # Once they are stored, the plays are no longer new to a batch that is handed over again.
         export(new, step)
-        history.append_and_compact(new.drop("resume_from"), step, distinct=True)
+        history.append_and_compact(new.drop("resume_from"), step, distinct=True, gathered=True)
 
     return start(read_stream(spark, pages, feeds.PAGES, options), load, options)
 

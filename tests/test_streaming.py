@@ -25,6 +25,8 @@ from tests.support import (
     page,
     play,
     rows_of,
+    settings,
+    shuffles_of,
     write_tables,
 )
 
@@ -170,6 +172,16 @@ def test_a_flood_of_copies_is_merged_without_state_or_python(spark, arrivals, op
     assert not query.lastProgress.stateOperators
 
 
+def test_a_batch_shuffles_its_text_once(spark, arrivals, options, tmp_path, written_plans):
+    land(arrivals, arrow_table("plays", [play(1, "A", track_mbid=""), play(1, "A"), play(None)]))
+    land(arrivals, arrow_table("plays", [play(1, "A"), play(1, "B"), play(10**9), play(10**9)]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loading.stream_dedupe(spark, str(arrivals), str(tmp_path), options).awaitTermination()
+    stored = outputs.unique_plays(spark, str(tmp_path)).read()
+    assert rows_of(stored, "time_utc", "artist_name") == [(1, "A"), (1, "B"), (10**9, None)]
+    assert shuffles_of("album_name", written_plans) == 2
+
+
 def test_a_batch_looks_for_repeats_only_in_its_own_months(spark, tmp_path, opened):
     def first_copies(number, *times):
         rows = [(1, time, 0) for time in times]
