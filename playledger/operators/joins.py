@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys are counted in so many lots per shuffle partition. A lot is hot if it holds more than this
+# share of an average partition's rows.
+_LOTS_PER_PARTITION, _HOT_SHARE = 16, 1 / 4
+
 
 def look_up(
     rows: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -34,6 +38,21 @@ def without_match(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return look_up(rows, other.select(key).distinct(), key, "left_anti").selectExpr(*rows.columns)
 
 
+def split_off_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that a shuffle by ``key`` spreads evenly, and those that would swamp a task.
+
+    Keys are counted in lots by their hash, so only a few numbers per partition are collected, and
+    a rare key may come along with a hot one. Null is a key like any other. The ``rows`` are read
+    for the count and for each part, so materialize any that are costly to compute.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lot = F.pmod(F.xxhash64(key), _LOTS_PER_PARTITION * partitions)
+    sizes = dict(rows.groupBy(lot).count().collect())
+    bound = _HOT_SHARE * sum(sizes.values()) / partitions
+    is_hot = lot.isin([number for number, size in sizes.items() if size > bound])
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str, block_rows: int = 256) -> DataFrame:
     """An inner join for a ``key`` that can have many rows on both sides.
 

@@ -16,7 +16,13 @@ from playledger.functions.calendar import month_of
 from playledger.functions.measures import hours, metalness
 from playledger.functions.text import equals_ignoring_case
 from playledger.operators import charts, sequence
-from playledger.operators.enrich import count_recordings, listening_totals, with_label
+from playledger.operators.enrich import (
+    count_recordings,
+    listening_totals,
+    with_duration,
+    with_label,
+)
+from playledger.operators.joins import split_off_hot
 from playledger.operators.leaderboards import latest_length
 from playledger.operators.plays import plays_of_artist
 from playledger.operators.ranking import with_position_in_group
@@ -29,17 +35,17 @@ def play_panels(
 ) -> DataFrame:
     """The six panels about ``artist``, the four genre charts, and the yearly menu and rankings.
 
-    Without ``tracks`` the plays carry their own ``duration``. They are counted once for all panels,
-    and all rankings share one sort.
+    Without ``tracks`` the plays carry their own ``duration``. They are read several times, so
+    materialize them. Durations are looked up once for all panels, and all rankings share one sort.
     """
-    keys = ("owner", month_of(), "artist_mbid", "artist_name", "own_track")
+    keys = ("owner", "month", "artist_mbid", "artist_name", "own_track")
     is_own = equals_ignoring_case("artist_name", artist)
-    marked = plays.withColumn("own_track", F.when(is_own, F.col("track_name")))
+    marked = plays.select("*", month_of(), F.when(is_own, F.col("track_name")).alias("own_track"))
     in_sequence = plays.withColumn("user_id", F.struct("owner", "user_id"))
     around = sequence.changes_around(in_sequence, artist)
     counted, changes = run_together(
         plays.sparkSession,
-        lambda: materialize(count_recordings(marked, tracks, *keys)),
+        lambda: materialize(_recordings(marked, tracks, *keys)),
         lambda: materialize(around.select("user_id.owner", "from_artist", "to_artist")),
     )
     own = plays_of_artist(counted, artist)
@@ -49,9 +55,9 @@ def play_panels(
         *_genre_charts(counted, artists),
         _rows(yearly.select("owner", "period").distinct(), "listening_years", period="period"),
         _ranked(
-            *_track_rankings(own),
+            _track_rankings(own),
             *_neighbour_rankings(changes, artist),
-            *_year_rankings(yearly),
+            _year_rankings(yearly),
         ),
     )
 
@@ -79,6 +85,21 @@ def stacked(*panels: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, panels)
 
 
+def _recordings(plays: DataFrame, tracks: DataFrame | None, *keys: str) -> DataFrame:
+    """As :func:`count_recordings`, except that a rare track may keep one row for each play.
+
+    A listener plays most tracks only once or twice in a month, so counting them before the lookup
+    would shuffle nearly all plays twice. Only tracks that would swamp a task are counted first.
+    """
+    if tracks is None:
+        return count_recordings(plays, None, *keys)
+    rare, popular = split_off_hot(plays.select(*keys, "track_mbid", "time_utc"), "track_mbid")
+    single = with_duration(rare, tracks).selectExpr(
+        *keys, "1L AS plays", "time_utc AS last_utc", "duration"
+    )
+    return count_recordings(popular, tracks, *keys).drop("track_mbid").unionByName(single)
+
+
 def _artist_charts(own: DataFrame) -> list[DataFrame]:
     monthly = own.groupBy("owner", "month").agg(*listening_totals())
     chart = fill_months(monthly, counts=["plays"], per=["owner"])
@@ -96,36 +117,39 @@ def _genre_charts(counted: DataFrame, artists: DataFrame) -> list[DataFrame]:
         .groupBy("owner", "month", "is_metal")
         .agg(F.expr("count(*) AS artists"), F.expr("sum(milliseconds) AS milliseconds"))
     )
-    chart = materialize(fill_months(monthly, counts=["artists"], per=["owner"], series="is_metal"))
+    filled = fill_months(monthly, counts=["artists"], per=["owner"], series="is_metal")
     amounts = {
         "artists_by_label_monthly": F.col("artists"),
         "artist_share_monthly": share_of_month("artists", "owner"),
         "hours_by_label_monthly": _hours(),
         "duration_share_monthly": share_of_month("milliseconds", "owner"),
     }
+    # Filling leaves each owner's chart in one task, where its shares need no shuffle.
+    chart = materialize(filled.withColumns(amounts).drop("artists", "milliseconds"))
     return [
-        _rows(chart, panel, period="month", item="string(is_metal)", amount=amount)
-        for panel, amount in amounts.items()
+        _rows(chart, panel, period="month", item="string(is_metal)", amount=F.col(panel))
+        for panel in amounts
     ]
 
 
-def _track_rankings(own: DataFrame) -> list[DataFrame]:
+def _track_rankings(own: DataFrame) -> DataFrame:
     named = own.where("own_track IS NOT NULL").groupBy("owner", "own_track")
     totals = named.agg(*listening_totals(), latest_length())
     return _by_plays_and_hours(totals, "top_tracks", item="own_track", detail="length")
 
 
-def _year_rankings(yearly: DataFrame) -> list[DataFrame]:
+def _year_rankings(yearly: DataFrame) -> DataFrame:
     named = yearly.where("artist_name IS NOT NULL").groupBy("owner", "period", "artist_name")
     totals = named.agg(*listening_totals())
     return _by_plays_and_hours(totals, "top_artists", period="period", item="artist_name")
 
 
-def _by_plays_and_hours(totals: DataFrame, panel: str, **fields: str) -> list[DataFrame]:
-    return [
-        _rows(totals, f"{panel}_by_plays", amount=F.col("plays"), rank_by="plays", **fields),
-        _rows(totals, f"{panel}_by_hours", amount=_hours(), rank_by="milliseconds", **fields),
-    ]
+def _by_plays_and_hours(totals: DataFrame, panel: str, **fields: str) -> DataFrame:
+    """Two rows for each of the ``totals``. A union of two panels would sum them up twice."""
+    both = totals.withColumn("by_plays", F.explode(F.lit([True, False])))
+    name = F.when(both.by_plays, f"{panel}_by_plays").otherwise(f"{panel}_by_hours")
+    amount = F.when(both.by_plays, F.col("plays")).otherwise(_hours())
+    return _rows(both, name, amount, rank_by="IF(by_plays, plays, milliseconds)", **fields)
 
 
 def _neighbour_rankings(changes: DataFrame, artist: str) -> list[DataFrame]:
@@ -142,14 +166,15 @@ def _neighbour_rankings(changes: DataFrame, artist: str) -> list[DataFrame]:
 def _ranked(*rankings: DataFrame) -> DataFrame:
     """Turn the measure that stands in ``position`` into the place that it earns."""
     rows = stacked(*rankings).withColumnRenamed("position", "measure")
-    rows = materialize(rows.withColumn("ranking", F.struct("owner", "panel", "period")))
+    ranking = ("owner", "panel", "period")
+    rows = rows.withColumn("ranking", F.struct(*ranking)).drop(*ranking)
     ranked = with_position_in_group(rows, "ranking", [F.desc_nulls_last("measure"), "item"])
-    return ranked.select(*rankings[0].columns)
+    return ranked.select("ranking.*", "item", "amount", "detail", "position")
 
 
 def _rows(
     table: DataFrame,
-    panel: str,
+    panel: Column | str,
     amount: Column | None = None,
     period: str = "'all'",
     item: str = "''",

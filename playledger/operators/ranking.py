@@ -1,4 +1,4 @@
-"""Numbering and top-k, without ever sorting a whole group in one task."""
+"""Numbering and top-k, without ever sorting a large group in one task."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import look_up
+from playledger.operators.joins import look_up, split_off_hot
 from playledger.session import materialize
 
 Order = Sequence[Column | str]
@@ -41,11 +41,20 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
 def with_position_in_group(
     rows: DataFrame, group: str, order: Order, name: str = "position"
 ) -> DataFrame:
-    """Number the rows of each non-null ``group`` from 1, however large a group is."""
-    numbered = with_position(rows, [group, *order], name)
+    """Number the rows of each non-null ``group`` from 1, however large a group is.
+
+    A window numbers the small groups with one shuffle. The large ones are sorted by range, which
+    spreads them over many tasks but takes a second shuffle to tell their rows where they start.
+    """
+    small, large = split_off_hot(materialize(rows), group)
+    place = F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("bigint")
+    windowed = small.withColumn(name, F.when(F.isnotnull(group), place))
+
+    numbered = with_position(large, [group, *order], name)
     starts = numbered.groupBy(group).agg(F.min(name).alias("group_start"))
     in_group = F.expr(f"`{name}` - group_start + 1")
-    return look_up(numbered, starts, group).withColumn(name, in_group).drop("group_start")
+    ranged = look_up(numbered, starts, group).withColumn(name, in_group).drop("group_start")
+    return ranged.unionByName(windowed)
 
 
 def leaderboard(rows: DataFrame, measure: str, *tie_breaks: str) -> DataFrame:

@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 from playledger import session
 from playledger.jobs.history import dedupe_history
 from playledger.operators import enrich
-from playledger.operators.joins import without_match
+from playledger.operators.joins import split_off_hot, without_match
 from playledger.operators.plays import of_listeners
 from playledger.operators.ranking import leaderboard, with_position_in_group
 from playledger.operators.sequence import artist_changes, changes_around
 from playledger.plans import charts, graphs, history, listeners, metadata, rankings, streams
 from playledger.plans.inputs import counted_plays
+from playledger.plans.listeners_sql import LISTENER_DASHBOARDS
 from playledger.sources import logs
 from playledger.sources.store import read_table, trial_store
 from playledger.streaming.runtime import StaticSide
-from tests.support import final_plan, rows_of, settings
+from tests.support import (
+    assert_same_rows,
+    fetch,
+    final_plan,
+    play,
+    rows_of,
+    settings,
+    shuffles_of,
+    write_tables,
+)
 
 # Makes small inputs behave like large ones: nothing is broadcast, and partitions stay apart.
 AS_IF_LARGE = {
@@ -115,6 +125,63 @@ def test_positions_are_exact_across_many_partitions(spark, as_if_large):
     ]
 
 
+def test_small_groups_are_numbered_with_one_shuffle(spark, as_if_large, written_plans):
+    rows = spark.range(6000).selectExpr("id", "id % 3000 AS g")
+    plan = final_plan(with_position_in_group(rows, "g", ["id"]))
+    assert shuffles_of("id", written_plans) + plan.count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("nulls", [2, 2000])
+def test_a_large_group_is_spread_and_a_null_one_gets_no_positions(spark, as_if_large, nulls):
+    group = f"CASE WHEN id < {nulls} THEN NULL WHEN id < 5000 THEN 0 ELSE id div 2 END AS g"
+    ranked = with_position_in_group(spark.range(9000).selectExpr("id", group), "g", ["id"])
+    positions = [None] * nulls + list(range(1, 5001 - nulls)) + [1, 2] * 2000
+    assert rows_of(ranked, "id", "position") == list(enumerate(positions))
+    tasks = Counter(rows_of(ranked.where("position > 0"), F.spark_partition_id()))
+    assert max(tasks.values()) < 1500
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_key_with_a_fifth_of_the_rows_is_split_off(spark, as_if_large, hot_key):
+    rows = spark.range(10_000).selectExpr("id", f"IF(id % 5 = 0, {hot_key}, id) AS key")
+    even, hot = split_off_hot(rows, "key")
+    assert rows_of(even.union(hot)) == rows_of(rows)
+    assert even.where("id % 5 = 0").isEmpty() and hot.count() < 2100
+
+
+def test_dashboards_shuffle_rare_tracks_once_and_sum_each_ranking_once(
+    spark, tmp_path, written_plans
+):
+    plays = [play(n, "Quorvane", f"T{n}", user_id=n % 500, track_mbid=f"t{n}") for n in range(2000)]
+    tables = write_tables(tmp_path, plays=plays, tracks=[{"track_mbid": "t0", "duration": 1000}])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        listeners.listener_dashboards(spark, tables)
+    # One shuffle looks up the durations, and one sums up both rankings of tracks.
+    assert shuffles_of("own_track", written_plans) == 2
+    assert shuffles_of("is_metal", written_plans[-1:]) == 0
+
+
+def test_dashboards_add_up_over_hot_rare_missing_and_repeated_tracks(spark, tmp_path):
+    def made(n):
+        return play(
+            None if n % 97 == 0 else 20_000 * n,
+            ["Quorvane", "quorvane", None, f"A{n % 200}", f"A{n % 300}"][n % 5],
+            None if n % 13 == 0 else f"T{n % 11}",
+            user_id=1 if n % 3 == 0 else n % 40,
+            artist_mbid=["metal", "other", "unknown", None][n % 4],
+            track_mbid=["t0", "t0", None, "", f"t{n}", f"t{n}", f"t{n % 500}"][n % 7],
+        )
+
+    tables = write_tables(
+        tmp_path,
+        plays=[made(n % 3000) for n in range(3200)],
+        tracks=[{"track_mbid": f"t{n % 2000}", "duration": n % 9 * n or None} for n in range(2200)],
+        artists=[{"artist_mbid": mbid, "is_metal": mbid == "metal"} for mbid in ("metal", "other")],
+    )
+    panels = listeners.listener_dashboards(spark, tables)
+    assert_same_rows(rows_of(panels), fetch(tables, LISTENER_DASHBOARDS))
+
+
 def test_a_snapshot_is_broadcast_only_below_the_limit(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", 10_000)
     for width, is_small in [(1, True), (1000, False)]:
