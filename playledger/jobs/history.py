Stop rescanning the history for each batch of stream_enriched_log

Symptom: stream_enriched_log read 8,456,172 rows to export 158,114 lines, and every further batch added two more scans of an attached history.
Evidence: The plays were scanned five times for two batches. Each batch compared its plays with the history once to export them and again to store them, and attached files cannot be skipped by month.
Fix: A batch finds its new plays once for both uses. The keys that a batch could repeat, those from each listener's mark on, are picked out of attached files once and shared by all batches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1438 -> 930 s, shuffle 4.31 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.36 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 269 -> 139 MB; at 6 GB of input CPU 5991 -> 2418 s, shuffle 38.22 -> 15.32 GB, spill 0.00 -> 0.00 GB, read 35.77 -> 19.89 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 471 -> 254 MB; with hot keys, at 1 GB of input CPU 1412 -> 934 s, shuffle 4.38 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.35 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 269 -> 139 MB.

@@ -123,18 +123,29 @@ def from_marks(landed: DataFrame) -> DataFrame:
 
 
 def unstored(
-    history: MonthlyTable, plays: DataFrame, may_be_stored: Column | None = None
+    history: MonthlyTable,
+    plays: DataFrame,
+    may_be_stored: Column | None = None,
+    attached_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The timed ``plays`` that equal no stored row, gathered for writing by month.
 
     Only the months of those that ``may_be_stored`` are read, from the earliest of them on. The
     ``plays`` are read several times, so materialize any that are costly to compute.
+
+    Attached files can hold any month. They are read too, unless ``attached_keys`` has the keys of
+    all their rows that could equal one of the ``plays``.
     """
     asked = F.lit(True) if may_be_stored is None else may_be_stored
     keys = plays.where(asked).select("user_id", "time_utc").dropna(subset="time_utc")
     batch = snapshot(keys, months=F.collect_set(history.month), start=F.min("time_utc"))
-    stored = in_range(history.read(one_of(batch.measures["months"])), batch.measures["start"], None)
-    return plays_not_in(plays, batch.thin(stored, "user_id", "time_utc"))
+    months = one_of(batch.measures["months"])
+    if attached_keys is None:
+        stored, more_keys = history.read(months), None
+    else:
+        stored, more_keys = history.read_own(months), batch.thin(attached_keys, *keys.columns)
+    recent = in_range(stored, batch.measures["start"], None)
+    return plays_not_in(plays, batch.thin(recent, *keys.columns), more_keys)
 
 
 def store_artist_ids(store: Store, resolved: DataFrame, once: Step | None = None) -> None:

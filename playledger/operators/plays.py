@@ -86,14 +86,22 @@ def distinct_plays(plays: DataFrame, *columns: str) -> DataFrame:
     return keyed.select(*PLAY_KEY, *columns).distinct().drop("fingerprint")
 
 
-def plays_not_in(plays: DataFrame, stored: DataFrame) -> DataFrame:
+def play_keys(plays: DataFrame) -> DataFrame:
+    """The ``PLAY_KEY`` of each timed play, repeats included."""
+    return with_fingerprint(plays).select(*PLAY_KEY)
+
+
+def plays_not_in(
+    plays: DataFrame, stored: DataFrame, more_keys: DataFrame | None = None
+) -> DataFrame:
     """The timed ``plays`` that equal no ``stored`` row, partitioned into ranges of time.
 
     The plays meet the stored keys in those ranges rather than in a join. So the result can be
-    deduplicated and written by month without shuffling its text again.
+    deduplicated and written by month without shuffling its text again. ``more_keys`` are the
+    :func:`play_keys` of further stored rows.
     """
-    keys = with_fingerprint(stored).select(*PLAY_KEY).distinct()
-    known = keys.withColumnRenamed("fingerprint", "known")
+    keys = play_keys(stored) if more_keys is None else play_keys(stored).unionByName(more_keys)
+    known = keys.distinct().withColumnRenamed("fingerprint", "known")
     both = plays.where("time_utc IS NOT NULL").unionByName(known, allowMissingColumns=True)
     ranged = with_fingerprint(both.repartitionByRange("time_utc", "user_id"))
     same_play = Window.partitionBy("user_id", "time_utc", F.coalesce("known", "fingerprint"))

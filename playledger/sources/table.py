@@ -75,6 +75,19 @@ class Table:
         chosen, _ = _divide(self.versions.current().parts, partitions)
         return self._scan(chosen)
 
+    def attached(self) -> list[str]:
+        """The paths of the attached files, which can hold rows of any partition."""
+        return [part for part in self.versions.current().parts if not is_own(part)]
+
+    def read_attached(self) -> DataFrame:
+        """The rows of the attached files."""
+        return self._scan(self.attached())
+
+    def read_own(self, partitions: PartitionTest | None = None) -> DataFrame:
+        """As :meth:`read`, without the attached files."""
+        chosen, _ = _divide(self.versions.current().parts, partitions)
+        return self._scan(list(filter(is_own, chosen)))
+
     def read_apart(self, partitions: PartitionTest | None = None) -> tuple[DataFrame, DataFrame]:
         """As :meth:`read`, in two: the partitions that may hold repeats, and those that do not."""
         chosen, _ = _divide(self.versions.current().parts, partitions)

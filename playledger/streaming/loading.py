@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from playledger import schemas
 from playledger.jobs.exports import NAMELESS, quarantine_nameless
 from playledger.jobs.history import from_marks, unstored
 from playledger.operators.enrich import artist_profiles, enriched_columns, track_profiles
-from playledger.operators.plays import dedupe_plays, high_water_marks, without_floods
+from playledger.operators.plays import dedupe_plays, high_water_marks, play_keys, without_floods
 from playledger.session import cached, materialize
 from playledger.sources import responses as feeds
 from playledger.sources import summaries
@@ -40,7 +41,7 @@ def stream_plays(
     are still on their way. The marks are taken at the first start and kept with the checkpoint.
     The history itself tells which plays are repeats.
     """
-    return _load_pages(spark, pages, store, options, lambda new, step: None)
+    return _load_pages(spark, pages, store, options)
 
 
 def stream_enriched_log(
@@ -54,7 +55,7 @@ def stream_enriched_log(
     enrich = _enrichment(spark, store)
 
     def export(new: DataFrame, step: Step) -> None:
-        with cached(enrich(materialize(new.where("time_utc > resume_from")))) as enriched:
+        with cached(enrich(new.where("time_utc > resume_from"))) as enriched:
             quarantine_nameless(enriched, output)
             append_log(enriched.where(f"NOT ({NAMELESS})"), ENRICHED_LOG, output, step)
 
@@ -109,7 +110,7 @@ def _load_pages(
     pages: str,
     store: str,
     options: StreamOptions,
-    export: Callable[[DataFrame, Step], None],
+    export: Callable[[DataFrame, Step], None] | None = None,
 ) -> StreamingQuery:
     tables = Store(spark, store).having("plays")
     history, marks = tables.history, Table(spark, f"{options.checkpoint}/marks", _MARKS)
@@ -117,12 +118,23 @@ def _load_pages(
         marks.replace(high_water_marks(summaries.newest_plays(tables)), first_start)
     resume_points = StaticSide(marks.read().drop("mark"), "user_id")
 
+    @lru_cache(maxsize=1)
+    def keys_from_marks(*attached: str) -> DataFrame | None:
+        """Attached files are not split by month, so what a batch can repeat is picked out once."""
+        if not attached:
+            return None
+        keys = resume_points.joined_to(play_keys(history.read_attached()))
+        return materialize(from_marks(keys).drop("resume_from"))
+
     def load(batch: DataFrame, step: Step) -> None:
         with feeds.screened(batch, feeds.PAGES, store) as parsed:
             landed = resume_points.joined_to(feeds.landed_plays(parsed).distinct())
-            new = unstored(history, materialize(from_marks(landed)))
+            recent = materialize(from_marks(landed))
+        new = unstored(history, recent, attached_keys=keys_from_marks(*history.attached()))
         # Once they are stored, the plays are no longer new to a batch that is handed over again.
-        export(new, step)
+        if export is not None:
+            new = materialize(new)
+            export(new, step)
         history.append_and_compact(new.drop("resume_from"), step, distinct=True, gathered=True)
 
     return start(read_stream(spark, pages, feeds.PAGES, options), load, options)

@@ -1,5 +1,6 @@
 """A stream that is stopped, killed and restarted still arrives at the batch result."""
 
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -9,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playledger import session
+from playledger.jobs.history import rewind_history
 from playledger.plans import streams_sql
 from playledger.sources import table
 from playledger.sources.logs import read_log
@@ -182,6 +185,65 @@ def test_a_batch_shuffles_its_text_once(spark, arrivals, options, tmp_path, writ
     assert shuffles_of("album_name", written_plans) == 2
 
 
+def named_page(*entries, user_id=1):
+    """As ``page``, with the track name that a play needs to get a line."""
+    body = [{**entry, "name": "T"} for entry in json.loads(page(*entries)["body"])]
+    return {"user_id": user_id, "body": json.dumps(body)}
+
+
+def store_of(spark, folder, plays):
+    tables = write_tables(folder, plays=plays)
+    return trial_store(spark, tables, "plays", "artists", "artist_tags", "tracks")
+
+
+def exported_times(spark, store):
+    return [(user, int(line.split()[0])) for user, line in rows_of(read_log(spark, f"{store}/log"))]
+
+
+def test_batches_share_one_scan_of_attached_plays_and_find_new_ones_once(
+    spark, arrivals, options, tmp_path, written_plans
+):
+    store = store_of(spark, tmp_path, [play(10, "A", "T")])
+    for time in (11, 12, 13):
+        land(arrivals, arrow_table("play_pages", [named_page((10, "A"), (11, "A"), (time, "A"))]))
+    stream_enriched_log(spark, str(arrivals), store, options).awaitTermination()
+    assert exported_times(spark, store) == [(1, 11), (1, 12), (1, 13)]
+    # One scan takes the marks, and one the plays from those marks on.
+    assert sum("/plays.parquet" in plan for plan in written_plans) == 2
+    assert sum("rangepartitioning(time_utc" in plan for plan in written_plans) == 3
+
+
+@pytest.mark.parametrize("broadcast_limit", [session.BROADCAST_LIMIT_BYTES, 0])
+def test_odd_plays_in_attached_files_are_not_stored_again(
+    spark, arrivals, options, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(session, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    plays = [play(10, "A", "T", artist_mbid=""), play(10, None, "T"), play(None, "A", user_id=2)]
+    store = store_of(spark, tmp_path, plays * 2)
+    history = Store(spark, store).history
+    before = history.versions.current()
+    odd = named_page((9, "Z"), (10, "A"), (10, None), (10, "B"), (11, "A"), (12, None), (None, "A"))
+    for pages in [odd], [], [odd, named_page((5, "A"), user_id=2)]:
+        land(arrivals, arrow_table("play_pages", pages))
+    stream_enriched_log(spark, str(arrivals), store, options).awaitTermination()
+    added = rows_of(history.read_appended(before), "user_id", "time_utc", "artist_name")
+    assert added == [(1, 10, "B"), (1, 11, "A"), (1, 12, None), (2, 5, "A")]
+    assert exported_times(spark, store) == [(1, 11), (2, 5)]
+
+
+def test_a_play_rewound_between_two_batches_is_stored_again(
+    spark, arrivals, options, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loading, "start", lambda stream, write, options: write)
+    store = store_of(spark, tmp_path, [play(10, "A", "T")])
+    load = loading.stream_plays(spark, str(arrivals), store, options)
+    batch = spark.createDataFrame(arrow_table("play_pages", [named_page((10, "A"))]))
+    load(batch, Step("test", 0))
+    rewind_history(spark, store, 10)
+    load(batch, Step("test", 1))
+    assert rows_of(Store(spark, store).history.read(), "time_utc") == [(10,)]
+
+
 def test_a_batch_looks_for_repeats_only_in_its_own_months(spark, tmp_path, opened):
     def first_copies(number, *times):
         rows = [(1, time, 0) for time in times]
