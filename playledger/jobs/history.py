@@ -16,7 +16,7 @@ from playledger.operators.plays import (
     rewind_plays,
 )
 from playledger.operators.research import fill_artist_ids
-from playledger.session import cached, materialize, run_together, snapshot
+from playledger.session import cached, materialize, snapshot
 from playledger.sources import responses as feeds
 from playledger.sources import summaries
 from playledger.sources.store import Store, read_parquet
@@ -102,15 +102,14 @@ def read_refetch_list(spark: SparkSession, output: str) -> DataFrame:
 
 def new_plays(store: Store, pages: DataFrame, since: int | None) -> DataFrame:
     """The plays that loading ``pages`` adds, with the time ``resume_from`` that it started at."""
-
-    def parse() -> DataFrame:
-        with feeds.screened(pages, feeds.PAGES, store.location) as parsed:
-            return materialize(in_range(feeds.landed_plays(parsed), since, None).distinct())
-
+    with feeds.screened(pages, feeds.PAGES, store.location) as parsed:
+        landed = in_range(feeds.landed_plays(parsed), since, None).distinct()
+        if since is None:
+            marks = high_water_marks(summaries.newest_plays(store)).drop("mark")
+            landed = from_marks(look_up(landed, marks, "user_id"))
+        recent = materialize(landed)
     if since is not None:
-        return unstored(store.history, parse()).withColumn("resume_from", F.lit(since))
-    landed, newest = run_together(store.spark, parse, lambda: summaries.newest_plays(store))
-    recent = from_marks(look_up(landed, high_water_marks(newest).drop("mark"), "user_id"))
+        return unstored(store.history, recent).withColumn("resume_from", F.lit(since))
     return unstored(store.history, recent, may_be_stored=F.expr("time_utc = resume_from"))
 
 
@@ -148,9 +147,15 @@ def unstored(
     return plays_not_in(plays, batch.thin(recent, *keys.columns), more_keys)
 
 
-def store_artist_ids(store: Store, resolved: DataFrame, once: Step | None = None) -> None:
-    """Write ``resolved`` mbids into the history, rewriting only the months that gain one."""
-    without_id = summaries.played_artists(store).where("nullif(artist_mbid, '') IS NULL")
+def store_artist_ids(
+    store: Store, resolved: DataFrame, once: Step | None = None, played: DataFrame | None = None
+) -> None:
+    """Write ``resolved`` mbids into the history, rewriting only the months that gain one.
+
+    ``played`` has the artists of each ``month`` of the history, by default from its summary.
+    """
+    played = summaries.played_artists(store) if played is None else played
+    without_id = played.where("nullif(artist_mbid, '') IS NULL")
     gaining = without_id.join(resolved, "artist_name", "left_semi")
     if months := gaining.agg(F.collect_set("month")).first()[0]:
         store.history.rewrite(

@@ -126,9 +126,13 @@ def validate_feeds(spark: SparkSession, landed: str, store: str) -> None:
     run_together(spark, *(partial(validate, feed) for feed in feeds.FEEDS))
 
 
-def add_artists(store: Store, answers: DataFrame, once: Step | None = None) -> DataFrame:
+def add_artists(
+    store: Store, answers: DataFrame, once: Step | None = None, played: DataFrame | None = None
+) -> DataFrame:
     """Research the unknown artists, append the findings to three tables and return them.
 
+    ``played`` has the artists of the history, by default from its summary.
+
     Three tables cannot change in one step, so the findings are stored first. A run that finds
     earlier ones only partly applied completes those instead of researching anew.
     """
@@ -141,8 +145,8 @@ def add_artists(store: Store, answers: DataFrame, once: Step | None = None) -> D
     earlier = latest_findings()
     unfinished = earlier.number > 0 and not all(table.includes(earlier) for table in tables)
     if not unfinished and not research.includes(once):
-        plays, artists = summaries.played_artists(store), store.table("artists").read()
-        research.replace(research_artists(plays, artists, answers), once)
+        played = summaries.played_artists(store) if played is None else played
+        research.replace(research_artists(played, store.table("artists").read(), answers), once)
 
     added = research.read().where("status = 'added'")
     additions = [
@@ -158,10 +162,16 @@ def add_artists(store: Store, answers: DataFrame, once: Step | None = None) -> D
     return research.read()
 
 
-def add_tracks(store: Store, answers: DataFrame, once: Step | None = None) -> DataFrame:
-    """Append the answers about played tracks that are unknown, and return the new rows."""
+def add_tracks(
+    store: Store, answers: DataFrame, once: Step | None = None, played: DataFrame | None = None
+) -> DataFrame:
+    """Append the answers about played tracks that are unknown, and return the new rows.
+
+    ``played`` has the tracks of the history, by default from its summary.
+    """
     tracks = store.table("tracks")
-    wanted = unresearched_tracks(summaries.played_tracks(store), tracks.read())
+    played = summaries.played_tracks(store) if played is None else played
+    wanted = unresearched_tracks(played, tracks.read())
     before = tracks.versions.current()
     _append_answers(tracks, answers.join(wanted, "track_mbid", "left_semi"), [], once)
     return tracks.read_appended(before)

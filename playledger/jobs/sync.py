@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from playledger.operators.plays import distinct_plays
 from playledger.operators.research import fill_artist_ids
 from playledger.session import materialize, run_together
 from playledger.sources import responses as feeds
+from playledger.sources import summaries
 from playledger.sources.store import Store, read_table
 from playledger.sources.versions import Step
 
@@ -36,7 +38,8 @@ def sync(
     after each listener's newest time before this run, or strictly after ``since`` if given.
 
     Those times and the work lists come from the store's summaries, so a run opens only the months
-    of the history that it adds to or that changed since the last one.
+    of the history that it adds to or that changed since the last one. One scan before the load
+    brings all summaries up to date, and the work lists take the new plays from the increment.
 
     Loading moves those times, so the new plays are first set down in ``sync_increment``, which is
     emptied only at the very end. A run that finds it filled goes on with that increment and skips
@@ -44,39 +47,62 @@ def sync(
     """
     tables = Store(spark, store, as_of).having("plays")
     history, increment = tables.history, tables.table("sync_increment", _INCREMENT)
+    if not skip_metadata:
+        summaries.refresh_all(tables)
     resumed = bool(increment.versions.current().parts)
     if not resumed:
         increment.replace(new_plays(tables, read_table(spark, landed, feeds.PAGES), since))
     run = increment.versions.current().number
 
     loaded = increment.read()
+    played = None if skip_metadata else _played_with(tables, loaded)
     # While a run lay stopped, another job may have stored the same plays.
     history.append(loaded.drop("resume_from"), Step("sync_plays", run), distinct=not resumed)
     exported = loaded.where("time_utc > resume_from")
-    if not skip_metadata:
-        resolved, _ = run_together(
-            spark,
-            lambda: _research_artists(tables, landed, Step("sync_artists", run)),
-            lambda: _research_tracks(tables, landed, Step("sync_tracks", run)),
-        )
-        exported = fill_artist_ids(exported, resolved)
+    if played is not None:
+        exported = fill_artist_ids(exported, _research(tables, landed, run, *played))
     if since is not None:
         exported = history.read_range(start=since + 1)
     write_enriched_log(distinct_plays(exported, *ENRICHMENT_INPUT), store, output)
     increment.clear()
 
 
-def _research_artists(store: Store, landed: str, once: Step) -> DataFrame:
+def _played_with(store: Store, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The artists and the tracks of each month, as they will be once ``loaded`` is stored."""
+    added = loaded.withColumn("month", store.history.month)
+    artists = summaries.played_artists(store).drop("plays")
+    tracks = summaries.played_tracks(store).drop("plays")
+    return artists.union(added.select(artists.columns)), tracks.union(added.select(tracks.columns))
+
+
+def _screened(store: Store, landed: str, feed: str) -> AbstractContextManager[DataFrame]:
+    return feeds.screened(read_table(store.spark, landed, feed), feed, store.location)
+
+
+def _research(
+    store: Store, landed: str, run: int, artists: DataFrame, tracks: DataFrame
+) -> DataFrame:
+    """Add the played ``artists`` and ``tracks`` that are unknown, and return the resolved mbids."""
+    # Feeds that two worker threads cache at once are not found in the cache, and parsed again.
+    with (
+        _screened(store, landed, feeds.ARTISTS) as about_artists,
+        _screened(store, landed, feeds.TRACKS) as about_tracks,
+    ):
+        resolved, _ = run_together(
+            store.spark,
+            lambda: _research_artists(store, about_artists, artists, Step("sync_artists", run)),
+            lambda: _research_tracks(store, about_tracks, tracks, Step("sync_tracks", run)),
+        )
+    return resolved
+
+
+def _research_artists(store: Store, parsed: DataFrame, played: DataFrame, once: Step) -> DataFrame:
     """Add the unknown artists, fill in the history's missing mbids and return those mbids."""
-    responses = read_table(store.spark, landed, feeds.ARTISTS)
-    with feeds.screened(responses, feeds.ARTISTS, store.location) as parsed:
-        add_artists(store, feeds.artist_answers(parsed), once)
-        resolved = materialize(feeds.resolved_artist_ids(parsed))
-    store_artist_ids(store, resolved, once)
+    add_artists(store, feeds.artist_answers(parsed), once, played)
+    resolved = materialize(feeds.resolved_artist_ids(parsed))
+    store_artist_ids(store, resolved, once, played)
     return resolved
 
 
-def _research_tracks(store: Store, landed: str, once: Step) -> None:
-    responses = read_table(store.spark, landed, feeds.TRACKS)
-    with feeds.screened(responses, feeds.TRACKS, store.location) as parsed:
-        add_tracks(store, feeds.track_answers(parsed), once)
+def _research_tracks(store: Store, parsed: DataFrame, played: DataFrame, once: Step) -> None:
+    add_tracks(store, feeds.track_answers(parsed), once, played)

@@ -6,48 +6,107 @@ one first brings the months up to date that have changed since, whichever job ch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.sources.folders import Folder
 from playledger.sources.store import Store
-from playledger.sources.table import one_of
-from playledger.sources.versions import Step
+from playledger.sources.table import Table, one_of
+from playledger.sources.versions import Step, Version
 
 _HISTORY = "history"
 
+_NEWEST, _COUNT = "max(time_utc) AS time_utc", "count(*) AS plays"
+
+# Each summary's keys within a month, and its measure.
+_SUMMARIES = {
+    "newest_plays": (["user_id"], _NEWEST),
+    "played_artists": (["artist_mbid", "artist_name"], _COUNT),
+    "played_tracks": (["track_mbid"], _COUNT),
+}
+
 
 def newest_plays(store: Store) -> DataFrame:
     """``(month, user_id, time_utc)``: each listener's newest time in each month."""
-    return _current(store, "newest_plays", ["user_id"], F.max("time_utc").alias("time_utc"))
+    return _current(store, "newest_plays")
 
 
 def played_artists(store: Store) -> DataFrame:
     """``(month, artist_mbid, artist_name, plays)``, with the mbids as they are stored."""
-    keys = ["artist_mbid", "artist_name"]
-    return _current(store, "played_artists", keys, F.count("*").alias("plays"))
+    return _current(store, "played_artists")
 
 
 def played_tracks(store: Store) -> DataFrame:
     """``(month, track_mbid, plays)``, with the mbids as they are stored."""
-    return _current(store, "played_tracks", ["track_mbid"], F.count("*").alias("plays"))
+    return _current(store, "played_tracks")
 
 
-def _current(store: Store, name: str, keys: list[str], measure: Column) -> DataFrame:
-    history = store.history
-    version = history.versions.current()
+def refresh_all(store: Store) -> None:
+    """Bring all summaries up to date with one scan of the months that any of them lags in."""
+    version = store.history.versions.current()
+    tables = {name: _table(store, name) for name in _SUMMARIES}
+    lags = {name: _stale_months(store, table, version) for name, table in tables.items()}
+    stale = [name for name, months in lags.items() if months is None or months]
+    if not stale:
+        return
+    months = None if None in lags.values() else set().union(*lags.values())
 
-    def summarised(months: set[str] | None) -> DataFrame:
-        plays = history.read(None if months is None else one_of(months))
-        return plays.groupBy(history.month.alias("month"), *keys).agg(measure)
+    folder = Folder(store.spark, f"{store.location}/summaries")
+    staging = f"_staging/{uuid.uuid4().hex}"
+    fresh = _summarised_together(_plays(store, months), stale)
+    fresh.write.partitionBy("summary").parquet(f"{folder.full_name()}/{staging}")
 
-    summary = store.table(f"summaries/{name}", summarised(set()).schema)
-    described = summary.versions.current().steps.get(_HISTORY, 0)
-    changed = history.changed_partitions(history.versions.at(described), version)
     step = Step(_HISTORY, version.number)
-    if changed is None:
-        summary.replace(summarised(None), step)
-    elif changed:
-        is_stale = F.col("month").isin(changed)
-        fresh = summarised(changed).where(is_stale)
-        summary.rewrite(lambda rows: rows.where(~is_stale).union(fresh), once=step)
+    for name in stale:
+        table, written, parts = tables[name], f"{staging}/summary={name}", []
+        if folder.has(written):
+            parts = [table.versions.new_part()]
+            folder.move(written, f"{name}/{parts[0]}")
+        if months is None:
+            table.versions.publish(table.versions.current(), parts, step)
+        else:
+            table.rewrite(lambda old: old.where(~old.month.isin(months)), once=step, adding=parts)
+
+
+def _current(store: Store, name: str) -> DataFrame:
+    summary, version = _table(store, name), store.history.versions.current()
+    months, step = _stale_months(store, summary, version), Step(_HISTORY, version.number)
+    if months is None:
+        summary.replace(_summarised(_plays(store, None), name), step)
+    elif months:
+        fresh = _summarised(_plays(store, months), name)
+        summary.rewrite(lambda old: old.where(~old.month.isin(months)).union(fresh), once=step)
     return summary.read()
+
+
+def _table(store: Store, name: str) -> Table:
+    return store.table(f"summaries/{name}", _summarised(_plays(store, set()), name).schema)
+
+
+def _stale_months(store: Store, summary: Table, version: Version) -> set[str] | None:
+    """The months in which ``summary`` lags behind this ``version``, or ``None`` if any may."""
+    described = store.history.versions.at(summary.versions.current().steps.get(_HISTORY, 0))
+    return store.history.changed_partitions(described, version)
+
+
+def _plays(store: Store, months: set[str] | None) -> DataFrame:
+    """The plays of these ``months``, or else of all, with their ``month``."""
+    plays = store.history.read(None if months is None else one_of(months))
+    dated = plays.withColumn("month", store.history.month)
+    return dated if months is None else dated.where(dated.month.isin(months))
+
+
+def _summarised(plays: DataFrame, name: str) -> DataFrame:
+    keys, measure = _SUMMARIES[name]
+    return plays.groupBy("month", *keys).agg(F.expr(measure))
+
+
+def _summarised_together(plays: DataFrame, names: list[str]) -> DataFrame:
+    """The rows of several summaries, each with the name of its ``summary``."""
+    keys = {name: _SUMMARIES[name][0] for name in names}
+    sets = [["month", *own] for own in keys.values()]
+    grouped = plays.groupingSets(sets, "month", *(key for own in keys.values() for key in own))
+    summary = F.coalesce(*(F.when(F.grouping(own[0]) == 0, name) for name, own in keys.items()))
+    return grouped.agg(summary.alias("summary"), F.expr(_NEWEST), F.expr(_COUNT))

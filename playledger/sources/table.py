@@ -183,13 +183,17 @@ class Table:
         partitions: PartitionTest | None = None,
         once: Step | None = None,
         distinct: bool = False,
+        adding: Sequence[str] = (),
     ) -> None:
-        """Pass the chosen partitions through ``change``. The others are not read or copied."""
+        """Pass the chosen partitions through ``change``. The others are not read or copied.
+
+        The parts ``adding``, which are written already, join the table in the same step.
+        """
         base = self.versions.current()
         if not base.includes(once):
             chosen, kept = _divide(base.parts, partitions)
             written = self._write(change(self._scan(chosen)), distinct)
-            self.versions.publish(base, kept + written, once)
+            self.versions.publish(base, [*kept, *written, *adding], once)
 
     def compact(self) -> None:
         """Merge all parts into one for each partition."""

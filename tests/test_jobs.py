@@ -13,6 +13,7 @@ from playledger.jobs.sync import sync
 from playledger.operators import polls
 from playledger.plans import charts
 from playledger.session import run_together
+from playledger.sources import summaries
 from playledger.sources.logs import read_log
 from playledger.sources.quarantine import read_quarantine
 from playledger.sources.store import (
@@ -200,6 +201,50 @@ def test_a_later_sync_opens_only_the_months_of_its_increment(spark, tmp_path, op
     assert scan_plays(spark, store).where("artist_mbid = 'b'").count() == 1
 
 
+def test_a_sync_summarises_the_history_and_takes_its_marks_once(spark, tmp_path, written_plans):
+    entry = {"date": {"uts": "9"}, "artist": {"content": "B"}, "mbid": "new", "album": {}}
+    tables = write_tables(
+        tmp_path,
+        plays=[play(1, "A", "T"), play(None, None, track_mbid="old")] * 2,
+        play_pages=[{"body": json.dumps(entry)}],
+        artist_responses=[{"artist_name": n, "body": json.dumps({"name": n})} for n in "ABC"],
+        track_responses=[{"track_mbid": mbid, "body": "{}"} for mbid in ("old", "new", "unheard")],
+    )
+    store = trial_store(spark, tables, *SYNCED)
+    sync(spark, tables, store, f"{store}/log")
+    assert rows_of(read_table(spark, store, "artists"), "artist_name") == [("A",), ("B",)]
+    assert rows_of(read_table(spark, store, "tracks"), "track_mbid") == [("new",), ("old",)]
+    # One scan makes the summaries, and at most one looks for plays that are stored already.
+    assert sum("/plays.parquet" in plan for plan in written_plans) <= 2
+    assert sum("/summaries/newest_plays" in plan for plan in written_plans) == 1
+    assert all("InMemory" in plan for plan in written_plans if "_responses.parquet" in plan)
+
+
+def test_summaries_made_together_equal_those_made_apart(spark, tmp_path, stop_at):
+    def read(store):
+        kinds = summaries.newest_plays, summaries.played_artists, summaries.played_tracks
+        return [rows_of(kind(store)) for kind in kinds]
+
+    odd = [play(None), play(1, "A", artist_mbid="", track_mbid=""), play(2, user_id=None)] * 2
+    tables = write_tables(tmp_path, plays=[*odd, play(10**9, "B", track_mbid="t"), play(10**15)])
+    together, apart = (Store(spark, trial_store(spark, tables, "plays")) for _ in range(2))
+    changes = [
+        lambda store: None,
+        lambda store: store.history.compact(),
+        lambda store: store.history.append(frame(spark, "plays", odd)),
+        lambda store: history.rewind_history(spark, store.location, 10**8),
+        lambda store: store.history.clear(),
+    ]
+    for change in changes:
+        change(together)
+        change(apart)
+        stop_at(f"{together.location}/summaries/played_tracks")
+        with pytest.raises(Stopped):
+            summaries.refresh_all(together)
+        summaries.refresh_all(together)
+        assert read(together) == read(apart)
+
+
 def test_a_load_after_a_rewind_resumes_at_the_earlier_mark(spark, tmp_path):
     store = store_with(spark, tmp_path, [play(1, "A")])
     pages = write_table(tmp_path, "play_pages", [page((10**8, "B"), (10**9, "C"))])
