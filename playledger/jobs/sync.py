@@ -39,7 +39,7 @@ def sync(
 
     Those times and the work lists come from the store's summaries, so a run opens only the months
     of the history that it adds to or that changed since the last one. One scan before the load
-    brings all summaries up to date, and the work lists take the new plays from the increment.
+    serves both the times and the artists, to which those of the increment are then added.
 
     Loading moves those times, so the new plays are first set down in ``sync_increment``, which is
     emptied only at the very end. A run that finds it filled goes on with that increment and skips
@@ -47,56 +47,54 @@ def sync(
     """
     tables = Store(spark, store, as_of).having("plays")
     history, increment = tables.history, tables.table("sync_increment", _INCREMENT)
-    if not skip_metadata:
-        summaries.refresh_all(tables)
     resumed = bool(increment.versions.current().parts)
     if not resumed:
+        if not skip_metadata:
+            summaries.refresh_marks_and_artists(tables)
         increment.replace(new_plays(tables, read_table(spark, landed, feeds.PAGES), since))
     run = increment.versions.current().number
 
     loaded = increment.read()
-    played = None if skip_metadata else _played_with(tables, loaded)
+    played = None if resumed or skip_metadata else _artists_with(tables, loaded)
     # While a run lay stopped, another job may have stored the same plays.
     history.append(loaded.drop("resume_from"), Step("sync_plays", run), distinct=not resumed)
     exported = loaded.where("time_utc > resume_from")
-    if played is not None:
-        exported = fill_artist_ids(exported, _research(tables, landed, run, *played))
+    if not skip_metadata:
+        exported = fill_artist_ids(exported, _research(tables, landed, run, played))
     if since is not None:
         exported = history.read_range(start=since + 1)
     write_enriched_log(distinct_plays(exported, *ENRICHMENT_INPUT), store, output)
     increment.clear()
 
 
-def _played_with(store: Store, loaded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The artists and the tracks of each month, as they will be once ``loaded`` is stored."""
-    added = loaded.withColumn("month", store.history.month)
-    artists = summaries.played_artists(store).drop("plays")
-    tracks = summaries.played_tracks(store).drop("plays")
-    return artists.union(added.select(artists.columns)), tracks.union(added.select(tracks.columns))
+def _artists_with(store: Store, loaded: DataFrame) -> DataFrame:
+    """The artists of each month, as they will be once ``loaded`` is stored."""
+    stored = summaries.played_artists(store).drop("plays")
+    return stored.union(loaded.withColumn("month", store.history.month).select(stored.columns))
 
 
 def _screened(store: Store, landed: str, feed: str) -> AbstractContextManager[DataFrame]:
     return feeds.screened(read_table(store.spark, landed, feed), feed, store.location)
 
 
-def _research(
-    store: Store, landed: str, run: int, artists: DataFrame, tracks: DataFrame
-) -> DataFrame:
-    """Add the played ``artists`` and ``tracks`` that are unknown, and return the resolved mbids."""
+def _research(store: Store, landed: str, run: int, played: DataFrame | None) -> DataFrame:
+    """Add the artists and tracks that are unknown, and return the resolved artist mbids."""
     # Feeds that two worker threads cache at once are not found in the cache, and parsed again.
     with (
-        _screened(store, landed, feeds.ARTISTS) as about_artists,
-        _screened(store, landed, feeds.TRACKS) as about_tracks,
+        _screened(store, landed, feeds.ARTISTS) as artists,
+        _screened(store, landed, feeds.TRACKS) as tracks,
     ):
         resolved, _ = run_together(
             store.spark,
-            lambda: _research_artists(store, about_artists, artists, Step("sync_artists", run)),
-            lambda: _research_tracks(store, about_tracks, tracks, Step("sync_tracks", run)),
+            lambda: _research_artists(store, artists, played, Step("sync_artists", run)),
+            lambda: _research_tracks(store, tracks, Step("sync_tracks", run)),
         )
     return resolved
 
 
-def _research_artists(store: Store, parsed: DataFrame, played: DataFrame, once: Step) -> DataFrame:
+def _research_artists(
+    store: Store, parsed: DataFrame, played: DataFrame | None, once: Step
+) -> DataFrame:
     """Add the unknown artists, fill in the history's missing mbids and return those mbids."""
     add_artists(store, feeds.artist_answers(parsed), once, played)
     resolved = materialize(feeds.resolved_artist_ids(parsed))
@@ -104,5 +102,5 @@ def _research_artists(store: Store, parsed: DataFrame, played: DataFrame, once:
     return resolved
 
 
-def _research_tracks(store: Store, parsed: DataFrame, played: DataFrame, once: Step) -> None:
-    add_tracks(store, feeds.track_answers(parsed), once, played)
+def _research_tracks(store: Store, parsed: DataFrame, once: Step) -> None:
+    add_tracks(store, feeds.track_answers(parsed), once)

@@ -6,12 +6,10 @@ one first brings the months up to date that have changed since, whichever job ch
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.sources.folders import Folder
+from playledger.session import materialize
 from playledger.sources.store import Store
 from playledger.sources.table import Table, one_of
 from playledger.sources.versions import Step, Version
@@ -43,42 +41,38 @@ def played_tracks(store: Store) -> DataFrame:
     return _current(store, "played_tracks")
 
 
-def refresh_all(store: Store) -> None:
-    """Bring all summaries up to date with one scan of the months that any of them lags in."""
+def refresh_marks_and_artists(store: Store) -> None:
+    """If both ``newest_plays`` and ``played_artists`` lag, bring them up to date with one scan.
+
+    The tracks stay apart. They are the largest summary, and no task should hold more than that.
+    """
     version = store.history.versions.current()
-    tables = {name: _table(store, name) for name in _SUMMARIES}
-    lags = {name: _stale_months(store, table, version) for name, table in tables.items()}
-    stale = [name for name, months in lags.items() if months is None or months]
-    if not stale:
+    tables = {name: _table(store, name) for name in ("newest_plays", "played_artists")}
+    lags = [_stale_months(store, summary, version) for summary in tables.values()]
+    if set() in lags:
         return
-    months = None if None in lags.values() else set().union(*lags.values())
-
-    folder = Folder(store.spark, f"{store.location}/summaries")
-    staging = f"_staging/{uuid.uuid4().hex}"
-    fresh = _summarised_together(_plays(store, months), stale)
-    fresh.write.partitionBy("summary").parquet(f"{folder.full_name()}/{staging}")
-
-    step = Step(_HISTORY, version.number)
-    for name in stale:
-        table, written, parts = tables[name], f"{staging}/summary={name}", []
-        if folder.has(written):
-            parts = [table.versions.new_part()]
-            folder.move(written, f"{name}/{parts[0]}")
-        if months is None:
-            table.versions.publish(table.versions.current(), parts, step)
-        else:
-            table.rewrite(lambda old: old.where(~old.month.isin(months)), once=step, adding=parts)
+    months = None if None in lags else set.union(*lags)
+    both = materialize(_summarised_together(_plays(store, months), list(tables)))
+    for name, summary in tables.items():
+        fresh = both.where(F.col("summary") == name).select(*summary.schema.names)
+        _renew(summary, months, fresh, version)
 
 
 def _current(store: Store, name: str) -> DataFrame:
     summary, version = _table(store, name), store.history.versions.current()
-    months, step = _stale_months(store, summary, version), Step(_HISTORY, version.number)
+    months = _stale_months(store, summary, version)
+    if months is None or months:
+        _renew(summary, months, _summarised(_plays(store, months), name), version)
+    return summary.read()
+
+
+def _renew(summary: Table, months: set[str] | None, fresh: DataFrame, version: Version) -> None:
+    """Replace these ``months`` of a summary, or else all, with the rows made from ``version``."""
+    step = Step(_HISTORY, version.number)
     if months is None:
-        summary.replace(_summarised(_plays(store, None), name), step)
-    elif months:
-        fresh = _summarised(_plays(store, months), name)
+        summary.replace(fresh, step)
+    else:
         summary.rewrite(lambda old: old.where(~old.month.isin(months)).union(fresh), once=step)
-    return summary.read()
 
 
 def _table(store: Store, name: str) -> Table:

@@ -201,7 +201,8 @@ def test_a_later_sync_opens_only_the_months_of_its_increment(spark, tmp_path, op
     assert scan_plays(spark, store).where("artist_mbid = 'b'").count() == 1
 
 
-def test_a_sync_summarises_the_history_and_takes_its_marks_once(spark, tmp_path, written_plans):
+def test_a_sync_finds_its_marks_and_artists_in_one_scan(spark, tmp_path, written_plans):
+    # The page and the responses are made up for the test.
     entry = {"date": {"uts": "9"}, "artist": {"content": "B"}, "mbid": "new", "album": {}}
     tables = write_tables(
         tmp_path,
@@ -214,13 +215,19 @@ def test_a_sync_summarises_the_history_and_takes_its_marks_once(spark, tmp_path,
     sync(spark, tables, store, f"{store}/log")
     assert rows_of(read_table(spark, store, "artists"), "artist_name") == [("A",), ("B",)]
     assert rows_of(read_table(spark, store, "tracks"), "track_mbid") == [("new",), ("old",)]
-    # One scan makes the summaries, and at most one looks for plays that are stored already.
-    assert sum("/plays.parquet" in plan for plan in written_plans) <= 2
+    # One scan summarises the listeners and the artists, and another the tracks alone.
+    scans = [plan for plan in written_plans if "/plays.parquet" in plan]
+    shared, tracks = (plan for plan in scans if "partial_count" in plan or "partial_max" in plan)
+    assert "user_id" in shared and "artist_name" in shared and "track_mbid" not in shared
+    assert "track_mbid" in tracks and "Expand" not in tracks
+    # At most one more looks for plays that are stored already.
+    assert len(scans) <= 3
     assert sum("/summaries/newest_plays" in plan for plan in written_plans) == 1
     assert all("InMemory" in plan for plan in written_plans if "_responses.parquet" in plan)
 
 
-def test_summaries_made_together_equal_those_made_apart(spark, tmp_path, stop_at):
+@pytest.mark.parametrize("stopped", [False, True])
+def test_summaries_made_together_equal_those_made_apart(spark, tmp_path, stop_at, stopped):
     def read(store):
         kinds = summaries.newest_plays, summaries.played_artists, summaries.played_tracks
         return [rows_of(kind(store)) for kind in kinds]
@@ -238,10 +245,11 @@ def test_summaries_made_together_equal_those_made_apart(spark, tmp_path, stop_at
     for change in changes:
         change(together)
         change(apart)
-        stop_at(f"{together.location}/summaries/played_tracks")
-        with pytest.raises(Stopped):
-            summaries.refresh_all(together)
-        summaries.refresh_all(together)
+        if stopped:
+            stop_at(f"{together.location}/summaries/played_artists")
+            with pytest.raises(Stopped):
+                summaries.refresh_marks_and_artists(together)
+        summaries.refresh_marks_and_artists(together)
         assert read(together) == read(apart)
 
 
